@@ -1,0 +1,68 @@
+"""A saved table that a stream updates by key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from samefirm.operators.joins import not_matching
+from samefirm.operators.ordering import first_rows
+from samefirm.sources.store import Store
+
+
+class KeyedTable:
+    """Upserts and deletions whose cost is that of the batch, not of the table.
+
+    Batch `n` saves only its own rows, as version `n + 1` of `<name>_changes`. Reading lays these
+    over the last full copy, which is renewed every `compact_every` batches. A batch that is run
+    again after a failure saves the same version again, and so has no further effect.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int = 16,
+    ):
+        self._store = store
+        self._name = name
+        self._changes = f"{name}_changes"
+        self._schema = schema
+        self._keys = keys
+        self._compact_every = compact_every
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Give the table its rows from before the first batch, unless it has them already."""
+        if not self._store.versions(self._name):
+            self._store.save(self._name, rows, version=0)
+
+    def upsert(self, rows: DataFrame, batch_id: int, delete: Column | None = None) -> DataFrame:
+        """Apply a batch with one row per key, deleting where `delete` holds; return it as saved."""
+        version = batch_id + 1
+        marks = {
+            "_version": F.lit(version).cast("bigint"),
+            "_deleted": F.lit(False) if delete is None else delete,
+        }
+        saved = self._store.save(self._changes, rows.withColumns(marks), version)
+        if version % self._compact_every == 0:
+            self._store.save(self._name, self.read(), version)
+        return saved.drop(*marks)
+
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch."""
+
+        def versions(name: str) -> dict[int, str]:
+            saved = self._store.versions(name).items()
+            return {v: path for v, path in saved if before_batch is None or v <= before_batch}
+
+        copies = versions(self._name)
+        copied = max(copies, default=-1)
+        base = self._store.read(self._schema, [copies[copied]] if copies else [])
+        pending = [path for version, path in versions(self._changes).items() if version > copied]
+        marked = StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean")
+        latest = first_rows(self._store.read(marked, pending), self._keys, [F.desc("_version")])
+        unchanged = not_matching(base, latest, self._keys, nulls_match=True)
+        return unchanged.unionByName(latest.where(~F.col("_deleted")).select(*base.columns))

@@ -25,3 +25,8 @@ def tidy_name(name: Column | str) -> Column:
 def alphanumeric_name(name: Column | str) -> Column:
     """The name in lower case, reduced to the characters a-z and 0-9."""
     return F.regexp_replace(ascii_lower(name), "[^a-z0-9]+", "")
+
+
+def comparable_name(name: Column | str) -> Column:
+    """The name in lower case, reduced to the letters and digits of any script."""
+    return F.regexp_replace(ascii_lower(name), r"[^\p{L}\p{N}]+", "")

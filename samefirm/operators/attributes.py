@@ -1,7 +1,7 @@
 """The attributes that masters hand down to their siblings."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,14 +51,14 @@ EMPLOYEE_COUNT = Attribute(
     held=lambda: F.col("employee_count"),
     delivered_per_pair=True,
 )
-REVENUE = Attribute(
+REVENUE_IN_UNITS = Attribute(
     name="revenue",
     data_type="bigint",
     review_name="revenue",
     offered=values.revenue_units,
     held=values.revenue_units,
-    unrounded=values.revenue_millions,
 )
+REVENUE = replace(REVENUE_IN_UNITS, unrounded=values.revenue_millions)
 LOGO = Attribute(
     name="logo",
     data_type="string",

@@ -2,7 +2,7 @@
 
 Persons name their company. Contacts only name a *market*, that is a domain and a country, which
 any number of companies may share. Joining the two row by row would multiply a big domain's
-companies by its contacts, so contacts are counted per domain first and companies look totals up.
+companies by its contacts, so contacts are counted first and companies look the totals up.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from samefirm.sources.scratch import Keep, checkpoint
 # How the contact export says "no" in its suspended and deleted flags.
 FLAG_NOT_SET = "0"
 
+MARKET = ("domain", "country")
+
 
 def valid_contacts(contact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Contacts that are neither suspended nor deleted, each row placed in one country.
@@ -38,20 +40,56 @@ def valid_contacts(contact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 def market_contacts(contacts: DataFrame) -> DataFrame:
     """Distinct `contacts` and `senior_contacts` per domain and country of `valid_contacts`."""
     return (
-        contacts.where(F.col("domain").isNotNull())
-        .groupBy("contactid", "domain", "country")
+        contacts.where(F.isnotnull("domain"))
+        .groupBy("contactid", *MARKET)
         .agg(F.bool_or("senior").alias("senior"))
-        .groupBy("domain", "country")
+        .groupBy(*MARKET)
         .agg(F.count("*").alias("contacts"), F.count_if("senior").alias("senior_contacts"))
     )
 
 
+def person_counts(person_position: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """`mvc` and `mvc_mgr_plus`: the distinct and the senior persons of each company with any."""
+    return (
+        person_position.where(F.col("person_source") == policy.person_source)
+        .groupBy("person_id", "company_id")
+        .agg(F.bool_or(F.col("title_level").isin(*policy.senior_levels)).alias("senior"))
+        .groupBy("company_id")
+        .agg(F.count("*").alias("mvc"), F.count_if("senior").alias("mvc_mgr_plus"))
+    )
+
+
+def live_markets(company: DataFrame) -> DataFrame:
+    """The distinct company, domain and country of all live rows that have a domain."""
+    live = company.where(is_live() & F.isnotnull("primary_domain"))
+    return live.select("company_id", "primary_domain", "company_country").distinct()
+
+
+def footprint(company: DataFrame, master: DataFrame) -> DataFrame:
+    """The `live_markets` on domains that have a master."""
+    governed = master.select("primary_domain").distinct()
+    return live_markets(matching(company, governed, ["primary_domain"]))
+
+
+def holdings_of(rows: DataFrame) -> DataFrame:
+    """Holdings: one row per company and `domain` of some rows, with its `countries` there."""
+    return rows.groupBy("company_id", F.col("primary_domain").alias("domain")).agg(
+        sorted_set("company_country").alias("countries")
+    )
+
+
+def contacts_near(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The `valid_contacts` in the markets of some holdings."""
+    markets = holdings.select("domain", F.explode("countries").alias("country"))
+    return matching(contacts, markets.distinct(), MARKET)
+
+
 def with_contact_counts(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add `hvc` and `hvc_mgr_plus`, the distinct and the senior contacts of each holding.
 
-    A holding is a row with a `domain` and a sorted array of `countries`. A contact seen in two
-    of them counts once. So a domain's contacts are reduced to cohorts that were seen in the same
-    countries, and each distinct set of countries adds up the cohorts that it touches.
+    A contact seen in two of a holding's countries counts once. So a domain's contacts are reduced
+    to cohorts that were seen in the same countries, and each distinct set of countries adds up the
+    cohorts that it touches. Neither kind of set grows with the size of the domain.
     """
     cohorts = (
         contacts.groupBy("contactid", "domain")
@@ -68,7 +106,7 @@ def with_contact_counts(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
     first_shared_country = F.array_min(F.array_intersect("countries", "seen_in"))
     seniors = F.when(F.arrays_overlap("countries", "senior_in"), F.col("size"))
     totals = (
-        split_join(markets, cohorts, ["domain", "country"])
+        split_join(markets, cohorts, MARKET)
         .where(F.col("country") == first_shared_country)
         .groupBy("domain", "countries")
         .agg(F.sum("size").alias("hvc"), F.sum(seniors).alias("hvc_mgr_plus"))
@@ -77,89 +115,68 @@ def with_contact_counts(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
     return counted.fillna(0, ["hvc", "hvc_mgr_plus"])
 
 
-def person_counts(person_position: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """`mvc` and `mvc_mgr_plus`: the distinct and the senior persons of each company with any."""
-    return (
-        person_position.where(F.col("person_source") == policy.person_source)
-        .groupBy("person_id", "company_id")
-        .agg(F.bool_or(F.col("title_level").isin(*policy.senior_levels)).alias("senior"))
-        .groupBy("company_id")
-        .agg(F.count("*").alias("mvc"), F.count_if("senior").alias("mvc_mgr_plus"))
-    )
-
-
-def live_markets(company: DataFrame) -> DataFrame:
-    """The distinct company, domain and country of all live rows that have a domain."""
-    live = company.where(is_live() & F.col("primary_domain").isNotNull())
-    return live.select("company_id", "primary_domain", "company_country").distinct()
-
-
-def footprint(company: DataFrame, master: DataFrame) -> DataFrame:
-    """The `live_markets` on domains that have a master."""
-    governed = master.select("primary_domain").distinct()
-    return live_markets(matching(company, governed, ["primary_domain"]))
-
+def _contacts_across_domains(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Rows whose `hvc` add up to the distinct contacts of all counted holdings of their company.
 
-def holdings_of(rows: DataFrame) -> DataFrame:
-    """One row per company and `domain` of some company rows, with their `countries` there."""
-    return rows.groupBy("company_id", F.col("primary_domain").alias("domain")).agg(
-        sorted_set("company_country").alias("countries")
+    A company takes the ready total of its largest holding. Only the contacts of its smaller ones
+    are looked at one by one, to count those that are new.
+    """
+    largest = holdings.groupBy("company_id").agg(
+        F.max(F.struct("hvc", "domain", "countries")).alias("main")
     )
-
-
-def _contacts_beyond_main_domain(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Per company, the contacts of its other holdings that its `main` holding lacks."""
-    side_markets = holdings.where(F.col("domain") != F.col("main.domain")).select(
-        "company_id", "main", "domain", F.explode("countries").alias("country")
+    side_markets = (
+        split_join(holdings, largest, ["company_id"])
+        .where(F.col("domain") != F.col("main.domain"))
+        .select("company_id", "main", "domain", F.explode("countries").alias("country"))
     )
-    contacts = matching(contacts, holdings.select("domain").distinct(), ["domain"])
-    contacts = contacts.select("contactid", "domain", "country").dropna().distinct()
     met = (
-        split_join(contacts, side_markets, ["domain", "country"])
+        split_join(contacts, side_markets, MARKET)
         .select("company_id", "contactid", "main.domain", "main.countries")
         .distinct()
     )
-    return (
+    rows_in_main = F.count_if(F.array_contains("countries", F.col("country")))
+    new = (
         split_join(met, contacts, ["contactid", "domain"], "left")
         .groupBy("company_id", "contactid")
-        .agg(F.count_if(F.array_contains("countries", F.col("country"))).alias("main_rows"))
-        .groupBy("company_id")
-        .agg(F.count_if(F.col("main_rows") == 0).alias("hvc"))
+        .agg((rows_in_main == 0).cast("bigint").alias("hvc"))
     )
+    return largest.select("company_id", "main.hvc").union(new.select("company_id", "hvc"))
 
 
 def contact_counts(
     markets: DataFrame, contact: DataFrame, policy: Policy = DEFAULT_POLICY, keep: Keep = checkpoint
 ) -> DataFrame:
-    """`hvc`: the distinct contacts in all `live_markets` of a company, for companies with any.
+    """`hvc`: the distinct contacts in all `live_markets` of each company.
 
-    A company on several domains takes the ready total of its largest one. Only the contacts of
-    its smaller domains are looked at one by one, to count those that are new.
+    Nearly all companies are in one market and take its total. The few in several must not count a
+    contact twice, and are worked out on just the contacts near them.
     """
-    contacts = valid_contacts(contact, policy)
-    holdings = with_contact_counts(holdings_of(markets), contacts).drop("hvc_mgr_plus")
-    holdings = keep(holdings.where(F.col("hvc") > 0))
-    companies = holdings.groupBy("company_id").agg(
-        F.max(F.struct("hvc", "domain", "countries")).alias("main"), F.count("*").alias("domains")
+    contacts = valid_contacts(contact, policy).drop("origin")
+    totals = split_join(markets.toDF("company_id", *MARKET), market_contacts(contacts), MARKET, "left")
+    widespread = markets.groupBy("company_id").count().where(F.col("count") > 1)
+    holdings = keep(holdings_of(matching(markets, widespread, ["company_id"])))
+    nearby = keep(contacts_near(holdings, contacts).distinct())
+    combined = _contacts_across_domains(keep(with_contact_counts(holdings, nearby)), nearby)
+    return (
+        stack([totals, combined])
+        .groupBy("company_id")
+        .agg(F.coalesce(F.sum("hvc"), F.sum("contacts"), F.lit(0)).alias("hvc"))
     )
-    spanning = split_join(holdings, companies.where(F.col("domains") > 1), ["company_id"])
-    parts = [
-        companies.select("company_id", "main.hvc"),
-        _contacts_beyond_main_domain(spanning, contacts),
-    ]
-    return stack(parts).groupBy("company_id").agg(F.sum("hvc").alias("hvc"))
 
 
-def contact_lookup(
+def people_counts(
     markets: DataFrame,
     contact: DataFrame,
     person_position: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     keep: Keep = checkpoint,
 ) -> DataFrame:
-    """The company's `hvc` and `mvc`, 0 if it has none, once for each of its `live_markets`."""
-    markets = keep(markets)
+    """One row per company of the `live_markets`, with its `hvc` and `mvc`; 0 if it has none."""
+    persons = person_counts(person_position, policy).select("company_id", "mvc")
     contacts = contact_counts(markets, contact, policy, keep)
-    counts = contacts.join(person_counts(person_position, policy), "company_id", "full")
-    lookup = split_join(markets, counts, ["company_id"], "left")
-    return lookup.select("company_id", "hvc", "mvc").fillna(0)
+    return contacts.join(persons, "company_id", "left").fillna(0)
+
+
+def contact_lookup(markets: DataFrame, people: DataFrame) -> DataFrame:
+    """A company's `people_counts`, repeated for each of its `live_markets`."""
+    return split_join(markets.select("company_id"), people, ["company_id"])

@@ -48,14 +48,14 @@ def spillover_rows(master: DataFrame, decisions: DataFrame) -> DataFrame:
     return decided.select(*identity, reason.alias("reason")).dropna(subset=["reason"])
 
 
-def leading_masters(master: DataFrame, lookup: DataFrame) -> DataFrame:
+def leading_masters(master: DataFrame, people: DataFrame) -> DataFrame:
     """One master company per domain: by rule, then most contacts, most persons and lowest id."""
     claims = (
         master.dropna(subset=DOMAIN)
         .groupBy(*DOMAIN, "company_id")
         .agg(F.min("rule_name").alias("rule_name"))
     )
-    counted = split_join(claims, lookup.distinct(), ["company_id"], "left").fillna(0)
+    counted = split_join(claims, people, ["company_id"], "left").fillna(0)
     strength = F.struct("rule_name", -F.col("hvc"), -F.col("mvc"), "company_id")
     return (
         counted.groupBy(*DOMAIN)

@@ -101,9 +101,9 @@ def rule3_coverage(
 ) -> DataFrame:
     """The four counts that rank the companies of `candidates`, per company and domain."""
     holdings = keep(coverage.holdings_of(candidates))
-    domains = holdings.select("domain").distinct()
-    contacts = matching(coverage.valid_contacts(contact, policy), domains, ["domain"])
-    persons = coverage.person_counts(person_position, policy)
+    contacts = coverage.contacts_near(holdings, coverage.valid_contacts(contact, policy))
+    companies = holdings.select("company_id").distinct()
+    persons = coverage.person_counts(matching(person_position, companies, ["company_id"]), policy)
     counted = coverage.with_contact_counts(holdings, contacts)
     return (
         split_join(counted, persons, ["company_id"], "left")
@@ -201,5 +201,5 @@ def select_masters(
     """Apply all three rules. A domain can have several masters, and a row two rules."""
     if later_rules_voided(company, policy):
         return master_rows(company, None, policy)
-    decisions = keep(decide_domains(company, contact, person_position, policy, keep))
+    decisions = decide_domains(company, contact, person_position, policy, keep)
     return master_rows(company, decisions, policy)

@@ -29,15 +29,27 @@ DELIVERY_ADDRESS = {
     "company_status": "status",
 }
 
-_MEETING_POINT = ("primary_domain", "master_company_country", "attribute")
+# Where a master sits. A sibling meets all masters of a seat or none of them.
+SEAT = ("primary_domain", "master_company_country")
+
+_MEETING_POINT = (*SEAT, "attribute")
 _OLD = ("old_value", "old_unrounded")
 _NEW = ("new_value", "new_unrounded")
 
 
+def as_masters(master: DataFrame) -> DataFrame:
+    """Master rows under the column names that tell them from a sibling's."""
+    own = ("company_id", "company_country", "company_status")
+    return master.withColumnsRenamed({column: f"master_{column}" for column in own})
+
+
 def siblings(rows: DataFrame, master: DataFrame) -> DataFrame:
-    """The live rows, once for each other `master_company_country` in which their domain has one."""
-    seats = master.select("primary_domain", F.col("company_country").alias("master_company_country"))
-    met = split_join(rows.where(is_live()), seats.distinct(), ["primary_domain"])
+    """The live rows, once for each other `master_company_country` of their domain.
+
+    `master` is a master table, or its `master_records` to pass over masters that offer nothing.
+    """
+    seats = as_masters(master).select(*SEAT).distinct()
+    met = split_join(rows.where(is_live()), seats, ["primary_domain"])
     return met.where(F.col("company_country") != F.col("master_company_country"))
 
 
@@ -60,18 +72,12 @@ def sibling_records(
 
 def master_records(master: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
     """What masters offer: one row per master, attribute and usable `new_value`."""
+    identity = ("master_company_id", "master_company_status", "rule_name")
     return (
-        master.select(
-            F.col("company_id").alias("master_company_id"),
-            F.col("company_country").alias("master_company_country"),
-            F.col("company_status").alias("master_company_status"),
-            "primary_domain",
-            "rule_name",
-            offered_values(attributes),
-        )
-        .withColumnRenamed("value", "new_value")
-        .dropna(subset=[*_MEETING_POINT, "new_value"])
-        .groupBy("master_company_id", "master_company_status", "rule_name", *_MEETING_POINT, "new_value")
+        as_masters(master)
+        .select("*", offered_values(attributes))
+        .dropna(subset=[*SEAT, "value"])
+        .groupBy(*identity, *_MEETING_POINT, F.col("value").alias("new_value"))
         .agg(only_value("unrounded").alias("new_unrounded"))
     )
 
@@ -129,15 +135,15 @@ def correction_counts(held: DataFrame, offered: DataFrame) -> DataFrame:
     return counted.where(count > 0).select(*held.columns, "rule_name", count.alias("corrections"))
 
 
-def with_people(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add the company's `hv_count`, `mv_count` and `total_count`; null if the lookup lacks it."""
-    people = lookup.distinct().select(
+def with_people(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Add `hv_count`, `mv_count` and `total_count` from `people_counts`; null where it has none."""
+    counts = people.select(
         "company_id",
         F.col("hvc").alias("hv_count"),
         F.col("mvc").alias("mv_count"),
         (F.col("hvc") + F.col("mvc")).alias("total_count"),
     )
-    return split_join(rows, people, ["company_id"], "left")
+    return split_join(rows, counts, ["company_id"], "left")
 
 
 def review_table(pairs: DataFrame, attribute: Attribute) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.operators.joins import fan_out_join, matching, split_join
+from samefirm.operators.propagation import SEAT, as_masters
 
 # The label of relation corrections beside those of the attributes.
 RELATIONSHIP = "relationship"
@@ -32,13 +33,9 @@ def master_relations(
     master: DataFrame, sibling_rows: DataFrame, company_relation: DataFrame
 ) -> DataFrame:
     """The edges that each market should have: its masters', recorded for the market's country."""
-    seat = ["primary_domain", "master_company_country"]
-    masters = master.withColumnRenamed("company_country", "master_company_country")
-    governed = split_join(
-        masters.select("company_id", *seat).distinct(),
-        sibling_rows.select("company_country", *seat).distinct(),
-        seat,
-    )
+    masters = as_masters(master).select(F.col("master_company_id").alias("company_id"), *SEAT)
+    markets = sibling_rows.select("company_country", *SEAT)
+    governed = split_join(masters.distinct(), markets.distinct(), SEAT)
     edges = _edges_by_market(governed, company_relation.drop("relationship_country"))
     return _labelled(edges.withColumn("relationship_country", F.col("company_country")), "master")
 

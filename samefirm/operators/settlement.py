@@ -2,11 +2,11 @@
 
 One cycle is not enough: a company that is corrected as a sibling on one domain may be the master
 of another. Blind repetition, though, never ends. A record between two masters that disagree would
-flip for ever, and blank codes and edges with a null are delivered anew however often they are
-ingested. So here
+flip for ever, and fractions of a unit, blank codes and edges with a null are delivered anew
+however often they are ingested. So here
 
 * a value is held back if its target is offered any other, even the one that it holds;
-* code lists are compared without blank codes, and an edge counts only if it can be inserted;
+* only what ingestion can change is compared: whole units, real codes and insertable edges;
 * corrections that come back exactly as in an earlier cycle, because masters correct each other in
   a ring, are held back too. There are finitely many sets of corrections, so the loop always ends.
 """
@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from samefirm.functions.aggregates import only_value
 from samefirm.functions.values import revenue_text
 from samefirm.operators import ingestion, propagation, relations
-from samefirm.operators.attributes import NAICS, ROW_ATTRIBUTES, Attribute
+from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, REVENUE_IN_UNITS, Attribute
 from samefirm.operators.industry_codes import fill_code_lists
 from samefirm.operators.joins import split_join
 from samefirm.sources.scratch import Keep, checkpoint
 
 # The columns that make a row a master. No correction changes them.
 _STANDING = ("company_id", "primary_domain", "company_country", "company_status")
+_ROW_ATTRIBUTES = (EMPLOYEE_COUNT, REVENUE_IN_UNITS, LOGO)
 
 
 class Tally(NamedTuple):
@@ -99,7 +100,7 @@ def settle_values(company: DataFrame, master: DataFrame, keep: Keep = checkpoint
     def find_due(rows: DataFrame) -> DataFrame:
         masters = keep(split_join(rows, standing, _STANDING, nulls_match=True))
         sibling_rows = propagation.siblings(rows, masters)
-        return _due_values(sibling_rows, masters, ROW_ATTRIBUTES, ingestion.VALUE_TARGET)
+        return _due_values(sibling_rows, masters, _ROW_ATTRIBUTES, ingestion.VALUE_TARGET)
 
     def merge(rows: DataFrame, values: DataFrame) -> DataFrame:
         updated = {
@@ -109,7 +110,7 @@ def settle_values(company: DataFrame, master: DataFrame, keep: Keep = checkpoint
         }
         return ingestion.with_new_values(rows, values).withColumns(updated).select(*rows.columns)
 
-    names = [attribute.name for attribute in ROW_ATTRIBUTES]
+    names = [attribute.name for attribute in _ROW_ATTRIBUTES]
     return _until_stable(company, names, find_due, merge, keep)
 
 

@@ -10,7 +10,7 @@ from samefirm.operators.ordering import top_rows
 from samefirm.sources.scratch import checkpoint
 
 
-def impact(counts: DataFrame, lookup: DataFrame) -> DataFrame:
+def impact(counts: DataFrame, people: DataFrame) -> DataFrame:
     """Roll `correction_counts` up by attribute, rule and country; a total is null in its columns.
 
     A company's people count once in each group, however many corrections it has there.
@@ -21,7 +21,7 @@ def impact(counts: DataFrame, lookup: DataFrame) -> DataFrame:
         sets = [[*levels[:depth], unit] for depth in range(len(levels) + 1)]
         return rows.groupingSets(sets, *levels, unit)
 
-    companies = rolled_up_per(propagation.with_people(counts, lookup), "company_id").agg(
+    companies = rolled_up_per(propagation.with_people(counts, people), "company_id").agg(
         F.sum("corrections").alias("corrections"), F.max("total_count").alias("people")
     )
     domains = rolled_up_per(counts, "primary_domain").count()
@@ -40,7 +40,7 @@ def impact(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def review_queue(held: DataFrame, offered: DataFrame, lookup: DataFrame, length: int) -> DataFrame:
+def review_queue(held: DataFrame, offered: DataFrame, people: DataFrame, length: int) -> DataFrame:
     """Per attribute and country, the corrected companies with the most people.
 
     The proposed values are worked out only for the companies that made the queue.
@@ -49,7 +49,7 @@ def review_queue(held: DataFrame, offered: DataFrame, lookup: DataFrame, length:
     corrected = propagation.correction_counts(held, offered).select(*entry).distinct()
     most_people = [F.desc("total_count"), F.asc("company_id")]
     queued = checkpoint(
-        top_rows(propagation.with_people(corrected, lookup), queue, most_people, length, "queue_rank")
+        top_rows(propagation.with_people(corrected, people), queue, most_people, length, "queue_rank")
     )
     proposed = (
         propagation.proposals(matching(held, queued, entry), offered)

@@ -9,6 +9,7 @@ from samefirm.operators import changes, master_checks, propagation
 from samefirm.operators.attributes import ROW_ATTRIBUTES
 from samefirm.operators.joins import matching, not_matching
 from samefirm.operators.masters import DOMAIN
+from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.outputs import DECISIONS, MASTER, save_master
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
@@ -29,7 +30,8 @@ def master_changes_by_quarter(
 ) -> DataFrame:
     """The domains that gained, lost or changed their master since last quarter."""
     quarter = Quarter.open(spark, source, policy)
-    return master_checks.master_changes(quarter.prior().master, quarter.master)
+    tables = side_by_side(spark, quarter.prior().master_plan, quarter.master_plan)
+    return master_checks.master_changes(*tables)
 
 
 def corrections_by_quarter(
@@ -37,9 +39,10 @@ def corrections_by_quarter(
 ) -> DataFrame:
     """Which corrections are new, which were already due last quarter and which are dropped."""
     quarter = Quarter.open(spark, source, policy)
-    prior, current = (
-        propagation.delivered_values(*each.records(ROW_ATTRIBUTES))
-        for each in (quarter.prior(), quarter)
+    prior, current = side_by_side(
+        spark,
+        lambda: propagation.delivered_values(*quarter.prior().records(ROW_ATTRIBUTES)),
+        lambda: propagation.delivered_values(*quarter.records(ROW_ATTRIBUTES)),
     )
     state = F.when(~F.col("in_prior"), "new").when(~F.col("in_current"), "dropped")
     both = changes.presence(prior, current)

@@ -16,7 +16,8 @@ def sibling_footprint(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The live companies on domains that have a master, once per domain and country."""
-    return Quarter.open(spark, source, policy).footprint()
+    quarter = Quarter.open(spark, source, policy)
+    return coverage.footprint(quarter.sources.company, quarter.master_plan())
 
 
 def contact_counts(
@@ -24,14 +25,15 @@ def contact_counts(
 ) -> DataFrame:
     """The distinct valid contacts of each company of the footprint that has any."""
     quarter = Quarter.open(spark, source, policy)
-    return coverage.contact_counts(quarter.footprint(), quarter.sources.contact, policy)
+    counts = coverage.contact_counts(quarter.footprint, quarter.sources.contact, policy)
+    return counts.where(F.col("hvc") > 0)
 
 
 def person_counts(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The distinct persons from the trusted source of each company of the footprint that has any."""
     quarter = Quarter.open(spark, source, policy)
     counts = coverage.person_counts(quarter.sources.person_position, policy)
-    companies = quarter.footprint().select("company_id").distinct()
+    companies = quarter.footprint.select("company_id").distinct()
     return matching(counts.select("company_id", "mvc"), companies, ["company_id"])
 
 

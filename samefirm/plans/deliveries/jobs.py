@@ -28,8 +28,7 @@ def _review(
     attribute: Attribute, spark: SparkSession, source: Source, store: Store | None, policy: Policy
 ) -> DataFrame:
     with Quarter.temporary(spark, source, policy) as quarter:
-        pairs = propagation.corrections(*quarter.records([attribute]))
-        rows = propagation.review_table(propagation.with_people(pairs, quarter.lookup), attribute)
+        rows = propagation.review_table(quarter.corrections([attribute]), attribute)
         return (store or Store.open(spark)).save(attribute.review_table, rows)
 
 

@@ -9,7 +9,7 @@ from samefirm.operators import ingestion, master_checks, propagation, settlement
 from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, ROW_ATTRIBUTES
 from samefirm.operators.ingestion import CODE_TARGET, VALUE_TARGET
 from samefirm.operators.joins import matching, stack
-from samefirm.plans.outputs import side_by_side
+from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.store import Store
@@ -66,13 +66,14 @@ def residual_after_merge(
     """Per domain, the companies with a wrong employee count or logo before and after ingestion."""
     checked = [EMPLOYEE_COUNT, LOGO]
     before = Quarter.open(spark, source, policy)
+    before.decisions = before.keep(before.decisions)
     due_before = before.keep(propagation.proposals(*before.records(checked)))
     values = ingestion.undisputed(propagation.as_delivered(due_before), VALUE_TARGET)
     corrected = before.keep(ingestion.merge_values(before.sources.company, values))
 
     # Corrections change nothing that the rules look at, so no domain has to be decided again.
     after = Quarter(before.sources.replacing(company=corrected), policy)
-    after.master = before.keep(before.masters_among(corrected))
+    after.master = before.masters_among(corrected)
     due_after = propagation.proposals(*after.records(checked))
 
     slot = ["attribute", "primary_domain"]
@@ -97,7 +98,7 @@ def corrections_until_stable(
     store = store or Store.open(spark)
     with Quarter.temporary(spark, source, policy) as quarter:
         sources, master, keep = quarter.sources, quarter.master, quarter.keep
-        leaders = master_checks.leading_masters(master, quarter.lookup)
+        leaders = master_checks.leading_masters(master, quarter.people)
         leading = keep(matching(master, leaders, ["primary_domain", "company_id", "rule_name"]))
         tracks = {
             "company": partial(settlement.settle_values, sources.company, leading, keep),
@@ -112,5 +113,6 @@ def corrections_until_stable(
         for name, result in zip(tracks, results, strict=True):
             store.save(name, result.table)
         store.save("held_back_corrections", stack(result.held_back for result in results))
-    tallies = sorted(tally for result in results for tally in result.tallies)
-    return store.save("settlement_cycles", spark.createDataFrame(tallies, TALLY_SCHEMA))
+    tallies = [tally for result in results for tally in result.tallies]
+    cycles = store.save("settlement_cycles", spark.createDataFrame(tallies, TALLY_SCHEMA))
+    return cycles.orderBy("cycle", "attribute")

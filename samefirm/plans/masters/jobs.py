@@ -106,16 +106,14 @@ def rule3_ranked(spark: SparkSession, source: Source, policy: Policy = DEFAULT_P
 
 def master_rule3(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The masters by Rule 3: all rows of the winning companies."""
-    quarter = Quarter.open(spark, source, policy)
-    return quarter.masters_among(quarter.sources.company).where(F.col("rule_name") == RULE_3)
+    return Quarter.open(spark, source, policy).master_plan().where(F.col("rule_name") == RULE_3)
 
 
 def master_rule_counts(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The number of master rows of each rule that has any."""
-    quarter = Quarter.open(spark, source, policy)
-    master = quarter.masters_among(quarter.sources.company)
+    master = Quarter.open(spark, source, policy).master_plan()
     return master.groupBy("rule_name").agg(F.count("*").alias("n"))
 
 
@@ -144,8 +142,8 @@ def master_spillover_rows(
 ) -> DataFrame:
     """The rows that are masters only because Rule 3 takes every row of a winning company."""
     quarter = Quarter.open(spark, source, policy)
-    master = quarter.masters_among(quarter.sources.company)
-    return master_checks.spillover_rows(master, quarter.decisions)
+    quarter.decisions = quarter.keep(quarter.decisions)
+    return master_checks.spillover_rows(quarter.master_plan(), quarter.decisions)
 
 
 def single_master_per_domain(
@@ -153,7 +151,7 @@ def single_master_per_domain(
 ) -> DataFrame:
     """The one company that leads each domain's masters, and how many rivals it has."""
     quarter = Quarter.open(spark, source, policy)
-    return master_checks.leading_masters(quarter.master, quarter.lookup)
+    return master_checks.leading_masters(quarter.master, quarter.people)
 
 
 def master_gap_fill(

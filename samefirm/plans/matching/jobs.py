@@ -1,10 +1,20 @@
 """Jobs that find the same firm under different ids or domains."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from samefirm.models import resolution
 from samefirm.operators import namesakes
+from samefirm.operators.joins import split_join
+from samefirm.plans.concurrency import side_by_side
+from samefirm.plans.outputs import save_master
+from samefirm.plans.quarter import Quarter
+from samefirm.policy import DEFAULT_POLICY, Policy
+from samefirm.sources.scratch import temporary_tables
+from samefirm.sources.store import Store
 from samefirm.sources.tables import Source, open_sources
 
 
@@ -18,3 +28,29 @@ def similar_names_across_domains(
 ) -> DataFrame:
     """Different domains with almost the same company name: one firm that domains fail to unite."""
     return namesakes.similarly_named_domains(open_sources(spark, source).company, threshold)
+
+
+def duplicate_company_resolution(
+    spark: SparkSession,
+    source: Source,
+    store: Store | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    min_probability: float = 0.9,
+) -> DataFrame:
+    """Merge the companies that are one legal entity, then choose the masters among the entities.
+
+    Saves the assignment, the four merged tables and their master table. Returns one row per company
+    with its entity, and with the strongest `rule_name` by which that entity is a master, if any.
+    """
+    store, sources = store or Store.open(spark), open_sources(spark, source)
+    with temporary_tables(spark) as keep:
+        entities = resolution.resolve_entities(sources, min_probability, keep)
+        entities = store.save("company_entities", entities)
+        merged = resolution.merge_entities(sources, entities)
+        saved = side_by_side(spark, *[partial(store.save, *table) for table in merged.items()])
+        resolved = sources.replacing(**dict(zip(merged, saved, strict=True)))
+        master = save_master(Quarter(resolved, policy, keep), store)
+    rules = master.groupBy(F.col("company_id").alias("entity_id")).agg(
+        F.min("rule_name").alias("rule_name")
+    )
+    return split_join(entities, rules, ["entity_id"], "left").select(*entities.columns, "rule_name")

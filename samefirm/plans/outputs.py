@@ -1,33 +1,23 @@
 """Steps that several jobs take to save their outputs."""
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samefirm.operators import coverage
 from samefirm.plans.quarter import Quarter
 from samefirm.sources.delimited import write_delimited
 from samefirm.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
 MASTER = "master"
 DECISIONS = "master_decisions"
 LOOKUP = "contact_lookup"
 
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run independent steps at the same time, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+_FILE_SUFFIX = "_file"
 
 
 def save_master(quarter: Quarter, store: Store) -> DataFrame:
@@ -40,14 +30,14 @@ def save_master(quarter: Quarter, store: Store) -> DataFrame:
 
 def save_lookup(quarter: Quarter, store: Store) -> DataFrame:
     """Save the contact lookup and report its size."""
-    quarter.lookup = store.save(LOOKUP, quarter.lookup)
-    log.info("The contact lookup has %d rows", quarter.lookup.count())
-    return quarter.lookup
+    lookup = store.save(LOOKUP, coverage.contact_lookup(quarter.footprint, quarter.people))
+    log.info("The contact lookup has %d rows", lookup.count())
+    return lookup
 
 
 def file_of(table: str) -> str:
     """The name of the output that holds a table as delimited text."""
-    return f"{table}_file"
+    return f"{table}{_FILE_SUFFIX}"
 
 
 def export(store: Store, table: str, rows: DataFrame, order: str = "domain") -> str:
@@ -65,3 +55,15 @@ def publish(store: Store, name: str, delivery: DataFrame) -> DataFrame:
     saved = store.save(name, delivery)
     export(store, name, saved)
     return saved
+
+
+def register_views(store: Store, database: str) -> None:
+    """Give the present version of each saved table a stable name in a catalog database."""
+
+    def quoted(identifier: str) -> str:
+        return "`" + identifier.replace("`", "``") + "`"
+
+    for name in store.names():
+        if not name.endswith(_FILE_SUFFIX):
+            view, folder = f"{quoted(database)}.{quoted(name)}", quoted(store.path(name))
+            store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from samefirm.operators import profiles, propagation, quality
 from samefirm.operators.attributes import LOGO
 from samefirm.operators.joins import stack
-from samefirm.plans.outputs import side_by_side
+from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.store import IncompleteOutputError, Store

@@ -1,6 +1,6 @@
 """The chain of tables that most jobs derive from a quarter's sources."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Self
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from samefirm.operators import coverage, masters, propagation, relations
 from samefirm.operators.attributes import NAICS, Attribute
 from samefirm.operators.industry_codes import fill_code_lists
+from samefirm.plans.concurrency import Result, side_by_side
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.scratch import Keep, checkpoint, temporary_tables
 from samefirm.sources.tables import Source, Sources, open_sources
@@ -18,7 +19,7 @@ from samefirm.sources.tables import Source, Sources, open_sources
 class Quarter:
     """Wires the operators together. Shared tables are computed on first use, and only once.
 
-    A job that has saved `master` or `lookup` assigns it, and all else is then derived from that.
+    A job that has saved one of them assigns it, and all else is then derived from the saved table.
     """
 
     def __init__(self, sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = checkpoint):
@@ -58,7 +59,7 @@ class Quarter:
     @cached_property
     def decisions(self) -> DataFrame:
         """The domains of Rules 2 and 3 and their winners."""
-        return self.keep(self.decide(self.sources.company))
+        return self.decide(self.sources.company)
 
     def masters_among(self, company: DataFrame) -> DataFrame:
         """The master rows of a company table that differs from the quarter's in values at most."""
@@ -69,34 +70,49 @@ class Quarter:
         """The master table."""
         return self.keep(self.masters_among(self.sources.company))
 
+    def master_plan(self) -> DataFrame:
+        """The master table for a single use: unless it is kept already, only the columns read."""
+        return self.master if "master" in vars(self) else self.masters_among(self.sources.company)
+
     def with_codes(self, master: DataFrame) -> DataFrame:
         """Master rows with their companies' lists of industry codes merged in."""
         strip_blank = self.policy.strip_blank_codes
         return fill_code_lists(master, self.sources.company_naics, strip_blank=strip_blank)
 
+    @cached_property
     def footprint(self) -> DataFrame:
         """The live companies, with domain and country, on the domains that have a master."""
-        return coverage.footprint(self.sources.company, self.master)
+        return self.keep(coverage.footprint(self.sources.company, self.master_plan()))
 
     @cached_property
-    def lookup(self) -> DataFrame:
-        """The contact and person counts of the footprint."""
+    def people(self) -> DataFrame:
+        """The contact and person counts of each company of the footprint."""
         contact, persons = self.sources.contact, self.sources.person_position
-        return coverage.contact_lookup(self.footprint(), contact, persons, self.policy, self.keep)
+        return coverage.people_counts(self.footprint, contact, persons, self.policy, self.keep)
 
-    def siblings(self) -> DataFrame:
-        """The live rows that have a master in another country."""
-        return propagation.siblings(self.sources.company, self.master)
+    def beside_people(self, step: Callable[[], Result]) -> tuple[Result, DataFrame]:
+        """Take a step that needs the master table while the `people` are being counted."""
+        return side_by_side(self.master.sparkSession, step, lambda: self.people)
 
     def records(self, attributes: Sequence[Attribute]) -> tuple[DataFrame, DataFrame]:
         """What the siblings hold and what the masters offer of these attributes."""
-        siblings, master = self.siblings(), self.master
+        master = self.master_plan()
+        if NAICS in attributes and "naics" not in master.columns:
+            master = self.with_codes(master)
+        offered = self.keep(propagation.master_records(master, attributes))
+        siblings = propagation.siblings(self.sources.company, offered)
         if NAICS in attributes:
             siblings = fill_code_lists(siblings, self.sources.company_naics, strip_blank=True)
-            if "naics" not in master.columns:
-                master = self.keep(self.with_codes(master))
-        held = propagation.sibling_records(siblings, attributes)
-        return held, propagation.master_records(master, attributes)
+        return propagation.sibling_records(siblings, attributes), offered
+
+    def corrections(self, attributes: Sequence[Attribute]) -> DataFrame:
+        """The pairs of master and sibling that disagree, with the people whom each affects."""
+        pairs, people = self.beside_people(lambda: propagation.corrections(*self.records(attributes)))
+        return propagation.with_people(pairs, people)
+
+    def siblings(self) -> DataFrame:
+        """The live rows that have a master in another country."""
+        return propagation.siblings(self.sources.company, self.master)
 
     def master_relations(self) -> DataFrame:
         """The edges that each market should have."""

@@ -85,4 +85,4 @@ def run_control_totals(
     """The six row counts by which an operator signs a run off."""
     quarter = Quarter.open(spark, source, policy)
     master = quarter.keep(quarter.with_codes(quarter.master))
-    return master_checks.control_totals(master, quarter.footprint())
+    return master_checks.control_totals(master, quarter.footprint)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from samefirm.operators import master_checks, propagation, relations
 from samefirm.operators.attributes import ALL_ATTRIBUTES, Attribute
 from samefirm.plans import outputs
+from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.masters.jobs import DUPLICATE_ROWS_LISTED
-from samefirm.plans.outputs import LOOKUP, MASTER, side_by_side
+from samefirm.plans.outputs import LOOKUP, MASTER
 from samefirm.plans.quarter import Quarter
 from samefirm.plans.relations.jobs import MASTER_RELATIONS, RELATIONSHIP_DELIVERY, SIBLING_RELATIONS
 from samefirm.sources.store import Store
@@ -71,16 +72,15 @@ class QuarterlyRun:
             quarter.master = store.save(MASTER, quarter.with_codes(quarter.master))
 
     def _lookup(self) -> None:
-        if self._is_done(LOOKUP):
-            self._quarter.lookup = self._store.load(LOOKUP)
-        else:
+        if not self._is_done(LOOKUP):
             outputs.save_lookup(self._quarter, self._store)
+        self._quarter.people = self._store.load(LOOKUP).distinct()
 
     def _deliveries(self) -> None:
         side_by_side(self._store.spark, self._checks, self._attributes, self._relations)
 
     def _checks(self) -> None:
-        master, lookup = self._quarter.master, self._quarter.lookup
+        master, lookup = self._quarter.master, self._store.load(LOOKUP)
         listed = partial(master_checks.duplicate_masters, master.drop("naics"), DUPLICATE_ROWS_LISTED)
         self._table(DUPLICATE_MASTERS, listed)
         totals = self._table(CONTROL_TOTALS, partial(master_checks.control_totals, master, lookup))
@@ -89,8 +89,7 @@ class QuarterlyRun:
     def _attributes(self) -> None:
         quarter, pairs = self._quarter, None
         if not all(self._is_done(attribute.review_table) for attribute in ALL_ATTRIBUTES):
-            corrections = propagation.corrections(*quarter.records(ALL_ATTRIBUTES))
-            pairs = quarter.keep(propagation.with_people(corrections, quarter.lookup))
+            pairs = quarter.keep(quarter.corrections(ALL_ATTRIBUTES))
         steps = [partial(self._attribute, attribute, pairs) for attribute in ALL_ATTRIBUTES]
         side_by_side(self._store.spark, *steps)
 

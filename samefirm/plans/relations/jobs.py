@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.operators import ownership, relations
-from samefirm.plans.outputs import publish, side_by_side
+from samefirm.plans.concurrency import side_by_side
+from samefirm.plans.outputs import publish
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.store import Store

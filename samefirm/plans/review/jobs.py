@@ -14,8 +14,10 @@ def correction_impact(
 ) -> DataFrame:
     """The companies, domains and people that corrections touch, by attribute, rule and country."""
     quarter = Quarter.open(spark, source, policy)
-    counts = quarter.keep(propagation.correction_counts(*quarter.records(ALL_ATTRIBUTES)))
-    return triage.impact(counts, quarter.lookup)
+    counts, people = quarter.beside_people(
+        lambda: quarter.keep(propagation.correction_counts(*quarter.records(ALL_ATTRIBUTES)))
+    )
+    return triage.impact(counts, people)
 
 
 def review_queue(
@@ -23,8 +25,8 @@ def review_queue(
 ) -> DataFrame:
     """Per attribute and country, the 20 corrected companies with the most people behind them."""
     quarter = Quarter.open(spark, source, policy)
-    held, offered = map(quarter.keep, quarter.records(ALL_ATTRIBUTES))
-    return triage.review_queue(held, offered, quarter.lookup, length)
+    records, people = quarter.beside_people(lambda: quarter.records(ALL_ATTRIBUTES))
+    return triage.review_queue(*records, people, length)
 
 
 def review_sample(

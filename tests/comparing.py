@@ -1,6 +1,8 @@
 """Helpers that turn results into something `assert` can compare."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +23,11 @@ def column(frame: DataFrame, name: str) -> list:
     return [value for (value,) in rows(frame, name)]
 
 
+def local_path(location: str) -> Path:
+    """A path that Spark reports, without its scheme."""
+    return Path(urlparse(location).path)
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each source table."""
     connection = duckdb.connect()

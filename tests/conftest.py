@@ -45,3 +45,32 @@ def source(tmp_path: Path) -> Callable[..., str]:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store.open(spark, str(tmp_path / "output"), "2026Q1")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Makes Spark plan tiny tables like huge ones: no broadcasts and no merged partitions."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        }
+    )

@@ -1,8 +1,9 @@
-"""Every job with an exact result equals its plain SQL statement, on ordinary and awkward tables."""
+"""Every job with an exact result equals its plain SQL statement."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from samefirm.plans.catalogue import all_jobs
@@ -12,12 +13,30 @@ from tests.tables import awkward_rows, write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if name in statement_files()}
 
+# The jobs whose totals, loops or streams must take special care of tables without rows.
+ALSO_ON_EMPTY_TABLES = (
+    "quarterly_run_resume",
+    "run_control_totals",
+    "correction_impact",
+    "source_integrity_report",
+    "corporate_families",
+    "ultimate_parents",
+    "similar_names_across_domains",
+    "stream_company_state",
+    "stream_drift_alerts",
+)
+CASES = [*[("mixed", name) for name in JOBS], *[("empty", name) for name in ALSO_ON_EMPTY_TABLES]]
+
 
 @pytest.fixture(scope="module")
 def folders(sample_data, tmp_path_factory) -> dict[str, str]:
+    """The smallest sample tables with awkward rows mixed in, and tables without rows."""
+    mixed = {
+        name: pq.read_table(sample_data / "sf0.001" / f"{name}.parquet").to_pylist() + rows
+        for name, rows in awkward_rows(seed=1).items()
+    }
     return {
-        "sample": str(sample_data / "sf0.001"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1)),
+        "mixed": write_tables(tmp_path_factory.mktemp("mixed"), mixed),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 
@@ -31,12 +50,13 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = [(params["tables"], params["name"]) for params in selected]
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize(("tables", "name"), CASES)
 def test_job_equals_its_statement(results, folders, tables, name):
-    assert_matches_statement(results[tables, name].result(), name, folders[tables])
+    result = results[tables, name].result()
+    assert tables == "empty" or result.num_rows > 0
+    assert_matches_statement(result, name, folders[tables])

@@ -10,7 +10,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from samefirm.plans.catalogue import all_jobs
-from samefirm.plans.outputs import register_views
+from samefirm.plans.outputs import StaleMasterError, register_views
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.session import build_session
 from samefirm.sources.schemas import SchemaError
@@ -82,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "run":
         try:
             _run(spark, store, options)
-        except SchemaError as error:
+        except (SchemaError, StaleMasterError) as error:
             print(error, file=sys.stderr)
             return 1
     for name in store.names():

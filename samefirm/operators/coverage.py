@@ -116,31 +116,36 @@ def with_contact_counts(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def _contacts_across_domains(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Rows whose `hvc` add up to the distinct contacts of all counted holdings of their company.
+    """`hvc`: the distinct contacts in all counted holdings of each company.
 
     A company takes the ready total of its largest holding. Only the contacts of its smaller ones
-    are looked at one by one, to count those that are new.
+    are looked at one by one, to count those that are new. Companies with the same two holdings
+    form one territory, for which that is done once.
     """
-    largest = holdings.groupBy("company_id").agg(
-        F.max(F.struct("hvc", "domain", "countries")).alias("main")
+    holding = F.struct("hvc", "domain", "countries")
+    on_its_own = F.when(F.count("*") > 2, F.col("company_id"))
+    territories = holdings.groupBy("company_id").agg(
+        F.struct(F.max(holding).alias("main"), F.min(holding), on_its_own).alias("territory")
     )
     side_markets = (
-        split_join(holdings, largest, ["company_id"])
-        .where(F.col("domain") != F.col("main.domain"))
-        .select("company_id", "main", "domain", F.explode("countries").alias("country"))
-    )
-    met = (
-        split_join(contacts, side_markets, MARKET)
-        .select("company_id", "contactid", "main.domain", "main.countries")
+        split_join(holdings, territories, ["company_id"])
+        .where(F.col("domain") != F.col("territory.main.domain"))
+        .select("territory", "domain", F.explode("countries").alias("country"))
         .distinct()
     )
-    rows_in_main = F.count_if(F.array_contains("countries", F.col("country")))
-    new = (
+    met = split_join(contacts, side_markets, MARKET)
+    met = met.select("territory", "contactid", "territory.main.domain").distinct()
+    is_in_main = F.array_contains("territory.main.countries", F.col("country"))
+    newcomers = (
         split_join(met, contacts, ["contactid", "domain"], "left")
-        .groupBy("company_id", "contactid")
-        .agg((rows_in_main == 0).cast("bigint").alias("hvc"))
+        .groupBy("contactid", "territory")
+        .agg(F.count_if(is_in_main).alias("rows_in_main"))
+        .groupBy("territory")
+        .agg(F.count_if(F.col("rows_in_main") == 0).alias("new"))
+    )
+    return split_join(territories, newcomers, ["territory"], "left").select(
+        "company_id", (F.col("territory.main.hvc") + F.zeroifnull("new")).alias("hvc")
     )
-    return largest.select("company_id", "main.hvc").union(new.select("company_id", "hvc"))
 
 
 def contact_counts(

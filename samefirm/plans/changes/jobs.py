@@ -10,7 +10,7 @@ from samefirm.operators.attributes import ROW_ATTRIBUTES
 from samefirm.operators.joins import matching, not_matching
 from samefirm.operators.masters import DOMAIN
 from samefirm.plans.concurrency import side_by_side
-from samefirm.plans.outputs import DECISIONS, MASTER, save_master
+from samefirm.plans.outputs import MASTER, ensure_master, save_decisions
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.store import Store
@@ -74,8 +74,7 @@ def master_incremental_refresh(
     """
     store = store or Store.open(spark)
     with Quarter.temporary(spark, source, policy) as quarter:
-        if MASTER not in store.names():
-            save_master(quarter, store)
+        master = ensure_master(quarter, store, accept_refreshed=True)
         snapshot, feed = quarter.sources.company, quarter.sources.company_update
         edits = quarter.keep(changes.latest_edits(feed))
         company = quarter.keep(changes.apply_edits(snapshot, edits))
@@ -83,10 +82,9 @@ def master_incremental_refresh(
         # Superseded edits count too: an earlier refresh may have acted on them.
         affected = quarter.keep(changes.affected_domains(snapshot, feed))
         log.info("The edits affect %d domains", affected.dropna().count())
-        carried = not_matching(store.load(DECISIONS), affected, DOMAIN)
+        carried = not_matching(quarter.decisions, affected, DOMAIN)
         redecided = quarter.decide(matching(company, affected, DOMAIN))
-        decisions = store.save(DECISIONS, carried.unionByName(redecided))
+        decisions = save_decisions(store, carried.unionByName(redecided), policy, refreshed=True)
 
-        master = store.load(MASTER)
         refreshed = changes.refreshed_masters(master, company, decisions, affected, edits, policy)
         return store.save(MASTER, refreshed)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from samefirm.operators import coverage
 from samefirm.plans.quarter import Quarter
+from samefirm.policy import Policy
 from samefirm.sources.delimited import write_delimited
 from samefirm.sources.store import Store
 
@@ -20,11 +21,41 @@ LOOKUP = "contact_lookup"
 _FILE_SUFFIX = "_file"
 
 
+class StaleMasterError(ValueError):
+    """The saved master table was not chosen in the way that a job needs."""
+
+
+def save_decisions(
+    store: Store, decisions: DataFrame, policy: Policy, *, refreshed: bool = False
+) -> DataFrame:
+    """Save the decisions behind a master table, with a note in their schema of how they arose."""
+    note = {"policy": repr(policy), "refreshed": refreshed}
+    return store.save(DECISIONS, decisions.withMetadata("outcome", note))
+
+
 def save_master(quarter: Quarter, store: Store) -> DataFrame:
-    """Save the master table, and the decisions behind it that an incremental refresh builds on."""
-    company = quarter.sources.company
-    quarter.decisions = store.save(DECISIONS, quarter.decide(company))
-    quarter.master = store.save(MASTER, quarter.masters_among(company))
+    """Create or replace the master table, and the decisions that a refresh builds on."""
+    quarter.decisions = save_decisions(store, quarter.decisions, quarter.policy)
+    quarter.master = store.save(MASTER, quarter.masters_among(quarter.sources.company))
+    return quarter.master
+
+
+def ensure_master(quarter: Quarter, store: Store, *, accept_refreshed: bool = False) -> DataFrame:
+    """The saved master table, which is chosen first if it is missing or half replaced.
+
+    Raises:
+        StaleMasterError: If the table follows another policy, or includes edits that it must not.
+    """
+    if not store.is_newer(MASTER, than=DECISIONS):
+        return save_master(quarter, store)
+    decisions = store.load(DECISIONS)
+    note = decisions.schema["outcome"].metadata
+    advice = "rebuild it or use another snapshot label"
+    if note["policy"] != repr(quarter.policy):
+        raise StaleMasterError(f"The saved master table follows {note['policy']}; {advice}")
+    if note["refreshed"] and not accept_refreshed:
+        raise StaleMasterError(f"The saved master table includes later edits; {advice}")
+    quarter.decisions, quarter.master = decisions, store.load(MASTER)
     return quarter.master
 
 

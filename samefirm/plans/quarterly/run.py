@@ -64,12 +64,10 @@ class QuarterlyRun:
 
     def _master(self, rebuild: bool) -> None:
         quarter, store = self._quarter, self._store
-        if rebuild or not store.is_newer(MASTER, than=outputs.DECISIONS):
-            outputs.save_master(quarter, store)
-        else:
-            quarter.master = store.load(MASTER)
-        if "naics" not in quarter.master.columns:
-            quarter.master = store.save(MASTER, quarter.with_codes(quarter.master))
+        choose = outputs.save_master if rebuild else outputs.ensure_master
+        master = choose(quarter, store)
+        if "naics" not in master.columns:
+            quarter.master = store.save(MASTER, quarter.with_codes(master))
 
     def _lookup(self) -> None:
         if not self._is_done(LOOKUP):

@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.plans.masters.jobs import master_all
-from samefirm.plans.outputs import MASTER
+from samefirm.plans.outputs import ensure_master
+from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.store import Store
 from samefirm.sources.tables import Source, open_sources
@@ -31,32 +31,31 @@ def stream_contact_counts(
     spark: SparkSession, source: Source, store: Store | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Keep the valid contacts per domain and country counted while the export arrives."""
-    return _fill(spark, source, "contact", store, partial(views.contact_counts, policy=policy))
+    return _fill(spark, source, "contact", store, partial(views.MarketContacts, policy=policy))
 
 
 def stream_company_state(
     spark: SparkSession, source: Source, store: Store | None = None
 ) -> DataFrame:
     """Keep each company's latest record, despite late and repeated edits."""
-    return _fill(spark, source, "company_update", store, views.company_state)
+    return _fill(spark, source, "company_update", store, views.CompanyState)
 
 
 def stream_daily_update_counts(
     spark: SparkSession, source: Source, store: Store | None = None
 ) -> DataFrame:
     """Monitor the edits per day and country, and how many miss a daily cut-off."""
-    return _fill(spark, source, "company_update", store, views.daily_update_counts)
+    return _fill(spark, source, "company_update", store, views.DailyUpdates)
 
 
 def stream_drift_alerts(
     spark: SparkSession, source: Source, store: Store | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Raise an alert whenever an edit leaves a sibling at odds with the saved master table."""
-    store, sources = store or Store.open(spark), open_sources(spark, source)
-    if MASTER not in store.names():
-        master_all(spark, sources, store, policy)
-    make_view = partial(views.DriftAlerts, master=store.load(MASTER))
-    return _fill(spark, sources, "company_update", store, make_view)
+    store = store or Store.open(spark)
+    with Quarter.temporary(spark, source, policy) as quarter:
+        make_view = partial(views.DriftAlerts, master=ensure_master(quarter, store))
+    return _fill(spark, quarter.sources, "company_update", store, make_view)
 
 
 def stream_domain_outcomes(

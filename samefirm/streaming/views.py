@@ -6,21 +6,22 @@ Start a new store with each quarter's snapshot to let the old state go.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from samefirm.functions.aggregates import only_value
 from samefirm.functions.values import is_live
 from samefirm.operators import changes, coverage, masters, propagation
 from samefirm.operators.attributes import ROW_ATTRIBUTES
 from samefirm.operators.joins import matching, not_matching, stack
 from samefirm.operators.masters import DOMAIN
 from samefirm.policy import DEFAULT_POLICY, Policy
-from samefirm.sources.scratch import temporary_tables
+from samefirm.sources.scratch import checkpoint, temporary_tables
 from samefirm.sources.store import Store
-from samefirm.streaming.keyed_table import KeyedTable
+from samefirm.streaming.tables import CountTable, KeyedTable
 
 MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
@@ -55,12 +56,12 @@ class View(ABC):
         """The result so far."""
 
 
-class AggregateView(View):
-    """Saves a streaming aggregate, whose changed groups each batch upserts."""
+class CompanyState(View):
+    """Each company's latest record. Deleted companies stay, so that no late edit revives them."""
 
-    def __init__(self, store: Store, name: str, aggregate: DataFrame, keys: Sequence[str]):
-        super().__init__(store, name, aggregate)
-        self._table = KeyedTable(store, name, aggregate.schema, keys)
+    def __init__(self, feed: DataFrame, store: Store):
+        super().__init__(store, "company_state", changes.latest_edits(feed))
+        self._table = KeyedTable(store, self._name, self._stream.schema, ["company_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(batch, batch_id)
@@ -69,69 +70,90 @@ class AggregateView(View):
         return self._table.read()
 
 
-def contact_counts(contact: DataFrame, store: Store, policy: Policy = DEFAULT_POLICY) -> View:
-    """The distinct valid contacts, and the senior ones, per domain and country.
+class DistinctCounts(View):
+    """Per `keys`, the exact number of distinct values of `unit` that ever passed each test.
 
-    A senior row is counted under both headings, each of which remembers its contacts by itself.
-    So a contact who is first seen as staff and later as a manager adds one to each.
+    A unit counts in the batch in which it first passes, that is, when the present batch's time is
+    the only one at which it has. Unlike `dropDuplicates`, this aggregate merges copies before the
+    shuffle, so a row that arrives a billion times overloads no task.
     """
-    market = ["domain", "country"]
-    headings = F.array(F.lit("contacts"), F.when(F.col("senior"), "senior_contacts"))
-    counts = (
-        coverage.valid_contacts(contact, policy)
-        .select(*market, "contactid", F.explode(headings).alias("heading"))
-        .dropna()
-        .dropDuplicates()
-        .groupBy(*market)
-        .agg(*[F.count_if(F.col("heading") == h).alias(h) for h in ("contacts", "senior_contacts")])
-    )
-    return AggregateView(store, "market_contacts", counts, market)
-
-
-def company_state(feed: DataFrame, store: Store) -> View:
-    """Each company's latest record. Deleted companies stay, so that no late edit revives them."""
-    return AggregateView(store, "company_state", changes.latest_edits(feed), ["company_id"])
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        rows: DataFrame,
+        unit: str,
+        keys: Sequence[str],
+        tests: Mapping[str, Column],
+    ):
+        now = F.current_timestamp()
+        units = (
+            rows.withColumns({count: F.when(test, now) for count, test in tests.items()})
+            .groupBy(unit, *keys)
+            .agg(*[only_value(count).alias(count) for count in tests])
+            .withColumns({count: F.col(count) == now for count in tests})
+        )
+        super().__init__(store, name, units)
+        self._keys, self._tests = keys, list(tests)
+        self._table = CountTable(store, name, self._increase(self._stream).schema, keys)
+
+    def _increase(self, units: DataFrame) -> DataFrame:
+        counts = [F.count_if(test).alias(test) for test in self._tests]
+        return units.groupBy(*self._keys).agg(*counts)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.add(self._increase(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
-def daily_update_counts(feed: DataFrame, store: Store) -> View:
+class MarketContacts(DistinctCounts):
+    """The distinct valid contacts, and the senior ones, per domain and country."""
+
+    def __init__(self, contact: DataFrame, store: Store, policy: Policy = DEFAULT_POLICY):
+        contacts = coverage.valid_contacts(contact, policy).where(F.isnotnull("domain"))
+        tests = {"contacts": F.lit(True), "senior_contacts": F.col("senior")}
+        super().__init__(store, "market_contacts", contacts, "contactid", coverage.MARKET, tests)
+
+
+class DailyUpdates(DistinctCounts):
     """The edits per UTC day and country, with the deletions and those over a day late."""
-    changed, received = F.unix_micros("changed_at"), F.unix_micros("received_at")
-    utc_date = F.date_from_unix_date(F.floor(changed / MICROSECONDS_PER_DAY).cast("int"))
-    day = ["change_date", "company_country"]
-    counts = (
-        feed.select(
-            "update_id",
-            utc_date.alias("change_date"),
-            "company_country",
-            changes.is_deletion().alias("deletion"),
-            (received - changed > MICROSECONDS_PER_DAY).alias("late"),
-        )
-        .dropDuplicates(["update_id"])
-        .groupBy(*day)
-        .agg(
-            F.count("*").alias("updates"),
-            F.count_if("deletion").alias("deletes"),
-            F.count_if("late").alias("late_updates"),
-        )
-    )
-    return AggregateView(store, "daily_update_counts", counts, day)
+
+    def __init__(self, feed: DataFrame, store: Store):
+        changed, received = F.unix_micros("changed_at"), F.unix_micros("received_at")
+        utc_date = F.date_from_unix_date(F.floor(changed / MICROSECONDS_PER_DAY).cast("int"))
+        tests = {
+            "updates": F.lit(True),
+            "deletes": changes.is_deletion(),
+            "late_updates": received - changed > MICROSECONDS_PER_DAY,
+        }
+        dated, day = feed.withColumn("change_date", utc_date), ["change_date", "company_country"]
+        super().__init__(store, "daily_updates", dated, "update_id", day, tests)
 
 
 class DriftAlerts(View):
     """Appends an alert for each value of a fixed master table that an edit is at odds with."""
 
+    _SALTS = 256
+
     def __init__(self, feed: DataFrame, store: Store, master: DataFrame):
-        first_deliveries = feed.where(~changes.is_deletion() & is_live()).dropDuplicates(["update_id"])
+        # Salted first, so that the copies of one endlessly repeated edit do not meet in one task.
+        first_deliveries = (
+            feed.where(~changes.is_deletion() & is_live())
+            .withColumn("salt", F.spark_partition_id() % self._SALTS)
+            .dropDuplicates(["update_id", "salt"])
+            .dropDuplicates(["update_id"])
+        )
         super().__init__(store, "drift_alerts", first_deliveries)
-        self._master = master
+        self._offered = checkpoint(propagation.master_records(master, ROW_ATTRIBUTES))
 
     def _alerts(self, edits: DataFrame) -> DataFrame:
         identity = ["update_id", "company_id", "company_country", "changed_at"]
-        siblings = propagation.siblings(edits, self._master)
-        due = propagation.proposals(
-            propagation.sibling_records(siblings, ROW_ATTRIBUTES, identity),
-            propagation.master_records(self._master, ROW_ATTRIBUTES),
-        )
+        siblings = propagation.siblings(edits, self._offered)
+        held = propagation.sibling_records(siblings, ROW_ATTRIBUTES, identity)
+        due = propagation.proposals(held, self._offered)
         return due.select(
             "update_id",
             "attribute",

@@ -6,6 +6,8 @@ import pytest
 
 from samefirm.operators import changes
 from samefirm.plans.changes import jobs
+from samefirm.plans.outputs import StaleMasterError, ensure_master
+from samefirm.plans.quarter import Quarter
 from samefirm.sources.tables import Sources
 from tests.comparing import assert_matches_statement, column, rows
 from tests.tables import awkward_rows, edit, firm
@@ -35,6 +37,8 @@ def test_a_former_winner_also_leaves_domains_that_no_edit_touched(spark, source,
         refreshed = jobs.master_incremental_refresh(spark, folder, store)
         assert rows(refreshed, "company_id", "primary_domain") == [(1, "a.test"), (3, "c.test")]
     assert "affect 1 domains" in caplog.text
+    with pytest.raises(StaleMasterError, match="later edits"):
+        ensure_master(Quarter.open(spark, folder), store)
 
 
 @pytest.mark.parametrize(("before", "after", "expected"), [("b.test", None, [1]), (None, "b.test", [1, 2, 4])])

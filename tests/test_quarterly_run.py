@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from samefirm import Policy
+from samefirm.plans.outputs import StaleMasterError
 from samefirm.plans.quarterly.jobs import quarterly_consistency_run
 from samefirm.sources import scratch
 from samefirm.sources.delimited import read_delimited
@@ -76,6 +78,8 @@ def test_an_interrupted_rebuild_keeps_nothing_of_the_old_run(spark, source, tmp_
         die_before_completing(patch, "master")
         quarterly_consistency_run(spark, new, output, rebuild=True)
     assert column(quarterly_consistency_run(spark, new, output), "value") == ["6"]
+    with pytest.raises(StaleMasterError, match="home_country='US'"):
+        quarterly_consistency_run(spark, new, output, policy=Policy(home_country="GB"))
 
 
 def test_a_mistyped_source_stops_the_run_before_it_writes(spark, source, tmp_path):

@@ -100,14 +100,15 @@ def test_masters_and_siblings_that_agree_are_never_paired(spark):
     assert master_checks.fanout_profile(master, company, contacts).first().pair_rows == 10**10
 
 
-def test_companies_of_a_huge_domain_share_their_contact_counts(spark):
+@pytest.mark.parametrize("second_domain", ["hex(company_id)", "'mirror.test'"])
+def test_companies_of_huge_domains_share_their_contact_counts(spark, second_domain):
     size = 100_000
     at_home = coverage.live_markets(one_huge_domain(spark, size))
     markets = joins.stack(
         [
             at_home,
             at_home.withColumn("company_country", F.lit("DE")),
-            at_home.withColumn("primary_domain", F.hex("company_id")),
+            at_home.withColumn("primary_domain", F.expr(second_domain)),
         ]
     )
     contact = markets.toDF("contactid", "domain", "primary_country").withColumns(

@@ -11,14 +11,14 @@ from samefirm.sources.schemas import SCHEMAS
 from samefirm.sources.tables import Sources
 from samefirm.streaming import views
 from samefirm.streaming.feeds import read_feed
-from samefirm.streaming.keyed_table import KeyedTable
+from samefirm.streaming.tables import CountTable, KeyedTable
 from tests.comparing import assert_matches_statement, rows
 from tests.tables import awkward_rows
 
 VIEWS = {
-    "stream_contact_counts": lambda spark, tables: views.contact_counts,
-    "stream_company_state": lambda spark, tables: views.company_state,
-    "stream_daily_update_counts": lambda spark, tables: views.daily_update_counts,
+    "stream_contact_counts": lambda spark, tables: views.MarketContacts,
+    "stream_company_state": lambda spark, tables: views.CompanyState,
+    "stream_daily_update_counts": lambda spark, tables: views.DailyUpdates,
     "stream_drift_alerts": lambda spark, tables: partial(views.DriftAlerts, master=master_all(spark, tables)),
     "stream_domain_outcomes": lambda spark, tables: partial(views.DomainOutcomes, company=tables.company),
 }
@@ -44,7 +44,7 @@ def test_a_batch_that_is_saved_but_not_acknowledged_counts_once(spark, source, s
         raise ConnectionError
 
     view.apply = apply_and_die
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="ConnectionError"):
         view.catch_up()
 
     view = restart_after(arrivals[1::2] + arrivals[:20])
@@ -68,3 +68,11 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, store):
     assert rows(table.read()) == [(None, 2), ("a", 4), ("c", 1)]
     assert rows(table.read(before_batch=1)) == [(None, 2), ("c", 1)]
     assert rows(store.load("table")) == [(None, 2), ("b", 3), ("c", 1)]
+
+
+def test_a_batch_repeated_across_a_compaction_is_added_once(spark, store):
+    ones = spark.range(2, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
+    table = CountTable(store, "table", ones.schema, ["id"], compact_every=2)
+    for batch_id in (0, 1, 1, 2):
+        table.add(ones, batch_id)
+    assert rows(table.read()) == [(0, 3), (1, 3)]

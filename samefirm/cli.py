@@ -17,6 +17,8 @@ from samefirm.sources.schemas import SchemaError
 from samefirm.sources.store import DEFAULT_SNAPSHOT, Store
 from samefirm.sources.tables import Sources
 
+DEFAULT_JOB = "quarterly_consistency_run"
+
 
 def _add_policy_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("policy")
@@ -24,7 +26,7 @@ def _add_policy_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--default-contact-country", help="the country of contacts that state none")
     group.add_argument("--senior-levels", type=lambda text: tuple(text.split(",")), metavar="A,B")
     group.add_argument("--person-source", help="the trusted source of person positions")
-    group.add_argument("--ignore-null-domains", action="store_true", help="never void Rules 2 and 3")
+    group.add_argument("--ignore-null-domains", action="store_true", help="never void any rule")
     group.add_argument("--strip-blank-codes", action="store_true", help="drop blank industry codes")
     parser.set_defaults(**vars(DEFAULT_POLICY))
 
@@ -39,11 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs")
     commands.add_parser("outputs", parents=[located], help="print where each output lies")
     run = commands.add_parser("run", parents=[located], help="run a job and save its result")
-    run.add_argument("job", nargs="?", default="quarterly_consistency_run", choices=all_jobs(), metavar="job")
+    run.add_argument("job", nargs="?", default=DEFAULT_JOB, choices=all_jobs(), metavar="job")
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="a folder of <table>.parquet")
     source.add_argument("--source-database", help="a catalog database with the source tables")
-    run.add_argument("--rebuild", action="store_true", help="redo a quarterly run's finished outputs")
+    run.add_argument("--rebuild", action="store_true", help="start a quarterly run afresh")
     run.add_argument("--views-in", metavar="DATABASE", help="expose the saved tables as views")
     _add_policy_options(run)
     return parser

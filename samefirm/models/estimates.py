@@ -78,7 +78,7 @@ def estimate_revenues(
 
 
 def revenue_errors(estimates: DataFrame) -> DataFrame:
-    """One row: the mean absolute log10 error on held-out companies, of the model and of the median."""
+    """One row: the held-out mean absolute log10 error of the model and of guessing the median."""
     known = estimates.dropna(subset=["known_revenue"]).withColumn("truth", F.log10("known_revenue"))
     median = known.where(~F.col("held_out")).agg(F.percentile_approx("truth", 0.5)).scalar()
     return (
@@ -92,7 +92,7 @@ def revenue_errors(estimates: DataFrame) -> DataFrame:
     )
 
 
-def judge_employee_counts(
+def assess_employee_counts(
     sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = checkpoint
 ) -> DataFrame:
     """Each positive employee count of a live company beside the count that all else suggests."""
@@ -129,7 +129,8 @@ def score_whitelisting(
     companies = keep(features.with_contacts(companies, sources.contact, policy))
     sizes = ["employees", "revenue", "locations"]
     people = ["persons", "senior_persons", "market_contacts", "domain_contacts"]
-    rows = features.with_feature_vector(companies, [*sizes, *people, "has_logo", "has_name"], ["country"])
+    completeness = ["has_logo", "has_name"]
+    rows = features.with_feature_vector(companies, [*sizes, *people, *completeness], ["country"])
     training = rows.where(~_held_out()).withColumn("label", F.col("whitelisted").cast("double"))
     if training.isEmpty():
         scored = rows.withColumn("score", F.lit(0.5))

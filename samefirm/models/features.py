@@ -80,7 +80,7 @@ def with_feature_vector(
         inputs[f"{name}_missing"] = F.isnull(name).cast("double")
     for name in numbers[1:]:
         inputs[f"{name}_standing_in"] = inputs[f"{name}_value"] * lacks_first
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="kinds", numFeatures=CATEGORY_SLOTS)
+    hasher = FeatureHasher(inputCols=[*categories], outputCol="kinds", numFeatures=CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=[*inputs, "kinds"], outputCol="features")
     vectors = assembler.transform(hasher.transform(companies.withColumns(inputs)))
     return vectors.select(*companies.columns, "features")

@@ -64,7 +64,7 @@ def match_probabilities(
 def with_match_probability(
     candidates: DataFrame, unrelated: DataFrame, fields: Sequence[str], possible_pairs: float
 ) -> DataFrame:
-    """Add `match_probability` to candidate pairs, which like the unrelated have a level per field."""
+    """Add `match_probability` to the candidates. Both sets of pairs have a level per field."""
     learned = match_probabilities(
         _pattern_counts(candidates, fields), _pattern_counts(unrelated, fields), possible_pairs
     )

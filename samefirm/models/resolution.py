@@ -24,8 +24,14 @@ NAME_EDITS = 2
 # A name or host that more companies of a country share is "common", and is weighed separately.
 COMMON_ABOVE = 20
 
+# The kinds of ties that companies can share, with the table and column that hold them.
+TIES = {
+    "codes": ("company_naics", "naics"),
+    "persons": ("person_position", "person_id"),
+    "relations": ("company_relation", "relationship_company_domain"),
+}
+
 _PAIR = ["a", "b"]
-_TIES = ("codes", "persons", "relations")
 
 
 def _records(company: DataFrame) -> DataFrame:
@@ -43,34 +49,39 @@ def _records(company: DataFrame) -> DataFrame:
 
 
 def _ties(sources: Sources) -> DataFrame:
-    """The industry codes, persons and related domains of each company, as `kind` and `tie`."""
-    tables = (sources.company_naics, sources.person_position, sources.company_relation)
-    columns = ("naics", "person_id", "relationship_company_domain")
+    """Each company's distinct ties, as `kind` and `tie`."""
     ties = stack(
-        table.select("company_id", F.lit(kind).alias("kind"), table[column].cast("string").alias("tie"))
-        for kind, table, column in zip(_TIES, tables, columns, strict=True)
+        sources.table(table).select(
+            "company_id", F.lit(kind).alias("kind"), F.col(column).cast("string").alias("tie")
+        )
+        for kind, (table, column) in TIES.items()
     )
     return ties.where(F.col("tie") != "").distinct()
 
 
-def _candidate_pairs(records: DataFrame, ties: DataFrame) -> DataFrame:
-    """The pairs `a` < `b` that are worth comparing.
+def _block_pairs(records: DataFrame, ties: DataFrame) -> DataFrame:
+    """Each member of a block of agreeing companies, paired with the block's first company.
 
-    Entities are closed under chains, so each member of a block is paired with the block's first
-    company only. Every member is thus compared, at a cost linear in the size of the block.
+    Entities are closed under chains, so members that match the first need not meet each other. The
+    finer blocks bring those together that have more in common with each other than with the first.
     """
-    persons = split_join(ties.where(F.col("kind") == "persons"), records, ["company_id"])
-    memberships = stack(
-        rows.dropna(subset=keys).select("company_id", F.xxhash64(*keys).alias("block"))
-        for rows, keys in (
-            (records, ["country", "name"]),
-            (records, ["country", "name", "host"]),
-            (persons, ["country", "host", "tie"]),
-        )
+    tied = split_join(ties, records, ["company_id"])
+    blockings = [
+        (records, ["country", "name"]),
+        (records, ["country", "name", "host"]),
+        (tied, ["country", "name", "kind", "tie"]),
+        (tied.where(F.col("kind") == "persons"), ["country", "host", "tie"]),
+    ]
+    members = stack(
+        rows.dropna(subset=keys).select("company_id", F.xxhash64(*keys)).toDF("b", "block")
+        for rows, keys in blockings
     )
-    firsts = memberships.groupBy("block").agg(F.min("company_id").alias("a"))
-    in_blocks = split_join(memberships.withColumnRenamed("company_id", "b"), firsts, ["block"])
+    blocks = members.groupBy("block").agg(F.min("b").alias("a"), F.count("*").alias("size"))
+    return split_join(members, blocks.where(F.col("size") > 1), ["block"]).select(*_PAIR)
+
 
+def _near_name_pairs(records: DataFrame) -> DataFrame:
+    """The first companies with names that are nearly equal, within a country and host."""
     market = ["country", "host"]
     spellings = (
         records.dropna(subset=[*market, "name"])
@@ -80,19 +91,17 @@ def _candidate_pairs(records: DataFrame, ties: DataFrame) -> DataFrame:
     varied = spellings.groupBy(*market).count().where(F.col("count") > 1)
     near = within_edit_distance(matching(spellings, varied, market), market, NAME_EDITS)
     for side in _PAIR:
-        near = split_join(near, spellings.toDF(*market, f"text_{side}", side), [*market, f"text_{side}"])
-    pairs = stack([in_blocks, near]).select(F.least(*_PAIR).alias("a"), F.greatest(*_PAIR).alias("b"))
-    return pairs.where(F.col("a") < F.col("b")).distinct()
+        spelling = [*market, f"text_{side}"]
+        near = split_join(near, spellings.toDF(*spelling, side), spelling)
+    return near.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR)
 
 
 def _random_pairs(records: DataFrame, country_sizes: DataFrame) -> DataFrame:
     """Companies of one country that a hash throws together, two per hash value on average."""
     sized = split_join(records, country_sizes, ["country"])
     lot = F.pmod(F.xxhash64("company_id"), F.ceil(F.col("count") / 2))
-    drawn = sized.groupBy("country", lot).agg(
-        F.min("company_id").alias("a"), F.max("company_id").alias("b")
-    )
-    return drawn.where(F.col("a") < F.col("b")).select(*_PAIR)
+    ends = [F.min("company_id").alias("a"), F.max("company_id").alias("b")]
+    return sized.groupBy("country", lot).agg(*ends).select(*_PAIR)
 
 
 def _profiles(records: DataFrame, ties: DataFrame) -> DataFrame:
@@ -101,64 +110,78 @@ def _profiles(records: DataFrame, ties: DataFrame) -> DataFrame:
     for field in ("name", "host"):
         bearers = records.groupBy("country", field).agg(F.count("*").alias(f"{field}_bearers"))
         profiles = split_join(profiles, bearers, ["country", field], "left")
-    per_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _TIES]
+    per_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in TIES]
     counts = ties.groupBy("company_id").agg(F.count("*").alias("ties"), *per_kind)
     return profiles.join(counts, "company_id", "left").fillna(0)
 
 
+def _shared_kinds(pairs: DataFrame, ties: DataFrame) -> DataFrame:
+    """The kinds of ties `shared` by a pair. Those of the company with fewer are looked up."""
+    ends = F.array(*[F.struct(f"of_{side}.ties", F.col(side).alias("id")) for side in _PAIR])
+    oriented = pairs.select(
+        *_PAIR, F.array_min(ends)["id"].alias("fewer"), F.array_max(ends)["id"].alias("company_id")
+    )
+    probes = fan_out_join(ties.withColumnRenamed("company_id", "fewer"), oriented, ["fewer"])
+    found = matching(probes, ties, ties.columns)
+    return found.groupBy(*_PAIR).agg(F.collect_set("kind").alias("shared"))
+
+
 def _text_level(field: str, unequal: Column) -> Column:
     a, b = F.col("of_a"), F.col("of_b")
     equal = F.when(a[f"{field}_bearers"] > COMMON_ABOVE, "common").otherwise("same")
     return F.when(a[field] == b[field], equal).when(a[field] != b[field], unequal)
 
 
+def _tie_level(kind: str) -> Column:
+    both_have_some = F.least(f"of_a.{kind}", f"of_b.{kind}") > 0
+    return F.when(F.array_contains("shared", kind), "same").when(both_have_some, "different")
+
+
 def _compare(pairs: DataFrame, profiles: DataFrame, ties: DataFrame, keep: Keep) -> DataFrame:
     """Add each pair's level of agreement in `name`, `host` and each kind of tie."""
-    columns = pairs.columns
+    profiled = pairs
     for side in _PAIR:
-        profile = profiles.select(F.col("company_id").alias(side), F.struct("*").alias(f"of_{side}"))
-        pairs = split_join(pairs, profile, [side])
-    pairs = keep(pairs)
-
-    # The ties of the company with fewer are looked up among those of the other.
-    ends = F.sort_array(F.array(*[F.struct(f"of_{s}.ties", F.col(s).alias("id")) for s in _PAIR]))
-    oriented = pairs.select(*_PAIR, ends[0]["id"].alias("fewer"), ends[1]["id"].alias("company_id"))
-    probes = fan_out_join(ties.withColumnRenamed("company_id", "fewer"), oriented, ["fewer"])
-    shared = matching(probes, ties, ties.columns).groupBy(*_PAIR).agg(F.collect_set("kind").alias("shared"))
-
-    distance = F.levenshtein("of_a.name", "of_b.name", NAME_EDITS)
+        profile = profiles.select("company_id", F.struct("*")).toDF(side, f"of_{side}")
+        profiled = split_join(profiled, profile, [side])
+    profiled = keep(profiled)
+    is_near = F.levenshtein("of_a.name", "of_b.name", NAME_EDITS) >= 0
     levels = {
-        "name": _text_level("name", F.when(distance >= 0, "near").otherwise("different")),
+        "name": _text_level("name", F.when(is_near, "near").otherwise("different")),
         "host": _text_level("host", F.lit("different")),
+        **{kind: _tie_level(kind) for kind in TIES},
     }
-    for kind in _TIES:
-        both_have_some = F.least(f"of_a.{kind}", f"of_b.{kind}") > 0
-        levels[kind] = F.when(F.array_contains("shared", kind), "same").when(both_have_some, "different")
-    return pairs.join(shared, _PAIR, "left").withColumns(levels).select(*columns, *levels)
+    compared = profiled.join(_shared_kinds(profiled, ties), _PAIR, "left").withColumns(levels)
+    return compared.select(*pairs.columns, *levels)
 
 
-def resolve_entities(sources: Sources, min_probability: float, keep: Keep = checkpoint) -> DataFrame:
-    """Each company's `entity_id`, the entity's size, and the probability of its best accepted link.
-
-    An entity takes the lowest id of its companies.
-    """
-    records, ties = keep(_records(sources.company)), keep(_ties(sources))
+def _scored_pairs(records: DataFrame, ties: DataFrame, keep: Keep) -> DataFrame:
+    """The candidate pairs with their learned `match_probability`."""
     country_sizes = records.dropna(subset=["country"]).groupBy("country").count()
     size = F.col("count").cast("double")
     possible_pairs = country_sizes.agg(F.zeroifnull(F.sum(size * (size - 1) / 2))).first()[0]
+    candidates = _block_pairs(records, ties).union(_near_name_pairs(records)).distinct()
     pairs = stack(
         [
-            _candidate_pairs(records, ties).withColumn("candidate", F.lit(True)),
+            candidates.withColumn("candidate", F.lit(True)),
             _random_pairs(records, country_sizes).withColumn("candidate", F.lit(False)),
         ]
-    )
+    ).where(F.col("a") < F.col("b"))
     compared = keep(_compare(pairs, keep(_profiles(records, ties)), ties, keep))
-    scored = with_match_probability(
-        compared.where("candidate"),
-        compared.where(~F.col("candidate")),
-        ["name", "host", *_TIES],
-        possible_pairs,
+    is_candidate, fields = F.col("candidate"), ["name", "host", *TIES]
+    return with_match_probability(
+        compared.where(is_candidate), compared.where(~is_candidate), fields, possible_pairs
     )
+
+
+def resolve_entities(
+    sources: Sources, min_probability: float, keep: Keep = checkpoint
+) -> DataFrame:
+    """Each company's `entity_id`, the entity's size, and the probability of its best accepted link.
+
+    An entity takes the lowest id of its companies.
+    """
+    records = keep(_records(sources.company))
+    scored = _scored_pairs(records, keep(_ties(sources)), keep)
     links = keep(scored.where(F.col("match_probability") >= min_probability))
     best_links = (
         links.select(F.explode(F.array(*_PAIR)).alias("company_id"), "match_probability")
@@ -189,7 +212,14 @@ def _golden_records(members: DataFrame) -> DataFrame:
         preference = F.struct(is_poor, F.isnull(column), "standing", "company_id")
         return F.min_by(column, preference).alias(column)
 
-    return members.groupBy("entity_id").agg(F.struct(*map(best, COMPANY_ATTRIBUTES)).alias("golden"))
+    golden = F.struct(*map(best, COMPANY_ATTRIBUTES))
+    return members.groupBy("entity_id").agg(golden.alias("golden"))
+
+
+def _renumbered(table: DataFrame, merged: DataFrame) -> DataFrame:
+    rows = split_join(table, merged, ["company_id"], "left")
+    renumbered = rows.withColumn("company_id", F.coalesce("entity_id", "company_id"))
+    return renumbered.select(*table.columns)
 
 
 def merge_entities(sources: Sources, entities: DataFrame) -> dict[str, DataFrame]:
@@ -199,11 +229,6 @@ def merge_entities(sources: Sources, entities: DataFrame) -> dict[str, DataFrame
     entity's best values, so that former duplicates can no longer be rival masters.
     """
     merged = entities.where(F.col("entity_size") > 1).select("company_id", "entity_id")
-
-    def renumbered(table: DataFrame) -> DataFrame:
-        rows = split_join(table, merged, ["company_id"], "left")
-        return rows.withColumn("company_id", F.coalesce("entity_id", "company_id")).select(*table.columns)
-
     place = ["company_id", "primary_domain", "company_country"]
     members = _records(matching(sources.company, merged, ["company_id"])).join(merged, "company_id")
     golden = split_join(members, _golden_records(members), ["entity_id"]).select(*place, "golden")
@@ -212,9 +237,8 @@ def merge_entities(sources: Sources, entities: DataFrame) -> dict[str, DataFrame
         for column in COMPANY_ATTRIBUTES
     }
     company = split_join(sources.company, golden, place, "left", nulls_match=True)
-    return {
-        "company": renumbered(company.withColumns(unified).drop("golden")),
-        "person_position": renumbered(sources.person_position),
-        "company_naics": renumbered(sources.company_naics),
-        "company_relation": renumbered(sources.company_relation),
+    tables = {
+        "company": company.withColumns(unified).drop("golden"),
+        **{name: sources.table(name) for name, _ in TIES.values()},
     }
+    return {name: _renumbered(table, merged) for name, table in tables.items()}

@@ -77,7 +77,8 @@ def apply_edits(company: DataFrame, edits: DataFrame) -> DataFrame:
         name: F.when(untouched, F.col(name)).otherwise(F.col("edited")[name])
         for name in COMPANY_ATTRIBUTES
     }
-    surviving = split_join(company, states, ["company_id"], "left").where(untouched | ~F.col("deleted"))
+    located = split_join(company, states, ["company_id"], "left")
+    surviving = located.where(untouched | ~F.col("deleted"))
     known = company.select("company_id").distinct()
     founded = not_matching(edits.where(~F.col("deleted")), known, ["company_id"])
     return stack([surviving.withColumns(attributes), founded]).select(*company.columns)
@@ -132,7 +133,8 @@ def refreshed_masters(
     winners = masters.winners_of(decisions)
     unedited_winners = not_matching(winners, edits, ["company_id"])
     carried_winners = matching(master.where(by_rule3), unedited_winners, ["company_id"])
-    new_winners = not_matching(winners, carried_winners.select("company_id").distinct(), ["company_id"])
+    carried_ids = carried_winners.select("company_id").distinct()
+    new_winners = not_matching(winners, carried_ids, ["company_id"])
     revisited = matching(company, affected, DOMAIN, nulls_match=True)
     return stack(
         [

@@ -157,7 +157,8 @@ def contact_counts(
     contact twice, and are worked out on just the contacts near them.
     """
     contacts = valid_contacts(contact, policy).drop("origin")
-    totals = split_join(markets.toDF("company_id", *MARKET), market_contacts(contacts), MARKET, "left")
+    members = markets.toDF("company_id", *MARKET)
+    totals = split_join(members, market_contacts(contacts), MARKET, "left")
     widespread = markets.groupBy("company_id").count().where(F.col("count") > 1)
     holdings = keep(holdings_of(matching(markets, widespread, ["company_id"])))
     nearby = keep(contacts_near(holdings, contacts).distinct())

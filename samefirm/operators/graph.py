@@ -1,31 +1,36 @@
 """Graph algorithms whose number of passes grows with the logarithm of the graph, not its depth.
 
-Each pass is a few joins and aggregations and ends in a checkpoint, so plans stay short and a lost
-executor costs at most one pass.
+Each pass is a few joins and aggregations and ends in a temporary table, so plans stay short and a
+lost executor costs at most one pass. A checkpoint would not do: it inherits the size estimate of
+its joins, and after twenty passes Spark would spend hours multiplying those estimates.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.operators.joins import split_join, stack
-from samefirm.sources.scratch import checkpoint
+from samefirm.sources.scratch import checkpoint, temporary_tables
+
+_ENDS = ("a", "b")
 
 
 def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked `node`, the `leader`: whoever draws the lowest lot among it and its neighbours."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab"]
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["id"].alias("leader"))
+    """Each linked `node` with its `leader`: who draws the lowest lot of it and its neighbours."""
+
+    def lot(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
 
+    lowest = F.least(*map(lot, _ENDS))
+    ends = links.select(F.explode(F.array(*_ENDS)).alias("node"), lowest.alias("lowest"))
+    return ends.groupBy("node").agg(F.min("lowest")["node"].alias("leader"))
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+
+def _merge_followers(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain when all nodes with the same leader become one."""
-    for end in "ab":
-        links = split_join(links, leaders.toDF(end, f"{end}_leader"), [end])
-    ends = ["a_leader", "b_leader"]
-    merged = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    for end in _ENDS:
+        led = split_join(links, leaders.withColumnRenamed("node", end), [end])
+        links = led.withColumn(end, F.col("leader")).drop("leader")
+    merged = links.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
     return merged.where(F.col("a") != F.col("b")).distinct()
 
 
@@ -36,54 +41,58 @@ def connected_components(links: DataFrame) -> DataFrame:
     Brand and Todor, "In-database connected component analysis", 2020): every pass merges a
     constant share of the nodes into their neighbours, whatever the shape of the graph.
     """
-    links = checkpoint(links.toDF("a", "b"))
-    passes = []
-    for seed in count():
-        passes.append(checkpoint(_local_leaders(links, seed)))
-        links = checkpoint(_contract(links, passes[-1]))
-        if links.isEmpty():
-            break
-
-    labels = passes.pop().toDF("node", "label")
-    for leaders in reversed(passes):
-        followed = split_join(leaders, labels.toDF("leader", "label"), ["leader"], "left")
-        labels = followed.select("node", F.coalesce("label", "leader").alias("label"))
-    labels = checkpoint(labels)
-    names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return split_join(labels, names, ["label"]).drop("label")
+    with temporary_tables(links.sparkSession) as keep:
+        links, passes = keep(links.toDF(*_ENDS)), []
+        while not passes or not links.isEmpty():
+            passes.append(keep(_local_leaders(links, seed=len(passes))))
+            links = keep(_merge_followers(links, passes[-1]))
+
+        labels = passes.pop().toDF("node", "label")
+        for leaders in reversed(passes):
+            followed = split_join(leaders, labels.toDF("leader", "label"), ["leader"], "left")
+            labels = followed.select("node", F.coalesce("label", "leader").alias("label"))
+        labels = checkpoint(labels)
+    components = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return split_join(labels, components, ["label"]).drop("label")
+
+
+def _look_twice_as_far(reach: DataFrame) -> DataFrame:
+    """Let each node that is not yet `at_root` jump to its `ancestor`'s ancestor."""
+    onward = reach.select(
+        F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("next")
+    )
+    jumped = split_join(reach.where(~F.col("at_root")), onward, ["ancestor"]).select(
+        "node",
+        "parent",
+        "next.ancestor",
+        (F.col("depth") + F.col("next.depth")).alias("depth"),
+        "next.at_root",
+    )
+    return stack([jumped, reach.where("at_root")])
 
 
 def roots(parents: DataFrame) -> DataFrame:
     """Follow each `node`'s single `parent` to the end: its `root` and the `depth` in steps.
 
-    Both are null if the chain runs into a ring. Each pass doubles how far every node has looked
-    ahead. An endless chain is recognised when a pass brings no node to its root, since any finite
-    chain that is still open has a node within reach of it.
+    Both are null if the chain runs into a ring. Endless chains are recognised when a pass brings
+    no node to its root, since any finite chain that is still open has a node within reach of it.
     """
-    has_parent = parents.select(F.col("node").alias("parent"), F.lit(True).alias("goes_on"))
-    reach = checkpoint(
-        split_join(parents, has_parent, ["parent"], "left").select(
+    with temporary_tables(parents.sparkSession) as keep:
+        parents = keep(parents)
+        children = parents.select(F.col("node").alias("parent"), F.lit(True).alias("goes_on"))
+        first_step = split_join(parents, children, ["parent"], "left").select(
             "node",
             "parent",
             F.col("parent").alias("ancestor"),
             F.lit(1).cast("bigint").alias("depth"),
             F.isnull("goes_on").alias("at_root"),
         )
-    )
-    open_before, open_now = None, reach.where(~F.col("at_root")).count()
-    while open_now not in (0, open_before):
-        onward = reach.select(
-            F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("next")
-        )
-        jumped = split_join(reach.where(~F.col("at_root")), onward, ["ancestor"]).select(
-            "node",
-            "parent",
-            "next.ancestor",
-            (F.col("depth") + F.col("next.depth")).alias("depth"),
-            "next.at_root",
-        )
-        reach = checkpoint(stack([jumped, reach.where("at_root")]))
-        open_before, open_now = open_now, reach.where(~F.col("at_root")).count()
+        reach, open_before = keep(first_step), None
+        while (open_now := reach.where(~F.col("at_root")).count()) not in (0, open_before):
+            reach, open_before = keep(_look_twice_as_far(reach)), open_now
+        reach = checkpoint(reach)
     return reach.select(
         "node",
         "parent",

@@ -32,7 +32,8 @@ def code_changes(pairs: DataFrame, company_naics: DataFrame) -> DataFrame:
     """What each `company_id` gains and loses by taking the codes of its `master_company_id`."""
     sets = code_sets(company_naics)
     both = split_join(pairs, sets.toDF("company_id", "held"), ["company_id"], "left")
-    both = split_join(both, sets.toDF("master_company_id", "offered"), ["master_company_id"], "left")
+    master_sets = sets.toDF("master_company_id", "offered")
+    both = split_join(both, master_sets, ["master_company_id"], "left")
     held, offered = (F.coalesce(codes, F.array()) for codes in ("held", "offered"))
     added, removed = F.array_except(offered, held), F.array_except(held, offered)
     kind = (

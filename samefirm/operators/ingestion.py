@@ -13,15 +13,10 @@ from samefirm.functions.aggregates import LIST_SEPARATOR, only_value
 from samefirm.functions.values import revenue_units
 from samefirm.operators.attributes import ROW_ATTRIBUTES
 from samefirm.operators.coverage import live_markets
-from samefirm.operators.joins import matching, not_matching, split_join
-from samefirm.operators.propagation import DELIVERY_ADDRESS
+from samefirm.operators.joins import not_matching, split_join
+from samefirm.operators.propagation import CODE_TARGET, DELIVERY_ADDRESS
 from samefirm.operators.relations import DELIVERY_COLUMNS, EDGE, MARKET
 
-# What a delivered value is meant for: one attribute of the records at one address.
-VALUE_TARGET = ("attribute", *DELIVERY_ADDRESS.values())
-# What a delivered code list is meant for.
-CODE_TARGET = ("company_id",)
-
 
 def undisputed(delivered: DataFrame, target: tuple[str, ...]) -> DataFrame:
     """The `value` of each target that is delivered exactly one."""
@@ -62,7 +57,8 @@ def merge_values(company: DataFrame, values: DataFrame) -> DataFrame:
         "revenue": F.coalesce("new_revenue", "revenue"),
         "logo_url": F.coalesce("new_logo", "logo_url"),
     }
-    changed = F.struct(*[value.alias(name) for name, value in updated.items()]) != F.struct(*updated)
+    after = F.struct(*[value.alias(name) for name, value in updated.items()])
+    changed = after != F.struct(*updated.keys())
     merged = with_new_values(company, values).withColumns({**updated, "changed": changed})
     return merged.select(*company.columns)
 
@@ -70,12 +66,16 @@ def merge_values(company: DataFrame, values: DataFrame) -> DataFrame:
 def merge_codes(company_naics: DataFrame, lists: DataFrame) -> DataFrame:
     """Replace the code rows of the companies that have one of the `undisputed` lists."""
     codes = F.array_remove(F.array_distinct(F.split("value", re.escape(LIST_SEPARATOR))), "")
-    new_rows = lists.select("company_id", F.explode(codes).alias("naics"), F.lit(True).alias("replaced"))
+    new_rows = lists.select(
+        "company_id", F.explode(codes).alias("naics"), F.lit(True).alias("replaced")
+    )
     kept = not_matching(company_naics, lists, CODE_TARGET)
     return kept.unionByName(new_rows, allowMissingColumns=True).fillna(False, ["replaced"])
 
 
-def lacking_edges(company_relation: DataFrame, delivery: DataFrame, company: DataFrame) -> DataFrame:
+def lacking_edges(
+    company_relation: DataFrame, delivery: DataFrame, company: DataFrame
+) -> DataFrame:
     """Relation rows for the delivered edges that no live company of their market has.
 
     Each goes to the market's lowest company id. Nulls match here, so that an edge with a null is

@@ -18,7 +18,7 @@ def duplicated_domains(master: DataFrame) -> DataFrame:
     return records.groupBy(*DOMAIN).count().where(F.col("count") > 1).select(*DOMAIN)
 
 
-def duplicate_masters(master: DataFrame, limit: int) -> DataFrame:
+def duplicate_masters(master: DataFrame, limit: int = 1000) -> DataFrame:
     """The first master rows of the `duplicated_domains`, ordered by domain and then all else."""
     rows = matching(master, duplicated_domains(master), DOMAIN)
     return rows.orderBy(*DOMAIN, *rows.drop(*DOMAIN).columns).limit(limit)
@@ -105,9 +105,10 @@ def fanout_profile(master: DataFrame, company: DataFrame, contact: DataFrame) ->
     cells = rows.dropna(subset=DOMAIN).groupBy(*cell).agg(
         F.count("master").alias("masters"), F.count("live").alias("live")
     )
+    master_company = F.when(F.col("masters") > 0, F.col("company_id"))
     sizes = cells.groupBy(*DOMAIN).agg(
         F.sum("masters").alias("master_rows"),
-        F.count_distinct(F.when(F.col("masters") > 0, F.col("company_id"))).alias("master_companies"),
+        F.count_distinct(master_company).alias("master_companies"),
         F.sum("live").alias("live_rows"),
     )
     sign = F.when(F.grouping("company_id") == F.grouping("company_country"), 1).otherwise(-1)
@@ -137,8 +138,9 @@ def home_country_comparison(company: DataFrame) -> DataFrame:
         .agg(F.count_if(is_whitelisted()).alias("whitelisted_rows"))
     )
     whitelisted, located = F.col("whitelisted_rows") > 0, F.isnotnull("home_country")
+    one_per_country = F.when(located, F.struct("home_country", "whitelisted_rows"))
     domains = markets.groupBy(*DOMAIN).agg(
-        F.collect_list(F.when(located, F.struct("home_country", "whitelisted_rows"))).alias("homes"),
+        F.collect_list(one_per_country).alias("homes"),
         F.bool_or(whitelisted).alias("curated"),
         F.bool_or(whitelisted & located).alias("curated_in_a_country"),
     )

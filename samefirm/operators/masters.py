@@ -74,7 +74,7 @@ def later_rules_voided(company: DataFrame, policy: Policy = DEFAULT_POLICY) -> b
     blocks = _at_home(policy) & is_whitelisted() & F.col("primary_domain").isNull()
     voided = not company.where(blocks).isEmpty()
     if voided:
-        log.warning("A whitelisted %s row has no domain: Rules 2 and 3 are void", policy.home_country)
+        log.warning("A whitelisted home row has no domain, so Rules 2 and 3 are void")
     return voided
 
 
@@ -166,7 +166,9 @@ def rule1_rows(company: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     return company.where(_at_home(policy) & is_whitelisted()).withColumn("rule_name", F.lit(RULE_1))
 
 
-def rule2_rows(company: DataFrame, domains: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def rule2_rows(
+    company: DataFrame, domains: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The masters of the domains that Rule 2 covers."""
     rows = matching(company.where(_at_home(policy) & is_active()), domains, DOMAIN)
     return rows.withColumn("rule_name", F.lit(RULE_2))

@@ -24,7 +24,9 @@ def _shared_texts(bearers: DataFrame, group: Sequence[str]) -> DataFrame:
     return repeated.select(*group, F.col("text").alias("text_a"), F.col("text").alias("text_b"))
 
 
-def _bearer_pairs(matches: DataFrame, bearers: DataFrame, group: Sequence[str], key: str) -> DataFrame:
+def _bearer_pairs(
+    matches: DataFrame, bearers: DataFrame, group: Sequence[str], key: str
+) -> DataFrame:
     """Turn matches of texts into pairs of their bearers, as `<key>_a` below `<key>_b`."""
     for side in "ab":
         named = bearers.withColumnsRenamed({"text": f"text_{side}", key: side})
@@ -37,7 +39,7 @@ def _bearer_pairs(matches: DataFrame, bearers: DataFrame, group: Sequence[str],
 
 
 def near_duplicates(company: DataFrame, edits: int) -> DataFrame:
-    """All pairs of live companies of one domain and country whose names are `edits` apart at most."""
+    """All pairs of live companies of one domain and country with names at most `edits` apart."""
     market = ["primary_domain", "company_country"]
     named = (
         company.where(is_live() & (F.col("primary_domain") != "") & F.isnotnull("company_country"))
@@ -61,7 +63,8 @@ def similarly_named_domains(company: DataFrame, threshold: Fraction) -> DataFram
     named = company.where(is_live() & (F.col("primary_domain") != "") & F.isnotnull("primary_name"))
     bearers = checkpoint(
         first_rows(named, ["primary_domain"], ["company_id", "primary_name"])
-        .select(F.col("primary_domain").alias("domain"), alphanumeric_name("primary_name").alias("text"))
+        .select("primary_domain", alphanumeric_name("primary_name"))
+        .toDF("domain", "text")
         .where(F.length("text") >= 3)
     )
     close = similarity.with_similar_trigrams(bearers.select("text").distinct(), threshold)

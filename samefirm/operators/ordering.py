@@ -38,7 +38,9 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     )
 
 
-def _with_carry(slices: DataFrame, keys: Sequence[str], summary: Column, carry: Column) -> DataFrame:
+def _with_carry(
+    slices: DataFrame, keys: Sequence[str], summary: Column, carry: Column
+) -> DataFrame:
     """Add `_carry`: what `carry` makes of the `_summary` of the group's other slices."""
     carried = (
         slices.groupBy(*keys, SLICE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.values import is_live, revenue_units
 
-# A sketch keeps the 2**13 smallest hashes: it is exact below that, with a 1.1% standard error above.
+# A sketch keeps the 2**13 smallest hashes. It is exact up to that count and off by 1.1% beyond.
 SKETCH_SIZE_LOG2 = 13
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
@@ -56,6 +56,7 @@ def heavy_domains(contact: DataFrame, one_in: int) -> DataFrame:
     The counts are exact. They shrink to one row per domain and task before the shuffle and then
     spread over all tasks, whereas frequency sketches would all have to be merged by one.
     """
-    counts = contact.dropna(subset=["domain"]).groupBy("domain").count().toDF("domain", "estimated_rows")
+    placed = contact.where(F.isnotnull("domain"))
+    counts = placed.groupBy("domain").agg(F.count("*").alias("estimated_rows"))
     with_total = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
     return with_total.where(F.col("estimated_rows") * one_in >= F.col("total_rows"))

@@ -29,6 +29,11 @@ DELIVERY_ADDRESS = {
     "company_status": "status",
 }
 
+# What a delivered value is meant for: one attribute of the records at one address.
+VALUE_TARGET = ("attribute", *DELIVERY_ADDRESS.values())
+# Industry codes are stored by company, so that is what a code list is ingested into.
+CODE_TARGET = ("company_id",)
+
 # Where a master sits. A sibling meets all masters of a seat or none of them.
 SEAT = ("primary_domain", "master_company_country")
 
@@ -83,7 +88,7 @@ def master_records(master: DataFrame, attributes: Sequence[Attribute]) -> DataFr
 
 
 def offers(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each of the `sibling_records` with every `new_value` offered to it, and whether it is `due`."""
+    """Each of the `sibling_records` with every `new_value` offered to it, flagged if `due`."""
     values = offered.groupBy(*_MEETING_POINT, *_NEW).agg(
         only_value("master_company_id").alias("sole_master")
     )
@@ -186,12 +191,7 @@ def delivery_from_review(review: DataFrame, attribute: Attribute) -> DataFrame:
     return _delivery(review, f"new_{attribute.review_name}", attribute)
 
 
-def as_delivered(due: DataFrame) -> DataFrame:
-    """`proposals` as distinct rows of `attribute`, delivery address and `value` as text."""
+def as_delivered(due: DataFrame, target: Sequence[str] = VALUE_TARGET) -> DataFrame:
+    """`proposals` as distinct rows of what they are meant for and their `value` as text."""
     renamed = due.withColumnsRenamed({**DELIVERY_ADDRESS, "new_value": "value"})
-    return renamed.select("attribute", *DELIVERY_ADDRESS.values(), "value").distinct()
-
-
-def delivered_values(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """The deliveries of several attributes in one table, without repeats; see `as_delivered`."""
-    return as_delivered(proposals(held, offered))
+    return renamed.select(*target, "value").distinct()

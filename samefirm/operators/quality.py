@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from samefirm.functions import values
 from samefirm.functions.aggregates import labels_that_hold
 from samefirm.functions.text import canonical_domain
-from samefirm.operators.coverage import market_contacts
+from samefirm.operators.coverage import MARKET, market_contacts
 from samefirm.operators.industry_codes import code_sets
 from samefirm.operators.joins import matching, split_join
 from samefirm.policy import DEFAULT_POLICY, Policy
@@ -42,7 +42,7 @@ def parsed_revenues(company: DataFrame) -> DataFrame:
 
 
 def link_integrity(table: DataFrame, link: str, targets: DataFrame) -> DataFrame:
-    """One row of counts: the table's repeats, and how well `link` meets the one-column `targets`."""
+    """One row of counts: the table's repeats, and how its `link` meets the one-column `targets`."""
     links = (
         table.groupBy(*table.columns)
         .count()
@@ -75,7 +75,8 @@ def spelling_variants(company: DataFrame, contact: DataFrame) -> DataFrame:
     spellings = (
         users(company, "primary_domain", "company_id", "companies")
         .join(users(contact, "domain", "contactid", "contacts"), "spelling", "full")
-        .select("spelling", canonical_domain("spelling").alias("canonical_domain"), "companies", "contacts")
+        .withColumn("canonical_domain", canonical_domain("spelling"))
+        .select("spelling", "canonical_domain", "companies", "contacts")
         .where(F.col("canonical_domain") != "")
     )
     split_up = spellings.groupBy("canonical_domain").count().where(F.col("count") > 1)
@@ -91,7 +92,7 @@ def _company_markets(company: DataFrame) -> DataFrame:
 
 def country_attribution(contacts: DataFrame, company: DataFrame) -> DataFrame:
     """`valid_contacts` by country and its origin, and how many of them meet a live company."""
-    placed = split_join(contacts, _company_markets(company).where("live"), ["domain", "country"], "left")
+    placed = split_join(contacts, _company_markets(company).where("live"), MARKET, "left")
     return (
         placed.groupBy("contactid", "country", "origin")
         .agg(F.bool_or("live").alias("matched"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.operators.joins import fan_out_join, matching, split_join
-from samefirm.operators.propagation import SEAT, as_masters
+from samefirm.operators.propagation import SEAT, as_masters, siblings
 
 # The label of relation corrections beside those of the attributes.
 RELATIONSHIP = "relationship"
@@ -18,31 +18,31 @@ EDGE = ("relationship_company_domain", "relationship", "relationship_country")
 DELIVERY_COLUMNS = (*MARKET, *EDGE)
 
 
-def _edges_by_market(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """The distinct edges of the companies that `members` assigns to each domain and country."""
-    members = members.select("company_id", "primary_domain", "company_country").distinct()
-    return fan_out_join(members, edges.distinct(), ["company_id"]).drop("company_id").distinct()
+def sibling_markets(company: DataFrame, master: DataFrame) -> DataFrame:
+    """The distinct `siblings`, reduced to their company, their market and their master's seat."""
+    return siblings(company, master).select("company_id", "company_country", *SEAT).distinct()
 
 
 def _labelled(edges: DataFrame, side: str) -> DataFrame:
     renamed = [F.col(column).alias(f"{side}_{column}") for column in EDGE]
-    return edges.select("primary_domain", "company_country", *renamed)
+    return edges.select("primary_domain", "company_country", *renamed).distinct()
 
 
 def master_relations(
-    master: DataFrame, sibling_rows: DataFrame, company_relation: DataFrame
+    master: DataFrame, markets: DataFrame, company_relation: DataFrame
 ) -> DataFrame:
-    """The edges that each market should have: its masters', recorded for the market's country."""
+    """The edges that the `sibling_markets` should have: their masters', for their own country."""
+    governed = markets.select("company_country", *SEAT).distinct()
     masters = as_masters(master).select(F.col("master_company_id").alias("company_id"), *SEAT)
-    markets = sibling_rows.select("company_country", *SEAT)
-    governed = split_join(masters.distinct(), markets.distinct(), SEAT)
-    edges = _edges_by_market(governed, company_relation.drop("relationship_country"))
+    in_office = split_join(masters.distinct(), governed, SEAT)
+    own_edges = company_relation.drop("relationship_country").distinct()
+    edges = fan_out_join(own_edges, in_office, ["company_id"])
     return _labelled(edges.withColumn("relationship_country", F.col("company_country")), "master")
 
 
-def sibling_relations(sibling_rows: DataFrame, company_relation: DataFrame) -> DataFrame:
-    """The edges that each market has, with the country that they are recorded for."""
-    return _labelled(_edges_by_market(sibling_rows, company_relation), "child")
+def sibling_relations(markets: DataFrame, company_relation: DataFrame) -> DataFrame:
+    """The edges that the `sibling_markets` have, with the country that they are recorded for."""
+    return _labelled(fan_out_join(company_relation.distinct(), markets, ["company_id"]), "child")
 
 
 def _aligned(expected: DataFrame, present: DataFrame, how: str) -> DataFrame:

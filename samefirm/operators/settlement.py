@@ -78,7 +78,10 @@ def _until_stable(
 
 
 def _due_values(
-    sibling_rows: DataFrame, master: DataFrame, attributes: Sequence[Attribute], target: Sequence[str]
+    sibling_rows: DataFrame,
+    master: DataFrame,
+    attributes: Sequence[Attribute],
+    target: Sequence[str],
 ) -> DataFrame:
     offers = propagation.offers(
         propagation.sibling_records(sibling_rows, attributes),
@@ -100,7 +103,7 @@ def settle_values(company: DataFrame, master: DataFrame, keep: Keep = checkpoint
     def find_due(rows: DataFrame) -> DataFrame:
         masters = keep(split_join(rows, standing, _STANDING, nulls_match=True))
         sibling_rows = propagation.siblings(rows, masters)
-        return _due_values(sibling_rows, masters, _ROW_ATTRIBUTES, ingestion.VALUE_TARGET)
+        return _due_values(sibling_rows, masters, _ROW_ATTRIBUTES, propagation.VALUE_TARGET)
 
     def merge(rows: DataFrame, values: DataFrame) -> DataFrame:
         updated = {
@@ -126,7 +129,7 @@ def settle_codes(
             fill_code_lists(sibling_rows, codes, strip_blank=True),
             keep(fill_code_lists(standing, codes, strip_blank=True)),
             [NAICS],
-            ["attribute", *ingestion.CODE_TARGET],
+            ["attribute", *propagation.CODE_TARGET],
         )
 
     def merge(codes: DataFrame, lists: DataFrame) -> DataFrame:
@@ -139,10 +142,10 @@ def settle_relations(
     company_relation: DataFrame, company: DataFrame, master: DataFrame, keep: Keep = checkpoint
 ) -> Settlement:
     """Settle the relation table."""
-    sibling_rows = keep(propagation.siblings(company.select(*_STANDING), master))
+    markets = keep(relations.sibling_markets(company, master))
 
     def find_due(edges: DataFrame) -> DataFrame:
-        expected = relations.master_relations(master, sibling_rows, edges)
+        expected = relations.master_relations(master, markets, edges)
         expected = expected.toDF(*relations.DELIVERY_COLUMNS).where(F.col("countryCode") != "")
         return ingestion.lacking_edges(edges, expected, company).withColumns(
             {"attribute": F.lit(relations.RELATIONSHIP), "agreed": F.lit(True)}

@@ -46,7 +46,8 @@ def _bucket_mates(
             break
         settled.append(not_matching(entries, crowded, ["bucket"]))
         entries = matching(entries, crowded, ["bucket"])
-    entries = stack([*settled, entries])
+    # Spark's size estimate overlooks how the splits multiplied the rows, so it must not broadcast.
+    entries = stack([*settled, entries]).hint("merge")
     return fan_out_join(
         entries.where("seeking").select("bucket", F.struct(*columns).alias("large")),
         entries.where("stored").select("bucket", F.struct(*columns).alias("small")),
@@ -129,8 +130,11 @@ def within_edit_distance(texts: DataFrame, group: Sequence[str], edits: int) ->
 
 def _trigrams_rarest_first(texts: DataFrame) -> DataFrame:
     """Each `text` with its distinct trigrams as `tokens`, numbered and sorted by frequency."""
-    starts = F.sequence(F.lit(1), F.length("text") - 2)
-    codes = F.transform(starts, lambda at: F.conv(F.substring("text", at, 3), 36, 10).cast("bigint"))
+
+    def code(start: Column) -> Column:
+        return F.conv(F.substring("text", start, 3), 36, 10).cast("bigint")
+
+    codes = F.transform(F.sequence(F.lit(1), F.length("text") - 2), code)
     trigrams = texts.where(F.length("text") >= 3).select(
         "text", F.explode(F.array_distinct(codes)).alias("trigram")
     )
@@ -172,7 +176,7 @@ def _at_least(share: Fraction, size: Column) -> Column:
 
 
 def with_similar_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of different `text` whose trigram sets have a Jaccard `similarity` of `threshold` or more.
+    """Pairs of different `text` whose trigram sets reach a Jaccard `similarity` of `threshold`.
 
     `texts` must be distinct and consist of a-z and 0-9. Each pair appears once, as `text_a` and
     `text_b`.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import sorted_set
 from samefirm.operators import propagation
-from samefirm.operators.joins import matching, split_join
+from samefirm.operators.joins import matching
 from samefirm.operators.ordering import top_rows
 from samefirm.sources.scratch import checkpoint
 
@@ -48,9 +48,8 @@ def review_queue(held: DataFrame, offered: DataFrame, people: DataFrame, length:
     queue, entry = ["attribute", "company_country"], ["attribute", "company_country", "company_id"]
     corrected = propagation.correction_counts(held, offered).select(*entry).distinct()
     most_people = [F.desc("total_count"), F.asc("company_id")]
-    queued = checkpoint(
-        top_rows(propagation.with_people(corrected, people), queue, most_people, length, "queue_rank")
-    )
+    weighed = propagation.with_people(corrected, people)
+    queued = checkpoint(top_rows(weighed, queue, most_people, length, "queue_rank"))
     proposed = (
         propagation.proposals(matching(held, queued, entry), offered)
         .groupBy(*entry)
@@ -94,4 +93,5 @@ def drastic_changes(pairs: DataFrame, factor: int) -> DataFrame:
     )
     old, new = F.col("old_value"), F.col("new_value")
     is_drastic = F.greatest(old, new) >= F.least(old, new).cast("decimal(19, 0)") * factor
-    return numbers.where((old > 0) & (new > 0) & is_drastic).distinct().withColumn("ratio", new / old)
+    drastic = numbers.where((old > 0) & (new > 0) & is_drastic)
+    return drastic.distinct().withColumn("ratio", new / old)

@@ -1,6 +1,7 @@
 """Jobs that compare two quarters, and that bring tables up to date from the feed of edits."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,17 @@ from samefirm.sources.tables import Source, open_sources
 log = logging.getLogger(__name__)
 
 
+def _both_quarters(
+    spark: SparkSession, source: Source, policy: Policy, derive: Callable[[Quarter], DataFrame]
+) -> tuple[DataFrame, ...]:
+    """What `derive` makes of last quarter's company table, and of this quarter's."""
+    current = Quarter.open(spark, source, policy)
+    prior = current.with_company(current.sources.company_prior)
+    return side_by_side(spark, lambda: derive(prior), lambda: derive(current))
+
+
 def company_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
-    """The companies added, removed or edited since last quarter, and the attributes that changed."""
+    """The companies added, removed or edited since last quarter, and what was edited."""
     sources = open_sources(spark, source)
     return changes.snapshot_diff(sources.company_prior, sources.company)
 
@@ -29,21 +39,18 @@ def master_changes_by_quarter(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The domains that gained, lost or changed their master since last quarter."""
-    quarter = Quarter.open(spark, source, policy)
-    tables = side_by_side(spark, quarter.prior().master_plan, quarter.master_plan)
-    return master_checks.master_changes(*tables)
+    return master_checks.master_changes(*_both_quarters(spark, source, policy, Quarter.master_plan))
 
 
 def corrections_by_quarter(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Which corrections are new, which were already due last quarter and which are dropped."""
-    quarter = Quarter.open(spark, source, policy)
-    prior, current = side_by_side(
-        spark,
-        lambda: propagation.delivered_values(*quarter.prior().records(ROW_ATTRIBUTES)),
-        lambda: propagation.delivered_values(*quarter.records(ROW_ATTRIBUTES)),
-    )
+
+    def deliver(quarter: Quarter) -> DataFrame:
+        return propagation.as_delivered(quarter.proposals(ROW_ATTRIBUTES))
+
+    prior, current = _both_quarters(spark, source, policy, deliver)
     state = F.when(~F.col("in_prior"), "new").when(~F.col("in_current"), "dropped")
     both = changes.presence(prior, current)
     return both.select(*current.columns, state.otherwise("repeated").alias("state"))
@@ -83,7 +90,7 @@ def master_incremental_refresh(
         affected = quarter.keep(changes.affected_domains(snapshot, feed))
         log.info("The edits affect %d domains", affected.dropna().count())
         carried = not_matching(quarter.decisions, affected, DOMAIN)
-        redecided = quarter.decide(matching(company, affected, DOMAIN))
+        redecided = quarter.with_company(matching(company, affected, DOMAIN)).decisions
         decisions = save_decisions(store, carried.unionByName(redecided), policy, refreshed=True)
 
         refreshed = changes.refreshed_masters(master, company, decisions, affected, edits, policy)

@@ -29,8 +29,10 @@ def contact_counts(
     return counts.where(F.col("hvc") > 0)
 
 
-def person_counts(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The distinct persons from the trusted source of each company of the footprint that has any."""
+def person_counts(
+    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The distinct persons, by the trusted source, of each footprint company that has any."""
     quarter = Quarter.open(spark, source, policy)
     counts = coverage.person_counts(quarter.sources.person_position, policy)
     companies = quarter.footprint.select("company_id").distinct()

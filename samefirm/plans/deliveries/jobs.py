@@ -28,7 +28,7 @@ def _review(
     attribute: Attribute, spark: SparkSession, source: Source, store: Store | None, policy: Policy
 ) -> DataFrame:
     with Quarter.temporary(spark, source, policy) as quarter:
-        rows = propagation.review_table(quarter.corrections([attribute]), attribute)
+        rows = propagation.review_table(quarter.corrections_for_review([attribute]), attribute)
         return (store or Store.open(spark)).save(attribute.review_table, rows)
 
 

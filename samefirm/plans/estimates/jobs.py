@@ -31,7 +31,7 @@ def implausible_employee_counts(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Flag employee counts far from what the rest of the record suggests, before they spread."""
-    return estimates.judge_employee_counts(open_sources(spark, source), policy)
+    return estimates.assess_employee_counts(open_sources(spark, source), policy)
 
 
 def whitelist_scores(

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.operators import ingestion, master_checks, propagation, settlement
+from samefirm.operators import ingestion, master_checks, settlement
 from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, ROW_ATTRIBUTES
-from samefirm.operators.ingestion import CODE_TARGET, VALUE_TARGET
 from samefirm.operators.joins import matching, stack
+from samefirm.operators.propagation import CODE_TARGET, VALUE_TARGET, as_delivered
 from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
@@ -27,7 +27,7 @@ def company_corrections_merge(
         copy, delivered = side_by_side(
             spark,
             lambda: store.save("company", quarter.sources.company),
-            lambda: quarter.keep(propagation.delivered_values(*quarter.records(ROW_ATTRIBUTES))),
+            lambda: quarter.keep(as_delivered(quarter.proposals(ROW_ATTRIBUTES))),
         )
         store.save("company_conflicts", ingestion.disputed(delivered, VALUE_TARGET))
         values = ingestion.undisputed(delivered, VALUE_TARGET)
@@ -41,8 +41,7 @@ def naics_corrections_merge(
     store = store or Store.open(spark)
     with Quarter.temporary(spark, source, policy) as quarter:
         copy = store.save("company_naics", quarter.sources.company_naics)
-        due = propagation.proposals(*quarter.records([NAICS]))
-        delivered = quarter.keep(due.select("company_id", F.col("new_value").alias("value")).distinct())
+        delivered = quarter.keep(as_delivered(quarter.proposals([NAICS]), CODE_TARGET))
         store.save("company_naics_conflicts", ingestion.disputed(delivered, CODE_TARGET))
         lists = ingestion.undisputed(delivered, CODE_TARGET)
         return store.save("company_naics", ingestion.merge_codes(copy, lists))
@@ -67,14 +66,14 @@ def residual_after_merge(
     checked = [EMPLOYEE_COUNT, LOGO]
     before = Quarter.open(spark, source, policy)
     before.decisions = before.keep(before.decisions)
-    due_before = before.keep(propagation.proposals(*before.records(checked)))
-    values = ingestion.undisputed(propagation.as_delivered(due_before), VALUE_TARGET)
+    due_before = before.keep(before.proposals(checked))
+    values = ingestion.undisputed(as_delivered(due_before), VALUE_TARGET)
     corrected = before.keep(ingestion.merge_values(before.sources.company, values))
 
     # Corrections change nothing that the rules look at, so no domain has to be decided again.
-    after = Quarter(before.sources.replacing(company=corrected), policy)
-    after.master = before.masters_among(corrected)
-    due_after = propagation.proposals(*after.records(checked))
+    after = before.with_company(corrected)
+    after.decisions = before.decisions
+    due_after = after.proposals(checked)
 
     slot = ["attribute", "primary_domain"]
     companies = F.count_distinct("company_id")

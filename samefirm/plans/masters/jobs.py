@@ -12,8 +12,6 @@ from samefirm.policy import DEFAULT_POLICY, RULE_3, Policy
 from samefirm.sources.store import Store
 from samefirm.sources.tables import Source, open_sources
 
-DUPLICATE_ROWS_LISTED = 1000
-
 # A second set of settings: British records lead, judged by top management and crawled positions.
 BRITISH_POLICY = Policy(
     home_country="GB",
@@ -51,7 +49,8 @@ def master_with_naics(
 def naics_list(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The code lists that the merge writes, per master company, domain and status."""
     quarter = Quarter.open(spark, source, policy)
-    companies = quarter.master.select("primary_domain", "company_status", "company_id").distinct()
+    master = quarter.master_plan()
+    companies = master.select("primary_domain", "company_status", "company_id").distinct()
     lists = code_lists(quarter.sources.company_naics, strip_blank=policy.strip_blank_codes)
     return split_join(companies, lists, ["company_id"]).select(*companies.columns, "naics")
 
@@ -64,7 +63,7 @@ def master_rule1(spark: SparkSession, source: Source, policy: Policy = DEFAULT_P
 def foreign_all_active_domains(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The domains that qualify for Rule 2: active at home and abroad, and whitelisted in neither."""
+    """The domains that qualify for Rule 2: active at home and abroad, whitelisted in neither."""
     return masters.domains_left_by_rule1(open_sources(spark, source).company, ("rule_2",), policy)
 
 
@@ -133,8 +132,7 @@ def duplicate_masters(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The first 1,000 master rows of domains that have more than one distinct master."""
-    master = Quarter.open(spark, source, policy).master
-    return master_checks.duplicate_masters(master, DUPLICATE_ROWS_LISTED)
+    return master_checks.duplicate_masters(Quarter.open(spark, source, policy).master)
 
 
 def master_spillover_rows(
@@ -159,7 +157,7 @@ def master_gap_fill(
 ) -> DataFrame:
     """Where a domain's masters have nothing to offer, the value of most of its live companies."""
     quarter = Quarter.open(spark, source, policy)
-    return master_checks.majority_values(quarter.master, quarter.sources.company)
+    return master_checks.majority_values(quarter.master_plan(), quarter.sources.company)
 
 
 def domain_fanout_profile(

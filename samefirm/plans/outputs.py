@@ -36,7 +36,7 @@ def save_decisions(
 def save_master(quarter: Quarter, store: Store) -> DataFrame:
     """Create or replace the master table, and the decisions that a refresh builds on."""
     quarter.decisions = save_decisions(store, quarter.decisions, quarter.policy)
-    quarter.master = store.save(MASTER, quarter.masters_among(quarter.sources.company))
+    quarter.master = store.save(MASTER, quarter.master_plan())
     return quarter.master
 
 

@@ -65,7 +65,7 @@ def domain_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
 def shared_logo_placeholders(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, min_domains: int = 3
 ) -> DataFrame:
-    """The logos of three or more domains: likely stock images that the logo delivery would spread."""
+    """The logos of three or more domains: likely stock images that a delivery would spread."""
     quarter = Quarter.open(spark, source, policy)
     delivery = propagation.delivery(*quarter.records([LOGO]), LOGO)
     return quality.shared_logos(quarter.sources.company, delivery, min_domains)
@@ -78,5 +78,5 @@ def domain_consistency_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Typical and extreme employee counts and revenues per country, to judge corrections by."""
+    """Typical and extreme employee counts and revenues per country, to compare corrections with."""
     return profiles.size_quantiles(open_sources(spark, source).company)

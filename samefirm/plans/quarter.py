@@ -19,13 +19,15 @@ from samefirm.sources.tables import Source, Sources, open_sources
 class Quarter:
     """Wires the operators together. Shared tables are computed on first use, and only once.
 
-    A job that has saved one of them assigns it, and all else is then derived from the saved table.
+    A job that has saved `decisions`, `master` or `people` assigns the saved table, and all else is
+    then derived from that.
     """
 
     def __init__(self, sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = checkpoint):
         self.sources = sources
         self.policy = policy
         self.keep = keep
+        self._master: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> Self:
@@ -41,38 +43,40 @@ class Quarter:
         with temporary_tables(spark) as keep:
             yield cls(open_sources(spark, source), policy, keep)
 
-    def prior(self) -> Self:
-        """The same chain on last quarter's company table, with today's contacts and persons."""
-        sources = self.sources.replacing(company=self.sources.company_prior)
-        return type(self)(sources, self.policy, self.keep)
+    def with_company(self, company: DataFrame) -> Self:
+        """The same chain on another company table, with the same contacts and persons."""
+        return type(self)(self.sources.replacing(company=company), self.policy, self.keep)
 
     @cached_property
     def voided(self) -> bool:
         """Whether Rules 2 and 3 are switched off."""
         return masters.later_rules_voided(self.sources.company, self.policy)
 
-    def decide(self, company: DataFrame) -> DataFrame:
-        """Decide the domains of these company rows with the quarter's contacts and persons."""
-        contact, persons = self.sources.contact, self.sources.person_position
-        return masters.decide_domains(company, contact, persons, self.policy, self.keep)
-
     @cached_property
     def decisions(self) -> DataFrame:
         """The domains of Rules 2 and 3 and their winners."""
-        return self.decide(self.sources.company)
+        sources = self.sources
+        return masters.decide_domains(
+            sources.company, sources.contact, sources.person_position, self.policy, self.keep
+        )
 
-    def masters_among(self, company: DataFrame) -> DataFrame:
-        """The master rows of a company table that differs from the quarter's in values at most."""
-        return masters.master_rows(company, None if self.voided else self.decisions, self.policy)
+    def master_plan(self) -> DataFrame:
+        """The master table for a single use, so that only the columns in use are computed."""
+        if self._master is not None:
+            return self._master
+        decisions = None if self.voided else self.decisions
+        return masters.master_rows(self.sources.company, decisions, self.policy)
 
-    @cached_property
+    @property
     def master(self) -> DataFrame:
-        """The master table."""
-        return self.keep(self.masters_among(self.sources.company))
+        """The master table, kept for repeated use."""
+        if self._master is None:
+            self._master = self.keep(self.master_plan())
+        return self._master
 
-    def master_plan(self) -> DataFrame:
-        """The master table for a single use: unless it is kept already, only the columns read."""
-        return self.master if "master" in vars(self) else self.masters_among(self.sources.company)
+    @master.setter
+    def master(self, saved: DataFrame) -> None:
+        self._master = saved
 
     def with_codes(self, master: DataFrame) -> DataFrame:
         """Master rows with their companies' lists of industry codes merged in."""
@@ -91,8 +95,9 @@ class Quarter:
         return coverage.people_counts(self.footprint, contact, persons, self.policy, self.keep)
 
     def beside_people(self, step: Callable[[], Result]) -> tuple[Result, DataFrame]:
-        """Take a step that needs the master table while the `people` are being counted."""
-        return side_by_side(self.master.sparkSession, step, lambda: self.people)
+        """Keep the master table, then take a step on it while the `people` are being counted."""
+        master = self.master
+        return side_by_side(master.sparkSession, step, lambda: self.people)
 
     def records(self, attributes: Sequence[Attribute]) -> tuple[DataFrame, DataFrame]:
         """What the siblings hold and what the masters offer of these attributes."""
@@ -105,22 +110,31 @@ class Quarter:
             siblings = fill_code_lists(siblings, self.sources.company_naics, strip_blank=True)
         return propagation.sibling_records(siblings, attributes), offered
 
+    def proposals(self, attributes: Sequence[Attribute]) -> DataFrame:
+        """The siblings with each new value that is due to them."""
+        return propagation.proposals(*self.records(attributes))
+
     def corrections(self, attributes: Sequence[Attribute]) -> DataFrame:
-        """The pairs of master and sibling that disagree, with the people whom each affects."""
-        pairs, people = self.beside_people(lambda: propagation.corrections(*self.records(attributes)))
-        return propagation.with_people(pairs, people)
+        """The pairs of a sibling and a master that disagree."""
+        return propagation.corrections(*self.records(attributes))
 
-    def siblings(self) -> DataFrame:
-        """The live rows that have a master in another country."""
-        return propagation.siblings(self.sources.company, self.master)
+    def corrections_for_review(self, attributes: Sequence[Attribute]) -> DataFrame:
+        """The corrections with the people whom each affects."""
+        return propagation.with_people(*self.beside_people(lambda: self.corrections(attributes)))
+
+    @cached_property
+    def sibling_markets(self) -> DataFrame:
+        """The companies of each market that has a master in another country."""
+        return self.keep(relations.sibling_markets(self.sources.company, self.master))
 
     def master_relations(self) -> DataFrame:
         """The edges that each market should have."""
-        return relations.master_relations(self.master, self.siblings(), self.sources.company_relation)
+        edges = self.sources.company_relation
+        return relations.master_relations(self.master, self.sibling_markets, edges)
 
     def sibling_relations(self) -> DataFrame:
         """The edges that each market has."""
-        return relations.sibling_relations(self.siblings(), self.sources.company_relation)
+        return relations.sibling_relations(self.sibling_markets, self.sources.company_relation)
 
     def relationship_delivery(self) -> DataFrame:
         """All expected edges of the markets that lack one."""

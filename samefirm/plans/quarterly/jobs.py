@@ -84,5 +84,5 @@ def run_control_totals(
 ) -> DataFrame:
     """The six row counts by which an operator signs a run off."""
     quarter = Quarter.open(spark, source, policy)
-    master = quarter.keep(quarter.with_codes(quarter.master))
-    return master_checks.control_totals(master, quarter.footprint)
+    quarter.master = quarter.keep(quarter.with_codes(quarter.master_plan()))
+    return master_checks.control_totals(quarter.master, quarter.footprint)

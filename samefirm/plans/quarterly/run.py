@@ -10,7 +10,6 @@ from samefirm.operators import master_checks, propagation, relations
 from samefirm.operators.attributes import ALL_ATTRIBUTES, Attribute
 from samefirm.plans import outputs
 from samefirm.plans.concurrency import side_by_side
-from samefirm.plans.masters.jobs import DUPLICATE_ROWS_LISTED
 from samefirm.plans.outputs import LOOKUP, MASTER
 from samefirm.plans.quarter import Quarter
 from samefirm.plans.relations.jobs import MASTER_RELATIONS, RELATIONSHIP_DELIVERY, SIBLING_RELATIONS
@@ -79,15 +78,15 @@ class QuarterlyRun:
 
     def _checks(self) -> None:
         master, lookup = self._quarter.master, self._store.load(LOOKUP)
-        listed = partial(master_checks.duplicate_masters, master.drop("naics"), DUPLICATE_ROWS_LISTED)
-        self._table(DUPLICATE_MASTERS, listed)
+        list_duplicates = partial(master_checks.duplicate_masters, master.drop("naics"))
+        self._table(DUPLICATE_MASTERS, list_duplicates)
         totals = self._table(CONTROL_TOTALS, partial(master_checks.control_totals, master, lookup))
         log.info("Control totals: %s", dict(totals.collect()))
 
     def _attributes(self) -> None:
         quarter, pairs = self._quarter, None
         if not all(self._is_done(attribute.review_table) for attribute in ALL_ATTRIBUTES):
-            pairs = quarter.keep(quarter.corrections(ALL_ATTRIBUTES))
+            pairs = quarter.keep(quarter.corrections_for_review(ALL_ATTRIBUTES))
         steps = [partial(self._attribute, attribute, pairs) for attribute in ALL_ATTRIBUTES]
         side_by_side(self._store.spark, *steps)
 

@@ -47,15 +47,14 @@ def delivery_conflicts(
 ) -> DataFrame:
     """The domains and countries to which rival masters deliver different values."""
     quarter = Quarter.open(spark, source, policy)
-    return triage.conflicts(propagation.delivered_values(*quarter.records(ALL_ATTRIBUTES)))
+    return triage.conflicts(propagation.as_delivered(quarter.proposals(ALL_ATTRIBUTES)))
 
 
 def suspicious_corrections(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, factor: int = 10
 ) -> DataFrame:
     """The employee-count and revenue corrections that change a known value at least tenfold."""
-    quarter = Quarter.open(spark, source, policy)
-    pairs = propagation.corrections(*quarter.records([EMPLOYEE_COUNT, REVENUE]))
+    pairs = Quarter.open(spark, source, policy).corrections([EMPLOYEE_COUNT, REVENUE])
     return triage.drastic_changes(pairs, factor)
 
 
@@ -64,6 +63,5 @@ def naics_code_changes(
 ) -> DataFrame:
     """The codes that each industry-code correction adds and removes, and what kind it is."""
     quarter = Quarter.open(spark, source, policy)
-    pairs = propagation.corrections(*quarter.records([NAICS]))
-    companies = pairs.select("company_id", "master_company_id").distinct()
+    companies = quarter.corrections([NAICS]).select("company_id", "master_company_id").distinct()
     return industry_codes.code_changes(companies, quarter.sources.company_naics)

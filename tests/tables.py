@@ -1,6 +1,5 @@
 """Builders of source rows. All firms, domains and people in the tests are made up."""
 
-import random
 from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -24,7 +23,7 @@ def write_tables(folder: Path, rows: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
-def firm(company_id, country="US", status="whitelist", domain="a.test", name="A", **columns) -> dict:
+def firm(company_id, country="US", status="whitelist", domain="a.test", name="A", **columns):
     return {
         "company_id": company_id,
         "primary_domain": domain,
@@ -35,7 +34,7 @@ def firm(company_id, country="US", status="whitelist", domain="a.test", name="A"
     }
 
 
-def contact(contactid, country, domain="a.test", lvl="staff", **columns) -> dict:
+def contact(contactid, country, domain="a.test", lvl="staff", **columns):
     return {
         "contactid": contactid,
         "domain": domain,
@@ -47,7 +46,7 @@ def contact(contactid, country, domain="a.test", lvl="staff", **columns) -> dict
     }
 
 
-def person(person_id, company_id, level="staff", source="siq") -> dict:
+def person(person_id, company_id, level="staff", source="siq"):
     return {
         "person_id": person_id,
         "company_id": company_id,
@@ -60,7 +59,7 @@ def codes(company_id, *naics) -> Rows:
     return [{"company_id": company_id, "naics": code} for code in naics]
 
 
-def edge(company_id, other, relationship="parent", country="US") -> dict:
+def edge(company_id, other, relationship="parent", country="US"):
     return {
         "company_id": company_id,
         "relationship_company_domain": other,
@@ -69,101 +68,7 @@ def edge(company_id, other, relationship="parent", country="US") -> dict:
     }
 
 
-def edit(update_id, hour, row, op="upsert", hours_late=0) -> dict:
+def edit(update_id, hour, row, op="upsert", hours_late=0):
     changed_at = NEW_YEAR + timedelta(hours=hour)
-    received_at = changed_at + timedelta(hours=hours_late)
-    return {"update_id": update_id, "op": op, "changed_at": changed_at, "received_at": received_at, **row}
-
-
-def awkward_rows(seed: int) -> dict[str, Rows]:
-    """Small tables in which the rare cases are common.
-
-    Few ids, domains and values make companies span domains and countries, contacts repeat and
-    counts tie. The texts are deliberately corrupted.
-    """
-    draw = random.Random(seed)
-    pick = draw.choice
-    domains = [f"d{n}.test" for n in range(45)] + [None, "", "D1.test", "https://www.d2.test./x", "a-b"]
-    countries = ["US", "GB", "GB", "DE", "DE", "FR", "FR", "NA", "us", "", None]
-    statuses = ["whitelist", "whitelist", "active", "active", "active", "blacklist", "Active", None]
-    names = ["Acme Ltd", "ACME  ltd", "Acmé Ltd", "Acme\tLtd\n", 'Q "x", \\N', "商事 🏢", "ab", " ", "", None]
-    employees = [5, 5, 50, 7000, 0, -1, 2**63 - 1, None]
-    revenues = [
-        *["1.2", "1.20", " 12 ", "1.2000001", "1.2000002", ".5", "5.", "-3.5e1", "0.0000025", "1e-9"],
-        *["8.9e12", "9e12", "1e999", "0", "-0.0", "", "NaN", "1,250.5", "2.5d", "7\n", None],
-    ]
-    logos = ["https://x.test/a", "https://x.test/A", "https://x.test/StAtIc/b", " ", "", None]
-    levels = ["brd", "vp", "mgr", "staff", "staff", "MGR", None]
-    flags = [*"00000001", None]
-
-    def attributes() -> dict:
-        row = {
-            "primary_domain": pick(domains),
-            "primary_name": pick(names),
-            "company_country": pick(countries),
-            "company_status": pick(statuses),
-            "employee_count": pick(employees),
-            "actual_revenue": pick(revenues),
-            "logo_url": pick(logos),
-        }
-        return row
-
-    def varied(row: dict, share: float) -> dict:
-        row = {**row, **{key: value for key, value in attributes().items() if draw.random() < share}}
-        voids_rules = row["primary_domain"] is None and row["company_country"] == "US"
-        return {**row, "company_status": "active"} if voids_rules else row
-
-    def with_copies(rows: Rows) -> Rows:
-        rows = rows + draw.sample(rows, len(rows) // 8)
-        return draw.sample(rows, len(rows))
-
-    usual = {company_id: {"company_id": company_id, **attributes()} for company_id in range(-5, 150)}
-    ids = list(usual)
-    company = [
-        {**varied(usual[company_id], 0.2), "location_id": pick([1, 2, None]), "digits": pick([7, None])}
-        for company_id in ids[:-10]
-        for _ in range(pick([1, 1, 2, 4]))
-    ]
-    contacts = [
-        contact(
-            contactid,
-            pick([*countries, None, None]),
-            employer if draw.random() < 0.4 else pick([*domains, "unknown.test"]),
-            pick(levels),
-            personal_country=pick(["DE", None, None]),
-            is_suspended=pick(flags),
-            is_deleted=pick(flags),
-        )
-        for contactid, employer in enumerate(draw.choices(domains, k=60))
-        for _ in range(25)
-    ]
-    kinds = ["parent", "parent", "subsidiary", "affiliate", "Parent", "", None]
-    return {
-        "company": with_copies(company),
-        "company_prior": [varied(row, 0.05) for row in company[12:] + [usual[ids[-1]]]],
-        "contact": with_copies(contacts),
-        "person_position": with_copies(
-            [
-                person(draw.randrange(60), pick(ids), pick(levels), pick(["siq", "siq", "crawl", None]))
-                for _ in range(500)
-            ]
-        ),
-        "company_naics": with_copies(
-            [row for _ in range(250) for row in codes(pick(ids), pick(["11", "54", "54 ", "11|54", "", None]))]
-        ),
-        "company_relation": with_copies(
-            [edge(pick(ids), pick(domains[-9:]), pick(kinds), pick(countries)) for _ in range(400)]
-        ),
-        "company_update": with_copies(
-            [
-                edit(
-                    update_id,
-                    pick([0, 0, 23, 24, 50]),
-                    varied(usual[pick(ids[::4])], 0.1),
-                    pick(["upsert", "upsert", "upsert", "delete", "DELETE"]),
-                    hours_late=pick([0, 24, 25]),
-                )
-                for update_id in range(150)
-            ]
-        ),
-    }
+    times = {"changed_at": changed_at, "received_at": changed_at + timedelta(hours=hours_late)}
+    return {"update_id": update_id, "op": op, **times, **row}

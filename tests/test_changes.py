@@ -9,14 +9,16 @@ from samefirm.plans.changes import jobs
 from samefirm.plans.outputs import StaleMasterError, ensure_master
 from samefirm.plans.quarter import Quarter
 from samefirm.sources.tables import Sources
+from tests.awkward import awkward_rows
 from tests.comparing import assert_matches_statement, column, rows
-from tests.tables import awkward_rows, edit, firm
+from tests.tables import edit, firm
 
 
 def test_merging_the_feed_again_changes_nothing(spark, source):
     tables = Sources.from_folder(spark, source(**awkward_rows(seed=5)))
     once = jobs.company_updates_merge(spark, tables)
-    assert rows(changes.apply_edits(once, changes.latest_edits(tables.company_update))) == rows(once)
+    twice = changes.apply_edits(once, changes.latest_edits(tables.company_update))
+    assert rows(twice) == rows(once)
 
 
 def test_the_history_of_a_hot_company_is_whole_across_tasks(spark, source, as_if_large):
@@ -41,7 +43,9 @@ def test_a_former_winner_also_leaves_domains_that_no_edit_touched(spark, source,
         ensure_master(Quarter.open(spark, folder), store)
 
 
-@pytest.mark.parametrize(("before", "after", "expected"), [("b.test", None, [1]), (None, "b.test", [1, 2, 4])])
+@pytest.mark.parametrize(
+    ("before", "after", "expected"), [("b.test", None, [1]), (None, "b.test", [1, 2, 4])]
+)
 def test_an_edit_can_void_or_restore_the_later_rules(spark, source, before, after, expected):
     others = [firm(2, "US", "active"), firm(3, "GB", "active"), firm(4, "DE", domain="c.test")]
     feed = [edit(1, 0, firm(1, domain=after))]

@@ -14,7 +14,8 @@ from tests.tables import contact, firm
 
 def contact_counts(spark, folder):
     tables = Sources.from_folder(spark, folder)
-    return dict(rows(coverage.contact_counts(coverage.live_markets(tables.company), tables.contact)))
+    markets = coverage.live_markets(tables.company)
+    return dict(rows(coverage.contact_counts(markets, tables.contact)))
 
 
 def test_which_contacts_count_for_which_country(spark, source):
@@ -29,7 +30,8 @@ def test_which_contacts_count_for_which_country(spark, source):
         contact(7, "US", is_deleted="00"),
         contact(8, "US", domain="A.test"),
     ]
-    assert contact_counts(spark, source(company=company, contact=contacts)) == {1: 1, 2: 2, 3: 1, 4: 0}
+    folder = source(company=company, contact=contacts)
+    assert contact_counts(spark, folder) == {1: 1, 2: 2, 3: 1, 4: 0}
 
 
 def test_a_contact_in_several_markets_of_a_company_counts_once(spark, source):
@@ -38,7 +40,7 @@ def test_a_contact_in_several_markets_of_a_company_counts_once(spark, source):
     present = {market: set(draw.sample(range(40), draw.randrange(15))) for market in markets}
     held = {company_id: draw.sample(markets, draw.randint(1, 7)) for company_id in range(60)}
     folder = source(
-        company=[firm(key, country, domain=domain) for key in held for country, domain in held[key]],
+        company=[firm(key, place, domain=domain) for key in held for place, domain in held[key]],
         contact=[contact(n, *market) for market, ids in present.items() for n in ids] * 2,
     )
     expected = {key: len(set().union(*map(present.get, own))) for key, own in held.items()}
@@ -46,14 +48,15 @@ def test_a_contact_in_several_markets_of_a_company_counts_once(spark, source):
 
 
 def test_reach_is_exact_for_small_groups(spark, source):
-    seen = [(1, "US", "a"), (1, "GB", "a"), (1, "US", ""), (2, "", "a"), (2, "", "a"), (3, "US", None)]
+    seen = [(1, "US", "a"), (1, "GB", "a"), (1, "US", ""), (2, "", "a"), (2, "", "a")]
     expected = defaultdict(set)
-    for contactid, country, domain in seen[:-1]:
+    for contactid, country, domain in seen:
         groups = [("market", domain, country), ("domain", domain, None), ("country", None, country)]
         for group in [*groups, ("all", None, None)]:
             expected[group].add(contactid)
-    reach = jobs.approx_contact_reach(spark, source(contact=[contact(*row) for row in seen]))
-    assert {row[:3]: row[3] for row in rows(reach)} == {key: len(ids) for key, ids in expected.items()}
+    folder = source(contact=[*[contact(*row) for row in seen], contact(3, "US", domain=None)])
+    reach = {row[:3]: row[3] for row in rows(jobs.approx_contact_reach(spark, folder))}
+    assert reach == {group: len(ids) for group, ids in expected.items()}
 
 
 def test_reach_of_large_groups_is_close_and_ignores_order_and_repeats(spark):

@@ -7,7 +7,7 @@ from samefirm.operators import propagation
 from samefirm.operators.industry_codes import fill_code_lists
 from samefirm.plans.deliveries import jobs
 from samefirm.plans.quarterly.jobs import quarterly_consistency_run
-from samefirm.sources.tables import Sources
+from samefirm.sources.schemas import COMPANY_NAICS
 from tests.comparing import rows
 from tests.tables import codes, edge, firm, write_tables
 
@@ -35,7 +35,7 @@ CODE_CASES = {
 # Per domain: the master's and the sibling's edges, and the related domains that are delivered.
 EDGE_CASES = {
     "edges_complete": ([("p", "parent", "US")], [("p", "parent", "GB"), ("q", "parent", "GB")], []),
-    "edges_partial": ([("p", "parent", None), ("q", "", "US")], [("p", "parent", "GB")], ["p", "q"]),
+    "edges_partial": ([("p", "", None), ("q", "", "US")], [("p", "", "GB")], ["p", "q"]),
     "edges_elsewhere": ([("p", "parent", "US")], [("p", "parent", "US")], ["p"]),
     "edges_null": ([("p", None, "US")], [("p", None, "GB")], ["p"]),
 }
@@ -58,7 +58,8 @@ def folder(tmp_path_factory):
     for domain, case in EDGE_CASES.items():
         edges += [edge(key, *row) for key, own in zip(pair(domain), case) for row in own]
 
-    siblings = [(101, "GB"), (101, "GB"), (102, "GB"), (103, ""), (104, None), (105, "US"), (100, "DE")]
+    siblings = [(101, "GB"), (101, "GB"), (102, "GB"), (103, "")]
+    siblings += [(104, None), (105, "US"), (100, "DE")]
     company += [firm(100, domain="many", employee_count=5, actual_revenue="5")] * 2
     company += [firm(key, country, "active", "many") for key, country in siblings]
     company += [firm(106, "FR", "pending", "many")]
@@ -95,7 +96,8 @@ def test_only_employee_counts_repeat_for_companies_with_one_address(delivered):
 
 
 def test_edges_reach_the_masters_own_rows_abroad_but_no_blank_country(delivered):
-    assert delivered("relationship_country", domain="many", attribute="relationship") == ["DE", "GB"]
+    countries = delivered("relationship_country", domain="many", attribute="relationship")
+    assert countries == ["DE", "GB"]
 
 
 def test_markets_that_spell_alike_stay_apart(delivered):
@@ -109,9 +111,10 @@ def test_blank_codes_can_be_stripped_from_both_sides(spark, folder):
 
 
 def test_merging_code_lists_fills_only_nulls(spark, source):
-    naics = Sources.from_folder(spark, source(company_naics=codes(1, "11") + codes(2, "22"))).company_naics
-    table = spark.createDataFrame([(1, "kept"), (2, None), (3, None)], "company_id long, naics string")
-    assert rows(fill_code_lists(table, naics, strip_blank=False)) == [(1, "kept"), (2, "22"), (3, None)]
+    naics = spark.createDataFrame([(1, "11"), (2, "22")], COMPANY_NAICS)
+    table = spark.createDataFrame([(1, "kept"), (2, None), (3, None)], COMPANY_NAICS)
+    merged = fill_code_lists(table, naics, strip_blank=False)
+    assert rows(merged) == [(1, "kept"), (2, "22"), (3, None)]
 
 
 def test_a_company_that_a_stale_lookup_lacks_has_no_total(spark):

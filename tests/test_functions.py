@@ -60,6 +60,7 @@ def test_domains_lose_their_decoration_in_order(spark):
 
 
 def test_name_forms(spark):
-    forms = [form("name") for form in (text.tidy_name, text.alphanumeric_name, text.comparable_name)]
+    normalisers = (text.tidy_name, text.alphanumeric_name, text.comparable_name)
+    forms = [normalise("name") for normalise in normalisers]
     expected = {" ÉCOLE\t No.1\r\n商事 ": ("École no.1 商事", "coleno1", "Écoleno1商事")}
     assert evaluate(spark, "name", expected, *forms) == expected

@@ -10,7 +10,8 @@ from tests.comparing import rows
 
 def test_components_of_a_long_chain_a_hub_a_ring_and_random_links(spark):
     draw = random.Random(5)
-    links = [*pairwise(range(300)), *[(999, n) for n in range(400, 700)], (700, 701), (701, 702), (702, 700)]
+    chain, ring = pairwise(range(300)), pairwise([700, 701, 702, 700])
+    links = [*chain, *ring, *[(999, spoke) for spoke in range(400, 700)]]
     links += [(draw.randrange(1000, 1200), draw.randrange(1000, 1200)) for _ in range(120)]
     members = defaultdict(set)
     for a, b in links:
@@ -24,7 +25,8 @@ def test_roots_of_deep_chains_and_of_rings_of_any_length(spark):
     parents = dict(pairwise(range(131)))
     for first, length in ((200, 2), (210, 3), (220, 8)):
         parents.update({first + n: first + (n + 1) % length for n in range(length)})
-    parents.update({**dict(pairwise(range(300, 320))), 319: 211, **dict.fromkeys(range(400, 450), 64)})
+    parents.update(pairwise([*range(300, 320), 211]))
+    parents.update(dict.fromkeys(range(400, 450), 64))
 
     def walk(node):
         for depth in range(len(parents) + 1):

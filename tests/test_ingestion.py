@@ -1,10 +1,12 @@
 """Merging corrections into the tables, once and until nothing is left."""
 
-from samefirm.operators import ingestion, propagation
+from samefirm.operators import ingestion
 from samefirm.operators.attributes import ROW_ATTRIBUTES
+from samefirm.operators.propagation import VALUE_TARGET, as_delivered
 from samefirm.plans.ingestion import jobs
 from samefirm.plans.quarter import Quarter
 from samefirm.plans.quarterly.jobs import quarterly_consistency_run
+from samefirm.sources.schemas import COMPANY_NAICS
 from samefirm.sources.tables import Sources
 from tests.comparing import column, rows
 from tests.tables import codes, edge, firm
@@ -12,19 +14,20 @@ from tests.tables import codes, edge, firm
 
 def test_disputed_values_are_set_aside_and_a_second_merge_changes_nothing(spark, source, store):
     masters = [firm(1, employee_count=5, logo_url="x"), firm(2, employee_count=6, logo_url="x")]
-    folder = source(company=[*masters, firm(3, "GB", name=None, employee_count=7, actual_revenue="2")])
+    sibling = firm(3, "GB", name=None, employee_count=7, actual_revenue="2")
+    folder = source(company=[*masters, sibling])
     merged = jobs.company_corrections_merge(spark, folder, store)
     values = ["company_id", "employee_count", "revenue", "logo_url"]
     assert rows(merged.where("changed"), *values) == [(3, 7, 2_000_000, "x")]
     assert column(store.load("company_conflicts"), "value") == ["5", "6"]
 
-    delivered = propagation.delivered_values(*Quarter.open(spark, folder).records(ROW_ATTRIBUTES))
-    again = ingestion.merge_values(merged, ingestion.undisputed(delivered, ingestion.VALUE_TARGET))
+    delivered = as_delivered(Quarter.open(spark, folder).proposals(ROW_ATTRIBUTES))
+    again = ingestion.merge_values(merged, ingestion.undisputed(delivered, VALUE_TARGET))
     assert rows(again, *values, "changed") == [(*row, False) for row in rows(merged, *values)]
 
 
-def test_code_rows_are_replaced_as_a_whole_and_only_once(spark, source):
-    table = Sources.from_folder(spark, source(company_naics=codes(1, "9", None) + codes(2, "", ""))).company_naics
+def test_code_rows_are_replaced_as_a_whole_and_only_once(spark):
+    table = spark.createDataFrame(codes(1, "9", None) + codes(2, "", ""), COMPANY_NAICS)
     lists = spark.createDataFrame([(1, "|11|54"), (3, "11")], "company_id long, value string")
     merged = ingestion.merge_codes(table, lists)
     expected = [(1, "11", True), (1, "54", True), (2, "", False), (2, "", False), (3, "11", True)]
@@ -37,11 +40,12 @@ def test_an_edge_with_a_null_is_inserted_once_for_the_lowest_company(spark, sour
         company_relation=[edge(1, "p"), edge(1, "q", None), edge(3, "p", country="GB")],
     )
     quarter = Quarter.open(spark, folder)
-    tables, delivery = quarter.sources, quarter.keep(quarter.relationship_delivery())
-    new_edges = quarter.keep(ingestion.lacking_edges(tables.company_relation, delivery, tables.company))
+    company, edges = quarter.sources.company, quarter.sources.company_relation
+    delivery = quarter.keep(quarter.relationship_delivery())
+    new_edges = quarter.keep(ingestion.lacking_edges(edges, delivery, company))
     assert rows(new_edges) == [(2, "q", None, "GB")]
-    merged = ingestion.merge_edges(tables.company_relation, new_edges)
-    assert rows(ingestion.lacking_edges(merged, delivery, tables.company)) == []
+    merged = ingestion.merge_edges(edges, new_edges)
+    assert rows(ingestion.lacking_edges(merged, delivery, company)) == []
 
 
 def test_settling_follows_chains_and_stops_at_disputes_and_rings(spark, source, store):
@@ -49,7 +53,7 @@ def test_settling_follows_chains_and_stops_at_disputes_and_rings(spark, source,
         return [firm(master, domain=domain, **values), firm(sibling, "GB", "active", domain)]
 
     chain = [*link("c1", 1, 2, actual_revenue="1.5"), *link("c2", 2, 3), *link("c3", 3, 4)]
-    rivals = [*link("rivals", 10, 12, employee_count=5), firm(11, domain="rivals", employee_count=6)]
+    rivals = link("rivals", 10, 12, employee_count=5) + link("rivals", 11, 12, employee_count=6)[:1]
     ring = [*link("ring1", 20, 21), *link("ring2", 21, 20)]
     dispute = [*link("dispute1", 30, 32), *link("dispute2", 31, 32)]
     held = {1: "a", 2: "b", 3: "a", 20: "x", 21: "y", 30: "m", 31: "n", 32: "m"}
@@ -70,5 +74,6 @@ def test_settling_follows_chains_and_stops_at_disputes_and_rings(spark, source,
     assert held_back == [(20, "circular"), (21, "circular"), (32, "disputed")]
 
     settled = {name: store.load(name) for name in ("company", "company_naics", "company_relation")}
-    leftover = quarterly_consistency_run(spark, Sources.from_folder(spark, folder).replacing(**settled))
+    settled_sources = Sources.from_folder(spark, folder).replacing(**settled)
+    leftover = quarterly_consistency_run(spark, settled_sources)
     assert column(leftover, "domain") == ["dispute2", "ring1", "ring2", "rivals"]

@@ -92,7 +92,7 @@ def test_rival_companies_are_duplicates_but_locations_are_not(master):
 
 
 @pytest.mark.parametrize(("ignore", "expected"), [(False, [1]), (True, [1, 2, 4])])
-def test_a_rule1_row_without_a_domain_voids_the_later_rules(spark, source, caplog, ignore, expected):
+def test_a_rule1_row_without_a_domain_voids_later_rules(spark, source, caplog, ignore, expected):
     company = [firm(1, domain=None), firm(2, "US", "active"), firm(3, "GB", "active")]
     tables = Sources.from_folder(spark, source(company=[*company, firm(4, "DE", domain="b.test")]))
     policy = Policy(ignore_null_domains=ignore)
@@ -103,7 +103,8 @@ def test_a_rule1_row_without_a_domain_voids_the_later_rules(spark, source, caplo
 
 def test_a_rerun_replaces_the_master_table_although_it_has_gained_a_column(spark, source, store):
     company = [firm(1), firm(1, domain="b.test"), firm(2), firm(3)]
-    folder = source(company=company, company_naics=codes(1, "54", "", "11", "54", None) + codes(2, None))
+    naics = codes(1, "54", "", "11", "54", None) + codes(2, None)
+    folder = source(company=company, company_naics=naics)
     jobs.master_with_naics(spark, folder, store)
     merged = rows(store.load("master"), "company_id", "naics")
     assert merged == [(1, "|11|54"), (1, "|11|54"), (2, ""), (3, None)]

@@ -55,18 +55,20 @@ def test_whitelist_scores_rank_held_out_companies(spark, tables, store):
     listed, others = held_out.score[held_out.whitelisted], held_out.score[~held_out.whitelisted]
     area = (np.sign(np.subtract.outer(listed.values, others.values)).mean() + 1) / 2
     assert area > 0.65
-    assert store.load("whitelist_scores_quality").first().area_under_roc == pytest.approx(area, abs=0.01)
+    reported = store.load("whitelist_scores_quality").first()
+    assert reported.area_under_roc == pytest.approx(area, abs=0.01)
 
 
 @pytest.mark.parametrize("teachers", [[], [firm(1, employee_count=3, actual_revenue="2")]])
 def test_companies_without_any_input_still_get_a_figure(spark, source, teachers):
-    tables = Sources.from_folder(spark, source(company=[firm(5, None, "active", None, None), *teachers]))
+    blank = firm(5, country=None, status="active", domain=None, name=None)
+    tables = Sources.from_folder(spark, source(company=[blank, *teachers]))
     revenues = column(estimates.estimate_revenues(tables), "estimated_revenue")
     scores = column(estimates.score_whitelisting(tables), "score")
     assert len(revenues) == len(scores) == 1 + len(teachers)
     assert all(0 < revenue < np.inf for revenue in revenues)
     assert all(0 <= score <= 1 for score in scores)
-    assert column(estimates.judge_employee_counts(tables), "flagged") == [False] * len(teachers)
+    assert column(estimates.assess_employee_counts(tables), "flagged") == [False] * len(teachers)
 
 
 def test_agreement_counts_for_less_where_it_is_common_by_chance():
@@ -90,21 +92,24 @@ def test_planted_duplicates_are_merged_and_lookalikes_are_not(spark, source, sto
             edges.append(edge(company_id, f"owner{company_id // 10}.test"))
 
     for n in range(600):
-        word, code, first = "".join(draw.choices(ascii_lowercase, k=9)), str(draw.randrange(500)), n * 100
+        word = "".join(draw.choices(ascii_lowercase, k=9))
+        code, first = str(draw.randrange(500)), n * 100
         domain = "host.test" if n % 7 == 6 else f"{word}.test"
         add(first, "US", domain, f"{word} Inc.", code)
         if n % 3 == 0:
             name = draw.choice([f"{word.upper()} INC", f"{word[1:]} Inc."])
-            add(first + 1, "US", draw.choice([domain, f"www.{domain}"]), name, code, employee_count=n + 1)
+            spelling = draw.choice([domain, f"www.{domain}"])
+            add(first + 1, "US", spelling, name, code, employee_count=n + 1)
         if n % 12 == 0:
             add(first + 2, "US", None, f"{word} Inc.", code, company_status="active")
         if n % 4 == 0:
             add(first + 10, "GB", domain, f"{word} Inc.", code)
         if n % 20 == 1:
             add(first + 20, "US", f"namesake{n}.test", f"{word} Inc.", "other")
-    folder = source(company=company, company_naics=naics, person_position=persons, company_relation=edges)
+    ties = {"company_naics": naics, "person_position": persons, "company_relation": edges}
 
-    entity_of = dict(rows(duplicate_company_resolution(spark, folder, store), "company_id", "entity_id"))
+    entities = duplicate_company_resolution(spark, source(company=company, **ties), store)
+    entity_of = dict(rows(entities, "company_id", "entity_id"))
     assert entity_of.keys() == {row["company_id"] for row in company}
     true = {(a, b) for a, b in combinations(entity_of, 2) if a // 10 == b // 10}
     found = {(a, b) for a, b in combinations(entity_of, 2) if entity_of[a] == entity_of[b]}

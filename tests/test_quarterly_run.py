@@ -1,5 +1,6 @@
 """What the quarterly run saves, and how it behaves when it is stopped or repeated."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,9 @@ from samefirm.sources.delimited import read_delimited
 from samefirm.sources.folders import Folder
 from samefirm.sources.schemas import SchemaError
 from samefirm.sources.store import Store
+from tests.awkward import awkward_rows
 from tests.comparing import assert_matches_statement, column, rows
-from tests.tables import awkward_rows, firm
+from tests.tables import firm
 
 ATTRIBUTES = ("employee_count", "revenue", "logo", "naics")
 EXPORTED = [
@@ -84,7 +86,7 @@ def test_an_interrupted_rebuild_keeps_nothing_of_the_old_run(spark, source, tmp_
 
 def test_a_mistyped_source_stops_the_run_before_it_writes(spark, source, tmp_path):
     folder = Path(source())
-    (folder / "company_relation.parquet").write_bytes((folder / "company_naics.parquet").read_bytes())
+    shutil.copy(folder / "company_naics.parquet", folder / "company_relation.parquet")
     with pytest.raises(SchemaError, match="company_relation"):
         quarterly_consistency_run(spark, str(folder), str(tmp_path / "output"))
     assert not (tmp_path / "output").exists()

@@ -10,8 +10,9 @@ from samefirm.operators import triage
 from samefirm.plans.quality.jobs import approx_size_quantiles, company_validation
 from samefirm.plans.review.jobs import review_sample
 from samefirm.statements import statement
+from tests.awkward import awkward_rows
 from tests.comparing import column, database, rows
-from tests.tables import awkward_rows, firm
+from tests.tables import firm
 
 
 def test_the_sample_is_drawn_from_every_stratum(spark, source):
@@ -19,19 +20,20 @@ def test_the_sample_is_drawn_from_every_stratum(spark, source):
     members, drawn = defaultdict(set), defaultdict(list)
     with database(folder) as connection:
         corrections = connection.sql(statement("all_corrections"))
-        for *stratum, company_id in corrections.select("attribute, rule_name, company_id").fetchall():
+        corrected = corrections.select("attribute, rule_name, company_id")
+        for *stratum, company_id in corrected.fetchall():
             members[tuple(stratum)].add(company_id)
     for *stratum, company_id, size in rows(review_sample(spark, folder, size=10)):
         drawn[tuple(stratum)].append(company_id)
         assert size == len(members[tuple(stratum)])
     for stratum, companies in members.items():
-        assert len(drawn[stratum]) == len(companies & set(drawn[stratum])) == min(10, len(companies))
+        assert companies.issuperset(drawn[stratum])
+        assert len(drawn[stratum]) == len(set(drawn[stratum])) == min(10, len(companies))
 
 
 def test_the_sample_is_fair_and_repeatable(spark):
-    members = spark.range(1000).select(
-        F.lit("logo").alias("attribute"), F.lit("Rule - 1").alias("rule_name"), F.col("id").alias("company_id")
-    )
+    stratum = {"attribute": F.lit("logo"), "rule_name": F.lit("Rule - 1")}
+    members = spark.range(1000).toDF("company_id").withColumns(stratum)
     drawn = column(triage.stratified_sample(members, 50, seed=0), "company_id")
     assert 15 <= sum(company_id < 500 for company_id in drawn) <= 35
     shuffled = members.union(members.where("company_id < 100")).repartition(5)
@@ -43,7 +45,8 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, source):
     draw = random.Random(8)
     counts = sorted(int(draw.lognormvariate(6, 2)) + 1 for _ in range(20_000))
     company = [firm(key, employee_count=count) for key, count in enumerate(counts)]
-    odd = [firm(1, None, employee_count=-1, actual_revenue=text) for text in ("2", "2.0", "-5", "n/a")]
+    revenues = ("2", "2.0", "-5", "n/a")
+    odd = [firm(1, None, employee_count=-1, actual_revenue=text) for text in revenues]
     ignored = firm(2, "DE", "inactive", employee_count=3)
     folder = source(company=[*draw.sample(company, len(company)), *company[:5000], *odd, ignored])
     revenue, employees = rows(approx_size_quantiles(spark, folder))
@@ -51,12 +54,16 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, source):
     assert employees[:3] == ("US", "employee_count", len(counts))
     for share, estimate in zip((0.5, 0.9, 0.99), employees[3:]):
         assert estimate in counts
-        assert bisect_left(counts, estimate) - 20 <= share * len(counts) <= bisect_right(counts, estimate) + 20
+        rank = share * len(counts)
+        assert bisect_left(counts, estimate) - 20 <= rank <= bisect_right(counts, estimate) + 20
 
 
 def test_validation_puts_every_row_in_one_of_two_tables(spark, source, store):
     # Deliberately corrupted rows, made up for the test.
-    broken = [firm(2, domain=None, name=" ", actual_revenue="1e30"), firm(3, "US\n", "Active", "a.test\n")]
+    broken = [
+        firm(2, domain=None, name=" ", actual_revenue="1e30"),
+        firm(3, "US\n", "Active", "a.test\n"),
+    ]
     folder = source(company=[firm(1), firm(4, domain="a." * 5000 + "test"), *broken, broken[0]])
     assert rows(company_validation(spark, folder, store), "company_id", "reasons") == [
         *[(2, "blocks_rules|bad_domain|bad_name|bad_revenue")] * 2,

@@ -43,7 +43,8 @@ def misspelled_texts(alphabet, lengths, seed):
 def test_edit_distance_join_is_exact(spark, monkeypatch, crowded):
     monkeypatch.setattr(similarity, "CROWDED_BUCKET", crowded)
     groups = {seed: misspelled_texts("ab é商🏢", [1, 2, 3, 5, 9, 14, 30], seed) for seed in (1, 2)}
-    texts = spark.createDataFrame([(g, text) for g in groups for text in groups[g]], "g int, text string")
+    grouped = [(group, text) for group, members in groups.items() for text in members]
+    texts = spark.createDataFrame(grouped, "g int, text string")
     found = rows(similarity.within_edit_distance(texts, ["g"], 2))
     expected = [
         (group, a, b, distance)
@@ -79,5 +80,6 @@ def test_a_shared_ending_does_not_make_all_names_candidates(spark, monkeypatch):
 
     monkeypatch.setattr(similarity, "fan_out_join", counted_join)
     name = F.concat(F.substring(F.sha1(F.hex("id")), 1, 9), F.lit(" trading limited"))
-    similarity.within_edit_distance(spark.range(5000).select(F.lit(1).alias("g"), name.alias("text")), ["g"], 2)
+    texts = spark.range(5000).select(F.lit(1).alias("g"), name.alias("text"))
+    similarity.within_edit_distance(texts, ["g"], 2)
     assert candidates[0] < 5000 * 200

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from samefirm.operators import coverage, joins, master_checks, ordering, propagation
 from samefirm.operators.attributes import EMPLOYEE_COUNT, ROW_ATTRIBUTES
 from samefirm.plans.quarter import Quarter
+from tests.awkward import awkward_rows
 from tests.comparing import assert_matches_statement, rows
-from tests.tables import awkward_rows
 
 
 def skewed(spark, size=30_000):
     """Rows of which half have the key 0."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 499)
-    return spark.range(size, numPartitions=8).select("id", key.alias("key"), F.sha1(F.hex("id")).alias("load"))
+    return spark.range(size, numPartitions=8).withColumns({"key": key, "load": F.sha1(F.hex("id"))})
 
 
 def busiest_task_share(frame):
@@ -25,7 +25,8 @@ def busiest_task_share(frame):
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, as_if_large):
     facts = skewed(spark)
     totals = facts.groupBy("key").count()
-    plain, split = facts.join(totals, "key", "left"), joins.split_join(facts, totals, ["key"], "left")
+    plain = facts.join(totals, "key", "left")
+    split = joins.split_join(facts, totals, ["key"], "left")
     assert busiest_task_share(plain) > 0.5
     assert busiest_task_share(split) < 0.2
     assert rows(split) == rows(plain)
@@ -42,7 +43,8 @@ def test_a_fan_out_is_salted_although_its_input_is_small(spark, configure):
 
 @pytest.mark.parametrize(("nulls_match", "found"), [(False, [1]), (True, [1, 2])])
 def test_nulls_match_only_on_request(spark, nulls_match, found):
-    left = spark.createDataFrame([(1, "a", "b"), (2, "a", None), (3, None, "a")], "id int, x string, y string")
+    records = [(1, "a", "b"), (2, "a", None), (3, None, "a")]
+    left = spark.createDataFrame(records, "id int, x string, y string")
     right = left.where("id < 3")
     kept = joins.matching(left, right, ["x", "y"], nulls_match=nulls_match)
     rest = joins.not_matching(left, right, ["x", "y"], nulls_match=nulls_match)
@@ -59,13 +61,16 @@ def test_ranks_and_neighbours_cross_slices(spark, as_if_large):
     assert slices.where("key = 0").select(ordering.SLICE).distinct().count() > 2
     with_a_gap = slices.where(F.col(ordering.SLICE) != 1)
     for following, shift in ((False, F.lag), (True, F.lead)):
-        found = ordering.with_neighbour(with_a_gap, ["key"], ["load"], "id", "other", following=following)
+        found = ordering.with_neighbour(
+            with_a_gap, ["key"], ["load"], "id", "other", following=following
+        )
         assert rows(found) == rows(with_a_gap.withColumn("other", shift("id").over(window)))
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
     ordering.top_rows(skewed(spark), ["key"], ["load"], 50, "rank").explain()
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in capsys.readouterr().out.splitlines())
+    plan = capsys.readouterr().out.splitlines()
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan)
 
 
 def test_salting_every_key_changes_no_correction(spark, source, monkeypatch):
@@ -73,9 +78,10 @@ def test_salting_every_key_changes_no_correction(spark, source, monkeypatch):
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 20)
     folder = source(**awkward_rows(seed=4))
     quarter = Quarter.open(spark, folder)
-    pairs = quarter.keep(quarter.corrections(ROW_ATTRIBUTES))
+    pairs = quarter.keep(quarter.corrections_for_review(ROW_ATTRIBUTES))
     for attribute in ROW_ATTRIBUTES:
-        assert_matches_statement(propagation.review_table(pairs, attribute), attribute.review_table, folder)
+        review = propagation.review_table(pairs, attribute)
+        assert_matches_statement(review, attribute.review_table, folder)
 
 
 def one_huge_domain(spark, size):
@@ -95,7 +101,8 @@ def test_masters_and_siblings_that_agree_are_never_paired(spark):
     master = company.where("company_country = 'US'").withColumn("rule_name", F.lit("Rule - 1"))
     offered = propagation.master_records(master, [EMPLOYEE_COUNT])
     held = propagation.sibling_records(propagation.siblings(company, master), [EMPLOYEE_COUNT])
-    assert rows(propagation.corrections(held, offered).groupBy("company_id").count()) == [(1, 100_000)]
+    pairs = propagation.corrections(held, offered)
+    assert rows(pairs.groupBy("company_id").count()) == [(1, 100_000)]
     contacts = company.select(F.col("primary_domain").alias("domain"))
     assert master_checks.fanout_profile(master, company, contacts).first().pair_rows == 10**10
 

@@ -21,7 +21,8 @@ from tests.tables import firm
 def test_every_schema_problem_is_named(spark, source):
     company = Sources.from_folder(spark, source()).company
     broken = company.drop("logo_url").withColumn("employee_count", F.lit("ten"))
-    with pytest.raises(SchemaError, match="employee_count is string, not bigint; logo_url is missing"):
+    problems = "employee_count is string, not bigint; logo_url is missing"
+    with pytest.raises(SchemaError, match=problems):
         conform(broken, "company")
 
 
@@ -33,7 +34,8 @@ def test_letter_case_and_further_columns_do_not_matter(spark, source):
 
 def test_catalog_views_follow_the_store_and_serve_as_sources(spark, source, store):
     for company_id in (1, 2):
-        store.save("company_june", Sources.from_folder(spark, source(company=[firm(company_id)])).company)
+        company = Sources.from_folder(spark, source(company=[firm(company_id)])).company
+        store.save("company_june", company)
         register_views(store, "default")
         sources = Sources.from_catalog(spark, "default", company="company_june")
         assert column(sources.company, "company_id") == [company_id]
@@ -84,7 +86,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_delimited_text_reads_back_without_loss(spark, tmp_path):
     # Deliberately hostile texts, made up for the test.
-    pieces = ["", " ", ",", '"', "\\", "N", "n", "b", "0", "\n", "\r", "\t", "\0", "#", chr(0xFEFF), "🏢"]
+    pieces = ["", *' ,"\\Nnb0\n\r\t\0#🏢', chr(0xFEFF)]
     texts = [None, "NA", "null", "x" * 100_000, *map("".join, product(pieces, repeat=3))]
     written = spark.createDataFrame(
         [(value, number or None, value) for number, value in enumerate(texts)],
@@ -96,8 +98,9 @@ def test_delimited_text_reads_back_without_loss(spark, tmp_path):
 
 def test_an_export_is_ordered_across_files_and_splits_a_hot_domain(spark, store, as_if_large):
     domain = F.when(F.col("id") < 600, "hot.test").otherwise(F.concat(F.hex("id"), F.lit(".test")))
-    path = export(store, "delivery", spark.range(900).select(domain.alias("domain"), F.lit(1).alias("n")))
-    files = [list(csv.DictReader(f.read_text().splitlines())) for f in sorted(Path(path).glob("*.csv"))]
+    delivery = spark.range(900).select(domain.alias("domain"), F.lit(1).alias("n"))
+    paths = sorted(Path(export(store, "delivery", delivery)).glob("*.csv"))
+    files = [list(csv.DictReader(path.read_text().splitlines())) for path in paths]
     domains = [record["domain"] for records in files for record in records]
     assert len(domains) == 900
     assert domains == sorted(domains)

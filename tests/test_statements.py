@@ -8,8 +8,9 @@ import pytest
 
 from samefirm.plans.catalogue import all_jobs
 from samefirm.statements import statement_files
+from tests.awkward import awkward_rows
 from tests.comparing import assert_matches_statement
-from tests.tables import awkward_rows, write_tables
+from tests.tables import write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if name in statement_files()}
 

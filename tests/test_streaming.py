@@ -6,34 +6,44 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from samefirm.plans.catalogue import all_jobs
 from samefirm.plans.masters.jobs import master_all
 from samefirm.sources.schemas import SCHEMAS
 from samefirm.sources.tables import Sources
 from samefirm.streaming import views
 from samefirm.streaming.feeds import read_feed
 from samefirm.streaming.tables import CountTable, KeyedTable
+from tests.awkward import awkward_rows
 from tests.comparing import assert_matches_statement, rows
-from tests.tables import awkward_rows
 
-VIEWS = {
-    "stream_contact_counts": lambda spark, tables: views.MarketContacts,
-    "stream_company_state": lambda spark, tables: views.CompanyState,
-    "stream_daily_update_counts": lambda spark, tables: views.DailyUpdates,
-    "stream_drift_alerts": lambda spark, tables: partial(views.DriftAlerts, master=master_all(spark, tables)),
-    "stream_domain_outcomes": lambda spark, tables: partial(views.DomainOutcomes, company=tables.company),
-}
 
-
-@pytest.mark.parametrize("name", VIEWS)
-def test_a_batch_that_is_saved_but_not_acknowledged_counts_once(spark, source, store, tmp_path, configure, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "2"})
-    table = "contact" if name == "stream_contact_counts" else "company_update"
+def view_for(name, spark, folder):
+    """The table that a view follows, and how to set the view up."""
+    if name == "stream_contact_counts":
+        return "contact", views.MarketContacts
+    if name == "stream_drift_alerts":
+        return "company_update", partial(views.DriftAlerts, master=master_all(spark, folder))
+    company = Sources.from_folder(spark, folder).company
+    return "company_update", {
+        "stream_company_state": views.CompanyState,
+        "stream_daily_update_counts": views.DailyUpdates,
+        "stream_domain_outcomes": partial(views.DomainOutcomes, company=company),
+    }[name]
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_batch_that_is_saved_but_not_acknowledged_counts_once(
+    spark, source, store, tmp_path, configure, name
+):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.shuffle.partitions": "2"})
     all_rows = awkward_rows(seed=6)
-    folder, inbox, arrivals = source(**all_rows), str(tmp_path / "inbox"), all_rows[table]
-    make_view = VIEWS[name](spark, Sources.from_folder(spark, folder))
+    folder, inbox = source(**all_rows), str(tmp_path / "inbox")
+    table, make_view = view_for(name, spark, folder)
+    arrivals = all_rows[table]
 
     def restart_after(delivery):
-        Sources.from_folder(spark, source(**{table: delivery})).table(table).write.mode("append").parquet(inbox)
+        arrived = Sources.from_folder(spark, source(**{table: delivery})).table(table)
+        arrived.write.mode("append").parquet(inbox)
         return make_view(read_feed(spark, inbox, SCHEMAS[table], files_per_batch=1), store)
 
     view = restart_after(arrivals[::2])

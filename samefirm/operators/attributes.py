@@ -1,7 +1,7 @@
 """The attributes that masters hand down to their siblings."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ class Attribute:
     review_name: str
     offered: Callable[[], Column]
     held: Callable[[], Column]
-    unrounded: Callable[[], Column] = lambda: F.lit(0.0)
+    unrounded: Callable[[], Column] | None = None
     delivered_per_pair: bool = False
 
     @property
@@ -51,14 +51,14 @@ EMPLOYEE_COUNT = Attribute(
     held=lambda: F.col("employee_count"),
     delivered_per_pair=True,
 )
-REVENUE_IN_UNITS = Attribute(
+REVENUE = Attribute(
     name="revenue",
     data_type="bigint",
     review_name="revenue",
     offered=values.revenue_units,
     held=values.revenue_units,
+    unrounded=values.revenue_millions,
 )
-REVENUE = replace(REVENUE_IN_UNITS, unrounded=values.revenue_millions)
 LOGO = Attribute(
     name="logo",
     data_type="string",
@@ -84,7 +84,7 @@ def _as_rows(values_read: dict[Attribute, Column]) -> Column:
         F.struct(
             F.lit(attribute.name).alias("attribute"),
             value.cast("string").alias("value"),
-            attribute.unrounded().alias("unrounded"),
+            (attribute.unrounded() if attribute.unrounded else F.lit(0.0)).alias("unrounded"),
         )
         for attribute, value in values_read.items()
     ]

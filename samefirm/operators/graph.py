@@ -15,14 +15,19 @@ _ENDS = ("a", "b")
 
 
 def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked `node` with its `leader`: who draws the lowest lot of it and its neighbours."""
+    """Each linked `node` with a `leader` at most two links away.
 
-    def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
+    Nodes draw lots and pick the neighbour with the lowest. A node's leader is the lower of its pick
+    and its pick's pick, so a hub and all that hang on it agree on one leader in a single pass.
+    """
+
+    def lot(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
 
-    lowest = F.least(*map(lot, _ENDS))
-    ends = links.select(F.explode(F.array(*_ENDS)).alias("node"), lowest.alias("lowest"))
-    return ends.groupBy("node").agg(F.min("lowest")["node"].alias("leader"))
+    neighbours = links.union(links.select("b", "a")).toDF("node", "neighbour")
+    picks = neighbours.groupBy("node").agg(F.min(lot("neighbour"))["node"].alias("pick"))
+    two_steps = split_join(picks, picks.toDF("pick", "next_pick"), ["pick"])
+    return two_steps.select("node", F.least(lot("pick"), lot("next_pick"))["node"].alias("leader"))
 
 
 def _merge_followers(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -37,9 +42,9 @@ def _merge_followers(links: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the two-column `links` with its `component` and that component's `size`.
 
-    A component is named after its smallest node. The method is randomised contraction (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020): every pass merges a
-    constant share of the nodes into their neighbours, whatever the shape of the graph.
+    A component is named after its smallest node. The method follows randomised contraction
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every pass merges
+    a constant share of the nodes into their neighbours, whatever the shape of the graph.
     """
     with temporary_tables(links.sparkSession) as keep:
         links, passes = keep(links.toDF(*_ENDS)), []

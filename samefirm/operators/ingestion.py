@@ -6,12 +6,12 @@ further effect. Where masters dispute a value, none of theirs is taken.
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import LIST_SEPARATOR, only_value
 from samefirm.functions.values import revenue_units
-from samefirm.operators.attributes import ROW_ATTRIBUTES
+from samefirm.operators.attributes import ROW_ATTRIBUTES, Attribute
 from samefirm.operators.coverage import live_markets
 from samefirm.operators.joins import not_matching, split_join
 from samefirm.operators.propagation import CODE_TARGET, DELIVERY_ADDRESS
@@ -31,17 +31,13 @@ def disputed(delivered: DataFrame, target: tuple[str, ...]) -> DataFrame:
 
 def with_new_values(company: DataFrame, values: DataFrame) -> DataFrame:
     """Add `new_employee_count`, `new_revenue` and `new_logo` from the `undisputed` values."""
-    by_address = (
-        values.groupBy(*[F.col(name).alias(column) for column, name in DELIVERY_ADDRESS.items()])
-        .agg(
-            *[
-                F.max(F.when(F.col("attribute") == attribute.name, F.col("value")))
-                .cast(attribute.data_type)
-                .alias(f"new_{attribute.name}")
-                for attribute in ROW_ATTRIBUTES
-            ]
-        )
-    )
+
+    def new_value(attribute: Attribute) -> Column:
+        text = F.max(F.when(F.col("attribute") == attribute.name, F.col("value")))
+        return text.cast(attribute.data_type).alias(f"new_{attribute.name}")
+
+    address = [F.col(name).alias(column) for column, name in DELIVERY_ADDRESS.items()]
+    by_address = values.groupBy(*address).agg(*map(new_value, ROW_ATTRIBUTES))
     return split_join(company, by_address, list(DELIVERY_ADDRESS), "left", nulls_match=True)
 
 

@@ -61,19 +61,21 @@ def not_matching(
     return left.select(*rows.columns)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], partners: int = PARTNERS_PER_SALT
+) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
     Adaptive execution sizes tasks by their input, so it overlooks a small partition that yields
-    a huge output. Here the right rows of a crowded key are dealt into salts and its left rows
-    are sent to each salt, which makes a task's output proportional to its input again.
+    a huge output. Here the right rows of a crowded key are dealt into salts of about `partners`
+    rows and its left rows go to each salt, so a task's output is proportional to its input again.
 
     The right side is counted at once, so it should be cheap to compute.
     """
     key_hash = F.xxhash64(*keys)
     crowded = (
         right.groupBy(key_hash.alias("_crowded_key"))
-        .agg(F.ceil(F.count("*") / PARTNERS_PER_SALT).alias("_salts"))
+        .agg(F.ceil(F.count("*") / partners).alias("_salts"))
         .where(F.col("_salts") > 1)
     )
     if crowded.isEmpty():

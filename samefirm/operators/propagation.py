@@ -125,7 +125,7 @@ def correction_counts(held: DataFrame, offered: DataFrame) -> DataFrame:
     company, plus those that are both and were thus taken off twice.
     """
     masters = offered.withColumnsRenamed(
-        {"master_company_id": "company_id", **dict(zip(_NEW, _OLD))}
+        {"master_company_id": "company_id", **dict(zip(_NEW, _OLD, strict=True))}
     )
 
     def tally(name: str, *keys: str) -> DataFrame:

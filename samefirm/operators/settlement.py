@@ -12,6 +12,7 @@ however often they are ingested. So here
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from itertools import count
 from typing import NamedTuple
 
@@ -19,16 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import only_value
-from samefirm.functions.values import revenue_text
+from samefirm.functions.values import revenue_text, revenue_units
 from samefirm.operators import ingestion, propagation, relations
-from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, REVENUE_IN_UNITS, Attribute
+from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, REVENUE, Attribute
 from samefirm.operators.industry_codes import fill_code_lists
 from samefirm.operators.joins import split_join
 from samefirm.sources.scratch import Keep, checkpoint
 
 # The columns that make a row a master. No correction changes them.
 _STANDING = ("company_id", "primary_domain", "company_country", "company_status")
-_ROW_ATTRIBUTES = (EMPLOYEE_COUNT, REVENUE_IN_UNITS, LOGO)
+
+# Revenue as it survives ingestion: in whole units, of which none would mean unknown.
+_WHOLE_REVENUE = replace(REVENUE, offered=lambda: F.nullifzero(revenue_units()), unrounded=None)
+_ROW_ATTRIBUTES = (EMPLOYEE_COUNT, _WHOLE_REVENUE, LOGO)
 
 
 class Tally(NamedTuple):

@@ -2,9 +2,8 @@
 
 Both joins put texts into buckets such that any two similar texts share one. A fixed scheme fails
 on company names, since thousands of them end in the same "Trading Ltd". So a bucket that turns out
-crowded is split again, on what its texts do not yet have in common, until only small ones remain.
-No bucket is ever dropped or cut short, and every candidate is verified on its whole text, so the
-results are exact.
+crowded is split again, on what its texts do not yet have in common. No bucket is ever dropped or
+cut short, and every candidate is verified on its whole text, so the results are exact.
 
 A bucket entry has the columns `bucket`, `stored` and `seeking` (whether it stands for the smaller
 and for the larger text of a pair) and `divisible`.
@@ -12,47 +11,51 @@ and for the larger text of a pair) and `divisible`.
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import partial
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samefirm.functions.aggregates import sorted_set
 from samefirm.operators.joins import fan_out_join, matching, not_matching, stack
 from samefirm.sources.scratch import checkpoint
 
-# A bucket is split if it has more entries than this in both roles.
-CROWDED_BUCKET = 32
+# The bucket sizes above which splitting is cheaper than comparing. Sets compare much faster.
+CROWDED_TEXTS = 32
+CROWDED_SETS = 256
+
+# Splitting cannot part sets that really are alike; it only multiplies their entries. Beyond these
+# limits a bucket is therefore compared as it is, in full and spread over many tasks.
+MAX_SET_SPLITS = 6
+MAX_ENTRIES_PER_SET = 1500
 
 # Trigrams are read as numbers in base 36, so there are at most this many.
 TRIGRAM_COUNT = 36**3
 
 
 def _bucket_mates(
-    entries: DataFrame, split: Callable[[DataFrame], DataFrame], columns: Sequence[str]
+    entries: DataFrame, split: Callable[[DataFrame], DataFrame], crowd: int, columns: Sequence[str]
 ) -> DataFrame:
-    """Split until no bucket is crowded; return the structs `small` and `large` that share one."""
+    """Split the crowded buckets, then pair stored `<column>_a` with seeking `<column>_b`."""
     settled = []
     while True:
         entries = checkpoint(split(entries))
-        crowded = (
-            entries.groupBy("bucket")
-            .agg(
-                F.least(F.count_if("stored"), F.count_if("seeking")).alias("crowd"),
-                F.bool_and("divisible").alias("divisible"),
-            )
-            .where(F.col("divisible") & (F.col("crowd") > CROWDED_BUCKET))
-        )
-        crowded = checkpoint(crowded)
+        is_crowded = F.least(F.count_if("stored"), F.count_if("seeking")) > crowd
+        buckets = entries.groupBy("bucket").agg((is_crowded & F.bool_and("divisible")).alias("due"))
+        crowded = checkpoint(buckets.where("due"))
         if crowded.isEmpty():
             break
         settled.append(not_matching(entries, crowded, ["bucket"]))
         entries = matching(entries, crowded, ["bucket"])
     # Spark's size estimate overlooks how the splits multiplied the rows, so it must not broadcast.
     entries = stack([*settled, entries]).hint("merge")
-    return fan_out_join(
-        entries.where("seeking").select("bucket", F.struct(*columns).alias("large")),
-        entries.where("stored").select("bucket", F.struct(*columns).alias("small")),
-        ["bucket"],
-    )
+
+    def side(role: str, suffix: str) -> DataFrame:
+        named = [F.col(column).alias(f"{column}_{suffix}") for column in columns]
+        return entries.where(role).select("bucket", *named)
+
+    return fan_out_join(side("seeking", "b"), side("stored", "a"), ["bucket"], partners=crowd)
 
 
 def _split_by_segment(entries: DataFrame, edits: int) -> DataFrame:
@@ -91,45 +94,48 @@ def _split_by_segment(entries: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def within_edit_distance(texts: DataFrame, group: Sequence[str], edits: int) -> DataFrame:
+def within_edit_distance(
+    texts: DataFrame, group: Sequence[str], edits: int, crowd: int = CROWDED_TEXTS
+) -> DataFrame:
     """Pairs of different `text` in the same `group` at a Levenshtein `distance` of at most `edits`.
 
     `texts` must be distinct. Each pair appears once, as `text_a` and `text_b`.
     """
-    roles = [(True, 0), *[(False, surplus) for surplus in range(edits + 1)]]
-    roles = [F.struct(F.lit(a).alias("stored"), F.lit(b).alias("surplus")) for a, b in roles]
-    length = F.length("text") - F.col("surplus")
+
+    def role(stored: bool, surplus: int) -> Column:
+        length = F.length("text") - surplus
+        return F.struct(F.lit(stored).alias("stored"), length.alias("length"))
+
+    roles = F.array(role(True, 0), *[role(False, surplus) for surplus in range(edits + 1)])
     entries = (
-        texts.select("*", F.inline(F.array(*roles)))
-        .where(length >= 0)
-        .select(
-            F.struct(*group).alias("group"),
-            "text",
-            F.col("text").alias("rest"),
-            length.alias("length"),
-            F.xxhash64(*group, length).alias("bucket"),
-            "stored",
-            (~F.col("stored")).alias("seeking"),
+        texts.select(F.struct(*group).alias("group"), "text", F.inline(roles))
+        .where(F.col("length") >= 0)
+        .withColumns(
+            {
+                "bucket": F.xxhash64("group", "length"),
+                "rest": F.col("text"),
+                "seeking": ~F.col("stored"),
+            }
         )
     )
-    mates = _bucket_mates(entries, lambda rows: _split_by_segment(rows, edits), ["group", "text"])
-    small, large = F.col("small.text"), F.col("large.text")
-    in_order = (F.length(small) < F.length(large)) | (small < large)
+    split = partial(_split_by_segment, edits=edits)
+    a, b = F.col("text_a"), F.col("text_b")
     return (
-        mates.where((F.col("small.group") == F.col("large.group")) & in_order)
-        .select(
-            "small.group.*",
-            small.alias("text_a"),
-            large.alias("text_b"),
-            F.levenshtein(small, large, edits).alias("distance"),
-        )
+        _bucket_mates(entries, split, crowd, ["group", "text"])
+        .where(F.col("group_a") == F.col("group_b"))
+        .where((F.length(a) < F.length(b)) | (a < b))
+        .select("group_a.*", a, b, F.levenshtein(a, b, edits).alias("distance"))
         .where(F.col("distance") > 0)
         .distinct()
     )
 
 
-def _trigrams_rarest_first(texts: DataFrame) -> DataFrame:
-    """Each `text` with its distinct trigrams as `tokens`, numbered and sorted by frequency."""
+def _trigram_sets(texts: DataFrame) -> DataFrame:
+    """Each `text` with its distinct trigrams as `tokens`, rarest first, and their `parity`.
+
+    Each token flips one of the parity's 64 bits. So two sets differ in at least as many tokens as
+    their parities do in bits, which dismisses nearly all candidates at almost no cost.
+    """
 
     def code(start: Column) -> Column:
         return F.conv(F.substring("text", start, 3), 36, 10).cast("bigint")
@@ -139,10 +145,15 @@ def _trigrams_rarest_first(texts: DataFrame) -> DataFrame:
         "text", F.explode(F.array_distinct(codes)).alias("trigram")
     )
     tokens = trigrams.groupBy("trigram").agg(
-        (F.count("*") * TRIGRAM_COUNT + F.col("trigram")).alias("token")
+        (F.count("*") * TRIGRAM_COUNT + F.col("trigram")).alias("token"),
+        F.expr("shiftleft(1L, pmod(hash(trigram), 64))").alias("bit"),
+    )
+    return (
+        trigrams.join(F.broadcast(tokens), "trigram")
+        .groupBy("text")
+        .agg(sorted_set("token").alias("tokens"), F.bit_xor("bit").alias("parity"))
+        .withColumn("size", F.size("tokens"))
     )
-    numbered = trigrams.join(F.broadcast(tokens), "trigram")
-    return numbered.groupBy("text").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
 
 
 def _split_by_next_token(entries: DataFrame) -> DataFrame:
@@ -152,7 +163,7 @@ def _split_by_next_token(entries: DataFrame) -> DataFrame:
     filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins", 2008) applied repeatedly.
     `slack` and `stored_slack` are how many it may still pass over in either role.
     """
-    unread = F.size("tokens") - F.col("read")
+    unread = F.col("size") - F.col("read")
     passed = F.col("passed")
     token = F.get("tokens", F.col("read") + passed)
     return (
@@ -164,7 +175,8 @@ def _split_by_next_token(entries: DataFrame) -> DataFrame:
                 "slack": F.col("slack") - passed,
                 "stored_slack": F.col("stored_slack") - passed,
                 "stored": passed <= F.col("stored_slack"),
-                "divisible": token.isNotNull(),
+                "splits_left": F.col("splits_left") - 1,
+                "divisible": token.isNotNull() & (F.col("splits_left") > 1),
             }
         )
         .drop("passed")
@@ -175,40 +187,61 @@ def _at_least(share: Fraction, size: Column) -> Column:
     return F.ceil(size * share.numerator / share.denominator).cast("int")
 
 
-def with_similar_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _size_class(size: Column) -> Column:
+    """The number of binary digits of a size. Ordinary names, below 32 trigrams, are one class."""
+    return F.greatest(F.length(F.bin(size)), F.lit(5))
+
+
+def _splits_per_size_class(threshold: Fraction) -> Column:
+    def affordable(size_class: int) -> int:
+        slack = int((1 - threshold) * 2**size_class)
+        depths = range(1, MAX_SET_SPLITS + 1)
+        return sum(comb(slack + depth, depth) <= MAX_ENTRIES_PER_SET for depth in depths)
+
+    return F.lit([affordable(digits) for digits in range(TRIGRAM_COUNT.bit_length() + 1)])
+
+
+def with_similar_trigrams(
+    texts: DataFrame, threshold: Fraction, crowd: int = CROWDED_SETS
+) -> DataFrame:
     """Pairs of different `text` whose trigram sets reach a Jaccard `similarity` of `threshold`.
 
     `texts` must be distinct and consist of a-z and 0-9. Each pair appears once, as `text_a` and
     `text_b`.
     """
-    size = F.size("tokens")
+    size, size_class = F.col("size"), F.col("bucket")
     smallest_partner = _at_least(threshold, size)
-    # Sets of very different size never match, so long names are kept out of short names' buckets.
-    own_class, lowest_class = (F.floor(F.log(64.0, count)) for count in (size, smallest_partner))
     stored_slack = size - _at_least(2 * threshold / (1 + threshold), size)
+    partner_classes = F.sequence(_size_class(smallest_partner), _size_class(size))
     entries = (
-        _trigrams_rarest_first(texts)
-        .withColumn("bucket", F.explode(F.sequence(lowest_class, own_class)))
+        _trigram_sets(texts)
+        .withColumn("bucket", F.explode(partner_classes))
         .withColumns(
             {
                 "read": F.lit(0),
                 "slack": size - smallest_partner,
-                "stored_slack": F.when(F.col("bucket") == own_class, stored_slack).otherwise(-1),
+                "stored_slack": F.when(size_class == _size_class(size), stored_slack).otherwise(-1),
                 "seeking": F.lit(True),
+                "splits_left": _splits_per_size_class(threshold)[size_class],
             }
         )
     )
-    mates = _bucket_mates(entries, _split_by_next_token, ["text", "tokens"])
-    small, large = F.size("small.tokens"), F.size("large.tokens")
-    shared = F.size(F.array_intersect("small.tokens", "large.tokens"))
+    compared = ["text", "tokens", "size", "parity"]
+    mates = _bucket_mates(entries, _split_by_next_token, crowd, compared)
+    sizes = F.col("size_a") + F.col("size_b")
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    tolerance = (1 - threshold) / (1 + threshold)
+
+    def are_few(differences: Column) -> Column:
+        return differences * tolerance.denominator <= sizes * tolerance.numerator
+
     return (
-        mates.where(small.between(_at_least(threshold, large), large))
-        .where(F.col("small.text") != F.col("large.text"))
-        .where(shared >= _at_least(threshold / (1 + threshold), small + large))
+        mates.where(are_few(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))))
+        .where((F.col("text_a") != F.col("text_b")) & are_few(sizes - 2 * shared))
         .select(
-            F.least("small.text", "large.text").alias("text_a"),
-            F.greatest("small.text", "large.text").alias("text_b"),
-            (shared / (small + large - shared)).alias("similarity"),
+            F.least("text_a", "text_b").alias("text_a"),
+            F.greatest("text_a", "text_b").alias("text_b"),
+            (shared / (sizes - shared)).alias("similarity"),
         )
         .distinct()
     )

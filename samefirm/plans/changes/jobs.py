@@ -62,8 +62,8 @@ def company_updates_merge(
     """Merge the feed of edits into a saved copy of the company table: the next snapshot."""
     store, sources = store or Store.open(spark), open_sources(spark, source)
     edits = changes.latest_edits(sources.company_update)
-    copy = store.save("company", sources.company)
-    return store.save("company", changes.apply_edits(copy, edits))
+    copy = store.save("next_company", sources.company)
+    return store.save("next_company", changes.apply_edits(copy, edits))
 
 
 def company_attribute_history(spark: SparkSession, source: Source) -> DataFrame:

@@ -26,12 +26,12 @@ def company_corrections_merge(
     with Quarter.temporary(spark, source, policy) as quarter:
         copy, delivered = side_by_side(
             spark,
-            lambda: store.save("company", quarter.sources.company),
+            lambda: store.save("corrected_company", quarter.sources.company),
             lambda: quarter.keep(as_delivered(quarter.proposals(ROW_ATTRIBUTES))),
         )
         store.save("company_conflicts", ingestion.disputed(delivered, VALUE_TARGET))
         values = ingestion.undisputed(delivered, VALUE_TARGET)
-        return store.save("company", ingestion.merge_values(copy, values))
+        return store.save("corrected_company", ingestion.merge_values(copy, values))
 
 
 def naics_corrections_merge(
@@ -40,11 +40,11 @@ def naics_corrections_merge(
     """Replace the code rows of corrected companies with their master's; set conflicts aside."""
     store = store or Store.open(spark)
     with Quarter.temporary(spark, source, policy) as quarter:
-        copy = store.save("company_naics", quarter.sources.company_naics)
+        copy = store.save("corrected_company_naics", quarter.sources.company_naics)
         delivered = quarter.keep(as_delivered(quarter.proposals([NAICS]), CODE_TARGET))
         store.save("company_naics_conflicts", ingestion.disputed(delivered, CODE_TARGET))
         lists = ingestion.undisputed(delivered, CODE_TARGET)
-        return store.save("company_naics", ingestion.merge_codes(copy, lists))
+        return store.save("corrected_company_naics", ingestion.merge_codes(copy, lists))
 
 
 def relation_corrections_merge(
@@ -53,10 +53,10 @@ def relation_corrections_merge(
     """Insert into the relation table the delivered edges that a country lacks."""
     store = store or Store.open(spark)
     with Quarter.temporary(spark, source, policy) as quarter:
-        copy = store.save("company_relation", quarter.sources.company_relation)
+        copy = store.save("corrected_company_relation", quarter.sources.company_relation)
         delivery = quarter.relationship_delivery()
         new_edges = ingestion.lacking_edges(copy, delivery, quarter.sources.company)
-        return store.save("company_relation", ingestion.merge_edges(copy, new_edges))
+        return store.save("corrected_company_relation", ingestion.merge_edges(copy, new_edges))
 
 
 def residual_after_merge(
@@ -110,7 +110,7 @@ def corrections_until_stable(
         }
         results = side_by_side(spark, *tracks.values())
         for name, result in zip(tracks, results, strict=True):
-            store.save(name, result.table)
+            store.save(f"settled_{name}", result.table)
         store.save("held_back_corrections", stack(result.held_back for result in results))
     tallies = [tally for result in results for tally in result.tallies]
     cycles = store.save("settlement_cycles", spark.createDataFrame(tallies, TALLY_SCHEMA))

@@ -10,7 +10,6 @@ from samefirm.models import resolution
 from samefirm.operators import namesakes
 from samefirm.operators.joins import split_join
 from samefirm.plans.concurrency import side_by_side
-from samefirm.plans.outputs import save_master
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.scratch import temporary_tables
@@ -47,9 +46,9 @@ def duplicate_company_resolution(
         entities = resolution.resolve_entities(sources, min_probability, keep)
         entities = store.save("company_entities", entities)
         merged = resolution.merge_entities(sources, entities)
-        saved = side_by_side(spark, *[partial(store.save, *table) for table in merged.items()])
-        resolved = sources.replacing(**dict(zip(merged, saved, strict=True)))
-        master = save_master(Quarter(resolved, policy, keep), store)
+        saves = [partial(store.save, f"resolved_{name}", rows) for name, rows in merged.items()]
+        resolved = sources.replacing(**dict(zip(merged, side_by_side(spark, *saves), strict=True)))
+        master = store.save("resolved_master", Quarter(resolved, policy, keep).master_plan())
     rules = master.groupBy(F.col("company_id").alias("entity_id")).agg(
         F.min("rule_name").alias("rule_name")
     )

@@ -67,13 +67,14 @@ def test_settling_follows_chains_and_stops_at_disputes_and_rings(spark, source,
     last = {row.attribute: (row.delivered, row.held_back) for row in cycles}
     settled_kinds = ["employee_count", "revenue", "logo", "relationship"]
     assert last == {**dict.fromkeys(settled_kinds, (0, 0)), "naics": (0, 3)}
-    assert column(store.load("company_naics").where("company_id < 5"), "naics") == ["a"] * 4
-    assert column(store.load("company_relation"), "company_id") == [1, 2, 3, 4]
-    assert column(store.load("company").where("company_id = 12"), "employee_count") == [5]
+    tables = ("company", "company_naics", "company_relation")
+    settled = {name: store.load(f"settled_{name}") for name in tables}
+    assert column(settled["company_naics"].where("company_id < 5"), "naics") == ["a"] * 4
+    assert column(settled["company_relation"], "company_id") == [1, 2, 3, 4]
+    assert column(settled["company"].where("company_id = 12"), "employee_count") == [5]
     held_back = rows(store.load("held_back_corrections"), "company_id", "reason")
     assert held_back == [(20, "circular"), (21, "circular"), (32, "disputed")]
 
-    settled = {name: store.load(name) for name in ("company", "company_naics", "company_relation")}
     settled_sources = Sources.from_folder(spark, folder).replacing(**settled)
     leftover = quarterly_consistency_run(spark, settled_sources)
     assert column(leftover, "domain") == ["dispute2", "ring1", "ring2", "rivals"]

@@ -115,7 +115,8 @@ def test_planted_duplicates_are_merged_and_lookalikes_are_not(spark, source, sto
     found = {(a, b) for a, b in combinations(entity_of, 2) if entity_of[a] == entity_of[b]}
     assert len(true & found) >= 0.97 * max(len(true), len(found))
 
-    assert store.load("company").count() == len(company)
-    assert set(column(store.load("company_naics"), "company_id")) == set(entity_of.values())
-    first_firm = store.load("master").where("company_id < 10")
+    assert store.load("resolved_company").count() == len(company)
+    coded = column(store.load("resolved_company_naics"), "company_id")
+    assert set(coded) == set(entity_of.values())
+    first_firm = store.load("resolved_master").where("company_id < 10")
     assert set(rows(first_firm, "company_id", "employee_count")) == {(0, 1)}

@@ -39,13 +39,12 @@ def misspelled_texts(alphabet, lengths, seed):
     return sorted(texts - {""})
 
 
-@pytest.mark.parametrize("crowded", [6, 1000])
-def test_edit_distance_join_is_exact(spark, monkeypatch, crowded):
-    monkeypatch.setattr(similarity, "CROWDED_BUCKET", crowded)
+@pytest.mark.parametrize("crowd", [6, 1000])
+def test_edit_distance_join_is_exact(spark, crowd):
     groups = {seed: misspelled_texts("ab é商🏢", [1, 2, 3, 5, 9, 14, 30], seed) for seed in (1, 2)}
     grouped = [(group, text) for group, members in groups.items() for text in members]
     texts = spark.createDataFrame(grouped, "g int, text string")
-    found = rows(similarity.within_edit_distance(texts, ["g"], 2))
+    found = rows(similarity.within_edit_distance(texts, ["g"], 2, crowd))
     expected = [
         (group, a, b, distance)
         for group, members in groups.items()
@@ -55,9 +54,8 @@ def test_edit_distance_join_is_exact(spark, monkeypatch, crowded):
     assert sorted((group, *sorted((a, b)), distance) for group, a, b, distance in found) == expected
 
 
-@pytest.mark.parametrize("crowded", [14, 1000])
-def test_trigram_join_is_exact(spark, monkeypatch, crowded):
-    monkeypatch.setattr(similarity, "CROWDED_BUCKET", crowded)
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_trigram_join_is_exact(spark, crowd):
     repetitive = misspelled_texts("ab", [2, 3, 4, 6, 8, 10, 12], seed=1)
     varied = misspelled_texts("abcdefghijklmnopqrstuvwxyz0189", [6, 11, 20, 66, 67, 200], seed=2)
     members = sorted({*repetitive, *varied})
@@ -67,14 +65,14 @@ def test_trigram_join_is_exact(spark, monkeypatch, crowded):
         for a, b in combinations(members, 2)
         if (share := jaccard(a, b)) >= Fraction(4, 5)
     ]
-    assert rows(similarity.with_similar_trigrams(texts, Fraction(4, 5))) == expected
+    assert rows(similarity.with_similar_trigrams(texts, Fraction(4, 5), crowd)) == expected
 
 
 def test_a_shared_ending_does_not_make_all_names_candidates(spark, monkeypatch):
     candidates, fan_out_join = [], similarity.fan_out_join
 
-    def counted_join(*arguments):
-        pairs = fan_out_join(*arguments)
+    def counted_join(*arguments, **options):
+        pairs = fan_out_join(*arguments, **options)
         candidates.append(pairs.count())
         return pairs
 

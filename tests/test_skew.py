@@ -1,5 +1,7 @@
 """Hot keys are spread over tasks, and nothing grows with the square of a group."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -74,7 +76,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
 
 
 def test_salting_every_key_changes_no_correction(spark, source, monkeypatch):
-    monkeypatch.setattr(joins, "PARTNERS_PER_SALT", 1)
+    monkeypatch.setattr(propagation, "fan_out_join", partial(joins.fan_out_join, partners=1))
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 20)
     folder = source(**awkward_rows(seed=4))
     quarter = Quarter.open(spark, folder)

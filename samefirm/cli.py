@@ -7,13 +7,10 @@ import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
-
 from samefirm.plans.catalogue import all_jobs
-from samefirm.plans.outputs import StaleMasterError, register_views
+from samefirm.plans.outputs import register_views, saved_results
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.session import build_session
-from samefirm.sources.schemas import SchemaError
 from samefirm.sources.store import DEFAULT_SNAPSHOT, Store
 from samefirm.sources.tables import Sources
 
@@ -45,24 +42,36 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="a folder of <table>.parquet")
     source.add_argument("--source-database", help="a catalog database with the source tables")
-    run.add_argument("--rebuild", action="store_true", help="start a quarterly run afresh")
+    saved = run.add_mutually_exclusive_group()
+    saved.add_argument("--rebuild", action="store_true", help="start a quarterly run afresh")
+    saved.add_argument("--reuse", action="store_true", help="build on the snapshot's saved masters")
     run.add_argument("--views-in", metavar="DATABASE", help="expose the saved tables as views")
     _add_policy_options(run)
     return parser
 
 
-def _run(spark: SparkSession, store: Store, options: argparse.Namespace) -> None:
+def _sources(store: Store, options: argparse.Namespace, policy: Policy) -> Sources:
+    if options.source:
+        sources = Sources.from_folder(store.spark, options.source)
+    else:
+        sources = Sources.from_catalog(store.spark, options.source_database)
+    return sources.reusing(saved_results(store, policy)) if options.reuse else sources
+
+
+def _run(store: Store, options: argparse.Namespace) -> None:
+    """Pass a job those options that it takes, and save its result unless it does so itself."""
     job = all_jobs()[options.job]
+    policy = Policy(**{field.name: getattr(options, field.name) for field in fields(Policy)})
     available = {
         "store": store,
         "output_dir": options.output,
         "snapshot": options.snapshot,
         "rebuild": options.rebuild,
-        "policy": Policy(**{field.name: getattr(options, field.name) for field in fields(Policy)}),
+        "policy": policy,
     }
     accepted = available.keys() & inspect.signature(job).parameters.keys()
-    source = options.source or Sources.from_catalog(spark, options.source_database)
-    result = job(spark, source, **{name: available[name] for name in accepted})
+    arguments = {name: available[name] for name in accepted}
+    result = job(store.spark, _sources(store, options, policy), **arguments)
     if accepted.isdisjoint({"store", "output_dir"}):
         store.save(options.job, result)
     if options.views_in:
@@ -79,14 +88,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("samefirm").setLevel(logging.INFO)
-    spark = build_session()
-    store = Store.open(spark, options.output, options.snapshot)
-    if options.command == "run":
-        try:
-            _run(spark, store, options)
-        except (SchemaError, StaleMasterError) as error:
-            print(error, file=sys.stderr)
-            return 1
+    try:
+        store = Store.open(build_session(), options.output, options.snapshot)
+        if options.command == "run":
+            _run(store, options)
+    except ValueError as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
     for name in store.names():
         print(f"{name:30} {store.path(name)}")
     return 0

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from samefirm.operators import coverage
 from samefirm.plans.quarter import Quarter
-from samefirm.policy import Policy
+from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.delimited import write_delimited
 from samefirm.sources.store import Store
+from samefirm.sources.tables import Derived
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,17 @@ def save_master(quarter: Quarter, store: Store) -> DataFrame:
     return quarter.master
 
 
+def _load_decisions(store: Store, policy: Policy, accept_refreshed: bool) -> DataFrame:
+    decisions = store.load(DECISIONS)
+    note = decisions.schema["outcome"].metadata
+    advice = "rebuild it or use another snapshot label"
+    if note["policy"] != repr(policy):
+        raise StaleMasterError(f"The saved master table follows {note['policy']}; {advice}")
+    if note["refreshed"] and not accept_refreshed:
+        raise StaleMasterError(f"The saved master table includes later edits; {advice}")
+    return decisions
+
+
 def ensure_master(quarter: Quarter, store: Store, *, accept_refreshed: bool = False) -> DataFrame:
     """The saved master table, which is chosen first if it is missing or half replaced.
 
@@ -48,17 +60,26 @@ def ensure_master(quarter: Quarter, store: Store, *, accept_refreshed: bool = Fa
     """
     if not store.is_newer(MASTER, than=DECISIONS):
         return save_master(quarter, store)
-    decisions = store.load(DECISIONS)
-    note = decisions.schema["outcome"].metadata
-    advice = "rebuild it or use another snapshot label"
-    if note["policy"] != repr(quarter.policy):
-        raise StaleMasterError(f"The saved master table follows {note['policy']}; {advice}")
-    if note["refreshed"] and not accept_refreshed:
-        raise StaleMasterError(f"The saved master table includes later edits; {advice}")
-    quarter.decisions, quarter.master = decisions, store.load(MASTER)
+    quarter.decisions = _load_decisions(store, quarter.policy, accept_refreshed)
+    quarter.master = store.load(MASTER)
     return quarter.master
 
 
+def saved_results(store: Store, policy: Policy = DEFAULT_POLICY) -> Derived:
+    """The masters and people counts that the store has, for `Sources.reusing`.
+
+    Raises:
+        StaleMasterError: If they follow another policy or include later edits.
+    """
+    if not store.is_newer(MASTER, than=DECISIONS):
+        return Derived()
+    return Derived(
+        decisions=_load_decisions(store, policy, accept_refreshed=False),
+        master=store.load(MASTER).drop("naics"),
+        people=store.load(LOOKUP).distinct() if store.is_newer(LOOKUP, than=MASTER) else None,
+    )
+
+
 def save_lookup(quarter: Quarter, store: Store) -> DataFrame:
     """Save the contact lookup and report its size."""
     lookup = store.save(LOOKUP, coverage.contact_lookup(quarter.footprint, quarter.people))

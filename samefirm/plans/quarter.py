@@ -27,7 +27,7 @@ class Quarter:
         self.sources = sources
         self.policy = policy
         self.keep = keep
-        self._master: DataFrame | None = None
+        self._master = sources.derived.master
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> Self:
@@ -56,6 +56,8 @@ class Quarter:
     def decisions(self) -> DataFrame:
         """The domains of Rules 2 and 3 and their winners."""
         sources = self.sources
+        if sources.derived.decisions is not None:
+            return sources.derived.decisions
         return masters.decide_domains(
             sources.company, sources.contact, sources.person_position, self.policy, self.keep
         )
@@ -91,6 +93,8 @@ class Quarter:
     @cached_property
     def people(self) -> DataFrame:
         """The contact and person counts of each company of the footprint."""
+        if self.sources.derived.people is not None:
+            return self.sources.derived.people
         contact, persons = self.sources.contact, self.sources.person_position
         return coverage.people_counts(self.footprint, contact, persons, self.policy, self.keep)
 

@@ -1,17 +1,26 @@
 """The source tables of one quarter."""
 
 from collections.abc import Callable
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.sources.schemas import conform
 
 
+class Derived(NamedTuple):
+    """Results that an earlier job saved for the very same sources, and that need no repeating."""
+
+    decisions: DataFrame | None = None
+    master: DataFrame | None = None
+    people: DataFrame | None = None
+
+
 class Sources:
     """Opens each source table on first use and checks it against its schema."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], derived: Derived | None = None):
+        self.derived = derived or Derived()
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
 
@@ -26,9 +35,13 @@ class Sources:
         return cls(lambda name: spark.table(f"{database}.{stored_as.get(name, name)}"))
 
     def replacing(self, **tables: DataFrame) -> Self:
-        """These sources with other rows in place of some tables."""
+        """These sources with other rows in place of some tables, and so with nothing derived."""
         return type(self)(lambda name: tables[name] if name in tables else self.table(name))
 
+    def reusing(self, derived: Derived) -> Self:
+        """These sources together with results that were derived from them."""
+        return type(self)(self._open_table, derived)
+
     def table(self, name: str) -> DataFrame:
         """The table of that name, with the columns of its schema."""
         if name not in self._tables:

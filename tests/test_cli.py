@@ -4,8 +4,11 @@ from pathlib import Path
 
 from samefirm.cli import main
 from samefirm.plans.catalogue import all_jobs
+from samefirm.plans.quarter import Quarter
+from samefirm.plans.quarterly.run import QuarterlyRun
 from samefirm.sources.store import Store
-from tests.comparing import column
+from tests.awkward import awkward_rows
+from tests.comparing import assert_matches_statement, column
 from tests.tables import firm
 
 
@@ -31,3 +34,14 @@ def test_a_source_that_does_not_fit_is_reported(spark, source, tmp_path, capsys)
     (folder / "contact.parquet").write_bytes((folder / "company.parquet").read_bytes())
     assert main(["run", "--source", str(folder), "--output", str(tmp_path / "output")]) == 1
     assert "contactid is missing" in capsys.readouterr().err
+
+
+def test_a_job_that_reuses_a_run_needs_no_contacts_or_persons(spark, source, store, tmp_path):
+    rows = awkward_rows(seed=10)
+    folder = source(**rows)
+    with Quarter.temporary(spark, folder) as quarter:
+        QuarterlyRun(quarter, store).execute(stop_after="lookup")
+    located = ["--output", str(tmp_path / "output"), "--snapshot", "2026Q1"]
+    companies_only = source(company=rows["company"])
+    assert main(["run", "logo_qa", "--source", companies_only, "--reuse", *located]) == 0
+    assert_matches_statement(store.load("logo_qa"), "logo_qa", folder)

@@ -23,7 +23,9 @@ HELD_OUT_EVERY = 5
 # An employee count is implausible if it is off by this many powers of ten, about 32-fold.
 IMPLAUSIBLE_DEVIATION = 1.5
 
+# The ridge penalty, the miss in powers of ten that keeps a row's full weight, and the bigint range.
 _PENALTY = 1e-3
+_ORDINARY_MISS = 0.3
 _LARGEST_EXPONENT = 19.0
 
 
@@ -31,18 +33,29 @@ def _held_out() -> Column:
     return F.col("company_id") % HELD_OUT_EVERY == 0
 
 
-def _with_estimate(rows: DataFrame, training: DataFrame, label: str, name: str) -> DataFrame:
-    """Learn the logarithm `label` and add ten to its prediction; 1 if there is nothing to learn."""
+def _with_estimate(rows: DataFrame, training: DataFrame, name: str) -> DataFrame:
+    """Learn the logarithm `label` and add the size that it predicts; 1 with nothing to learn from.
+
+    A second fit weighs rows down by how far the first missed them (Huber's weights), so that
+    figures that are off by a factor of a thousand do not drag the model along.
+    """
     if training.isEmpty():
         return rows.withColumn(name, F.lit(1.0))
-    model = LinearRegression(labelCol=label, regParam=_PENALTY, solver="normal").fit(training)
+    regression = LinearRegression(regParam=_PENALTY, solver="normal", weightCol="weight")
+    first = regression.fit(training.withColumn("weight", F.lit(1.0)))
+    miss = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_ORDINARY_MISS))
+    weighed = first.transform(training).withColumn("weight", _ORDINARY_MISS / miss)
+    model = regression.fit(weighed.drop("prediction"))
     exponent = F.greatest(F.lit(0.0), F.least("prediction", F.lit(_LARGEST_EXPONENT)))
     return model.transform(rows).withColumn(name, F.pow(10.0, exponent))
 
 
 def _with_domain_peers(companies: DataFrame) -> DataFrame:
     """Add the mean sizes of the domain's other companies; held-out revenues are no part of them."""
-    sizes = {"peer_revenue": F.col("label"), "peer_employees": F.col("employees")}
+    sizes = {
+        "peer_revenue": F.when(~_held_out(), F.col("revenue")),
+        "peer_employees": F.col("employees"),
+    }
     totals = companies.groupBy("domain").agg(
         *[
             F.struct(F.sum(size).alias("sum"), F.count(size).alias("count")).alias(name)
@@ -66,12 +79,12 @@ def estimate_revenues(
     companies = features.company_facts(sources.company.where(is_live()))
     companies = features.with_sector(companies, sources.company_naics)
     companies = features.with_persons(companies, sources.person_position, policy)
-    companies = keep(companies.withColumn("label", F.when(~_held_out(), F.col("revenue"))))
+    companies = keep(companies.withColumn("label", F.when(~_held_out(), F.log10("known_revenue"))))
     numbers = ["employees", "peer_revenue", "peer_employees", "persons"]
     rows = features.with_feature_vector(
         keep(_with_domain_peers(companies)), numbers, ["country", "sector"]
     )
-    estimated = _with_estimate(rows, rows.dropna(subset=["label"]), "label", "estimated_revenue")
+    estimated = _with_estimate(rows, rows.dropna(subset=["label"]), "estimated_revenue")
     return estimated.select(
         "company_id", "known_revenue", _held_out().alias("held_out"), "estimated_revenue"
     )
@@ -106,7 +119,7 @@ def assess_employee_counts(
     rows = features.with_feature_vector(rows, numbers, ["country", "sector"])
     rows = rows.withColumn("label", F.log10("employee_count"))
     deviation = F.log10(F.col("employee_count") / F.col("expected_count"))
-    return _with_estimate(rows, rows, "label", "expected_count").select(
+    return _with_estimate(rows, rows, "expected_count").select(
         "company_id",
         "employee_count",
         "expected_count",

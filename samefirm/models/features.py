@@ -15,6 +15,13 @@ from samefirm.policy import Policy
 CATEGORY_SLOTS = 512
 # The leading digits of an industry code that name its sector.
 SECTOR_DIGITS = 2
+# No firm is larger than this. As an input, such a figure counts as unknown.
+LARGEST_EMPLOYEE_COUNT = 10**7
+LARGEST_REVENUE = 10**13
+
+
+def _credible_size(number: Column, largest: int) -> Column:
+    return F.when(number.between(1, largest), F.log10(number))
 
 
 def company_facts(rows: DataFrame, *more: Column) -> DataFrame:
@@ -27,12 +34,12 @@ def company_facts(rows: DataFrame, *more: Column) -> DataFrame:
             market["domain"].alias("domain"),
             market["company_country"].alias("country"),
             positive(F.max(revenue_units())).alias("known_revenue"),
-            F.log10(positive(F.max("employee_count"))).alias("employees"),
+            _credible_size(F.max("employee_count"), LARGEST_EMPLOYEE_COUNT).alias("employees"),
             F.count(usable_logo()).cast("boolean").alias("has_logo"),
             F.count_if(F.trim("primary_name") != "").cast("boolean").alias("has_name"),
             *more,
         )
-        .withColumn("revenue", F.log10("known_revenue"))
+        .withColumn("revenue", _credible_size(F.col("known_revenue"), LARGEST_REVENUE))
     )
 
 

@@ -37,6 +37,18 @@ def test_revenue_estimates_beat_the_median_without_seeing_held_out_revenues(spar
     assert np.allclose(again.estimated_revenue, result.estimated_revenue, rtol=1e-6)
 
 
+def test_absurd_figures_do_not_spoil_the_revenue_model(tables):
+    # Deliberately corrupted for the test; none of these companies is held out.
+    lot = F.col("company_id") % 50
+    absurd = {
+        "employee_count": F.when(lot == 1, 2**63 - 1).otherwise(F.col("employee_count")),
+        "actual_revenue": F.when(lot == 2, "8.9e12").otherwise(F.col("actual_revenue")),
+    }
+    spoiled = tables.replacing(company=tables.company.withColumns(absurd))
+    errors = estimates.revenue_errors(estimates.estimate_revenues(spoiled)).first()
+    assert errors.model_error < 0.6 * errors.constant_guess_error
+
+
 def test_thousandfold_employee_counts_are_flagged(spark, tables):
     factor = F.when(F.col("company_id") % 101 == 0, 1000).otherwise(1)
     company = tables.company.withColumn("employee_count", F.col("employee_count") * factor)

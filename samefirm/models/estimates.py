@@ -15,7 +15,7 @@ from samefirm.functions.values import is_live, is_whitelisted
 from samefirm.models import features
 from samefirm.operators.joins import split_join
 from samefirm.policy import DEFAULT_POLICY, Policy
-from samefirm.sources.scratch import Keep, checkpoint
+from samefirm.sources.scratch import Keep, materialize
 from samefirm.sources.tables import Sources
 
 # Every fifth company id is scored like the others but not learned from, to measure the error on.
@@ -73,7 +73,7 @@ def _with_domain_peers(companies: DataFrame) -> DataFrame:
 
 
 def estimate_revenues(
-    sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = checkpoint
+    sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = materialize
 ) -> DataFrame:
     """Each live company's `estimated_revenue` from its size, sector, country and domain."""
     companies = features.company_facts(sources.company.where(is_live()))
@@ -106,7 +106,7 @@ def revenue_errors(estimates: DataFrame) -> DataFrame:
 
 
 def assess_employee_counts(
-    sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = checkpoint
+    sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = materialize
 ) -> DataFrame:
     """Each positive employee count of a live company beside the count that all else suggests."""
     live = sources.company.where(is_live())
@@ -129,7 +129,7 @@ def assess_employee_counts(
 
 
 def score_whitelisting(
-    sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = checkpoint
+    sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = materialize
 ) -> DataFrame:
     """Each live company's `score`: how likely a record like it is to have been whitelisted."""
     companies = features.company_facts(

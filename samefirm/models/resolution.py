@@ -16,7 +16,7 @@ from samefirm.operators.joins import fan_out_join, matching, split_join, stack
 from samefirm.operators.ordering import first_rows
 from samefirm.operators.similarity import within_edit_distance
 from samefirm.sources.schemas import COMPANY_ATTRIBUTES
-from samefirm.sources.scratch import Keep, checkpoint
+from samefirm.sources.scratch import Keep, materialize
 from samefirm.sources.tables import Sources
 
 # Names this many edits apart are "near".
@@ -174,7 +174,7 @@ def _scored_pairs(records: DataFrame, ties: DataFrame, keep: Keep) -> DataFrame:
 
 
 def resolve_entities(
-    sources: Sources, min_probability: float, keep: Keep = checkpoint
+    sources: Sources, min_probability: float, keep: Keep = materialize
 ) -> DataFrame:
     """Each company's `entity_id`, the entity's size, and the probability of its best accepted link.
 

@@ -12,7 +12,7 @@ from samefirm.functions.aggregates import sorted_set
 from samefirm.functions.values import is_live
 from samefirm.operators.joins import matching, split_join, stack
 from samefirm.policy import DEFAULT_POLICY, Policy
-from samefirm.sources.scratch import Keep, checkpoint
+from samefirm.sources.scratch import Keep, materialize
 
 # How the contact export says "no" in its suspended and deleted flags.
 FLAG_NOT_SET = "0"
@@ -149,7 +149,10 @@ def _contacts_across_domains(holdings: DataFrame, contacts: DataFrame) -> DataFr
 
 
 def contact_counts(
-    markets: DataFrame, contact: DataFrame, policy: Policy = DEFAULT_POLICY, keep: Keep = checkpoint
+    markets: DataFrame,
+    contact: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """`hvc`: the distinct contacts in all `live_markets` of each company.
 
@@ -175,7 +178,7 @@ def people_counts(
     contact: DataFrame,
     person_position: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    keep: Keep = checkpoint,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """One row per company of the `live_markets`, with its `hvc` and `mvc`; 0 if it has none."""
     persons = person_counts(person_position, policy).select("company_id", "mvc")

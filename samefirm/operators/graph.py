@@ -1,15 +1,14 @@
 """Graph algorithms whose number of passes grows with the logarithm of the graph, not its depth.
 
 Each pass is a few joins and aggregations and ends in a temporary table, so plans stay short and a
-lost executor costs at most one pass. A checkpoint would not do: it inherits the size estimate of
-its joins, and after twenty passes Spark would spend hours multiplying those estimates.
+lost executor costs at most one pass.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.operators.joins import split_join, stack
-from samefirm.sources.scratch import checkpoint, temporary_tables
+from samefirm.sources.scratch import materialize, temporary_tables
 
 _ENDS = ("a", "b")
 
@@ -56,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for leaders in reversed(passes):
             followed = split_join(leaders, labels.toDF("leader", "label"), ["leader"], "left")
             labels = followed.select("node", F.coalesce("label", "leader").alias("label"))
-        labels = checkpoint(labels)
+        labels = materialize(labels)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -97,7 +96,7 @@ def roots(parents: DataFrame) -> DataFrame:
         reach, open_before = keep(first_step), None
         while (open_now := reach.where(~F.col("at_root")).count()) not in (0, open_before):
             reach, open_before = keep(_look_twice_as_far(reach)), open_now
-        reach = checkpoint(reach)
+        reach = materialize(reach)
     return reach.select(
         "node",
         "parent",

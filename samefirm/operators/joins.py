@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.sources.scratch import checkpoint
+from samefirm.sources.scratch import materialize
 
 # A key with more partners than this is salted, into at most MAX_SALTS parts.
 PARTNERS_PER_SALT = 64
@@ -81,7 +81,7 @@ def fan_out_join(
     if crowded.isEmpty():
         return split_join(left, right, keys)
 
-    heaviest = F.broadcast(checkpoint(crowded.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
+    heaviest = F.broadcast(materialize(crowded.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
     is_listed = key_hash == F.col("_crowded_key")
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
     repeated = left.join(heaviest, is_listed, "left").select(

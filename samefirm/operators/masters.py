@@ -19,7 +19,7 @@ from samefirm.operators import coverage
 from samefirm.operators.joins import matching, split_join, stack
 from samefirm.operators.ordering import first_rows, numbered
 from samefirm.policy import DEFAULT_POLICY, RULE_1, RULE_2, RULE_3, Policy
-from samefirm.sources.scratch import Keep, checkpoint
+from samefirm.sources.scratch import Keep, materialize
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ def rule3_coverage(
     contact: DataFrame,
     person_position: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    keep: Keep = checkpoint,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """The four counts that rank the companies of `candidates`, per company and domain."""
     holdings = keep(coverage.holdings_of(candidates))
@@ -124,7 +124,7 @@ def decide_domains(
     contact: DataFrame,
     person_position: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    keep: Keep = checkpoint,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """The domains of Rules 2 and 3, with their `outcome` and, for Rule 3, the `winner_id`.
 
@@ -198,7 +198,7 @@ def select_masters(
     contact: DataFrame,
     person_position: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    keep: Keep = checkpoint,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Apply all three rules. A domain can have several masters, and a row two rules."""
     if later_rules_voided(company, policy):

@@ -15,7 +15,7 @@ from samefirm.functions.values import is_live
 from samefirm.operators import similarity
 from samefirm.operators.joins import fan_out_join, matching
 from samefirm.operators.ordering import first_rows
-from samefirm.sources.scratch import checkpoint
+from samefirm.sources.scratch import materialize
 
 
 def _shared_texts(bearers: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -48,7 +48,7 @@ def near_duplicates(company: DataFrame, edits: int) -> DataFrame:
         .distinct()
     )
     shared_markets = named.groupBy(*market).count().where(F.col("count") > 1)
-    bearers = checkpoint(matching(named, shared_markets, market))
+    bearers = materialize(matching(named, shared_markets, market))
     close = similarity.within_edit_distance(bearers.drop("company_id").distinct(), market, edits)
     equal = _shared_texts(bearers, market).withColumn("distance", F.lit(0))
     return (
@@ -61,7 +61,7 @@ def near_duplicates(company: DataFrame, edits: int) -> DataFrame:
 def similarly_named_domains(company: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of domains whose first live companies have names of that trigram similarity."""
     named = company.where(is_live() & (F.col("primary_domain") != "") & F.isnotnull("primary_name"))
-    bearers = checkpoint(
+    bearers = materialize(
         first_rows(named, ["primary_domain"], ["company_id", "primary_name"])
         .select("primary_domain", alphanumeric_name("primary_name"))
         .toDF("domain", "text")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from samefirm.sources.scratch import checkpoint
+from samefirm.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -33,7 +33,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The rows with a `SLICE` number that never falls along the order of a group."""
-    return checkpoint(
+    return materialize(
         rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
     )
 

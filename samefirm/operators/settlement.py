@@ -25,7 +25,7 @@ from samefirm.operators import ingestion, propagation, relations
 from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, REVENUE, Attribute
 from samefirm.operators.industry_codes import fill_code_lists
 from samefirm.operators.joins import split_join
-from samefirm.sources.scratch import Keep, checkpoint
+from samefirm.sources.scratch import Keep, materialize
 
 # The columns that make a row a master. No correction changes them.
 _STANDING = ("company_id", "primary_domain", "company_country", "company_status")
@@ -100,7 +100,7 @@ def _due_values(
     )
 
 
-def settle_values(company: DataFrame, master: DataFrame, keep: Keep = checkpoint) -> Settlement:
+def settle_values(company: DataFrame, master: DataFrame, keep: Keep = materialize) -> Settlement:
     """Settle the employee counts, revenues and logos of the company table."""
     standing = master.select(*_STANDING, "rule_name").distinct()
 
@@ -122,7 +122,7 @@ def settle_values(company: DataFrame, master: DataFrame, keep: Keep = checkpoint
 
 
 def settle_codes(
-    company_naics: DataFrame, company: DataFrame, master: DataFrame, keep: Keep = checkpoint
+    company_naics: DataFrame, company: DataFrame, master: DataFrame, keep: Keep = materialize
 ) -> Settlement:
     """Settle the table of industry codes."""
     standing = master.select(*_STANDING, "rule_name").distinct()
@@ -143,7 +143,7 @@ def settle_codes(
 
 
 def settle_relations(
-    company_relation: DataFrame, company: DataFrame, master: DataFrame, keep: Keep = checkpoint
+    company_relation: DataFrame, company: DataFrame, master: DataFrame, keep: Keep = materialize
 ) -> Settlement:
     """Settle the relation table."""
     markets = keep(relations.sibling_markets(company, master))

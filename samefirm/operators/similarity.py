@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import sorted_set
 from samefirm.operators.joins import fan_out_join, matching, not_matching, stack
-from samefirm.sources.scratch import checkpoint
+from samefirm.sources.scratch import materialize
 
 # The bucket sizes above which splitting is cheaper than comparing. Sets compare much faster.
 CROWDED_TEXTS = 32
@@ -40,10 +40,10 @@ def _bucket_mates(
     """Split the crowded buckets, then pair stored `<column>_a` with seeking `<column>_b`."""
     settled = []
     while True:
-        entries = checkpoint(split(entries))
+        entries = materialize(split(entries))
         is_crowded = F.least(F.count_if("stored"), F.count_if("seeking")) > crowd
         buckets = entries.groupBy("bucket").agg((is_crowded & F.bool_and("divisible")).alias("due"))
-        crowded = checkpoint(buckets.where("due"))
+        crowded = materialize(buckets.where("due"))
         if crowded.isEmpty():
             break
         settled.append(not_matching(entries, crowded, ["bucket"]))

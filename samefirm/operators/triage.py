@@ -7,7 +7,7 @@ from samefirm.functions.aggregates import sorted_set
 from samefirm.operators import propagation
 from samefirm.operators.joins import matching
 from samefirm.operators.ordering import top_rows
-from samefirm.sources.scratch import checkpoint
+from samefirm.sources.scratch import materialize
 
 
 def impact(counts: DataFrame, people: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def review_queue(held: DataFrame, offered: DataFrame, people: DataFrame, length:
     corrected = propagation.correction_counts(held, offered).select(*entry).distinct()
     most_people = [F.desc("total_count"), F.asc("company_id")]
     weighed = propagation.with_people(corrected, people)
-    queued = checkpoint(top_rows(weighed, queue, most_people, length, "queue_rank"))
+    queued = materialize(top_rows(weighed, queue, most_people, length, "queue_rank"))
     proposed = (
         propagation.proposals(matching(held, queued, entry), offered)
         .groupBy(*entry)

@@ -12,7 +12,7 @@ from samefirm.operators.attributes import NAICS, Attribute
 from samefirm.operators.industry_codes import fill_code_lists
 from samefirm.plans.concurrency import Result, side_by_side
 from samefirm.policy import DEFAULT_POLICY, Policy
-from samefirm.sources.scratch import Keep, checkpoint, temporary_tables
+from samefirm.sources.scratch import Keep, materialize, temporary_tables
 from samefirm.sources.tables import Source, Sources, open_sources
 
 
@@ -23,7 +23,7 @@ class Quarter:
     then derived from that.
     """
 
-    def __init__(self, sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = checkpoint):
+    def __init__(self, sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = materialize):
         self.sources = sources
         self.policy = policy
         self.keep = keep
@@ -31,7 +31,7 @@ class Quarter:
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> Self:
-        """For a job that returns an unsaved result; shared tables are checkpoints."""
+        """For a job that returns an unsaved result; shared tables last until the program ends."""
         return cls(open_sources(spark, source), policy)
 
     @classmethod

@@ -1,10 +1,18 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
 
+They are written as Parquet tables rather than by `DataFrame.checkpoint`. A table can be read column
+by column and tells the planner its true size, whereas a checkpoint inherits the estimate of the
+joins behind it, which causes needless shuffles and, in a loop, grows beyond all bounds.
+"""
+
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
+from functools import cache, partial
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.sources.folders import Folder
@@ -25,26 +33,33 @@ def shared_folder(spark: SparkSession) -> Folder:
     if path is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="samefirm-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="samefirm-"))
+        path = context.getCheckpointDir()
     return Folder(spark, path)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute the frame now and keep it in the shared folder for as long as it is in use."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def _keep_in(folder: Folder, frame: DataFrame) -> DataFrame:
+    path = f"{folder.path}/{uuid4().hex}"
+    frame.write.parquet(path)
+    return folder.spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function that keeps frames as tables, all dropped when the block ends."""
     with shared_folder(spark).temporary_child("temporary") as folder:
+        yield partial(_keep_in, folder)
+
+
+@cache
+def _tables_until_exit(spark: SparkSession) -> Keep:
+    at_exit = ExitStack()
+    atexit.register(at_exit.close)
+    # If the JVM has gone first, nothing can be dropped any more.
+    at_exit.enter_context(suppress(Py4JError, ConnectionError))
+    return at_exit.enter_context(temporary_tables(spark))
 
-        def keep(frame: DataFrame) -> DataFrame:
-            path = f"{folder.path}/{uuid4().hex}"
-            frame.write.parquet(path)
-            return spark.read.schema(frame.schema).parquet(path)
 
-        yield keep
+def materialize(frame: DataFrame) -> DataFrame:
+    """Keep a frame until the program ends, for a result that is returned without being saved."""
+    return _tables_until_exit(frame.sparkSession)(frame)

@@ -19,7 +19,7 @@ from samefirm.operators.attributes import ROW_ATTRIBUTES
 from samefirm.operators.joins import matching, not_matching, stack
 from samefirm.operators.masters import DOMAIN
 from samefirm.policy import DEFAULT_POLICY, Policy
-from samefirm.sources.scratch import checkpoint, temporary_tables
+from samefirm.sources.scratch import materialize, temporary_tables
 from samefirm.sources.store import Store
 from samefirm.streaming.tables import CountTable, KeyedTable
 
@@ -147,7 +147,7 @@ class DriftAlerts(View):
             .dropDuplicates(["update_id"])
         )
         super().__init__(store, "drift_alerts", first_deliveries)
-        self._offered = checkpoint(propagation.master_records(master, ROW_ATTRIBUTES))
+        self._offered = materialize(propagation.master_records(master, ROW_ATTRIBUTES))
 
     def _alerts(self, edits: DataFrame) -> DataFrame:
         identity = ["update_id", "company_id", "company_country", "changed_at"]

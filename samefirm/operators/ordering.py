@@ -15,20 +15,28 @@ SLICE = "_slice"
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    rank: str | None = None,
+    *,
+    with_ties: bool = False,
 ) -> DataFrame:
-    """The first `count` rows of each group, numbered from 1 in the column `rank`.
+    """The rows in the first `count` places of each group, with the place in `rank` if named.
 
     For a count of up to 1,000 Spark applies the limit before the shuffle too, so a group of any
-    size sends at most `count` rows per task.
+    size sends only its first places from each task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= count)
+    ranking = F.dense_rank() if with_ties else F.row_number()
+    placed = rows.withColumn("_place", ranking.over(Window.partitionBy(*keys).orderBy(*order)))
+    first = placed.where(F.col("_place") <= count)
+    return first.withColumnRenamed("_place", rank) if rank else first.drop("_place")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group."""
-    return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
+    return top_rows(rows, keys, order, 1)
 
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

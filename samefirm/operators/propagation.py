@@ -36,10 +36,10 @@ CODE_TARGET = ("company_id",)
 
 # Where a master sits. A sibling meets all masters of a seat or none of them.
 SEAT = ("primary_domain", "master_company_country")
-
-_MEETING_POINT = (*SEAT, "attribute")
-_OLD = ("old_value", "old_unrounded")
-_NEW = ("new_value", "new_unrounded")
+# The columns on which sibling and master records meet, and those that hold their values.
+MEETING_POINT = (*SEAT, "attribute")
+OLD = ("old_value", "old_unrounded")
+NEW = ("new_value", "new_unrounded")
 
 
 def as_masters(master: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def sibling_records(
     """
     return (
         sibling_rows.select("*", held_values(attributes))
-        .groupBy(*identity, *_MEETING_POINT, F.col("value").alias("old_value"))
+        .groupBy(*identity, *MEETING_POINT, F.col("value").alias("old_value"))
         .agg(only_value("unrounded").alias("old_unrounded"))
     )
 
@@ -82,21 +82,21 @@ def master_records(master: DataFrame, attributes: Sequence[Attribute]) -> DataFr
         as_masters(master)
         .select("*", offered_values(attributes))
         .dropna(subset=[*SEAT, "value"])
-        .groupBy(*identity, *_MEETING_POINT, F.col("value").alias("new_value"))
+        .groupBy(*identity, *MEETING_POINT, F.col("value").alias("new_value"))
         .agg(only_value("unrounded").alias("new_unrounded"))
     )
 
 
 def offers(held: DataFrame, offered: DataFrame) -> DataFrame:
     """Each of the `sibling_records` with every `new_value` offered to it, flagged if `due`."""
-    values = offered.groupBy(*_MEETING_POINT, *_NEW).agg(
+    values = offered.groupBy(*MEETING_POINT, *NEW).agg(
         only_value("master_company_id").alias("sole_master")
     )
     agrees = (F.col("old_value") == F.col("new_value")) & (
         F.col("old_unrounded") == F.col("new_unrounded")
     )
     return (
-        fan_out_join(held, values, _MEETING_POINT)
+        fan_out_join(held, values, MEETING_POINT)
         .where(~F.col("sole_master").eqNullSafe(F.col("company_id")))
         .drop("sole_master")
         .withColumn("due", ~agrees.eqNullSafe(True))
@@ -111,35 +111,13 @@ def proposals(held: DataFrame, offered: DataFrame) -> DataFrame:
 def corrections(held: DataFrame, offered: DataFrame) -> DataFrame:
     """One row per pair of a sibling record and a master record that disagree."""
     pairs = fan_out_join(
-        proposals(held, offered).withColumn("offer", F.struct(*_NEW)),
-        offered.withColumn("offer", F.struct(*_NEW)).drop(*_NEW),
-        [*_MEETING_POINT, "offer"],
+        proposals(held, offered).withColumn("offer", F.struct(*NEW)),
+        offered.withColumn("offer", F.struct(*NEW)).drop(*NEW),
+        [*MEETING_POINT, "offer"],
     )
     return pairs.where(F.col("company_id") != F.col("master_company_id")).drop("offer")
 
 
-def correction_counts(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """The number of `corrections` per sibling record and `rule_name`, without listing them.
-
-    It is that of all master records, less those with the sibling's value, less those of its own
-    company, plus those that are both and were thus taken off twice.
-    """
-    masters = offered.withColumnsRenamed(
-        {"master_company_id": "company_id", **dict(zip(_NEW, _OLD, strict=True))}
-    )
-
-    def tally(name: str, *keys: str) -> DataFrame:
-        return masters.groupBy(*_MEETING_POINT, "rule_name", *keys).agg(F.count("*").alias(name))
-
-    counted = split_join(held, tally("masters"), _MEETING_POINT)
-    exempt = {"agreeing": _OLD, "own": ("company_id",), "own_agreeing": ("company_id", *_OLD)}
-    for name, keys in exempt.items():
-        on = [*_MEETING_POINT, "rule_name", *keys]
-        counted = split_join(counted, tally(name, *keys), on, "left").fillna(0, [name])
-    count = F.col("masters") - F.col("agreeing") - F.col("own") + F.col("own_agreeing")
-    return counted.where(count > 0).select(*held.columns, "rule_name", count.alias("corrections"))
-
-
 def with_people(rows: DataFrame, people: DataFrame) -> DataFrame:
     """Add `hv_count`, `mv_count` and `total_count` from `people_counts`; null where it has none."""
     counts = people.select(

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from samefirm.functions import values
 from samefirm.functions.aggregates import labels_that_hold
 from samefirm.functions.text import canonical_domain
+from samefirm.operators import propagation
+from samefirm.operators.attributes import LOGO
 from samefirm.operators.coverage import MARKET, market_contacts
 from samefirm.operators.industry_codes import code_sets
 from samefirm.operators.joins import matching, split_join
@@ -117,9 +119,9 @@ def unmatched_markets(contacts: DataFrame, company: DataFrame) -> DataFrame:
     return explained.select(*markets.columns, reason.alias("reason"))
 
 
-def shared_logos(company: DataFrame, logo_delivery: DataFrame, min_domains: int) -> DataFrame:
-    """Usable logos found on at least `min_domains` domains, and how often each is delivered."""
-    spread = (
+def shared_logos(company: DataFrame, min_domains: int) -> DataFrame:
+    """The usable logos found on at least `min_domains` domains."""
+    return (
         company.select(values.usable_logo().alias("logo_url"), "primary_domain", "company_id")
         .dropna(subset=["logo_url"])
         .groupBy("logo_url")
@@ -129,10 +131,17 @@ def shared_logos(company: DataFrame, logo_delivery: DataFrame, min_domains: int)
         )
         .where(F.col("domains") >= min_domains)
     )
-    delivered = logo_delivery.groupBy(F.col("logo").alias("logo_url")).agg(
-        F.count("*").alias("delivered_rows")
+
+
+def with_delivered_rows(logos: DataFrame, held: DataFrame, offered: DataFrame) -> DataFrame:
+    """Add how many rows of the logo delivery carry each logo; no other rows are worked out."""
+    of_interest = matching(offered, logos.withColumnRenamed("logo_url", "new_value"), ["new_value"])
+    delivered = (
+        propagation.delivery(held, of_interest, LOGO)
+        .groupBy(F.col("logo").alias("logo_url"))
+        .agg(F.count("*").alias("delivered_rows"))
     )
-    return spread.join(delivered, "logo_url", "left").fillna(0)
+    return logos.join(delivered, "logo_url", "left").fillna(0)
 
 
 def domain_consistency(company: DataFrame, company_naics: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import sorted_set
-from samefirm.operators import propagation
+from samefirm.operators import propagation, shortcuts
 from samefirm.operators.joins import matching
 from samefirm.operators.ordering import top_rows
 from samefirm.sources.scratch import materialize
@@ -46,7 +46,7 @@ def review_queue(held: DataFrame, offered: DataFrame, people: DataFrame, length:
     The proposed values are worked out only for the companies that made the queue.
     """
     queue, entry = ["attribute", "company_country"], ["attribute", "company_country", "company_id"]
-    corrected = propagation.correction_counts(held, offered).select(*entry).distinct()
+    corrected = shortcuts.correction_counts(held, offered).select(*entry).distinct()
     most_people = [F.desc("total_count"), F.asc("company_id")]
     weighed = propagation.with_people(corrected, people)
     queued = materialize(top_rows(weighed, queue, most_people, length, "queue_rank"))
@@ -65,17 +65,15 @@ def stratified_sample(counts: DataFrame, size: int, seed: int) -> DataFrame:
     stratum = ["attribute", "rule_name"]
     members = counts.select(*stratum, "company_id").distinct()
     lot = F.xxhash64(F.lit(seed), *members.columns)
-    drawn = top_rows(members, stratum, [lot, "company_id"], size, "draw").drop("draw")
+    drawn = top_rows(members, stratum, [lot, "company_id"], size)
     return drawn.join(members.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum)
 
 
-def conflicts(delivered: DataFrame) -> DataFrame:
-    """The markets that get several `delivered_values` of one attribute."""
-    slot = ["attribute", "domain", "countryCode"]
+def conflicts(held: DataFrame, offered: DataFrame) -> DataFrame:
+    """The markets that are delivered several values of one attribute."""
     return (
-        delivered.select(*slot, "value")
-        .distinct()
-        .groupBy(*slot)
+        shortcuts.values_due_per_market(held, offered)
+        .groupBy("attribute", "domain", "countryCode")
         .agg(F.count("*").alias("value_count"), sorted_set("value").alias("delivered_values"))
         .where(F.col("value_count") > 1)
     )

@@ -41,8 +41,9 @@ def naics_corrections_merge(
     store = store or Store.open(spark)
     with Quarter.temporary(spark, source, policy) as quarter:
         copy = store.save("corrected_company_naics", quarter.sources.company_naics)
-        delivered = quarter.keep(as_delivered(quarter.proposals([NAICS]), CODE_TARGET))
-        store.save("company_naics_conflicts", ingestion.disputed(delivered, CODE_TARGET))
+        delivered = quarter.keep(as_delivered(quarter.deciding_proposals([NAICS]), CODE_TARGET))
+        contested = ingestion.disputed(delivered, CODE_TARGET).select(*CODE_TARGET).distinct()
+        store.save("company_naics_conflicts", contested)
         lists = ingestion.undisputed(delivered, CODE_TARGET)
         return store.save("corrected_company_naics", ingestion.merge_codes(copy, lists))
 
@@ -66,14 +67,14 @@ def residual_after_merge(
     checked = [EMPLOYEE_COUNT, LOGO]
     before = Quarter.open(spark, source, policy)
     before.decisions = before.keep(before.decisions)
-    due_before = before.keep(before.proposals(checked))
+    due_before = before.keep(before.deciding_proposals(checked))
     values = ingestion.undisputed(as_delivered(due_before), VALUE_TARGET)
     corrected = before.keep(ingestion.merge_values(before.sources.company, values))
 
     # Corrections change nothing that the rules look at, so no domain has to be decided again.
     after = before.with_company(corrected)
     after.decisions = before.decisions
-    due_after = after.proposals(checked)
+    due_after = after.deciding_proposals(checked)
 
     slot = ["attribute", "primary_domain"]
     companies = F.count_distinct("company_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.operators import profiles, propagation, quality
+from samefirm.operators import profiles, quality
 from samefirm.operators.attributes import LOGO
 from samefirm.operators.joins import stack
 from samefirm.plans.concurrency import side_by_side
@@ -67,8 +67,8 @@ def shared_logo_placeholders(
 ) -> DataFrame:
     """The logos of three or more domains: likely stock images that a delivery would spread."""
     quarter = Quarter.open(spark, source, policy)
-    delivery = propagation.delivery(*quarter.records([LOGO]), LOGO)
-    return quality.shared_logos(quarter.sources.company, delivery, min_domains)
+    logos = quarter.keep(quality.shared_logos(quarter.sources.company, min_domains))
+    return quality.with_delivered_rows(logos, *quarter.records([LOGO]))
 
 
 def domain_consistency_report(spark: SparkSession, source: Source) -> DataFrame:

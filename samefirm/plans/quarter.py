@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.operators import coverage, masters, propagation, relations
+from samefirm.operators import coverage, masters, propagation, relations, shortcuts
 from samefirm.operators.attributes import NAICS, Attribute
 from samefirm.operators.industry_codes import fill_code_lists
 from samefirm.plans.concurrency import Result, side_by_side
@@ -118,6 +118,10 @@ class Quarter:
         """The siblings with each new value that is due to them."""
         return propagation.proposals(*self.records(attributes))
 
+    def deciding_proposals(self, attributes: Sequence[Attribute]) -> DataFrame:
+        """As many proposals as it takes to tell the undisputed values from the disputed ones."""
+        return shortcuts.deciding_proposals(*self.records(attributes), self.keep)
+
     def corrections(self, attributes: Sequence[Attribute]) -> DataFrame:
         """The pairs of a sibling and a master that disagree."""
         return propagation.corrections(*self.records(attributes))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.operators import industry_codes, propagation, triage
+from samefirm.operators import industry_codes, shortcuts, triage
 from samefirm.operators.attributes import ALL_ATTRIBUTES, EMPLOYEE_COUNT, NAICS, REVENUE
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
@@ -15,7 +15,7 @@ def correction_impact(
     """The companies, domains and people that corrections touch, by attribute, rule and country."""
     quarter = Quarter.open(spark, source, policy)
     counts, people = quarter.beside_people(
-        lambda: quarter.keep(propagation.correction_counts(*quarter.records(ALL_ATTRIBUTES)))
+        lambda: quarter.keep(shortcuts.correction_counts(*quarter.records(ALL_ATTRIBUTES)))
     )
     return triage.impact(counts, people)
 
@@ -38,7 +38,7 @@ def review_sample(
 ) -> DataFrame:
     """A repeatable random sample of 50 corrected companies for each attribute and rule."""
     quarter = Quarter.open(spark, source, policy)
-    counts = propagation.correction_counts(*quarter.records(ALL_ATTRIBUTES))
+    counts = shortcuts.correction_counts(*quarter.records(ALL_ATTRIBUTES))
     return triage.stratified_sample(counts, size, seed)
 
 
@@ -46,8 +46,7 @@ def delivery_conflicts(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The domains and countries to which rival masters deliver different values."""
-    quarter = Quarter.open(spark, source, policy)
-    return triage.conflicts(propagation.as_delivered(quarter.proposals(ALL_ATTRIBUTES)))
+    return triage.conflicts(*Quarter.open(spark, source, policy).records(ALL_ATTRIBUTES))
 
 
 def suspicious_corrections(

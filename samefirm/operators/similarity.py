@@ -11,14 +11,13 @@ and for the larger text of a pair) and `divisible`.
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
-from functools import partial
 from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import sorted_set
-from samefirm.operators.joins import fan_out_join, matching, not_matching, stack
+from samefirm.operators.joins import fan_out_join, matching, not_matching, split_join, stack
 from samefirm.sources.scratch import materialize
 
 # The bucket sizes above which splitting is cheaper than comparing. Sets compare much faster.
@@ -40,14 +39,14 @@ def _bucket_mates(
     """Split the crowded buckets, then pair stored `<column>_a` with seeking `<column>_b`."""
     settled = []
     while True:
-        entries = materialize(split(entries))
+        entries = materialize(entries)
         is_crowded = F.least(F.count_if("stored"), F.count_if("seeking")) > crowd
         buckets = entries.groupBy("bucket").agg((is_crowded & F.bool_and("divisible")).alias("due"))
         crowded = materialize(buckets.where("due"))
         if crowded.isEmpty():
             break
         settled.append(not_matching(entries, crowded, ["bucket"]))
-        entries = matching(entries, crowded, ["bucket"])
+        entries = split(matching(entries, crowded, ["bucket"]))
     # Spark's size estimate overlooks how the splits multiplied the rows, so it must not broadcast.
     entries = stack([*settled, entries]).hint("merge")
 
@@ -58,6 +57,27 @@ def _bucket_mates(
     return fan_out_join(side("seeking", "b"), side("stored", "a"), ["bucket"], partners=crowd)
 
 
+def _shared_start(text: Column) -> Column:
+    """Aggregate: how many leading characters all texts of the group have in common."""
+    first, last = F.min(text), F.max(text)
+    lengths = F.sequence(F.lit(0), F.length(first))
+    return F.array_max(F.filter(lengths, lambda n: F.left(first, n) == F.left(last, n)))
+
+
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Cut off what every `rest` in a bucket begins and ends with, which changes no distance."""
+    rest, head = F.col("rest"), F.col("head")
+    ends = entries.groupBy("bucket").agg(
+        _shared_start(rest).alias("head"), _shared_start(F.reverse(rest)).alias("tail")
+    )
+    cut = F.least(head + F.col("tail"), "length")
+    shorter = {
+        "rest": F.substring(rest, head + 1, F.length(rest) - cut),
+        "length": F.col("length") - cut,
+    }
+    return split_join(entries, ends, ["bucket"]).withColumns(shorter).drop("head", "tail")
+
+
 def _split_by_segment(entries: DataFrame, edits: int) -> DataFrame:
     """Bucket by one of `edits + 1` segments of the `rest` of the text, and cut that segment out.
 
@@ -118,10 +138,13 @@ def within_edit_distance(
             }
         )
     )
-    split = partial(_split_by_segment, edits=edits)
+
+    def split(crowded: DataFrame) -> DataFrame:
+        return _split_by_segment(_without_shared_ends(crowded), edits)
+
     a, b = F.col("text_a"), F.col("text_b")
     return (
-        _bucket_mates(entries, split, crowd, ["group", "text"])
+        _bucket_mates(_split_by_segment(entries, edits), split, crowd, ["group", "text"])
         .where(F.col("group_a") == F.col("group_b"))
         .where((F.length(a) < F.length(b)) | (a < b))
         .select("group_a.*", a, b, F.levenshtein(a, b, edits).alias("distance"))
@@ -165,13 +188,14 @@ def _split_by_next_token(entries: DataFrame) -> DataFrame:
     """
     unread = F.col("size") - F.col("read")
     passed = F.col("passed")
-    token = F.get("tokens", F.col("read") + passed)
+    previous, token = (F.get("tokens", F.col("read") + passed - back) for back in (1, 0))
     return (
         entries.withColumn("passed", F.explode(F.sequence(F.lit(0), F.least("slack", unread))))
         .withColumns(
             {
                 "bucket": F.xxhash64("bucket", F.coalesce(token, F.lit(-1))),
                 "read": F.col("read") + passed + 1,
+                "last_passed": F.when(passed > 0, previous).otherwise(F.col("last_passed")),
                 "slack": F.col("slack") - passed,
                 "stored_slack": F.col("stored_slack") - passed,
                 "stored": passed <= F.col("stored_slack"),
@@ -219,6 +243,7 @@ def with_similar_trigrams(
         .withColumns(
             {
                 "read": F.lit(0),
+                "last_passed": F.lit(None),
                 "slack": size - smallest_partner,
                 "stored_slack": F.when(size_class == _size_class(size), stored_slack).otherwise(-1),
                 "seeking": F.lit(True),
@@ -226,8 +251,10 @@ def with_similar_trigrams(
             }
         )
     )
-    compared = ["text", "tokens", "size", "parity"]
-    mates = _bucket_mates(entries, _split_by_next_token, crowd, compared)
+    compared = ["text", "tokens", "size", "parity", "last_passed"]
+    mates = _bucket_mates(_split_by_next_token(entries), _split_by_next_token, crowd, compared)
+    # Two sets that passed over the same token also meet in that token's bucket.
+    met_elsewhere = (F.col("last_passed_a") == F.col("last_passed_b")).eqNullSafe(True)
     sizes = F.col("size_a") + F.col("size_b")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     tolerance = (1 - threshold) / (1 + threshold)
@@ -237,7 +264,7 @@ def with_similar_trigrams(
 
     return (
         mates.where(are_few(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))))
-        .where((F.col("text_a") != F.col("text_b")) & are_few(sizes - 2 * shared))
+        .where(~met_elsewhere & (F.col("text_a") != F.col("text_b")) & are_few(sizes - 2 * shared))
         .select(
             F.least("text_a", "text_b").alias("text_a"),
             F.greatest("text_a", "text_b").alias("text_b"),

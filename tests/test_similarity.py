@@ -39,9 +39,10 @@ def misspelled_texts(alphabet, lengths, seed):
     return sorted(texts - {""})
 
 
-@pytest.mark.parametrize("crowd", [6, 1000])
+@pytest.mark.parametrize("crowd", [2, 1000])
 def test_edit_distance_join_is_exact(spark, crowd):
     groups = {seed: misspelled_texts("ab é商🏢", [1, 2, 3, 5, 9, 14, 30], seed) for seed in (1, 2)}
+    groups[3] = sorted(f"aa store {text} ltd" for text in misspelled_texts("a1 d", [0, 2, 4, 6], 3))
     grouped = [(group, text) for group, members in groups.items() for text in members]
     texts = spark.createDataFrame(grouped, "g int, text string")
     found = rows(similarity.within_edit_distance(texts, ["g"], 2, crowd))

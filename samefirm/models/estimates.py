@@ -1,7 +1,7 @@
 """Estimate a company's revenue, its employee count and its chance of being whitelisted.
 
 Sizes relate to one another by roughly constant factors, so linear models on logarithms suit them.
-They also train on all rows in a pass or a few, and give the same result for any partitioning.
+They train on all rows by aggregation alone, without sampling, so a rerun gives the same model.
 """
 
 from pyspark.ml.classification import LogisticRegression

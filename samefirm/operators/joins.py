@@ -36,19 +36,20 @@ def split_join(
 
     Use it where each left row has few partners; otherwise see `fan_out_join`.
     """
-    helpers = {"_key_hash": F.xxhash64(*keys)}
+    hashed = {"_key_hash": F.xxhash64(*keys)}
     if nulls_match:
-        helpers["_key"] = F.struct(*keys)
-    left, right = left.withColumns(helpers), right.withColumns(helpers)
-    if nulls_match:
-        return left.join(right.drop(*keys), list(helpers), how).drop(*helpers)
-    return left.join(right, [*helpers, *keys], how).drop(*helpers)
+        # Inside a struct, null equals null.
+        packed = {**hashed, "_key": F.struct(*keys)}
+        partners = right.withColumns(packed).drop(*keys)
+        return left.withColumns(packed).join(partners, [*packed], how).drop(*packed)
+    partners = right.withColumns(hashed)
+    return left.withColumns(hashed).join(partners, [*hashed, *keys], how).drop(*hashed)
 
 
 def matching(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:
-    """The rows whose keys occur in `others`, which should hold each key just a few times."""
+    """Semi join: the rows whose keys occur in `others`, where no key may be hot."""
     found = split_join(rows, others.select(*keys), keys, "left_semi", nulls_match=nulls_match)
     return found.select(*rows.columns)
 
@@ -56,9 +57,9 @@ def matching(
 def not_matching(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:
-    """The rows whose keys do not occur in `others`, which should hold each key just a few times."""
-    left = split_join(rows, others.select(*keys), keys, "left_anti", nulls_match=nulls_match)
-    return left.select(*rows.columns)
+    """Anti join: the rows whose keys do not occur in `others`, where no key may be hot."""
+    rest = split_join(rows, others.select(*keys), keys, "left_anti", nulls_match=nulls_match)
+    return rest.select(*rows.columns)
 
 
 def fan_out_join(

@@ -30,7 +30,7 @@ from samefirm.sources.scratch import Keep, materialize
 # The columns that make a row a master. No correction changes them.
 _STANDING = ("company_id", "primary_domain", "company_country", "company_status")
 
-# Revenue as it survives ingestion: in whole units, of which none would mean unknown.
+# Revenue as it survives ingestion: in whole units, and never 0, which would be read as unknown.
 _WHOLE_REVENUE = replace(REVENUE, offered=lambda: F.nullifzero(revenue_units()), unrounded=None)
 _ROW_ATTRIBUTES = (EMPLOYEE_COUNT, _WHOLE_REVENUE, LOGO)
 
@@ -52,6 +52,22 @@ class Settlement(NamedTuple):
     tallies: list[Tally]
 
 
+class _Digest(NamedTuple):
+    """A cycle's corrections of one kind: how many are due and agreed, and a checksum of them."""
+
+    due: int = 0
+    agreed: int = 0
+    checksum: int = 0
+
+
+def _digests(due: DataFrame, attributes: Sequence[str]) -> dict[str, _Digest]:
+    summaries = due.groupBy("attribute").agg(
+        F.count("*"), F.count_if("agreed"), F.bit_xor(F.xxhash64(*due.columns))
+    )
+    found = {attribute: _Digest(*numbers) for attribute, *numbers in summaries.collect()}
+    return {attribute: found.get(attribute, _Digest()) for attribute in attributes}
+
+
 def _until_stable(
     table: DataFrame,
     attributes: Sequence[str],
@@ -60,23 +76,18 @@ def _until_stable(
     keep: Keep,
 ) -> Settlement:
     """Alternate `find_due`, whose rows have an `attribute` and a flag `agreed`, with `merge`."""
-    tallies, earlier = [], set()
+    tallies, seen = [], set()
     for cycle in count(1):
-        due = keep(find_due(table))
-        digests = due.groupBy("attribute").agg(
-            F.count("*").alias("due"),
-            F.count_if("agreed").alias("agreed"),
-            F.bit_xor(F.xxhash64(*due.columns)).alias("checksum"),
-        )
-        found = {digest.attribute: digest for digest in digests.collect()}
-        new = {name: d.agreed for name, d in found.items() if d.agreed and d not in earlier}
-        earlier.update(found.values())
-        for name in attributes:
-            total, delivered = found[name].due if name in found else 0, new.get(name, 0)
-            tallies.append(Tally(cycle, name, delivered, total - delivered))
-        if not new:
+        due, unsettled = keep(find_due(table)), []
+        for attribute, digest in _digests(due, attributes).items():
+            delivered = 0 if digest in seen else digest.agreed
+            seen.add(digest)
+            tallies.append(Tally(cycle, attribute, delivered, digest.due - delivered))
+            if delivered:
+                unsettled.append(attribute)
+        if not unsettled:
             break
-        table = keep(merge(table, due.where(F.col("agreed") & F.col("attribute").isin(*new))))
+        table = keep(merge(table, due.where(F.col("agreed") & F.col("attribute").isin(unsettled))))
     reason = F.when(F.col("agreed"), "circular").otherwise("disputed")
     return Settlement(table, due.withColumn("reason", reason).drop("agreed"), tallies)
 

@@ -1,3 +1,4 @@
+-- The periods in which a company's attributes stayed the same.
 WITH run_start AS (
     FROM ${edit_states}
     QUALIFY state IS DISTINCT FROM

@@ -1,3 +1,4 @@
+-- The companies that differ between the two quarters.
 WITH fact AS (
     SELECT
         company_id,

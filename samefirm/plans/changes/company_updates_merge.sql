@@ -1,3 +1,4 @@
+-- The company table after the last edits.
 FROM company ANTI JOIN company_update USING (company_id)
 UNION ALL BY NAME
 SELECT * EXCLUDE (update_id, op, changed_at, received_at)

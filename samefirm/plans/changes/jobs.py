@@ -87,7 +87,7 @@ def master_incremental_refresh(
         company = quarter.keep(changes.apply_edits(snapshot, edits))
 
         # Superseded edits count too: an earlier refresh may have acted on them.
-        affected = quarter.keep(changes.affected_domains(snapshot, feed))
+        affected = store.save("affected_domains", changes.affected_domains(snapshot, feed))
         log.info("The edits affect %d domains", affected.dropna().count())
         carried = not_matching(quarter.decisions, affected, DOMAIN)
         redecided = quarter.with_company(matching(company, affected, DOMAIN)).decisions

@@ -1,3 +1,4 @@
+-- The domains whose masters differ between the two quarters.
 SELECT
     primary_domain,
     CASE

@@ -1,3 +1,4 @@
+-- Each domain's master companies and strongest rule.
 SELECT
     primary_domain,
     array_to_string(list_sort(list(DISTINCT company_id)), '|') AS masters,

@@ -1,3 +1,4 @@
+-- The valid contacts by country and by where that country came from.
 SELECT
     country,
     CASE

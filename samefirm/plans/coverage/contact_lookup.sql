@@ -1,3 +1,4 @@
+-- The contacts and persons of the company behind each footprint entry.
 WITH entry AS ${sibling_footprint}, in_use AS ${valid_contacts}
 SELECT
     company_id,

@@ -1,3 +1,4 @@
+-- The distinct valid contacts per domain and country.
 SELECT
     domain,
     country,

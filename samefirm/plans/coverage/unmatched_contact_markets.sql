@@ -1,3 +1,4 @@
+-- The markets with valid contacts and no live company.
 SELECT
     *,
     CASE

@@ -1,3 +1,4 @@
+-- The corrections of industry codes.
 WITH offer AS (
     SELECT *, 'naics' AS attribute, naics AS value, naics AS compared
     FROM ${master_with_naics}

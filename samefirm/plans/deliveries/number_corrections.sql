@@ -1,3 +1,4 @@
+-- The corrections of employee counts and revenues, with values as numbers.
 SELECT * REPLACE (
     TRY_CAST(old_value AS BIGINT) AS old_value, TRY_CAST(new_value AS BIGINT) AS new_value
 )

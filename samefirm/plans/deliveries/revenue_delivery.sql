@@ -1,3 +1,4 @@
+-- The delivery of revenues.
 FROM (
     SELECT DISTINCT primary_domain, company_country, primary_name, company_status, new_revenue
     FROM ${revenue_qa}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefirm.models import estimates
-from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
+from samefirm.sources.scratch import temporary_tables
 from samefirm.sources.store import Store
 from samefirm.sources.tables import Source, open_sources
 
@@ -18,10 +18,9 @@ def revenue_estimates(
     spark: SparkSession, source: Source, store: Store | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Propose a revenue for every live company, and report the error on held-out companies."""
-    store = store or Store.open(spark)
-    with Quarter.temporary(spark, source, policy) as quarter:
-        rows = estimates.estimate_revenues(quarter.sources, policy, quarter.keep)
-        saved = store.save("revenue_estimates", rows)
+    store, sources = store or Store.open(spark), open_sources(spark, source)
+    with temporary_tables(spark) as keep:
+        saved = store.save("revenue_estimates", estimates.estimate_revenues(sources, policy, keep))
     errors = store.save("revenue_estimates_quality", estimates.revenue_errors(saved))
     log.info("Mean absolute error of log10 revenue: %s", errors.first().asDict())
     return saved
@@ -38,10 +37,9 @@ def whitelist_scores(
     spark: SparkSession, source: Source, store: Store | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Score live companies by their likeness to whitelisted ones, to suggest which to curate."""
-    store = store or Store.open(spark)
-    with Quarter.temporary(spark, source, policy) as quarter:
-        rows = estimates.score_whitelisting(quarter.sources, policy, quarter.keep)
-        saved = store.save("whitelist_scores", rows)
+    store, sources = store or Store.open(spark), open_sources(spark, source)
+    with temporary_tables(spark) as keep:
+        saved = store.save("whitelist_scores", estimates.score_whitelisting(sources, policy, keep))
     area = estimates.area_under_roc(saved)
     quality = saved.where("held_out").agg(
         F.count("*").alias("held_out_companies"), F.lit(area).cast("double").alias("area_under_roc")

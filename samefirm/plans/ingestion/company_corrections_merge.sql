@@ -1,3 +1,4 @@
+-- The company table after taking the undisputed values.
 WITH agreed AS (
     SELECT attribute, (domain, countryCode, name, status) AS address, any_value(value) AS value
     FROM ${delivered_values}

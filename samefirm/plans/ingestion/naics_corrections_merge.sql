@@ -1,3 +1,4 @@
+-- The code table after taking the undisputed lists.
 WITH corrected AS (
     SELECT company_id, any_value(new_naics) AS new_list
     FROM ${naics_qa}

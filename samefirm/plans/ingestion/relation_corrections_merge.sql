@@ -1,3 +1,4 @@
+-- The relation table with the lacking edges inserted.
 WITH concerned AS (
     SELECT
         delivery.*,

@@ -1,3 +1,4 @@
+-- The companies to correct per domain, before and after the merge.
 WITH corrected AS (SELECT * EXCLUDE (revenue, changed) FROM ${company_corrections_merge})
 SELECT
     attribute,

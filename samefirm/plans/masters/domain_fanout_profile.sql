@@ -1,3 +1,4 @@
+-- The rows, and the pairs of rows, on each domain that has a master.
 WITH master AS ${master_all}, live AS ${live_company}
 SELECT
     primary_domain,

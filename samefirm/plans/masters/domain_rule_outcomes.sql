@@ -1,3 +1,4 @@
+-- Each domain's rule, or why it has none.
 WITH tally AS (
     SELECT
         primary_domain,

@@ -1,3 +1,4 @@
+-- The rules tried on every domain with every country as home.
 WITH live AS ${live_company},
 trial AS (
     SELECT

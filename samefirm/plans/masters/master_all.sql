@@ -1,2 +1,3 @@
+-- The master table.
 WITH policy AS ${default_policy}
 FROM ${masters_by_policy}

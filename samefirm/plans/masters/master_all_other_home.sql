@@ -1,3 +1,4 @@
+-- The master table with Britain as the home country.
 WITH policy AS (
     SELECT
         'GB' AS home_country,

@@ -1,3 +1,4 @@
+-- The most common usable value where no master of the domain has one.
 WITH master AS ${master_all},
 offered AS (WITH records AS (FROM master) FROM ${attribute_values} WHERE usable),
 vote AS (

@@ -1,3 +1,4 @@
+-- The Rule 3 masters that are not the rows their company won with.
 SELECT DISTINCT
     company_id, primary_domain, company_country, company_status,
     CASE

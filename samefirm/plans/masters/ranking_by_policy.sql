@@ -1,3 +1,4 @@
+-- Under the enclosing `policy`, the Rule 3 candidates with their counts and rank.
 WITH candidate AS ${candidates_by_policy},
 by_contacts AS (
     SELECT

@@ -1,2 +1,3 @@
+-- The Rule 3 candidates with their counts and rank.
 WITH policy AS ${default_policy}
 FROM ${ranking_by_policy}

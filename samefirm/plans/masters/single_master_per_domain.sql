@@ -1,3 +1,4 @@
+-- The leading master company of each domain.
 WITH claim AS (
     SELECT DISTINCT
         primary_domain, company_id, rule_name, coalesce(hvc, 0) AS hvc, coalesce(mvc, 0) AS mvc

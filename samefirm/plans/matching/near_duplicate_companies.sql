@@ -1,3 +1,4 @@
+-- All pairs of one market whose names are at most two edits apart.
 WITH named AS (
     SELECT DISTINCT
         primary_domain,

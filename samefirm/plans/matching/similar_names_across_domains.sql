@@ -1,3 +1,4 @@
+-- All pairs of domains whose names share 80% of their trigrams.
 WITH named AS (
     SELECT
         primary_domain AS domain,

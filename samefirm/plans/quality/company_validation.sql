@@ -1,3 +1,4 @@
+-- The defective company rows, with their defects.
 SELECT
     * EXCLUDE (revenue_state, revenue_millions, revenue_units),
     concat_ws(

@@ -1,3 +1,4 @@
+-- The distinct values of each attribute per multinational domain.
 WITH records AS (
     FROM ${live_company} LEFT JOIN ${company_codes} USING (company_id)
     WHERE primary_domain IS NOT NULL AND company_country IS NOT NULL

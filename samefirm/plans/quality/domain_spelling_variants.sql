@@ -1,3 +1,4 @@
+-- The spellings of domains that are stored in several.
 WITH spelled AS (
     SELECT
         spelling,

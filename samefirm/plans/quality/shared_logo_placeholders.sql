@@ -1,3 +1,4 @@
+-- The usable logos of three or more domains.
 WITH records AS (FROM company)
 SELECT
     logo_url,

@@ -1,3 +1,4 @@
+-- The repeats, missing links and orphans of each source table.
 WITH domains AS (SELECT primary_domain FROM company), ids AS (SELECT company_id FROM company)
 SELECT 'company' AS table_name, * FROM (
     WITH linked AS (SELECT *, primary_domain AS link, true AS known FROM company)

@@ -1,3 +1,4 @@
+-- The five deliveries in one table.
 WITH delivered(attribute, domain, countryCode, name, status, value) AS (
     SELECT attribute, primary_domain, company_country, primary_name, company_status, new_value
     FROM ${all_corrections}

@@ -1,3 +1,4 @@
+-- The rows, with and without repeats, of a run's main tables.
 FROM (
     SELECT 'master_with_naics', count(*), count(DISTINCT t) FROM ${master_with_naics} AS t
     UNION ALL

@@ -1,3 +1,4 @@
+-- The six counts for signing a run off.
 UNPIVOT (
     SELECT
         count(*) FILTER (rule_name = 'Rule - 1') AS "Rule - 1",

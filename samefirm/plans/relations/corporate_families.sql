@@ -1,3 +1,4 @@
+-- The connected groups of domains under ownership.
 WITH RECURSIVE ownership AS (
     FROM ${relation_claims} WHERE relationship IN ('parent', 'subsidiary')
 ),

@@ -1,3 +1,4 @@
+-- The masters' edges, recorded for each other country of their domain.
 SELECT DISTINCT primary_domain, company_country, COLUMNS('^relationship.*') AS 'master_\0'
 FROM (
     SELECT * REPLACE (company_country AS relationship_country)

@@ -1,3 +1,4 @@
+-- The markets that lack an expected edge.
 FROM (SELECT domain, countryCode, count(*) AS expected_edges FROM ${expected_edges} GROUP BY ALL)
 NATURAL JOIN (
     SELECT domain, countryCode, count(*) AS missing_edges

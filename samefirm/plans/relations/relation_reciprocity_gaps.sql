@@ -1,3 +1,4 @@
+-- The relations that the other domain does not state in return.
 WITH edge AS (
     SELECT DISTINCT domain, related_domain, relationship, expected_relationship
     FROM ${relation_claims}

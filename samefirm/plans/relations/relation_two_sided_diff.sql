@@ -1,3 +1,4 @@
+-- The edges that only one side has. An edge with a null is never shared.
 WITH expected AS ${expected_edges},
 present AS ${present_edges},
 shared AS (FROM expected NATURAL JOIN present)

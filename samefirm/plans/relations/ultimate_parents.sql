@@ -1,3 +1,4 @@
+-- Each owned domain's parent and top owner.
 WITH RECURSIVE owner AS (
     SELECT domain, related_domain AS parent_domain
     FROM ${relation_claims}

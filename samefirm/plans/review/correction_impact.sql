@@ -1,3 +1,4 @@
+-- What the corrections touch, with subtotals.
 SELECT
     attribute,
     rule_name,

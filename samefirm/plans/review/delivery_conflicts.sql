@@ -1,3 +1,4 @@
+-- The markets that get several values of one attribute.
 SELECT
     attribute,
     primary_domain AS domain,

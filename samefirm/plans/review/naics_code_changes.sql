@@ -1,3 +1,4 @@
+-- The codes that each industry-code correction adds and removes.
 WITH code_set AS ${company_codes},
 compared AS (
     SELECT DISTINCT

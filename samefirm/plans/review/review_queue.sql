@@ -1,3 +1,4 @@
+-- The 20 corrected companies with the most people, per attribute and country.
 SELECT
     attribute,
     company_country,

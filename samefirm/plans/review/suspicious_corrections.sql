@@ -1,3 +1,4 @@
+-- The corrections that change a positive number at least tenfold.
 SELECT DISTINCT
     attribute, company_id, primary_domain, master_company_id, old_value, new_value,
     new_value / old_value AS ratio

@@ -1,3 +1,4 @@
+-- The edits per day and country once all have arrived.
 SELECT
     CAST(make_timestamp(epoch_us(changed_at)) AS DATE) AS change_date,
     company_country,

@@ -1,3 +1,4 @@
+-- The alerts once all edits have arrived.
 WITH offer AS (WITH records AS ${master_all} FROM ${attribute_values} WHERE usable),
 edit AS (
     WITH records AS (FROM company_update)

@@ -15,7 +15,8 @@ def read_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would skip a file that is a week older than the newest one.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

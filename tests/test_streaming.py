@@ -1,5 +1,8 @@
 """Streaming views under failures, late and repeated deliveries."""
 
+import os
+import shutil
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -15,6 +18,7 @@ from samefirm.streaming.feeds import read_feed
 from samefirm.streaming.tables import CountTable, KeyedTable
 from tests.awkward import awkward_rows
 from tests.comparing import assert_matches_statement, rows
+from tests.tables import edit, firm
 
 
 def view_for(name, spark, folder):
@@ -63,6 +67,19 @@ def test_a_batch_that_is_saved_but_not_acknowledged_counts_once(
     assert_matches_statement(view.read(), name, folder)
 
 
+def test_a_file_written_weeks_before_it_arrives_still_counts(spark, source, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    view = views.CompanyState(read_feed(spark, str(inbox), SCHEMAS["company_update"]), store)
+    for company_id, age in ((1, timedelta(0)), (2, timedelta(days=40))):
+        folder = source(company_update=[edit(company_id, 0, firm(company_id))])
+        file = shutil.copy(f"{folder}/company_update.parquet", inbox / f"{company_id}.parquet")
+        written_at = (datetime.now() - age).timestamp()
+        os.utime(file, (written_at, written_at))
+        view.catch_up()
+    assert rows(view.read(), "company_id") == [(1,), (2,)]
+
+
 def test_a_keyed_table_upserts_deletes_and_compacts(spark, store):
     def batch(*records):
         return spark.createDataFrame(records, "key string, value int").coalesce(1)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from samefirm.sources.scratch import materialize
+from samefirm.sources.scratch import Keep, materialize
 
 SLICE = "_slice"
 
@@ -39,11 +39,11 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_rows(rows, keys, order, 1)
 
 
-def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], keep: Keep = materialize
+) -> DataFrame:
     """The rows with a `SLICE` number that never falls along the order of a group."""
-    return materialize(
-        rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-    )
+    return keep(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def _with_carry(
@@ -60,15 +60,32 @@ def _with_carry(
     return slices.join(F.broadcast(carried), [*keys, SLICE], "left")
 
 
+def running_total(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    amount: Column,
+    name: str,
+    keep: Keep = materialize,
+) -> DataFrame:
+    """Add the sum of `amount` over the group's rows up to this one. No key may be null."""
+    across = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    slices = sliced(rows, keys, order, keep)
+    carried = _with_carry(slices, keys, F.sum(amount), F.sum("_summary").over(across))
+    so_far = F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return carried.select(*rows.columns, (F.zeroifnull("_carry") + so_far).alias(name))
+
+
 def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    rank: str,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """All rows, numbered from 1 within their group in the column `rank`. No key may be null."""
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slices = sliced(rows, keys, order)
-    offset = _with_carry(slices, keys, F.count("*"), F.sum("_summary").over(earlier))
-    place = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    return offset.select(*rows.columns, (F.zeroifnull("_carry") + place).alias(rank))
+    return running_total(rows, keys, order, F.lit(1), rank, keep)
 
 
 def with_neighbour(

@@ -7,14 +7,18 @@ from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
-import samefirm
+from samefirm import plans, streaming
 
 Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of the `jobs` modules that take a session and a source."""
-    modules = [found.name for found in walk_packages(samefirm.__path__, "samefirm.")]
+    modules = [
+        found.name
+        for package in (plans, streaming)
+        for found in walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in modules

@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, for programs that do not know the default one."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder does not exist."""
         if not self._file_system.exists(self._hadoop_path):

@@ -1,13 +1,24 @@
-"""Each operator applied with its production settings to a folder of `<table>.parquet`."""
+"""Each operator applied with its production settings to a folder of `<table>.parquet`.
+
+The jobs that learn leave out one fold of the documents and mark it as `held_out`, so that their
+results show how well the model does on texts that it has not seen.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.llm.columns import single_spaced, text_or_empty
+from samefirm.llm.columns import fold, single_spaced, text_or_empty
 from samefirm.llm.exact_dedup import find_copies
+from samefirm.llm.jaccard import find_near_copies
+from samefirm.llm.language import fit_identifier, identify_languages
+from samefirm.llm.lm_scoring import fit_language_model, score_documents
 from samefirm.llm.mixing import cyclic_weights, mix_sources
+from samefirm.llm.pieces import Vocabulary, encode_documents
 from samefirm.llm.quality import judge_quality, learn_references
 from samefirm.llm.sharding import assign_shards
+from samefirm.llm.toxicity import fit_toxicity, score_toxicity
+from samefirm.llm.warc import describe_pages, read_records, write_archives
+from samefirm.sources.scratch import shared_folder
 
 SHARDS = 8
 
@@ -23,6 +34,41 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, as three quarters of the documents teach it."""
+    docs, held_out = _table(spark, folder), (fold(4) == 2).eqNullSafe(True)
+    found = identify_languages(docs, fit_identifier(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
+def piece_encoding(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    return encode_documents(_table(spark, folder), Vocabulary.load(model_file))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it reads back from WARC archives that store equal payloads once."""
+    with shared_folder(spark).temporary_child("archives") as target:
+        archives = write_archives(_table(spark, folder, "pages"), target.path)
+        return describe_pages(read_records(archives))
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a model of four fifths of the documents."""
+    docs, held_out = _table(spark, folder), (fold(5) == 1).eqNullSafe(True)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, and whether it reads like prose in its language."""
     docs = _table(spark, folder)
@@ -36,6 +82,21 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", "carried.text_sha256")
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's links to, and component among, those with nearly the same shingles."""
+    return find_near_copies(_table(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, as four fifths of the labels teach it."""
+    docs, held_out = _table(spark, folder), (fold(5) == 0).eqNullSafe(True)
+    model = fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses", "weight"
+    )
+
+
 def sharding(spark: SparkSession, folder: str, shards: int = SHARDS) -> DataFrame:
     """Each document's place in shards of nearly equal bytes that keep equal texts together."""
     checksum = F.crc32(text_or_empty()).alias("text_crc32")

@@ -116,6 +116,6 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the carried columns as Parquet under `<folder>/shard=<n>`, in the order of the slots."""
+    """Write the carried columns as Parquet under `<folder>/shard=<n>`, ordered by slot."""
     ordered = assigned.orderBy("shard", "slot").select("shard", "slot", "carried.*")
     ordered.write.partitionBy("shard").parquet(folder)

@@ -35,7 +35,8 @@ ENOUGH_WORDS = 5
 
 def _tokens(texts: pa.Array) -> Words:
     """Lower-cased words and single signs. A line break ends a clause like a full stop."""
-    lowered = pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "\n", "."), "’", "'")
+    lowered = pc.replace_substring(pc.utf8_lower(texts), "\n", ".")
+    lowered = pc.replace_substring(lowered, "’", "'")
     return split_words(pc.replace_substring_regex(lowered, r"[^\pL\pM\pN' ]", r" \0 "))
 
 

@@ -9,6 +9,7 @@ Judging takes no shuffle, and time in proportion to n log n for a text of n word
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.llm.columns import text_or_empty, whole_row, words_of
-from samefirm.operators.ordering import top_rows
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
+# A word is not common unless it is at least one in so many, which bounds how many are.
+COMMON_ONE_IN = 1000
 
 # Capitals, caseless letters with marks, digits, markup symbols and punctuation. A character counts
 # for the first of them that has it.
@@ -49,13 +51,16 @@ class Rules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.2
-    max_word_distance: float = 0.35
+    max_word_distance: float = 0.3
     noise_allowance: float = 2.0
 
 
 @dataclass(frozen=True)
 class Reference:
-    """What a language's prose looks like. The first word share is that of all uncommon words."""
+    """What a language's prose looks like.
+
+    The word shares are those of words without a letter, of uncommon words, and of each common one.
+    """
 
     lang: str | None
     class_shares: list[float]
@@ -89,7 +94,7 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
 
 
 def _with_classes(docs: DataFrame, *carry: Column | str) -> DataFrame:
-    """The `text`, its `words` and the `class_counts` of its characters."""
+    """The `text`, its `words`, how many are `letterless`, and its `class_counts`."""
     text, rest = F.col("text"), F.col("rest")
     split = docs.select(*carry, "lang", text_or_empty().alias("text")).withColumns(
         {"words": words_of(text), "rest": F.regexp_replace(text, r"[\p{Ll}\s]+", "")}
@@ -106,6 +111,7 @@ def _with_classes(docs: DataFrame, *carry: Column | str) -> DataFrame:
             "n_chars": left[0],
             "word_chars": left[1].cast("long"),
             "n_words": F.size("words").cast("long"),
+            "letterless": F.regexp_count(text, F.lit(r"(?<!\S)[^\p{L}\s]++(?!\S)")),
         }
     )
 
@@ -132,12 +138,14 @@ def learn_references(
         raise ValueError("A reference has from 1 to 127 common words")
     long_enough = F.size("words") >= max(min_words, 1)
     measured = _with_classes(docs)
+    shares = [F.col("class_counts")[at] / F.col("n_chars") for at in range(_CLASSES)]
+    shares.append(F.col("letterless") / F.col("n_words"))
     # Rounding leaves a thousand values, which bounds the state of the exact median.
-    shares = [F.round(F.col("class_counts")[at] / F.col("n_chars"), 3) for at in range(_CLASSES)]
+    medians = [F.median(F.when(long_enough, F.round(share, 3))) for share in shares]
     languages = measured.groupBy("lang").agg(
         F.count_if(long_enough).alias("documents"),
-        F.sum(F.when(long_enough, F.col("n_words"))).alias("n_words"),
-        F.array(*[F.median(F.when(long_enough, share)) for share in shares]).alias("medians"),
+        F.sum(F.when(long_enough, F.col("n_words") - F.col("letterless"))).alias("lettered"),
+        F.array(*medians).alias("medians"),
     )
     largest = languages.where("documents > 0").orderBy(F.desc("documents"), "lang")
     found = largest.limit(max_languages).collect()
@@ -150,12 +158,17 @@ def learn_references(
     used = chosen.select("language", F.explode(F.when(long_enough, F.col("words"))).alias("word"))
     short = used.where(F.length("word") <= max_word_length)
     counts = short.groupBy("language", "word").count().where(F.col("word").rlike(r"\p{L}"))
-    ranked = top_rows(counts, ["language"], [F.desc("count"), "word"], common_words).collect()
-    references = []
-    for at, row in enumerate(found):
-        common = {word: count for language, word, count in sorted(ranked) if language == at}
-        histogram = [row.n_words - sum(common.values()), *common.values()]
-        references.append(Reference(row.lang, _shares(row.medians), [*common], _shares(histogram)))
+    lettered = F.lit([row.lettered for row in found])[F.col("language")]
+    counts = counts.where(F.col("count") * COMMON_ONE_IN >= lettered)
+    frequent, references = [Counter() for _ in found], []
+    for at, word, count in sorted(counts.collect()):
+        frequent[at][word] = count
+    for row, candidates in zip(found, frequent):
+        common = dict(candidates.most_common(common_words))
+        *classes, letterless = row.medians
+        others = [letterless * row.lettered, row.lettered - sum(common.values())]
+        word_shares = _shares([*others, *common.values()])
+        references.append(Reference(row.lang, _shares(classes), [*common], word_shares))
     return references
 
 
@@ -189,15 +202,18 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _word_counts(words: Column, common: Column) -> Column:
-    """How often uncommon words occur, and then each common one. A word becomes one character."""
+    """The histogram that a reference's word shares describe. Each word becomes one character."""
     spelled = F.transform(words, lambda word: F.char(F.array_position(common, word)))
-    return _let(
+    counts = _let(
         F.concat_ws("", spelled),
         lambda codes: F.transform(
             F.sequence(F.lit(0), F.size(common)),
             lambda code: F.octet_length(codes) - F.octet_length(F.replace(codes, F.char(code))),
         ),
     )
+    letterless = F.col("letterless")
+    lettered = F.transform(counts, lambda n, code: F.when(code == 0, n - letterless).otherwise(n))
+    return F.array_prepend(lettered, letterless)
 
 
 def _nearest_reference(references: Sequence[Reference]) -> Column:
@@ -210,7 +226,7 @@ def _nearest_reference(references: Sequence[Reference]) -> Column:
             jensen_shannon(word_counts, reference["word_shares"]).alias("words"),
             jensen_shannon(F.col("class_counts"), reference["class_shares"]).alias("classes"),
             reference["lang"].alias("lang"),
-            F.size(reference["common_words"]).alias("bins"),
+            F.size(reference["word_shares"]).alias("bins"),
         )
 
     return F.array_min(F.transform(F.when(F.size(own) > 0, own).otherwise(known), distances))
@@ -222,7 +238,6 @@ def _judge(
     words, nearest = F.col("words"), F.col("nearest")
     measured = _with_classes(docs, key.alias("key")).select(
         "key",
-        "n_chars",
         "n_words",
         "word_chars",
         F.col("class_counts")[2 + _RARER_CLASSES.index(SYMBOLS)].cast("long").alias("n_symbols"),
@@ -234,15 +249,15 @@ def _judge(
     # Filters do not pass a generator. One that got below would compute each measure several times.
     settled = counted.select(F.inline(F.array(F.struct(*counted.drop("windows").columns))))
 
-    def too_far(distance: Column, limit: float, freedom: Column | int, draws: str) -> Column:
-        by_chance = F.try_divide(F.lit(freedom) / (8 * math.log(2)), draws)
+    def too_far(distance: Column, limit: float, freedom: Column | int) -> Column:
+        by_chance = F.try_divide(F.lit(freedom) / (8 * math.log(2)), "n_words")
         return (distance**2 > limit**2 + rules.noise_allowance * by_chance).eqNullSafe(True)
 
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    odd_classes = too_far(nearest["classes"], rules.max_class_distance, _CLASSES - 1, "n_chars")
-    odd_words = too_far(nearest["words"], rules.max_word_distance, nearest["bins"], "n_words")
+    odd_classes = too_far(nearest["classes"], rules.max_class_distance, _CLASSES - 1)
+    odd_words = too_far(nearest["words"], rules.max_word_distance, nearest["bins"] - 1)
     return settled.withColumns(
         {
             "base_failed": base_failed,
@@ -251,7 +266,7 @@ def _judge(
             "class_distance": nearest["classes"],
             "word_distance": nearest["words"],
         }
-    ).drop("n_chars", "nearest")
+    ).drop("nearest")
 
 
 def judge_quality(

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(identifier: str) -> str:
+    """A name of a column, table or folder as Spark reads it whatever characters it has."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def ascii_lower(text: Column | str) -> Column:
     """The text with A-Z in lower case."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.sources.scratch import materialize
+from samefirm.functions.text import quoted
 
 # A key with more partners than this is salted, into at most MAX_SALTS parts.
 PARTNERS_PER_SALT = 64
@@ -51,7 +51,7 @@ def matching(
 ) -> DataFrame:
     """Semi join: the rows whose keys occur in `others`, where no key may be hot."""
     found = split_join(rows, others.select(*keys), keys, "left_semi", nulls_match=nulls_match)
-    return found.select(*rows.columns)
+    return found.select(*map(quoted, rows.columns))
 
 
 def not_matching(
@@ -59,7 +59,7 @@ def not_matching(
 ) -> DataFrame:
     """Anti join: the rows whose keys do not occur in `others`, where no key may be hot."""
     rest = split_join(rows, others.select(*keys), keys, "left_anti", nulls_match=nulls_match)
-    return rest.select(*rows.columns)
+    return rest.select(*map(quoted, rows.columns))
 
 
 def fan_out_join(
@@ -79,10 +79,11 @@ def fan_out_join(
         .agg(F.ceil(F.count("*") / partners).alias("_salts"))
         .where(F.col("_salts") > 1)
     )
-    if crowded.isEmpty():
+    listed = crowded.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS).toArrow()
+    if not len(listed):
         return split_join(left, right, keys)
 
-    heaviest = F.broadcast(materialize(crowded.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
+    heaviest = F.broadcast(left.sparkSession.createDataFrame(listed))
     is_listed = key_hash == F.col("_crowded_key")
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
     repeated = left.join(heaviest, is_listed, "left").select(
@@ -94,6 +95,29 @@ def fan_out_join(
     return split_join(repeated, dealt.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+def less_than_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], low: str, high: str
+) -> DataFrame:
+    """Inner join on the keys and on `low` < `high`, two bigint columns that are never negative.
+
+    Rows outside the other side's range are dropped first. The others meet at the highest bit in
+    which their numbers differ, so every pair that is formed is a result, and is formed once.
+    """
+    lowest = left.groupBy(*keys).agg(F.min(low).alias("_bound"))
+    highest = right.groupBy(*keys).agg(F.max(high).alias("_bound"))
+
+    def by_bit(rows: DataFrame, number: str, largest: str, digit: int) -> DataFrame:
+        bits = F.explode(F.sequence(F.lit(0), F.length(F.bin(largest)) - 1))
+        leading = F.call_function("shiftright", F.col(number), F.col("_bit"))
+        spread = rows.withColumn("_bit", bits).where(leading % 2 == digit)
+        return spread.withColumn("_above", F.shiftright(leading, 1)).drop("_bound")
+
+    lows = split_join(left, highest, keys).where(F.col(low) < F.col("_bound"))
+    highs = split_join(right, lowest, keys).where(F.col(high) > F.col("_bound"))
+    sides = by_bit(lows, low, "_bound", 0), by_bit(highs, high, high, 1)
+    return fan_out_join(*sides, [*keys, "_bit", "_above"]).drop("_bit", "_above")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -87,9 +87,12 @@ def master_records(master: DataFrame, attributes: Sequence[Attribute]) -> DataFr
     )
 
 
-def offers(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each of the `sibling_records` with every `new_value` offered to it, flagged if `due`."""
-    values = offered.groupBy(*MEETING_POINT, *NEW).agg(
+def offers(held: DataFrame, offered: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Each of the `sibling_records` with every `new_value` offered to it, flagged if `due`.
+
+    Masters that differ in the columns `apart` make separate offers, which keep those columns.
+    """
+    values = offered.groupBy(*MEETING_POINT, *apart, *NEW).agg(
         only_value("master_company_id").alias("sole_master")
     )
     agrees = (F.col("old_value") == F.col("new_value")) & (

@@ -5,6 +5,8 @@ has to spell all that out, but most reports and merges ask less: how many correc
 whether a value is disputed. These functions answer that at a cost linear in the records.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,30 +37,45 @@ def correction_counts(held: DataFrame, offered: DataFrame) -> DataFrame:
     return counted.where(count > 0).select(*held.columns, "rule_name", count.alias("corrections"))
 
 
-def deciding_proposals(held: DataFrame, offered: DataFrame, keep: Keep = materialize) -> DataFrame:
-    """Enough `proposals` to tell for every sibling whether none, one or several values are due.
+def _speakers(
+    records: DataFrame, group: Sequence[str], company: str, value: Sequence[str]
+) -> DataFrame:
+    """Five distinct records of each group, at most two of any company or value.
+
+    If the group has a record of neither some company nor some value, then so have its speakers.
+    """
+    speakers = records.select(*dict.fromkeys([*group, company, *value])).distinct()
+    for keys, count in (([company], 2), (value, 2), ([], 5)):
+        speakers = top_rows(speakers, [*group, *keys], [company, *value], count)
+    return speakers
+
+
+def deciding_offers(offered: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """At most thirty master records per seat, attribute and `apart`, which speak for the rest.
 
     A sibling turns down only the value that it holds and those of its own company. So of six
     values, at most three from any one company, it accepts two, and no further value changes the
     verdict "several". Where just one value is due, it is always among the rows.
     """
-    per_company = [*MEETING_POINT, "master_company_id"]
-    for keys, values in ((per_company, 3), (MEETING_POINT, 6)):
+    group = [*MEETING_POINT, *apart]
+    offered = _speakers(offered, [*group, "new_value"], "master_company_id", NEW)
+    for keys, values in (([*group, "master_company_id"], 3), (group, 6)):
         offered = top_rows(offered, keys, ["new_value"], values, with_ties=True)
-    return proposals(held, keep(offered))
+    return offered
+
+
+def deciding_proposals(held: DataFrame, offered: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """Enough `proposals` to tell for every sibling whether none, one or several values are due."""
+    return proposals(held, keep(deciding_offers(offered)))
 
 
 def values_due_per_market(held: DataFrame, offered: DataFrame) -> DataFrame:
     """Every distinct `value` of an `attribute` that is due to some sibling of a market.
 
     An offer is turned down only by those that hold its value and by the one company that makes it.
-    So of five siblings, at most two of any company or value, one accepts it if any sibling does.
+    So one of the market's speakers accepts it if any sibling does.
     """
-    market = [*MEETING_POINT, "company_country"]
-    order = ["company_id", *OLD]
-    speakers = held.select(*market, *order).distinct()
-    for keys, siblings in ((["company_id"], 2), (OLD, 2), ([], 5)):
-        speakers = top_rows(speakers, [*market, *keys], order, siblings)
+    speakers = _speakers(held, [*MEETING_POINT, "company_country"], "company_id", OLD)
     due = proposals(speakers, offered)
     due = due.select("attribute", "primary_domain", "company_country", "new_value")
     return due.toDF("attribute", "domain", "countryCode", "value").distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import sorted_set
 from samefirm.operators import propagation, shortcuts
-from samefirm.operators.joins import matching
+from samefirm.operators.joins import less_than_join, matching, stack
 from samefirm.operators.ordering import top_rows
 from samefirm.sources.scratch import materialize
 
@@ -79,17 +79,30 @@ def conflicts(held: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def drastic_changes(pairs: DataFrame, factor: int) -> DataFrame:
-    """Numeric `corrections` that multiply or divide a positive value by `factor` or more."""
-    numbers = pairs.select(
-        "attribute",
-        "company_id",
-        "primary_domain",
-        "master_company_id",
-        F.col("old_value").cast("bigint"),
-        F.col("new_value").cast("bigint"),
+def drastic_changes(held: DataFrame, offered: DataFrame, factor: int) -> DataFrame:
+    """Numeric corrections that multiply or divide a positive value by `factor` or more.
+
+    Siblings and masters whose values are closer than that never meet.
+    """
+    if factor < 2:
+        raise ValueError("A drastic change is at least twofold")
+
+    def numbers(records: DataFrame, company: str, value: str) -> DataFrame:
+        typed = records.select(*propagation.MEETING_POINT, company, F.col(value).cast("bigint"))
+        return materialize(typed.where(F.col(value) > 0).distinct())
+
+    def multiples(smaller: DataFrame, small: str, larger: DataFrame, large: str) -> DataFrame:
+        lows = smaller.withColumn("low", F.col(small) - 1)
+        highs = larger.withColumn("high", F.call_function("div", F.col(large), F.lit(factor)))
+        return less_than_join(lows, highs, propagation.MEETING_POINT, "low", "high")
+
+    old = numbers(held, "company_id", "old_value"), "old_value"
+    new = numbers(offered, "master_company_id", "new_value"), "new_value"
+    pair = ["attribute", "company_id", "primary_domain", "master_company_id"]
+    return (
+        stack([multiples(*old, *new), multiples(*new, *old)])
+        .where(F.col("company_id") != F.col("master_company_id"))
+        .select(*pair, "old_value", "new_value")
+        .distinct()
+        .withColumn("ratio", F.col("new_value") / F.col("old_value"))
     )
-    old, new = F.col("old_value"), F.col("new_value")
-    is_drastic = F.greatest(old, new) >= F.least(old, new).cast("decimal(19, 0)") * factor
-    drastic = numbers.where((old > 0) & (new > 0) & is_drastic)
-    return drastic.distinct().withColumn("ratio", new / old)

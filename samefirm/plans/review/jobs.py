@@ -53,8 +53,8 @@ def suspicious_corrections(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, factor: int = 10
 ) -> DataFrame:
     """The employee-count and revenue corrections that change a known value at least tenfold."""
-    pairs = Quarter.open(spark, source, policy).corrections([EMPLOYEE_COUNT, REVENUE])
-    return triage.drastic_changes(pairs, factor)
+    records = Quarter.open(spark, source, policy).records([EMPLOYEE_COUNT, REVENUE])
+    return triage.drastic_changes(*records, factor)
 
 
 def naics_code_changes(

@@ -6,47 +6,48 @@ crowded is split again, on what its texts do not yet have in common. No bucket i
 cut short, and every candidate is verified on its whole text, so the results are exact.
 
 A bucket entry has the columns `bucket`, `stored` and `seeking` (whether it stands for the smaller
-and for the larger text of a pair) and `divisible`.
+and for the larger text of a pair) and `divisible_up_to`, the largest bucket worth splitting again.
 """
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
-from math import comb
+from functools import partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import sorted_set
-from samefirm.operators.joins import fan_out_join, matching, not_matching, split_join, stack
-from samefirm.sources.scratch import materialize
+from samefirm.operators.joins import fan_out_join, not_matching, split_join, stack
+from samefirm.sources.scratch import Keep, materialize
 
-# The bucket sizes above which splitting is cheaper than comparing. Sets compare much faster.
-CROWDED_TEXTS = 32
-CROWDED_SETS = 256
-
-# Splitting cannot part sets that really are alike; it only multiplies their entries. Beyond these
-# limits a bucket is therefore compared as it is, in full and spread over many tasks.
-MAX_SET_SPLITS = 6
-MAX_ENTRIES_PER_SET = 1500
+# The bucket size above which splitting is cheaper than comparing.
+CROWD = 32
+# A longer set has too many rare tokens to get a bucket for each, and is only ever split by parts.
+MOST_PARTS_OF_SHORT_SETS = 12
 
 # Trigrams are read as numbers in base 36, so there are at most this many.
 TRIGRAM_COUNT = 36**3
 
 
 def _bucket_mates(
-    entries: DataFrame, split: Callable[[DataFrame], DataFrame], crowd: int, columns: Sequence[str]
+    entries: DataFrame,
+    split: Callable[[DataFrame], DataFrame],
+    crowd: int,
+    columns: Sequence[str],
+    keep: Keep,
 ) -> DataFrame:
     """Split the crowded buckets, then pair stored `<column>_a` with seeking `<column>_b`."""
     settled = []
     while True:
-        entries = materialize(entries)
+        entries = keep(entries)
         is_crowded = F.least(F.count_if("stored"), F.count_if("seeking")) > crowd
-        buckets = entries.groupBy("bucket").agg((is_crowded & F.bool_and("divisible")).alias("due"))
-        crowded = materialize(buckets.where("due"))
+        due = F.when(is_crowded & (F.count("*") <= F.min("divisible_up_to")), F.count("*"))
+        crowded = keep(entries.groupBy("bucket").agg(due.alias("members")).dropna())
         if crowded.isEmpty():
             break
         settled.append(not_matching(entries, crowded, ["bucket"]))
-        entries = split(matching(entries, crowded, ["bucket"]))
+        entries = split(split_join(entries, crowded, ["bucket"])).drop("members")
     # Spark's size estimate overlooks how the splits multiplied the rows, so it must not broadcast.
     entries = stack([*settled, entries]).hint("merge")
 
@@ -107,7 +108,7 @@ def _split_by_segment(entries: DataFrame, edits: int) -> DataFrame:
                 "bucket": F.xxhash64("bucket", segment, shared),
                 "rest": F.overlay("rest", F.lit(""), begin + shift + 1, end - begin),
                 "length": length - (end - begin),
-                "divisible": length - (end - begin) > edits,
+                "divisible_up_to": F.when(length - (end - begin) > edits, inf).otherwise(0),
             }
         )
         .drop("segment", "shift")
@@ -115,7 +116,11 @@ def _split_by_segment(entries: DataFrame, edits: int) -> DataFrame:
 
 
 def within_edit_distance(
-    texts: DataFrame, group: Sequence[str], edits: int, crowd: int = CROWDED_TEXTS
+    texts: DataFrame,
+    group: Sequence[str],
+    edits: int,
+    crowd: int = CROWD,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Pairs of different `text` in the same `group` at a Levenshtein `distance` of at most `edits`.
 
@@ -144,7 +149,7 @@ def within_edit_distance(
 
     a, b = F.col("text_a"), F.col("text_b")
     return (
-        _bucket_mates(_split_by_segment(entries, edits), split, crowd, ["group", "text"])
+        _bucket_mates(_split_by_segment(entries, edits), split, crowd, ["group", "text"], keep)
         .where(F.col("group_a") == F.col("group_b"))
         .where((F.length(a) < F.length(b)) | (a < b))
         .select("group_a.*", a, b, F.levenshtein(a, b, edits).alias("distance"))
@@ -154,7 +159,7 @@ def within_edit_distance(
 
 
 def _trigram_sets(texts: DataFrame) -> DataFrame:
-    """Each `text` with its distinct trigrams as `tokens`, rarest first, and their `parity`.
+    """Each `text` with an `id`, its distinct trigrams as `tokens`, rarest first, and `parity`.
 
     Each token flips one of the parity's 64 bits. So two sets differ in at least as many tokens as
     their parities do in bits, which dismisses nearly all candidates at almost no cost.
@@ -175,100 +180,105 @@ def _trigram_sets(texts: DataFrame) -> DataFrame:
         trigrams.join(F.broadcast(tokens), "trigram")
         .groupBy("text")
         .agg(sorted_set("token").alias("tokens"), F.bit_xor("bit").alias("parity"))
-        .withColumn("size", F.size("tokens"))
+        .withColumns({"size": F.size("tokens"), "id": F.monotonically_increasing_id()})
     )
 
 
-def _split_by_next_token(entries: DataFrame) -> DataFrame:
-    """Bucket by the next token that a pair may share, or by having no further one in common.
+def _at_least(share: Fraction, size: Column) -> Column:
+    return F.ceil(size * share.numerator / share.denominator).cast("int")
 
-    A set can only pass over a few tokens before it falls short of the threshold, which is prefix
-    filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins", 2008) applied repeatedly.
-    `slack` and `stored_slack` are how many it may still pass over in either role.
-    """
-    unread = F.col("size") - F.col("read")
-    passed = F.col("passed")
-    previous, token = (F.get("tokens", F.col("read") + passed - back) for back in (1, 0))
-    return (
-        entries.withColumn("passed", F.explode(F.sequence(F.lit(0), F.least("slack", unread))))
-        .withColumns(
-            {
-                "bucket": F.xxhash64("bucket", F.coalesce(token, F.lit(-1))),
-                "read": F.col("read") + passed + 1,
-                "last_passed": F.when(passed > 0, previous).otherwise(F.col("last_passed")),
-                "slack": F.col("slack") - passed,
-                "stored_slack": F.col("stored_slack") - passed,
-                "stored": passed <= F.col("stored_slack"),
-                "splits_left": F.col("splits_left") - 1,
-                "divisible": token.isNotNull() & (F.col("splits_left") > 1),
-            }
-        )
-        .drop("passed")
-    )
 
+def _by_rare_token(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Bucket by size class and, if the set is short, by one of its rarest tokens.
 
-def _at_least(share: Fraction, size: Column) -> Column:
-    return F.ceil(size * share.numerator / share.denominator).cast("int")
+    A set can only pass over a few tokens before it falls short of the threshold, and fewer still as
+    the smaller of a pair (Xiao, Wang, Lin and Yu, "Efficient similarity joins", 2008). A class is
+    named by `parts`, which is more than the tokens in which its sets can differ from a partner.
+    """
+    size, passed, parts = F.col("size"), F.col("passed"), F.col("parts")
+    spare = (1 - threshold) / threshold
 
+    def parts_for(smaller: Column) -> Column:
+        differences = F.floor(smaller * spare.numerator / spare.denominator)
+        step = F.pow(2, F.greatest(F.length(F.bin(differences)) - 3, F.lit(0)))
+        return ((F.floor(differences / step) + 1) * step).cast("int")
 
-def _size_class(size: Column) -> Column:
-    """The number of binary digits of a size. Ordinary names, below 32 trigrams, are one class."""
-    return F.greatest(F.length(F.bin(size)), F.lit(5))
+    smallest_partner = _at_least(threshold, size)
+    classes = F.array_distinct(F.transform(F.sequence(smallest_partner, size), parts_for))
+    stored_slack = size - _at_least(2 * threshold / (1 + threshold), size)
+    is_short = parts <= MOST_PARTS_OF_SHORT_SETS
+    slack = F.when(is_short, size - smallest_partner).otherwise(0)
+    return (
+        sets.withColumn("parts", F.explode(classes))
+        .withColumn("passed", F.explode(F.sequence(F.lit(0), slack)))
+        .select(
+            "id",
+            "size",
+            "parity",
+            "parts",
+            F.xxhash64(parts, F.when(is_short, F.get("tokens", passed))).alias("bucket"),
+            F.get("tokens", passed - 1).alias("last_passed"),
+            ((parts == parts_for(size)) & (passed <= stored_slack)).alias("stored"),
+            F.lit(True).alias("seeking"),
+            F.lit(inf).alias("divisible_up_to"),
+        )
+    )
 
 
-def _splits_per_size_class(threshold: Fraction) -> Column:
-    def affordable(size_class: int) -> int:
-        slack = int((1 - threshold) * 2**size_class)
-        depths = range(1, MAX_SET_SPLITS + 1)
-        return sum(comb(slack + depth, depth) <= MAX_ENTRIES_PER_SET for depth in depths)
+def _split_by_part(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Deal all tokens into `parts` by a new hash, and bucket by one part of the set.
 
-    return F.lit([affordable(digits) for digits in range(TRIGRAM_COUNT.bit_length() + 1)])
+    Similar sets differ in too few tokens to differ in every part. A part has about four tokens,
+    whatever the length of the text. A bucket that shrinks so little that the split did not halve
+    the comparisons holds sets that really are alike, and is not split again.
+    """
+    parts = F.col("parts")
+    places = F.transform("tokens", lambda token: F.pmod(F.xxhash64("bucket", token), parts))
+    in_part = F.filter("tokens", lambda _, at: F.col("places")[at] == F.col("part"))
+    narrower = {
+        "bucket": F.xxhash64("bucket", "part", in_part),
+        "divisible_up_to": F.col("members") / F.sqrt(2 * parts),
+    }
+    return (
+        split_join(entries, sets.select("id", "tokens"), ["id"])
+        .withColumn("places", places)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumns(narrower)
+        .select(*entries.columns)
+    )
 
 
 def with_similar_trigrams(
-    texts: DataFrame, threshold: Fraction, crowd: int = CROWDED_SETS
+    texts: DataFrame, threshold: Fraction, crowd: int = CROWD, keep: Keep = materialize
 ) -> DataFrame:
     """Pairs of different `text` whose trigram sets reach a Jaccard `similarity` of `threshold`.
 
     `texts` must be distinct and consist of a-z and 0-9. Each pair appears once, as `text_a` and
-    `text_b`.
+    `text_b`. Buckets hold only ids; tokens are fetched to split one, and to verify a likely pair.
     """
-    size, size_class = F.col("size"), F.col("bucket")
-    smallest_partner = _at_least(threshold, size)
-    stored_slack = size - _at_least(2 * threshold / (1 + threshold), size)
-    partner_classes = F.sequence(_size_class(smallest_partner), _size_class(size))
-    entries = (
-        _trigram_sets(texts)
-        .withColumn("bucket", F.explode(partner_classes))
-        .withColumns(
-            {
-                "read": F.lit(0),
-                "last_passed": F.lit(None),
-                "slack": size - smallest_partner,
-                "stored_slack": F.when(size_class == _size_class(size), stored_slack).otherwise(-1),
-                "seeking": F.lit(True),
-                "splits_left": _splits_per_size_class(threshold)[size_class],
-            }
-        )
-    )
-    compared = ["text", "tokens", "size", "parity", "last_passed"]
-    mates = _bucket_mates(_split_by_next_token(entries), _split_by_next_token, crowd, compared)
-    # Two sets that passed over the same token also meet in that token's bucket.
-    met_elsewhere = (F.col("last_passed_a") == F.col("last_passed_b")).eqNullSafe(True)
-    sizes = F.col("size_a") + F.col("size_b")
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    tolerance = (1 - threshold) / (1 + threshold)
+    sets = keep(_trigram_sets(texts))
+    entries, split = _by_rare_token(sets, threshold), partial(_split_by_part, sets=sets)
+    mates = _bucket_mates(entries, split, crowd, ["id", "size", "parity", "last_passed"], keep)
+    sizes, tolerance = F.col("size_a") + F.col("size_b"), (1 - threshold) / (1 + threshold)
 
     def are_few(differences: Column) -> Column:
         return differences * tolerance.denominator <= sizes * tolerance.numerator
 
-    return (
-        mates.where(are_few(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))))
-        .where(~met_elsewhere & (F.col("text_a") != F.col("text_b")) & are_few(sizes - 2 * shared))
-        .select(
-            F.least("text_a", "text_b").alias("text_a"),
-            F.greatest("text_a", "text_b").alias("text_b"),
-            (shared / (sizes - shared)).alias("similarity"),
-        )
+    # Two sets that passed over the same token also meet in that token's bucket.
+    met_elsewhere = (F.col("last_passed_a") == F.col("last_passed_b")).eqNullSafe(True)
+    flipped = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
+    pairs = (
+        mates.where(are_few(F.greatest(flipped, F.col("size_b") - F.col("size_a"))))
+        .where(~met_elsewhere & (F.array("size_a", "id_a") < F.array("size_b", "id_b")))
+        .select("id_a", "id_b")
         .distinct()
     )
+    for side in "ab":
+        named = sets.toDF(*[f"{column}_{side}" for column in sets.columns])
+        pairs = split_join(pairs, named, [f"id_{side}"])
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    return pairs.where(are_few(sizes - 2 * shared)).select(
+        F.least("text_a", "text_b").alias("text_a"),
+        F.greatest("text_a", "text_b").alias("text_b"),
+        (shared / (sizes - shared)).alias("similarity"),
+    )

@@ -69,16 +69,34 @@ def test_trigram_join_is_exact(spark, crowd):
     assert rows(similarity.with_similar_trigrams(texts, Fraction(4, 5), crowd)) == expected
 
 
-def test_a_shared_ending_does_not_make_all_names_candidates(spark, monkeypatch):
-    candidates, fan_out_join = [], similarity.fan_out_join
+@pytest.fixture
+def candidates(monkeypatch):
+    """The number of pairs of different texts that each similarity join compares."""
+    counts, fan_out_join = [], similarity.fan_out_join
 
     def counted_join(*arguments, **options):
         pairs = fan_out_join(*arguments, **options)
-        candidates.append(pairs.count())
+        key = "id" if "id_a" in pairs.columns else "text"
+        counts.append(pairs.where(f"{key}_a != {key}_b").count())
         return pairs
 
     monkeypatch.setattr(similarity, "fan_out_join", counted_join)
+    return counts
+
+
+def test_a_shared_ending_does_not_make_all_names_candidates(spark, candidates):
     name = F.concat(F.substring(F.sha1(F.hex("id")), 1, 9), F.lit(" trading limited"))
     texts = spark.range(5000).select(F.lit(1).alias("g"), name.alias("text"))
     similarity.within_edit_distance(texts, ["g"], 2)
     assert candidates[0] < 5000 * 200
+
+
+@pytest.mark.parametrize("length", [14, 120])
+def test_twice_the_names_give_at_most_twice_the_candidates(spark, candidates, length):
+    # With eight letters there are few trigrams, so even these few names crowd every bucket.
+    letters = F.translate(F.sha2(F.hex("id"), 512), "89abcdef", "01234567")
+    name = F.concat(F.left(letters, F.lit(length)), F.lit("limited")).alias("text")
+    names = 80_000 // length
+    for count in (names, 2 * names):
+        similarity.with_similar_trigrams(spark.range(count).select(name), Fraction(4, 5), crowd=4)
+    assert candidates[1] < 2.2 * candidates[0]

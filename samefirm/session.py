@@ -1,23 +1,46 @@
 """A Spark session with the settings that the jobs run best under."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_changing_settings = Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; `settings` override the recommended ones."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("samefirm").config(map=options).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting that the session leaves open a value, until the last such block has ended."""
+    key = spark, setting
+    with _changing_settings:
+        if is_ours := _open_blocks[key] > 0 or spark.conf.get(setting, None) is None:
+            _open_blocks[key] += 1
+            spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            _open_blocks[key] -= is_ours
+            if is_ours and not _open_blocks[key]:
+                spark.conf.unset(setting)

@@ -1,6 +1,7 @@
 """Folders into which Parquet files arrive, and the backfill of a view from a stored table."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from pyspark.sql.types import StructType
 from samefirm.sources.store import Store
 from samefirm.streaming.views import View
 
+# A backfill delivers about so many bytes of its table's files at a time, in no fewer instalments.
+INSTALMENT_BYTES = 64 << 30
+MIN_INSTALMENTS = 3
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -22,18 +27,26 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def _stored_bytes(table: DataFrame) -> int:
+    files = [unquote(uri) for uri in table.inputFiles()]
+    if not files:
+        return 0
+    return table.sparkSession.read.load(files, "binaryFile").agg(F.sum("length")).first()[0]
+
+
 def backfill(
     table: DataFrame,
     name: str,
     store: Store,
     make_view: Callable[[DataFrame, Store], View],
-    instalments: int,
+    instalment_bytes: int = INSTALMENT_BYTES,
 ) -> DataFrame:
     """Deliver a whole table to the feed `<store>/_feeds/<name>` and return the view's result.
 
     The table arrives in instalments, which keeps batches at a size that the cluster can take. The
     stream is stopped after each and resumed from its saved progress for the next.
     """
+    instalments = max(MIN_INSTALMENTS, -(-_stored_bytes(table) // instalment_bytes))
     inbox = store.folder / "_feeds" / name
     inbox.create()
     view = make_view(read_feed(store.spark, inbox.path, table.schema), store)

@@ -13,8 +13,6 @@ from samefirm.sources.tables import Source, open_sources
 from samefirm.streaming import views
 from samefirm.streaming.feeds import backfill
 
-INSTALMENTS = 3
-
 
 def _fill(
     spark: SparkSession,
@@ -24,7 +22,7 @@ def _fill(
     make_view: Callable[[DataFrame, Store], views.View],
 ) -> DataFrame:
     rows = open_sources(spark, source).table(table)
-    return backfill(rows, table, store or Store.open(spark), make_view, INSTALMENTS)
+    return backfill(rows, table, store or Store.open(spark), make_view)
 
 
 def stream_contact_counts(

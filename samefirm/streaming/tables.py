@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from samefirm.operators.joins import not_matching
+from samefirm.operators.joins import matching, not_matching
 from samefirm.operators.ordering import first_rows
 from samefirm.sources.store import Store
 
@@ -86,3 +86,31 @@ class CountTable(ChangingTable):
     def _fold(self, copy: DataFrame, change_paths: list[str]) -> DataFrame:
         sums = [F.sum(count).alias(count) for count in copy.drop(*self.keys).columns]
         return copy.union(self.store.read(self.schema, change_paths)).groupBy(*self.keys).agg(*sums)
+
+
+class BucketedCopy:
+    """A fixed table, saved once in folders by the hash of `key` so that lookups read just a few."""
+
+    ROWS_PER_BUCKET = 250_000
+    MIN_BUCKETS, MAX_BUCKETS = 16, 16_384
+
+    def __init__(self, store: Store, name: str, rows: DataFrame, key: str):
+        self._key = key
+        if not store.versions(name):
+            wanted = max(rows.count() // self.ROWS_PER_BUCKET, self.MIN_BUCKETS)
+            self._buckets = min(wanted, self.MAX_BUCKETS)
+            dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            # The version tells later readers how many buckets there are.
+            store.commit(name, dealt.write.partitionBy("bucket").parquet, version=self._buckets)
+        self._buckets = max(store.versions(name))
+        schema = StructType(list(rows.schema)).add("bucket", "long")
+        self._rows = store.read(schema, [store.path(name)])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key is among the distinct `wanted` ones."""
+        buckets = [bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+        nearby = self._rows.where(F.col("bucket").isin(buckets)).drop("bucket")
+        return matching(nearby, wanted, [self._key])

@@ -19,9 +19,10 @@ from samefirm.operators.attributes import ROW_ATTRIBUTES
 from samefirm.operators.joins import matching, not_matching, stack
 from samefirm.operators.masters import DOMAIN
 from samefirm.policy import DEFAULT_POLICY, Policy
+from samefirm.session import RECOMMENDED_SETTINGS, STATE_STORE, unless_set
 from samefirm.sources.scratch import materialize, temporary_tables
 from samefirm.sources.store import Store
-from samefirm.streaming.tables import CountTable, KeyedTable
+from samefirm.streaming.tables import BucketedCopy, CountTable, KeyedTable
 
 MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
@@ -35,13 +36,17 @@ class View(ABC):
         self._stream = stream
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Go on from where the view last stopped; `trigger` is as in `DataStreamWriter.trigger`."""
+        """Go on from where the view last stopped; `trigger` is as in `DataStreamWriter.trigger`.
+
+        The state grows, so it is kept in RocksDB unless the session names another store.
+        """
         writer = (
             self._stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._store.folder.path}/_progress/{self._name}")
             .foreachBatch(self.apply)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with unless_set(self._store.spark, STATE_STORE, RECOMMENDED_SETTINGS[STATE_STORE]):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""
@@ -177,7 +182,10 @@ class DriftAlerts(View):
 
 
 class DomainOutcomes(View):
-    """Keeps each domain's rule outcome, deciding again only the domains that a batch touches."""
+    """Keeps each domain's rule outcome, deciding again only the domains that a batch touches.
+
+    The snapshot is saved by company and by domain, and a batch reads only the buckets it needs.
+    """
 
     _MEMBER = ("company_id", "primary_domain", "company_country", "company_status")
 
@@ -187,22 +195,23 @@ class DomainOutcomes(View):
         edits = changes.latest_edits(feed).select(*self._MEMBER, "deleted")
         super().__init__(store, "domain_outcomes", edits)
         self._policy = policy
-        self._snapshot = company.select(*self._MEMBER)
+        snapshot = company.select(*self._MEMBER).dropna(subset=DOMAIN).distinct()
+        self._by_company = BucketedCopy(store, "snapshot_by_company", snapshot, "company_id")
+        self._by_domain = BucketedCopy(store, "snapshot_by_domain", snapshot, "primary_domain")
         self._edits = KeyedTable(store, "domain_members", edits.schema, ["company_id"])
-        initial = masters.domain_outcomes(self._snapshot, policy)
+        initial = masters.domain_outcomes(snapshot, policy)
         self._outcomes = KeyedTable(store, self._name, initial.schema, DOMAIN)
         self._outcomes.start_from(initial)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         edited = self._edits.upsert(batch, batch_id)
-        former_members = stack([self._snapshot, self._edits.read(before_batch=batch_id)])
+        former = stack([self._by_company.look_up(edited), self._edits.read(before_batch=batch_id)])
         edits = self._edits.read()
-        members = stack(
-            [not_matching(self._snapshot, edits, ["company_id"]), edits.where(~F.col("deleted"))]
-        )
         with temporary_tables(self._store.spark) as keep:
-            touched = keep(changes.affected_domains(former_members, edited).dropna())
-            outcomes = masters.domain_outcomes(matching(members, touched, DOMAIN), self._policy)
+            touched = keep(changes.affected_domains(former, edited).dropna())
+            unedited = not_matching(self._by_domain.look_up(touched), edits, ["company_id"])
+            members = stack([unedited, matching(edits.where(~F.col("deleted")), touched, DOMAIN)])
+            outcomes = masters.domain_outcomes(members, self._policy)
             rows = touched.join(outcomes, DOMAIN, "left")
             self._outcomes.upsert(rows, batch_id, delete=F.isnull("outcome"))
 

@@ -4,7 +4,9 @@ import os
 import shutil
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from samefirm.plans.masters.jobs import master_all
 from samefirm.sources.schemas import SCHEMAS
 from samefirm.sources.tables import Sources
 from samefirm.streaming import views
-from samefirm.streaming.feeds import read_feed
+from samefirm.streaming.feeds import backfill, read_feed
 from samefirm.streaming.tables import CountTable, KeyedTable
 from tests.awkward import awkward_rows
 from tests.comparing import assert_matches_statement, rows
@@ -80,6 +82,34 @@ def test_a_file_written_weeks_before_it_arrives_still_counts(spark, source, stor
     assert rows(view.read(), "company_id") == [(1,), (2,)]
 
 
+def test_one_edit_reads_one_bucket_of_each_copy_of_the_snapshot(spark, source, store, tmp_path):
+    companies = [firm(n, domain=f"{n // 2}.test") for n in range(200)]
+    folder = source(company=companies, company_update=[edit(1, 0, firm(7, domain=None), "delete")])
+    (inbox := tmp_path / "inbox").mkdir()
+    feed = read_feed(spark, str(inbox), SCHEMAS["company_update"])
+    view = views.DomainOutcomes(feed, store, Sources.from_folder(spark, folder).company)
+
+    # Every file that the edit does not concern is deliberately corrupted.
+    unneeded = [Path(folder, "company.parquet")]
+    for copy in ("snapshot_by_company", "snapshot_by_domain"):
+        files = Path(store.path(copy)).rglob("*.parquet")
+        unneeded += [path for path in files if 7 not in pq.read_table(path)[0].to_pylist()]
+    assert len(unneeded) > 30
+    for path in unneeded:
+        path.write_bytes(b"corrupt")
+    shutil.copy(f"{folder}/company_update.parquet", inbox)
+    view.catch_up()
+    assert rows(view.read().where("live_companies != 2")) == [("3.test", "rule_1", 1, 1)]
+
+
+def test_a_backfill_comes_in_as_many_instalments_as_its_size_needs(spark, source, store):
+    folder = source(company_update=[edit(n, n, firm(n)) for n in range(8)])
+    quarter_of_it = Path(folder, "company_update.parquet").stat().st_size // 4 + 1
+    feed = Sources.from_folder(spark, folder).company_update
+    assert backfill(feed, "edits", store, views.CompanyState, quarter_of_it).count() == 8
+    assert len(store.versions("company_state_changes")) == 4
+
+
 def test_a_keyed_table_upserts_deletes_and_compacts(spark, store):
     def batch(*records):
         return spark.createDataFrame(records, "key string, value int").coalesce(1)

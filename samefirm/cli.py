@@ -5,9 +5,9 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
-from samefirm.plans.catalogue import all_jobs
+from samefirm.plans.catalogue import Job, all_jobs
 from samefirm.plans.outputs import register_views, saved_results
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.session import build_session
@@ -18,14 +18,21 @@ DEFAULT_JOB = "quarterly_consistency_run"
 
 
 def _add_policy_options(parser: argparse.ArgumentParser) -> None:
-    group = parser.add_argument_group("policy")
+    group = parser.add_argument_group("policy", "What is not given is as the job has it.")
     group.add_argument("--home-country", help="the country whose records are preferred as masters")
     group.add_argument("--default-contact-country", help="the country of contacts that state none")
     group.add_argument("--senior-levels", type=lambda text: tuple(text.split(",")), metavar="A,B")
     group.add_argument("--person-source", help="the trusted source of person positions")
     group.add_argument("--ignore-null-domains", action="store_true", help="never void any rule")
     group.add_argument("--strip-blank-codes", action="store_true", help="drop blank industry codes")
-    parser.set_defaults(**vars(DEFAULT_POLICY))
+    parser.set_defaults(**dict.fromkeys(vars(DEFAULT_POLICY)))
+
+
+def _table_and_name(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if not name:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form contact=contact_june")
+    return table, name
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -34,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     located.add_argument("--snapshot", default=DEFAULT_SNAPSHOT, help="a label such as 2026Q1")
 
     parser = argparse.ArgumentParser(prog="samefirm", description=__doc__)
+    parser.set_defaults(plain_files=False)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
     commands.add_parser("outputs", parents=[located], help="print where each output lies")
@@ -42,6 +50,17 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="a folder of <table>.parquet")
     source.add_argument("--source-database", help="a catalog database with the source tables")
+    run.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=_table_and_name,
+        metavar="TABLE=NAME",
+        help="a source table that is stored under another name",
+    )
+    run.add_argument("--further-columns", action="store_true", help="keep all company columns")
+    run.add_argument("--plain-files", action="store_true", help="write CSV without any escapes")
+    run.add_argument("--database", default="default", help="where a catalog run publishes")
     saved = run.add_mutually_exclusive_group()
     saved.add_argument("--rebuild", action="store_true", help="start a quarterly run afresh")
     saved.add_argument("--reuse", action="store_true", help="build on the snapshot's saved masters")
@@ -52,21 +71,33 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sources(store: Store, options: argparse.Namespace, policy: Policy) -> Sources:
     if options.source:
-        sources = Sources.from_folder(store.spark, options.source)
+        sources = Sources.from_folder(store.spark, options.source, **dict(options.table))
     else:
-        sources = Sources.from_catalog(store.spark, options.source_database)
-    return sources.reusing(saved_results(store, policy)) if options.reuse else sources
+        sources = Sources.from_catalog(store.spark, options.source_database, **dict(options.table))
+    if options.reuse:
+        sources = sources.reusing(saved_results(store, policy))
+    return sources.with_further_columns() if options.further_columns else sources
+
+
+def _policy(job: Job, options: argparse.Namespace) -> Policy:
+    """The job's own policy, changed only in what the options state."""
+    own = inspect.signature(job).parameters.get("policy")
+    stated = {field.name: getattr(options, field.name) for field in fields(Policy)}
+    changes = {name: value for name, value in stated.items() if value is not None}
+    return replace(own.default if own else DEFAULT_POLICY, **changes)
 
 
 def _run(store: Store, options: argparse.Namespace) -> None:
     """Pass a job those options that it takes, and save its result unless it does so itself."""
     job = all_jobs()[options.job]
-    policy = Policy(**{field.name: getattr(options, field.name) for field in fields(Policy)})
+    policy = _policy(job, options)
     available = {
         "store": store,
         "output_dir": options.output,
         "snapshot": options.snapshot,
         "rebuild": options.rebuild,
+        "database": options.database,
+        "plain_files": options.plain_files,
         "policy": policy,
     }
     accepted = available.keys() & inspect.signature(job).parameters.keys()
@@ -89,7 +120,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("samefirm").setLevel(logging.INFO)
     try:
-        store = Store.open(build_session(), options.output, options.snapshot)
+        store = Store.open(build_session(), options.output, options.snapshot, options.plain_files)
         if options.command == "run":
             _run(store, options)
     except ValueError as refusal:

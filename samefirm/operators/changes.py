@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from samefirm.functions.aggregates import labels_that_hold
 from samefirm.operators import masters
 from samefirm.operators.joins import matching, not_matching, split_join, stack
-from samefirm.operators.masters import DOMAIN
+from samefirm.operators.masters import DOMAIN, NullDomains
 from samefirm.operators.ordering import sliced, with_neighbour
 from samefirm.policy import DEFAULT_POLICY, RULE_3, Policy
-from samefirm.sources.schemas import COMPANY_ATTRIBUTES, COMPANY_COLUMNS
+from samefirm.sources.schemas import COMPANY_ATTRIBUTES
 
 # A company's edits take effect in this order, whenever they arrive.
 EDIT_ORDER = ("changed_at", "update_id")
@@ -123,12 +123,12 @@ def refreshed_masters(
     Rules 1 and 2 are carried over outside the `affected_domains`. Rule 3 follows companies, not
     domains: its rows are carried over for the unedited companies that still win somewhere.
     """
-    if masters.later_rules_voided(company, policy):
-        return masters.master_rows(company, None, policy)
-    if masters.later_rules_voided(master, policy):
+    null_domains = masters.effect_of_null_domains(company, policy)
+    decisions = masters.in_force(decisions, null_domains)
+    if null_domains is NullDomains.VOID_LATER_RULES or masters.later_rules_voided(master, policy):
         return masters.master_rows(company, decisions, policy)
 
-    master = master.select(*COMPANY_COLUMNS, "rule_name")
+    master = master.select(*company.columns, "rule_name")
     by_rule3 = F.col("rule_name") == RULE_3
     winners = masters.winners_of(decisions)
     unedited_winners = not_matching(winners, edits, ["company_id"])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import sorted_set
 from samefirm.functions.values import is_live
-from samefirm.operators.joins import matching, split_join, stack
+from samefirm.operators.joins import fan_out_join, matching, split_join, stack
+from samefirm.operators.ordering import top_rows
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.scratch import Keep, materialize
 
@@ -19,6 +20,9 @@ FLAG_NOT_SET = "0"
 
 MARKET = ("domain", "country")
 
+# How many of its largest markets a company can share work on. It bounds an array, not the result.
+SHARED_STEPS = 8
+
 
 def valid_contacts(contact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Contacts that are neither suspended nor deleted, each row placed in one country.
@@ -115,75 +119,82 @@ def with_contact_counts(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
     return counted.fillna(0, ["hvc", "hvc_mgr_plus"])
 
 
-def _contacts_across_domains(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
-    """`hvc`: the distinct contacts in all counted holdings of each company.
+def sightings(contact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The distinct `contactid` and market of the valid contacts, which is all the lookup needs."""
+    contacts = valid_contacts(contact, policy).where(F.isnotnull("domain"))
+    return contacts.select("contactid", *MARKET).distinct()
+
+
+def _steps(sized: DataFrame) -> DataFrame:
+    """Every market of a company but its largest, with the `step` in which it is added.
 
-    A company takes the ready total of its largest holding. Only the contacts of its smaller ones
-    are looked at one by one, to count those that are new. Companies with the same two holdings
-    form one territory, for which that is done once.
+    A step is a market and the larger ones before it. It names no company, so all companies that
+    begin with the same markets share it. Those beyond SHARED_STEPS are added in one last step.
     """
-    holding = F.struct("hvc", "domain", "countries")
-    on_its_own = F.when(F.count("*") > 2, F.col("company_id"))
-    territories = holdings.groupBy("company_id").agg(
-        F.struct(F.max(holding).alias("main"), F.min(holding), on_its_own).alias("territory")
+    market = F.struct("contacts", *MARKET)
+    leading = (
+        top_rows(sized, ["company_id"], [market.desc()], SHARED_STEPS)
+        .groupBy("company_id")
+        .agg(sorted_set(market).alias("leading"))
+        .where(F.size("leading") > 1)
     )
-    side_markets = (
-        split_join(holdings, territories, ["company_id"])
-        .where(F.col("domain") != F.col("territory.main.domain"))
-        .select("territory", "domain", F.explode("countries").alias("country"))
-        .distinct()
+    is_leading = F.array_contains("leading", market)
+    step = F.struct(
+        F.filter("leading", lambda other: other > market).alias("earlier"),
+        F.when(is_leading, market).alias("market"),
+        F.when(~is_leading, F.col("company_id")).alias("rest_of"),
     )
-    met = split_join(contacts, side_markets, MARKET)
-    met = met.select("territory", "contactid", "territory.main.domain").distinct()
-    is_in_main = F.array_contains("territory.main.countries", F.col("country"))
-    newcomers = (
-        split_join(met, contacts, ["contactid", "domain"], "left")
-        .groupBy("contactid", "territory")
-        .agg(F.count_if(is_in_main).alias("rows_in_main"))
-        .groupBy("territory")
-        .agg(F.count_if(F.col("rows_in_main") == 0).alias("new"))
+    stepped = split_join(sized, leading, ["company_id"]).withColumn("step", step)
+    return stepped.where(F.size("step.earlier") > 0).select("company_id", *MARKET, "step")
+
+
+def _repeats(steps: DataFrame, seen: DataFrame) -> DataFrame:
+    """For each of the `_steps` of a company, how many `repeats` of a contact it adds."""
+    roamers = seen.groupBy("contactid").count().where(F.col("count") > 1)
+    roaming = matching(seen, roamers, ["contactid"])
+    met = fan_out_join(roaming, steps.drop("company_id").distinct(), MARKET)
+    visit = ["step", "contactid", F.struct(*MARKET).alias("met_in")]
+    looked_up = split_join(
+        met.select(*visit).select("*", F.inline("step.earlier")),
+        roaming.withColumn("known", F.lit(1)),
+        ["contactid", *MARKET],
+        "left",
     )
-    return split_join(territories, newcomers, ["territory"], "left").select(
-        "company_id", (F.col("territory.main.hvc") + F.zeroifnull("new")).alias("hvc")
+    times_met = F.count("*") / F.size("step.earlier")
+    per_step = (
+        looked_up.groupBy("step", "contactid")
+        .agg((times_met.cast("bigint") - 1 + F.zeroifnull(F.max("known"))).alias("repeats"))
+        .groupBy("step")
+        .agg(F.sum("repeats").alias("repeats"))
     )
+    return split_join(steps.select("company_id", "step").distinct(), per_step, ["step"])
 
 
-def contact_counts(
-    markets: DataFrame,
-    contact: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-    keep: Keep = materialize,
-) -> DataFrame:
-    """`hvc`: the distinct contacts in all `live_markets` of each company.
+def contact_counts(markets: DataFrame, seen: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """`hvc`: the distinct contacts among the `sightings` in all `live_markets` of each company.
 
-    Nearly all companies are in one market and take its total. The few in several must not count a
-    contact twice, and are worked out on just the contacts near them.
+    A company adds up the totals of its markets, from the largest down, and takes off the contacts
+    that it meets again. Only contacts with several markets can be met again, those of a company's
+    largest market are never listed for it, and companies with the same large markets share that
+    work. So the contacts of a shared host are not looked at once per company.
     """
-    contacts = valid_contacts(contact, policy).drop("origin")
-    members = markets.toDF("company_id", *MARKET)
-    totals = split_join(members, market_contacts(contacts), MARKET, "left")
-    widespread = markets.groupBy("company_id").count().where(F.col("count") > 1)
-    holdings = keep(holdings_of(matching(markets, widespread, ["company_id"])))
-    nearby = keep(contacts_near(holdings, contacts).distinct())
-    combined = _contacts_across_domains(keep(with_contact_counts(holdings, nearby)), nearby)
-    return (
-        stack([totals, combined])
-        .groupBy("company_id")
-        .agg(F.coalesce(F.sum("hvc"), F.sum("contacts"), F.lit(0)).alias("hvc"))
-    )
+    totals = seen.groupBy(*MARKET).agg(F.count("*").alias("contacts"))
+    sized = split_join(markets.toDF("company_id", *MARKET), totals, MARKET, "left")
+    repeats = _repeats(keep(_steps(sized.where(F.col("contacts") > 0))), seen)
+    added, taken_off = (F.zeroifnull(F.sum(count)) for count in ("contacts", "repeats"))
+    return stack([sized, repeats]).groupBy("company_id").agg((added - taken_off).alias("hvc"))
 
 
 def people_counts(
     markets: DataFrame,
-    contact: DataFrame,
+    seen: DataFrame,
     person_position: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     keep: Keep = materialize,
 ) -> DataFrame:
     """One row per company of the `live_markets`, with its `hvc` and `mvc`; 0 if it has none."""
     persons = person_counts(person_position, policy).select("company_id", "mvc")
-    contacts = contact_counts(markets, contact, policy, keep)
-    return contacts.join(persons, "company_id", "left").fillna(0)
+    return contact_counts(markets, seen, keep).join(persons, "company_id", "left").fillna(0)
 
 
 def contact_lookup(markets: DataFrame, people: DataFrame) -> DataFrame:

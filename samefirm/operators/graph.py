@@ -1,4 +1,4 @@
-"""Graph algorithms whose number of passes grows with the logarithm of the graph, not its depth.
+"""Graph algorithms. Components and roots take a logarithmic number of passes.
 
 Each pass is a few joins and aggregations and ends in a temporary table, so plans stay short and a
 lost executor costs at most one pass.
@@ -7,8 +7,8 @@ lost executor costs at most one pass.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.operators.joins import split_join, stack
-from samefirm.sources.scratch import materialize, temporary_tables
+from samefirm.operators.joins import matching, split_join, stack
+from samefirm.sources.scratch import Keep, materialize, temporary_tables
 
 _ENDS = ("a", "b")
 
@@ -62,6 +62,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return split_join(labels, components, ["label"]).drop("label")
 
 
+def ring_nodes(links: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """Each `node` of the directed two-column `links` that lies on a ring or between two.
+
+    Each pass cuts the loose ends off all chains, and works only on what the last one left.
+    """
+    links, before = keep(links.toDF(*_ENDS).distinct()), None
+    while (now := links.count()) not in (0, before):
+        reached, left = links.select("b").toDF("a"), links.select("a").toDF("b")
+        inner = matching(matching(links, reached.distinct(), ["a"]), left.distinct(), ["b"])
+        links, before = keep(inner), now
+    return links.select(F.col("a").alias("node")).distinct()
+
+
 def _look_twice_as_far(reach: DataFrame) -> DataFrame:
     """Let each node that is not yet `at_root` jump to its `ancestor`'s ancestor."""
     onward = reach.select(

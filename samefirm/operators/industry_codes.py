@@ -4,33 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import joined, sorted_set
+from samefirm.functions.text import quoted
 from samefirm.operators.joins import split_join
 
 
-def code_sets(company_naics: DataFrame, *, strip_blank: bool = True) -> DataFrame:
+def code_sets(company_naics: DataFrame) -> DataFrame:
     """The sorted distinct `codes` of each company with code rows; a classification has few."""
-    code = F.nullif(F.col("naics"), F.lit("")) if strip_blank else F.col("naics")
-    return company_naics.groupBy("company_id").agg(sorted_set(code).alias("codes"))
+    return company_naics.groupBy("company_id").agg(sorted_set("naics").alias("codes"))
 
 
-def code_lists(company_naics: DataFrame, *, strip_blank: bool) -> DataFrame:
-    """The same codes as one text `naics`, which is '' if none of the code rows counts."""
-    sets = code_sets(company_naics, strip_blank=strip_blank)
-    return sets.select("company_id", joined("codes").alias("naics"))
+def real_code_sets(company_naics: DataFrame) -> DataFrame:
+    """The `code_sets` without the blank code."""
+    return code_sets(company_naics).withColumn("codes", F.array_remove("codes", ""))
 
 
-def fill_code_lists(rows: DataFrame, company_naics: DataFrame, *, strip_blank: bool) -> DataFrame:
+def code_lists(sets: DataFrame, *, strip_blank: bool) -> DataFrame:
+    """The `code_sets` as one text `naics`, which is '' if none of the code rows counts."""
+    codes = F.array_remove("codes", "") if strip_blank else F.col("codes")
+    return sets.select("company_id", joined(codes).alias("naics"))
+
+
+def fill_code_lists(rows: DataFrame, sets: DataFrame, *, strip_blank: bool) -> DataFrame:
     """Give the rows a nullable `naics` column if they lack one, and fill it where it is null."""
     if "naics" not in rows.columns:
         rows = rows.withColumn("naics", F.lit(None).cast("string"))
-    lists = code_lists(company_naics, strip_blank=strip_blank).withColumnRenamed("naics", "listed")
+    lists = code_lists(sets, strip_blank=strip_blank).withColumnRenamed("naics", "_listed")
     merged = split_join(rows, lists, ["company_id"], "left")
-    return merged.withColumn("naics", F.coalesce("naics", "listed")).select(*rows.columns)
+    filled = merged.withColumn("naics", F.coalesce("naics", "_listed"))
+    return filled.select(*map(quoted, rows.columns))
 
 
 def code_changes(pairs: DataFrame, company_naics: DataFrame) -> DataFrame:
     """What each `company_id` gains and loses by taking the codes of its `master_company_id`."""
-    sets = code_sets(company_naics)
+    sets = real_code_sets(company_naics)
     both = split_join(pairs, sets.toDF("company_id", "held"), ["company_id"], "left")
     master_sets = sets.toDF("master_company_id", "offered")
     both = split_join(both, master_sets, ["master_company_id"], "left")

@@ -1,27 +1,41 @@
 """Questions to ask of a master table before its values are spread."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import joined, sorted_set
+from samefirm.functions.text import quoted
 from samefirm.functions.values import is_live, is_whitelisted
 from samefirm.operators.attributes import ROW_ATTRIBUTES, offered_values
 from samefirm.operators.joins import matching, split_join, stack
 from samefirm.operators.masters import DOMAIN
 from samefirm.policy import RULE_3, RULES
-from samefirm.sources.schemas import LOCATION_COLUMNS
+from samefirm.sources.schemas import COMPANY_COLUMNS, LOCATION_COLUMNS
+from samefirm.sources.scratch import Keep, materialize
 
 
 def duplicated_domains(master: DataFrame) -> DataFrame:
-    """The domains whose master rows differ in more than their location."""
-    records = master.dropna(subset=DOMAIN).drop(*LOCATION_COLUMNS).distinct()
+    """The domains whose master rows differ in any column but those of their location."""
+    rows = master.dropna(subset=DOMAIN).drop(*LOCATION_COLUMNS)
+    # Unlike `distinct`, grouping also compares maps.
+    records = rows.groupBy(*map(quoted, rows.columns)).agg(F.lit(1))
     return records.groupBy(*DOMAIN).count().where(F.col("count") > 1).select(*DOMAIN)
 
 
+def with_duplicate_flag(master: DataFrame) -> DataFrame:
+    """Add `duplicated`: whether the row is on one of the `duplicated_domains`."""
+    flags = duplicated_domains(master).withColumn("duplicated", F.lit(True))
+    flagged = split_join(master, flags, DOMAIN, "left")
+    flag = F.isnotnull("duplicated").alias("duplicated")
+    return flagged.select(*map(quoted, master.columns), flag)
+
+
 def duplicate_masters(master: DataFrame, limit: int = 1000) -> DataFrame:
     """The first master rows of the `duplicated_domains`, ordered by domain and then all else."""
     rows = matching(master, duplicated_domains(master), DOMAIN)
-    return rows.orderBy(*DOMAIN, *rows.drop(*DOMAIN).columns).limit(limit)
+    order = [*DOMAIN, *COMPANY_COLUMNS, "rule_name"]
+    further = [F.to_json(F.struct(quoted(name))) for name in rows.drop(*order).columns]
+    return rows.orderBy(*order, *further).limit(limit)
 
 
 def control_totals(master: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -172,28 +186,31 @@ def home_country_comparison(company: DataFrame) -> DataFrame:
     )
 
 
-def master_changes(prior_master: DataFrame, master: DataFrame) -> DataFrame:
-    """The domains whose master companies or strongest rule differ between two master tables."""
-
-    def summary(rows: DataFrame, side: str) -> DataFrame:
-        claims = rows.select(*DOMAIN, "company_id", "rule_name").dropna().distinct()
-        return claims.groupBy(*DOMAIN).agg(
-            joined(sorted_set("company_id").cast("array<string>")).alias(f"{side}_masters"),
-            F.min("rule_name").alias(f"{side}_rule"),
-        )
+def master_changes(
+    prior_master: DataFrame, master: DataFrame, keep: Keep = materialize
+) -> DataFrame:
+    """The domains whose master companies or strongest rule differ between two master tables.
 
+    The lists of masters are only built for the domains that turn out to have changed.
+    """
+    tables = {"prior": prior_master, "current": master}
+    rules = [F.min(f"{side}_rule").alias(f"{side}_rule") for side in tables]
+    both = stack(
+        rows.select(*DOMAIN, "company_id", F.col("rule_name").alias(f"{side}_rule"))
+        for side, rows in tables.items()
+    )
+    claims = keep(both.dropna(subset=DOMAIN).groupBy(*DOMAIN, "company_id").agg(*rules))
     change = (
-        F.when(F.isnull("prior_masters"), "gained")
-        .when(F.isnull("current_masters"), "lost")
-        .when(F.col("prior_masters") != F.col("current_masters"), "replaced")
-        .when(F.col("prior_rule") != F.col("current_rule"), "rule_changed")
-    )
-    both = summary(prior_master, "prior").join(summary(master, "current"), DOMAIN, "full")
-    return both.select(
-        *DOMAIN,
-        change.alias("change"),
-        "prior_masters",
-        "current_masters",
-        "prior_rule",
-        "current_rule",
-    ).dropna(subset=["change"])
+        F.when(F.count("prior_rule") == 0, "gained")
+        .when(F.count("current_rule") == 0, "lost")
+        .when(F.bool_or(F.isnull("prior_rule") | F.isnull("current_rule")), "replaced")
+        .when(F.min("prior_rule") != F.min("current_rule"), "rule_changed")
+    )
+    changed = claims.groupBy(*DOMAIN).agg(change.alias("change")).dropna()
+
+    def listed(side: str) -> Column:
+        companies = sorted_set(F.when(F.isnotnull(f"{side}_rule"), F.col("company_id")))
+        return F.nullif(joined(companies.cast("array<string>")), F.lit("")).alias(f"{side}_masters")
+
+    changed_claims = split_join(claims, changed, DOMAIN)
+    return changed_claims.groupBy(*DOMAIN, "change").agg(*map(listed, tables), *rules)

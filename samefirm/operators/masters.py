@@ -9,6 +9,7 @@ all domains, and contacts are counted only where several companies compete under
 """
 
 import logging
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,14 @@ DOMAIN = ["primary_domain"]
 UNCOVERED_HOME_OUTCOMES = ("blocked_by_foreign_whitelist", "us_only")
 
 
+class NullDomains(Enum):
+    """What the rows without a domain do to Rules 2 and 3; see `Policy.ignore_null_domains`."""
+
+    IGNORED = auto()
+    VOID_LATER_RULES = auto()
+    COMPETE = auto()
+
+
 def _at_home(policy: Policy) -> Column:
     return F.col("company_country") == policy.home_country
 
@@ -78,6 +87,32 @@ def later_rules_voided(company: DataFrame, policy: Policy = DEFAULT_POLICY) -> b
     return voided
 
 
+def effect_of_null_domains(company: DataFrame, policy: Policy = DEFAULT_POLICY) -> NullDomains:
+    """How rows without a domain bear on the later rules, which exclude domains as NOT IN does.
+
+    No domain is known to be outside a list that has a null, and even null is outside an empty one.
+    So a Rule 1 row without a domain voids both rules. If neither Rule 1 nor 2 chooses anything, an
+    active home row without a domain voids Rule 3. And if there is no live home row at all, the
+    whitelisted rows without a domain compete under Rule 3 as one more domain.
+    """
+    if policy.ignore_null_domains:
+        return NullDomains.IGNORED
+    nameless = F.isnull("primary_domain")
+    kinds = map(F.count_if, [is_live(), is_whitelisted(), nameless, nameless & is_whitelisted()])
+    home_rows = company.where(_at_home(policy) & is_live())
+    [(any_live, any_listed, any_nameless, nameless_listed)] = home_rows.agg(*kinds).collect()
+    if not any_live:
+        return NullDomains.COMPETE
+    if nameless_listed or (any_nameless and not any_listed and _lacks_rule2(company, policy)):
+        log.warning("A live home row has no domain, so Rules 2 and 3 are void")
+        return NullDomains.VOID_LATER_RULES
+    return NullDomains.IGNORED
+
+
+def _lacks_rule2(company: DataFrame, policy: Policy) -> bool:
+    return domain_outcomes(company, policy).where(F.col("outcome") == "rule_2").isEmpty()
+
+
 def domains_left_by_rule1(
     company: DataFrame, outcomes: tuple[str, ...], policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -129,11 +164,11 @@ def decide_domains(
     """The domains of Rules 2 and 3, with their `outcome` and, for Rule 3, the `winner_id`.
 
     A decision rests on the domain's own rows alone, so it stays valid until one of them changes.
+    The rows without a domain are decided as one more, in case that comes to be `in_force`.
     """
     unopposed = only_value(F.when(is_whitelisted(), F.col("company_id"))).alias("winner_id")
     domains = keep(
         company.where(is_live())
-        .dropna(subset=DOMAIN)
         .groupBy(*DOMAIN)
         .agg(_outcome(policy), unopposed)
         .where(F.col("outcome").isin("rule_2", "rule_3"))
@@ -143,7 +178,9 @@ def decide_domains(
     settled = domains.where(~is_contested).withColumn(
         "winner_id", F.when(by_rule3, F.col("winner_id"))
     )
-    contenders = matching(company.where(is_whitelisted()), domains.where(is_contested), DOMAIN)
+    contenders = matching(
+        company.where(is_whitelisted()), domains.where(is_contested), DOMAIN, nulls_match=True
+    )
     counts = rule3_coverage(contenders, contact, person_position, policy, keep)
     winners = first_rows(counts, DOMAIN, _rule3_order()).select(
         *DOMAIN, F.lit("rule_3").alias("outcome"), F.col("company_id").alias("winner_id")
@@ -151,6 +188,13 @@ def decide_domains(
     return settled.unionByName(winners)
 
 
+def in_force(decisions: DataFrame, null_domains: NullDomains) -> DataFrame:
+    """Those of the decisions of `decide_domains` that count."""
+    if null_domains is NullDomains.VOID_LATER_RULES:
+        return decisions.limit(0)
+    return decisions if null_domains is NullDomains.COMPETE else decisions.dropna(subset=DOMAIN)
+
+
 def rule2_domains_of(decisions: DataFrame) -> DataFrame:
     """The domains that Rule 2 covers."""
     return decisions.where(F.col("outcome") == "rule_2").select(*DOMAIN)
@@ -180,17 +224,12 @@ def rule3_rows(company: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def master_rows(
-    company: DataFrame, decisions: DataFrame | None, policy: Policy = DEFAULT_POLICY
+    company: DataFrame, decisions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The company rows that are masters, with their `rule_name`.
-
-    `decisions` come from `decide_domains`; pass None if the later rules are void.
-    """
-    by_rule = [rule1_rows(company, policy)]
-    if decisions is not None:
-        by_rule.append(rule2_rows(company, rule2_domains_of(decisions), policy))
-        by_rule.append(rule3_rows(company, winners_of(decisions)))
-    return stack(by_rule)
+    """The company rows that are masters by the decisions `in_force`, with their `rule_name`."""
+    by_rule2 = rule2_rows(company, rule2_domains_of(decisions), policy)
+    by_rule3 = rule3_rows(company, winners_of(decisions))
+    return stack([rule1_rows(company, policy), by_rule2, by_rule3])
 
 
 def select_masters(
@@ -201,7 +240,6 @@ def select_masters(
     keep: Keep = materialize,
 ) -> DataFrame:
     """Apply all three rules. A domain can have several masters, and a row two rules."""
-    if later_rules_voided(company, policy):
-        return master_rows(company, None, policy)
     decisions = decide_domains(company, contact, person_position, policy, keep)
-    return master_rows(company, decisions, policy)
+    null_domains = effect_of_null_domains(company, policy)
+    return master_rows(company, in_force(decisions, null_domains), policy)

@@ -9,7 +9,7 @@ from samefirm.functions.text import canonical_domain
 from samefirm.operators import propagation
 from samefirm.operators.attributes import LOGO
 from samefirm.operators.coverage import MARKET, market_contacts
-from samefirm.operators.industry_codes import code_sets
+from samefirm.operators.industry_codes import real_code_sets
 from samefirm.operators.joins import matching, split_join
 from samefirm.policy import DEFAULT_POLICY, Policy
 
@@ -158,7 +158,7 @@ def domain_consistency(company: DataFrame, company_naics: DataFrame) -> DataFram
             values.usable_logo().alias("logo_values"),
         )
     )
-    codes = code_sets(company_naics).where(F.size("codes") > 0).toDF("company_id", "naics_values")
+    codes = real_code_sets(company_naics).where(F.size("codes") > 0).toDF("company_id", "naics_values")
     compared = ["employee_values", "revenue_values", "logo_values", "naics_values"]
     return (
         split_join(rows, codes, ["company_id"], "left")

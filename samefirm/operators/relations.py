@@ -32,11 +32,12 @@ def master_relations(
     master: DataFrame, markets: DataFrame, company_relation: DataFrame
 ) -> DataFrame:
     """The edges that the `sibling_markets` should have: their masters', for their own country."""
-    governed = markets.select("company_country", *SEAT).distinct()
-    masters = as_masters(master).select(F.col("master_company_id").alias("company_id"), *SEAT)
-    in_office = split_join(masters.distinct(), governed, SEAT)
+    governed = markets.groupBy(*SEAT).agg(F.collect_set("company_country").alias("countries"))
+    seats = as_masters(master).select(F.col("master_company_id").alias("company_id"), *SEAT)
     own_edges = company_relation.drop("relationship_country").distinct()
-    edges = fan_out_join(own_edges, in_office, ["company_id"])
+    per_seat = fan_out_join(own_edges, seats.distinct(), ["company_id"]).drop("company_id")
+    edges = split_join(per_seat.distinct(), governed, SEAT)
+    edges = edges.withColumn("company_country", F.explode("countries"))
     return _labelled(edges.withColumn("relationship_country", F.col("company_country")), "master")
 
 

@@ -1,172 +1,205 @@
-"""Deliver and ingest corrections over and over until none is left to deliver.
+"""Deliver and ingest corrections over and over until ingesting can change nothing more.
 
 One cycle is not enough: a company that is corrected as a sibling on one domain may be the master
 of another. Blind repetition, though, never ends. A record between two masters that disagree would
-flip for ever, and fractions of a unit, blank codes and edges with a null are delivered anew
-however often they are ingested. So here
+flip for ever, and masters that correct each other in a ring would pass their values round. So
 
-* a value is held back if its target is offered any other, even the one that it holds;
-* only what ingestion can change is compared: whole units, real codes and insertable edges;
-* corrections that come back exactly as in an earlier cycle, because masters correct each other in
-  a ring, are held back too. There are finitely many sets of corrections, so the loop always ends.
+* a target takes a value that all its masters offer or, failing that, all its leading masters;
+* a target on a ring, or between two, takes a value only if it has none.
+
+All other targets form a graph without circles, so the cycles end with its longest chain. A cycle
+looks only at the targets whose masters have just changed, and the tables are rewritten only once.
+What a run on the settled tables still delivers is listed by `left_over`, with the reason.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.functions.aggregates import only_value
+from samefirm.functions.aggregates import LIST_SEPARATOR, only_value
 from samefirm.functions.values import revenue_text, revenue_units
-from samefirm.operators import ingestion, propagation, relations
-from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, REVENUE, Attribute
-from samefirm.operators.industry_codes import fill_code_lists
-from samefirm.operators.joins import split_join
+from samefirm.operators import ingestion, propagation, relations, shortcuts
+from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, REVENUE, offered_values
+from samefirm.operators.graph import ring_nodes
+from samefirm.operators.joins import matching, not_matching, split_join, stack
+from samefirm.operators.propagation import DELIVERY_ADDRESS, MEETING_POINT, SEAT, VALUE_TARGET
 from samefirm.sources.scratch import Keep, materialize
 
-# The columns that make a row a master. No correction changes them.
-_STANDING = ("company_id", "primary_domain", "company_country", "company_status")
-
 # Revenue as it survives ingestion: in whole units, and never 0, which would be read as unknown.
 _WHOLE_REVENUE = replace(REVENUE, offered=lambda: F.nullifzero(revenue_units()), unrounded=None)
-_ROW_ATTRIBUTES = (EMPLOYEE_COUNT, _WHOLE_REVENUE, LOGO)
+_ATTRIBUTES = (EMPLOYEE_COUNT, _WHOLE_REVENUE, LOGO, NAICS)
 
 
 class Tally(NamedTuple):
-    """How many corrections of one kind a cycle ingested, and how many it had to hold back."""
+    """How many corrections of one kind a cycle ingested."""
 
     cycle: int
     attribute: str
     delivered: int
-    held_back: int
 
 
 class Settlement(NamedTuple):
-    """A settled table, the targets whose corrections remain held back, and each cycle's tallies."""
+    """The final `value` of each corrected `target`, the targets on rings, and the tallies."""
 
-    table: DataFrame
-    held_back: DataFrame
+    values: DataFrame
+    rings: DataFrame
     tallies: list[Tally]
 
 
-class _Digest(NamedTuple):
-    """A cycle's corrections of one kind: how many are due and agreed, and a checksum of them."""
+def _target() -> Column:
+    """What a value is ingested into: a company for industry codes, and an address for all else."""
+    for_codes = F.col("attribute") == NAICS.name
+    address = [F.when(~for_codes, F.col(own)).alias(name) for own, name in DELIVERY_ADDRESS.items()]
+    company = F.when(for_codes, F.col("company_id")).alias("company_id")
+    return F.struct("attribute", *address, company).alias("target")
+
 
-    due: int = 0
-    agreed: int = 0
-    checksum: int = 0
+def _with_leads(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    master = ["primary_domain", "master_company_id"]
+    leading = leaders.select("primary_domain", "company_id", F.lit(True)).toDF(*master, "leads")
+    return split_join(rows, leading, master, "left").fillna(False, ["leads"])
 
 
-def _digests(due: DataFrame, attributes: Sequence[str]) -> dict[str, _Digest]:
-    summaries = due.groupBy("attribute").agg(
-        F.count("*"), F.count_if("agreed"), F.bit_xor(F.xxhash64(*due.columns))
+def _offered(master: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Master records, each with its own `target`, even where they have no value to offer yet."""
+    rows = master.select("*", offered_values(_ATTRIBUTES)).select("*", _target())
+    records = propagation.as_masters(rows).withColumnsRenamed(
+        {"value": "new_value", "unrounded": "new_unrounded"}
     )
-    found = {attribute: _Digest(*numbers) for attribute, *numbers in summaries.collect()}
-    return {attribute: found.get(attribute, _Digest()) for attribute in attributes}
+    records = records.select(*MEETING_POINT, "master_company_id", "target", *propagation.NEW)
+    return _with_leads(records.dropna(subset=SEAT).distinct(), leaders)
 
 
-def _until_stable(
-    table: DataFrame,
-    attributes: Sequence[str],
-    find_due: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    keep: Keep,
-) -> Settlement:
-    """Alternate `find_due`, whose rows have an `attribute` and a flag `agreed`, with `merge`."""
-    tallies, seen = [], set()
-    for cycle in count(1):
-        due, unsettled = keep(find_due(table)), []
-        for attribute, digest in _digests(due, attributes).items():
-            delivered = 0 if digest in seen else digest.agreed
-            seen.add(digest)
-            tallies.append(Tally(cycle, attribute, delivered, digest.due - delivered))
-            if delivered:
-                unsettled.append(attribute)
-        if not unsettled:
-            break
-        table = keep(merge(table, due.where(F.col("agreed") & F.col("attribute").isin(unsettled))))
-    reason = F.when(F.col("agreed"), "circular").otherwise("disputed")
-    return Settlement(table, due.withColumn("reason", reason).drop("agreed"), tallies)
+def _rings(held: DataFrame, offered: DataFrame, keep: Keep) -> DataFrame:
+    """The targets whose value can come back to them.
 
-
-def _due_values(
-    sibling_rows: DataFrame,
-    master: DataFrame,
-    attributes: Sequence[Attribute],
-    target: Sequence[str],
-) -> DataFrame:
-    offers = propagation.offers(
-        propagation.sibling_records(sibling_rows, attributes),
-        propagation.master_records(master, attributes),
+    Only targets that are both master and sibling pass values on. They are linked by way of their
+    seats, the leader's and its rivals' apart, so there are no more links than records.
+    """
+    givers = keep(matching(offered, held.select("target").distinct(), ["target"]))
+    seats = givers.groupBy(*MEETING_POINT, "leads").agg(
+        only_value("master_company_id").alias("sole_master")
     )
-    return (
-        offers.withColumnsRenamed(propagation.DELIVERY_ADDRESS)
-        .groupBy(*target)
-        .agg(only_value("new_value").alias("value"), F.bool_or("due").alias("due"))
-        .where("due")
-        .select(*target, "value", F.isnotnull("value").alias("agreed"))
+    takers = split_join(held, seats, MEETING_POINT)
+    takers = takers.where(~F.col("sole_master").eqNullSafe(F.col("company_id")))
+    target, seat = F.xxhash64(F.to_json("target")), F.xxhash64(*MEETING_POINT, "leads")
+    on_rings = ring_nodes(givers.select(target, seat).union(takers.select(seat, target)), keep)
+    found = matching(givers.withColumn("node", target), on_rings, ["node"])
+    return keep(found.select("target", F.lit(True).alias("on_ring")).distinct())
+
+
+def _with_values(records: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    updated = split_join(records, values, ["target"], "left")
+    return updated.withColumn(column, F.coalesce("value", column)).drop("value")
+
+
+def _accepted(held: DataFrame, offered: DataFrame, rings: DataFrame, keep: Keep) -> DataFrame:
+    """The `value` that each `target` of the sibling records takes in this cycle, if any."""
+    usable = offered.dropna(subset=["new_value"])
+    offers = propagation.offers(held, keep(shortcuts.deciding_offers(usable, ["leads"])), ["leads"])
+    by_leaders = only_value(F.when(F.col("leads"), F.col("new_value")))
+    verdicts = offers.groupBy("target").agg(
+        F.coalesce(only_value("new_value"), by_leaders).alias("value"),
+        only_value("old_value").alias("held"),
+        F.bool_or(F.coalesce("old_value", F.lit("")) == "").alias("has_gap"),
     )
+    differs = ~F.col("held").eqNullSafe(F.col("value"))
+    ringed = split_join(verdicts.dropna(subset=["value"]), rings, ["target"], "left")
+    taking = ringed.where(F.col("has_gap") | (differs & F.isnull("on_ring")))
+    return taking.select("target", "value")
 
 
-def settle_values(company: DataFrame, master: DataFrame, keep: Keep = materialize) -> Settlement:
-    """Settle the employee counts, revenues and logos of the company table."""
-    standing = master.select(*_STANDING, "rule_name").distinct()
-
-    def find_due(rows: DataFrame) -> DataFrame:
-        masters = keep(split_join(rows, standing, _STANDING, nulls_match=True))
-        sibling_rows = propagation.siblings(rows, masters)
-        return _due_values(sibling_rows, masters, _ROW_ATTRIBUTES, propagation.VALUE_TARGET)
-
-    def merge(rows: DataFrame, values: DataFrame) -> DataFrame:
-        updated = {
-            "employee_count": F.coalesce("new_employee_count", "employee_count"),
-            "actual_revenue": F.coalesce(revenue_text(F.col("new_revenue")), "actual_revenue"),
-            "logo_url": F.coalesce("new_logo", "logo_url"),
-        }
-        return ingestion.with_new_values(rows, values).withColumns(updated).select(*rows.columns)
-
-    names = [attribute.name for attribute in _ROW_ATTRIBUTES]
-    return _until_stable(company, names, find_due, merge, keep)
-
-
-def settle_codes(
-    company_naics: DataFrame, company: DataFrame, master: DataFrame, keep: Keep = materialize
+def settle_values(
+    sibling_rows: DataFrame, master: DataFrame, leaders: DataFrame, keep: Keep = materialize
 ) -> Settlement:
-    """Settle the table of industry codes."""
-    standing = master.select(*_STANDING, "rule_name").distinct()
-    sibling_rows = keep(propagation.siblings(company.select(*_STANDING, "primary_name"), master))
+    """Settle the employee counts, revenues, logos and industry codes.
+
+    `sibling_rows` and `master` have code lists without blanks; `leaders` are the leading masters.
+    """
+    held = keep(propagation.sibling_records(sibling_rows, _ATTRIBUTES).select("*", _target()))
+    offered = keep(_offered(master, leaders))
+    rings, tallies = _rings(held, offered, keep), []
+    values = taken = keep(_accepted(held, offered, rings, keep))
+    for cycle in count(1):
+        delivered = taken.groupBy("target.attribute").count().collect()
+        if not delivered:
+            break
+        tallies += [Tally(cycle, *tally) for tally in delivered]
+        changed = matching(offered, taken, ["target"]).select(*MEETING_POINT).distinct()
+        reached = matching(held, changed, MEETING_POINT).select("target").distinct()
+        pending = keep(_with_values(matching(held, reached, ["target"]), values, "old_value"))
+        offers = matching(offered, pending.select(*MEETING_POINT).distinct(), MEETING_POINT)
+        taken = keep(_accepted(pending, _with_values(offers, values, "new_value"), rings, keep))
+        values = keep(stack([not_matching(values, taken, ["target"]), taken]))
+    return Settlement(values, rings, tallies)
+
 
-    def find_due(codes: DataFrame) -> DataFrame:
-        return _due_values(
-            fill_code_lists(sibling_rows, codes, strip_blank=True),
-            keep(fill_code_lists(standing, codes, strip_blank=True)),
-            [NAICS],
-            ["attribute", *propagation.CODE_TARGET],
-        )
+def settled_company(company: DataFrame, settlement: Settlement) -> DataFrame:
+    """The company table with the settled employee counts, revenues and logos."""
+    values = settlement.values.select("target.*", "value").where(F.col("attribute") != NAICS.name)
+    updated = {
+        "employee_count": F.coalesce("new_employee_count", "employee_count"),
+        "actual_revenue": F.coalesce(revenue_text(F.col("new_revenue")), "actual_revenue"),
+        "logo_url": F.coalesce("new_logo", "logo_url"),
+    }
+    return ingestion.with_new_values(company, values).withColumns(updated).select(*company.columns)
 
-    def merge(codes: DataFrame, lists: DataFrame) -> DataFrame:
-        return ingestion.merge_codes(codes, lists).drop("replaced")
 
-    return _until_stable(company_naics, [NAICS.name], find_due, merge, keep)
+def settled_codes(company_naics: DataFrame, settlement: Settlement) -> DataFrame:
+    """The table of industry codes with the settled lists."""
+    lists = settlement.values.select("target.*", "value").where(F.col("attribute") == NAICS.name)
+    return ingestion.merge_codes(company_naics, lists).drop("replaced")
 
 
 def settle_relations(
     company_relation: DataFrame, company: DataFrame, master: DataFrame, keep: Keep = materialize
-) -> Settlement:
-    """Settle the relation table."""
+) -> tuple[DataFrame, list[Tally]]:
+    """The settled relation table. Edges are only added, so a cycle hands on just the newest."""
     markets = keep(relations.sibling_markets(company, master))
-
-    def find_due(edges: DataFrame) -> DataFrame:
-        expected = relations.master_relations(master, markets, edges)
+    parts, tallies = [company_relation], []
+    for cycle in count(1):
+        expected = relations.master_relations(master, markets, parts[-1])
         expected = expected.toDF(*relations.DELIVERY_COLUMNS).where(F.col("countryCode") != "")
-        return ingestion.lacking_edges(edges, expected, company).withColumns(
-            {"attribute": F.lit(relations.RELATIONSHIP), "agreed": F.lit(True)}
-        )
+        parts.append(keep(ingestion.lacking_edges(stack(parts), expected, company)))
+        if not (inserted := parts[-1].count()):
+            break
+        tallies.append(Tally(cycle, relations.RELATIONSHIP, inserted))
+    return stack(parts), tallies
 
-    def merge(edges: DataFrame, new_edges: DataFrame) -> DataFrame:
-        return edges.unionByName(new_edges.select(*edges.columns))
 
-    return _until_stable(company_relation, [relations.RELATIONSHIP], find_due, merge, keep)
+def left_over(
+    held: DataFrame, offered: DataFrame, edges: DataFrame, leaders: DataFrame, rings: DataFrame
+) -> DataFrame:
+    """Each distinct row that a run on the settled tables delivers, with the `reason` why it stays.
+
+    * blank_code: the lists differ only in the master's blank code, which siblings never count.
+    * rounding: the revenues differ by less than the unit in which they are delivered.
+    * rival_master: only a master that does not lead its domain offers the value.
+    * ring: the record's value would come back to the master that offers this one.
+    * dispute: leading masters offer the record different values.
+    * null_edge: one of the market's relations has a null, and so never counts as present.
+
+    `held` and `offered` are that run's records, and `edges` is its relationship delivery.
+    """
+    offers = propagation.offers(held, _with_leads(offered, leaders), ["leads"]).where("due")
+    ringed = split_join(offers.select("*", _target()), rings, ["target"], "left")
+    attribute, old, new = F.col("attribute"), F.col("old_value"), F.col("new_value")
+    causes = {
+        "blank_code": (attribute == NAICS.name) & (F.ltrim(new, F.lit(LIST_SEPARATOR)) == old),
+        "rounding": (attribute == REVENUE.name) & ((new == old) | (new == "0")),
+        "rival_master": ~F.col("leads"),
+        "ring": F.isnotnull("on_ring"),
+        "dispute": F.lit(True),
+    }
+    first_cause = F.coalesce(*[F.when(holds, at) for at, holds in enumerate(causes.values())])
+    values = (
+        ringed.withColumn("cause", first_cause)
+        .withColumnsRenamed({**DELIVERY_ADDRESS, "new_value": "value"})
+        .groupBy(*VALUE_TARGET, "value")
+        .agg(F.lit(list(causes))[F.max("cause")].alias("reason"))
+    )
+    labels = {"attribute": F.lit(relations.RELATIONSHIP), "reason": F.lit("null_edge")}
+    return stack([values, edges.withColumns(labels)])

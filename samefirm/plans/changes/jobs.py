@@ -89,9 +89,10 @@ def master_incremental_refresh(
         # Superseded edits count too: an earlier refresh may have acted on them.
         affected = store.save("affected_domains", changes.affected_domains(snapshot, feed))
         log.info("The edits affect %d domains", affected.dropna().count())
-        carried = not_matching(quarter.decisions, affected, DOMAIN)
-        redecided = quarter.with_company(matching(company, affected, DOMAIN)).decisions
-        decisions = save_decisions(store, carried.unionByName(redecided), policy, refreshed=True)
+        carried = not_matching(quarter.decisions, affected, DOMAIN, nulls_match=True)
+        revisited = quarter.with_company(matching(company, affected, DOMAIN, nulls_match=True))
+        quarter.decisions = carried.unionByName(revisited.decisions)
+        decisions = save_decisions(quarter, store, refreshed=True)
 
         refreshed = changes.refreshed_masters(master, company, decisions, affected, edits, policy)
         return store.save(MASTER, refreshed)

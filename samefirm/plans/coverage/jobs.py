@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefirm.operators import coverage, profiles, quality
 from samefirm.operators.joins import matching
-from samefirm.plans.outputs import save_lookup
+from samefirm.plans.outputs import LOOKUP, save_lookup
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.store import Store
@@ -25,8 +25,7 @@ def contact_counts(
 ) -> DataFrame:
     """The distinct valid contacts of each company of the footprint that has any."""
     quarter = Quarter.open(spark, source, policy)
-    counts = coverage.contact_counts(quarter.footprint, quarter.sources.contact, policy)
-    return counts.where(F.col("hvc") > 0)
+    return coverage.contact_counts(*quarter.footprint_and_sightings()).where(F.col("hvc") > 0)
 
 
 def person_counts(
@@ -48,10 +47,13 @@ def contact_lookup(
 
 
 def contact_lookup_count(
-    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, store: Store | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The number of rows that the contact lookup must have, which is that of the footprint."""
-    return sibling_footprint(spark, source, policy).agg(F.count("*").alias("n"))
+    """Count the rows of the saved contact lookup, which is built first if there is none."""
+    store = store or Store.open(spark)
+    if LOOKUP not in store.names():
+        contact_lookup(spark, source, store, policy)
+    return store.save(f"{LOOKUP}_count", store.load(LOOKUP).agg(F.count("*").alias("n")))
 
 
 def contact_country_attribution(

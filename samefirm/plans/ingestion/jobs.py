@@ -5,10 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.operators import ingestion, master_checks, settlement
-from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, ROW_ATTRIBUTES
-from samefirm.operators.joins import matching, stack
+from samefirm.operators import ingestion, master_checks, propagation, settlement
+from samefirm.operators.attributes import (
+    ALL_ATTRIBUTES,
+    EMPLOYEE_COUNT,
+    LOGO,
+    NAICS,
+    ROW_ATTRIBUTES,
+)
+from samefirm.operators.industry_codes import fill_code_lists
 from samefirm.operators.propagation import CODE_TARGET, VALUE_TARGET, as_delivered
+from samefirm.operators.relations import RELATIONSHIP
 from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
@@ -86,33 +93,59 @@ def residual_after_merge(
     )
 
 
+def _settle_values(quarter: Quarter) -> tuple[DataFrame, settlement.Settlement]:
+    master, keep = quarter.master, quarter.keep
+    leaders = keep(master_checks.leading_masters(master, quarter.people))
+    sides = propagation.siblings(quarter.sources.company, master), master
+    coded = [fill_code_lists(rows, quarter.code_sets, strip_blank=True) for rows in sides]
+    return leaders, settlement.settle_values(*coded, leaders, keep)
+
+
+def _cycles(tallies: list[settlement.Tally], held_back: DataFrame) -> DataFrame:
+    """The tallies, and for each kind a last cycle that can ingest none of what is delivered."""
+    left = dict(held_back.groupBy("attribute").count().collect())
+    rows = [(*tally, 0) for tally in tallies]
+    for kind in [*[attribute.name for attribute in ALL_ATTRIBUTES], RELATIONSHIP]:
+        last = max((tally.cycle for tally in tallies if tally.attribute == kind), default=0)
+        rows.append((last + 1, kind, 0, left.get(kind, 0)))
+    return held_back.sparkSession.createDataFrame(rows, TALLY_SCHEMA)
+
+
 def corrections_until_stable(
     spark: SparkSession, source: Source, store: Store | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Deliver and ingest all five kinds of corrections until there is nothing left to deliver.
+    """Deliver and ingest all five kinds of corrections until ingesting changes nothing more.
 
-    Rival masters could never all be satisfied, so values and codes come from each domain's leading
-    master only; relations add up and come from all. Saves the three settled tables and what had to
-    be held back. Returns what each cycle delivered and held back; every kind ends with 0 delivered.
+    Saves the three settled tables. A last, ordinary run on them gives `held_back_corrections`:
+    every row that is still delivered, with the reason why no ingestion can settle it. Returns what
+    each cycle ingested; every kind ends with 0 delivered and the number of its rows held back.
     """
     store = store or Store.open(spark)
     with Quarter.temporary(spark, source, policy) as quarter:
+        quarter.decisions = quarter.keep(quarter.decisions)
         sources, master, keep = quarter.sources, quarter.master, quarter.keep
-        leaders = master_checks.leading_masters(master, quarter.people)
-        leading = keep(matching(master, leaders, ["primary_domain", "company_id", "rule_name"]))
-        tracks = {
-            "company": partial(settlement.settle_values, sources.company, leading, keep),
-            "company_naics": partial(
-                settlement.settle_codes, sources.company_naics, sources.company, leading, keep
-            ),
-            "company_relation": partial(
-                settlement.settle_relations, sources.company_relation, sources.company, master, keep
-            ),
+        company, edges = sources.company, sources.company_relation
+        (leaders, values), (edges, edge_tallies) = side_by_side(
+            spark,
+            partial(_settle_values, quarter),
+            partial(settlement.settle_relations, edges, company, master, keep),
+        )
+        tables = {
+            "company": settlement.settled_company(company, values),
+            "company_naics": settlement.settled_codes(sources.company_naics, values),
+            "company_relation": edges,
         }
-        results = side_by_side(spark, *tracks.values())
-        for name, result in zip(tracks, results, strict=True):
-            store.save(f"settled_{name}", result.table)
-        store.save("held_back_corrections", stack(result.held_back for result in results))
-    tallies = [tally for result in results for tally in result.tallies]
-    cycles = store.save("settlement_cycles", spark.createDataFrame(tallies, TALLY_SCHEMA))
+        saves = [partial(store.save, f"settled_{name}", rows) for name, rows in tables.items()]
+        settled = sources.replacing(**dict(zip(tables, side_by_side(spark, *saves), strict=True)))
+
+        # Corrections change nothing that the rules look at, so no domain has to be decided again.
+        last_run = Quarter(settled, policy, keep)
+        last_run.decisions = quarter.decisions
+        last_run.master = keep(last_run.master_plan())
+        records, delivered_edges = side_by_side(
+            spark, partial(last_run.records, ALL_ATTRIBUTES), last_run.relationship_delivery
+        )
+        left_over = settlement.left_over(*records, delivered_edges, leaders, values.rings)
+        held_back = store.save("held_back_corrections", left_over)
+    cycles = store.save("settlement_cycles", _cycles(values.tallies + edge_tallies, held_back))
     return cycles.orderBy("cycle", "attribute")

@@ -37,6 +37,17 @@ def master_all_other_home(
     return master_all(spark, source, store, policy)
 
 
+def master_extra_columns(
+    spark: SparkSession, source: Source, store: Store | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Save the master table with whatever further columns companies have, and flag duplicates.
+
+    Further columns never decide who is a master, but the duplicate check compares them too.
+    """
+    sources = open_sources(spark, source).with_further_columns()
+    return master_checks.with_duplicate_flag(master_all(spark, sources, store, policy))
+
+
 def master_with_naics(
     spark: SparkSession, source: Source, store: Store | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -51,7 +62,7 @@ def naics_list(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POL
     quarter = Quarter.open(spark, source, policy)
     master = quarter.master_plan()
     companies = master.select("primary_domain", "company_status", "company_id").distinct()
-    lists = code_lists(quarter.sources.company_naics, strip_blank=policy.strip_blank_codes)
+    lists = code_lists(quarter.code_sets, strip_blank=policy.strip_blank_codes)
     return split_join(companies, lists, ["company_id"]).select(*companies.columns, "naics")
 
 

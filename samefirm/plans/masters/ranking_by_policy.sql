@@ -1,6 +1,5 @@
--- Under the enclosing `policy`, the Rule 3 candidates with their counts and rank.
-WITH candidate AS ${candidates_by_policy},
-by_contacts AS (
+-- Under the enclosing `policy`, the companies of the enclosing `candidate` with counts and rank.
+WITH by_contacts AS (
     SELECT
         company_id,
         primary_domain,

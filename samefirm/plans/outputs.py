@@ -6,7 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samefirm.functions.text import quoted
 from samefirm.operators import coverage
+from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.delimited import write_delimited
@@ -15,6 +17,8 @@ from samefirm.sources.tables import Derived
 
 log = logging.getLogger(__name__)
 
+SOURCE_TABLES = ("company", "contact", "person_position", "company_naics", "company_relation")
+
 MASTER = "master"
 DECISIONS = "master_decisions"
 LOOKUP = "contact_lookup"
@@ -25,18 +29,27 @@ _FILE_SUFFIX = "_file"
 class StaleMasterError(ValueError):
     """The saved master table was not chosen in the way that a job needs."""
 
+    def __init__(self, fault: str):
+        super().__init__(f"The saved master table {fault}; rebuild it or use another snapshot")
+
+
+def _origins(quarter: Quarter) -> dict[str, str]:
+    sources = quarter.sources
+    columns = ", ".join(sources.company.columns)
+    return {**{name: sources.origin(name) for name in SOURCE_TABLES}, "company columns": columns}
+
 
-def save_decisions(
-    store: Store, decisions: DataFrame, policy: Policy, *, refreshed: bool = False
-) -> DataFrame:
+def save_decisions(quarter: Quarter, store: Store, *, refreshed: bool = False) -> DataFrame:
     """Save the decisions behind a master table, with a note in their schema of how they arose."""
-    note = {"policy": repr(policy), "refreshed": refreshed}
-    return store.save(DECISIONS, decisions.withMetadata("outcome", note))
+    note = {"policy": repr(quarter.policy), "origins": _origins(quarter), "refreshed": refreshed}
+    return store.save(DECISIONS, quarter.decisions.withMetadata("outcome", note))
 
 
 def save_master(quarter: Quarter, store: Store) -> DataFrame:
     """Create or replace the master table, and the decisions that a refresh builds on."""
-    quarter.decisions = save_decisions(store, quarter.decisions, quarter.policy)
+    quarter.decisions, _ = side_by_side(
+        store.spark, partial(save_decisions, quarter, store), lambda: quarter.null_domains
+    )
     quarter.master = store.save(MASTER, quarter.master_plan())
     return quarter.master
 
@@ -44,11 +57,10 @@ def save_master(quarter: Quarter, store: Store) -> DataFrame:
 def _load_decisions(store: Store, policy: Policy, accept_refreshed: bool) -> DataFrame:
     decisions = store.load(DECISIONS)
     note = decisions.schema["outcome"].metadata
-    advice = "rebuild it or use another snapshot label"
     if note["policy"] != repr(policy):
-        raise StaleMasterError(f"The saved master table follows {note['policy']}; {advice}")
+        raise StaleMasterError(f"follows {note['policy']}")
     if note["refreshed"] and not accept_refreshed:
-        raise StaleMasterError(f"The saved master table includes later edits; {advice}")
+        raise StaleMasterError("includes later edits")
     return decisions
 
 
@@ -56,11 +68,15 @@ def ensure_master(quarter: Quarter, store: Store, *, accept_refreshed: bool = Fa
     """The saved master table, which is chosen first if it is missing or half replaced.
 
     Raises:
-        StaleMasterError: If the table follows another policy, or includes edits that it must not.
+        StaleMasterError: If it follows another policy or other sources, or includes unwanted edits.
     """
     if not store.is_newer(MASTER, than=DECISIONS):
         return save_master(quarter, store)
     quarter.decisions = _load_decisions(store, quarter.policy, accept_refreshed)
+    noted = quarter.decisions.schema["outcome"].metadata.get("origins", {})
+    for name, origin in _origins(quarter).items():
+        if noted.get(name, origin) != origin:
+            raise StaleMasterError(f"took its {name} from {noted[name]}")
     quarter.master = store.load(MASTER)
     return quarter.master
 
@@ -76,30 +92,34 @@ def saved_results(store: Store, policy: Policy = DEFAULT_POLICY) -> Derived:
     return Derived(
         decisions=_load_decisions(store, policy, accept_refreshed=False),
         master=store.load(MASTER).drop("naics"),
-        people=store.load(LOOKUP).distinct() if store.is_newer(LOOKUP, than=MASTER) else None,
+        people=store.load(LOOKUP).distinct() if store.is_made_from(LOOKUP, MASTER) else None,
     )
 
 
-def save_lookup(quarter: Quarter, store: Store) -> DataFrame:
+def save_lookup(quarter: Quarter, store: Store, made_from: str | None = None) -> DataFrame:
     """Save the contact lookup and report its size."""
-    lookup = store.save(LOOKUP, coverage.contact_lookup(quarter.footprint, quarter.people))
+    rows = coverage.contact_lookup(quarter.footprint, quarter.people)
+    lookup = store.save(LOOKUP, rows, made_from=made_from)
     log.info("The contact lookup has %d rows", lookup.count())
     return lookup
 
 
-def file_of(table: str) -> str:
+def file_of(store: Store, table: str) -> str:
     """The name of the output that holds a table as delimited text."""
-    return f"{table}{_FILE_SUFFIX}"
+    return f"{table}{'_plain' if store.plain_files else ''}{_FILE_SUFFIX}"
 
 
-def export(store: Store, table: str, rows: DataFrame, order: str = "domain") -> str:
+def export(
+    store: Store, table: str, rows: DataFrame, order: str = "domain", made_from: str | None = None
+) -> str:
     """Create or replace a table's delimited file and return its folder.
 
     The rows are sorted by `order`, then by the other columns and last by where they lie, so that
     even a huge domain or a mass of equal rows is spread over many files.
     """
     ordered = rows.orderBy(order, *rows.drop(order).columns, F.spark_partition_id())
-    return store.commit(file_of(table), partial(write_delimited, ordered))
+    write = partial(write_delimited, ordered, plain=store.plain_files)
+    return store.commit(file_of(store, table), write, made_from=made_from)
 
 
 def publish(store: Store, name: str, delivery: DataFrame) -> DataFrame:
@@ -111,10 +131,6 @@ def publish(store: Store, name: str, delivery: DataFrame) -> DataFrame:
 
 def register_views(store: Store, database: str) -> None:
     """Give the present version of each saved table a stable name in a catalog database."""
-
-    def quoted(identifier: str) -> str:
-        return "`" + identifier.replace("`", "``") + "`"
-
     for name in store.names():
         if not name.endswith(_FILE_SUFFIX):
             view, folder = f"{quoted(database)}.{quoted(name)}", quoted(store.path(name))

@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.operators import coverage, masters, propagation, relations, shortcuts
+from samefirm.operators import coverage, industry_codes, masters, propagation, relations, shortcuts
 from samefirm.operators.attributes import NAICS, Attribute
 from samefirm.operators.industry_codes import fill_code_lists
 from samefirm.plans.concurrency import Result, side_by_side
@@ -47,10 +47,13 @@ class Quarter:
         """The same chain on another company table, with the same contacts and persons."""
         return type(self)(self.sources.replacing(company=company), self.policy, self.keep)
 
+    def _side_by_side(self, *steps: Callable[[], Result]) -> tuple[Result, ...]:
+        return side_by_side(self.sources.company.sparkSession, *steps)
+
     @cached_property
-    def voided(self) -> bool:
-        """Whether Rules 2 and 3 are switched off."""
-        return masters.later_rules_voided(self.sources.company, self.policy)
+    def null_domains(self) -> masters.NullDomains:
+        """What the rows without a domain do to Rules 2 and 3."""
+        return masters.effect_of_null_domains(self.sources.company, self.policy)
 
     @cached_property
     def decisions(self) -> DataFrame:
@@ -66,8 +69,9 @@ class Quarter:
         """The master table for a single use, so that only the columns in use are computed."""
         if self._master is not None:
             return self._master
-        decisions = None if self.voided else self.decisions
-        return masters.master_rows(self.sources.company, decisions, self.policy)
+        company = self.sources.company
+        ruling = self._side_by_side(lambda: self.decisions, lambda: self.null_domains)
+        return masters.master_rows(company, masters.in_force(*ruling), self.policy)
 
     @property
     def master(self) -> DataFrame:
@@ -80,23 +84,37 @@ class Quarter:
     def master(self, saved: DataFrame) -> None:
         self._master = saved
 
+    @cached_property
+    def code_sets(self) -> DataFrame:
+        """Each company's industry codes, from which both masters and siblings get their lists."""
+        return self.keep(industry_codes.code_sets(self.sources.company_naics))
+
     def with_codes(self, master: DataFrame) -> DataFrame:
         """Master rows with their companies' lists of industry codes merged in."""
-        strip_blank = self.policy.strip_blank_codes
-        return fill_code_lists(master, self.sources.company_naics, strip_blank=strip_blank)
+        return fill_code_lists(master, self.code_sets, strip_blank=self.policy.strip_blank_codes)
+
+    def master_with_codes(self) -> DataFrame:
+        """The master table with its code lists, for a single use."""
+        master, _ = self._side_by_side(self.master_plan, lambda: self.code_sets)
+        return master if "naics" in master.columns else self.with_codes(master)
 
     @cached_property
     def footprint(self) -> DataFrame:
         """The live companies, with domain and country, on the domains that have a master."""
         return self.keep(coverage.footprint(self.sources.company, self.master_plan()))
 
+    def footprint_and_sightings(self) -> tuple[DataFrame, ...]:
+        """Both inputs of the contact counts. The contacts are reduced while masters are chosen."""
+        seen = coverage.sightings(self.sources.contact, self.policy)
+        return self._side_by_side(lambda: self.footprint, lambda: self.keep(seen))
+
     @cached_property
     def people(self) -> DataFrame:
         """The contact and person counts of each company of the footprint."""
         if self.sources.derived.people is not None:
             return self.sources.derived.people
-        contact, persons = self.sources.contact, self.sources.person_position
-        return coverage.people_counts(self.footprint, contact, persons, self.policy, self.keep)
+        inputs = *self.footprint_and_sightings(), self.sources.person_position
+        return coverage.people_counts(*inputs, self.policy, self.keep)
 
     def beside_people(self, step: Callable[[], Result]) -> tuple[Result, DataFrame]:
         """Keep the master table, then take a step on it while the `people` are being counted."""
@@ -105,13 +123,11 @@ class Quarter:
 
     def records(self, attributes: Sequence[Attribute]) -> tuple[DataFrame, DataFrame]:
         """What the siblings hold and what the masters offer of these attributes."""
-        master = self.master_plan()
-        if NAICS in attributes and "naics" not in master.columns:
-            master = self.with_codes(master)
+        master = self.master_with_codes() if NAICS in attributes else self.master_plan()
         offered = self.keep(propagation.master_records(master, attributes))
         siblings = propagation.siblings(self.sources.company, offered)
         if NAICS in attributes:
-            siblings = fill_code_lists(siblings, self.sources.company_naics, strip_blank=True)
+            siblings = fill_code_lists(siblings, self.code_sets, strip_blank=True)
         return propagation.sibling_records(siblings, attributes), offered
 
     def proposals(self, attributes: Sequence[Attribute]) -> DataFrame:

@@ -1,5 +1,8 @@
 """Jobs that run the whole quarter, rehearse its restart and sign it off."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +11,31 @@ from samefirm.operators.attributes import ALL_ATTRIBUTES
 from samefirm.operators.joins import stack
 from samefirm.operators.propagation import DELIVERY_ADDRESS
 from samefirm.operators.relations import RELATIONSHIP
+from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.outputs import LOOKUP, MASTER
 from samefirm.plans.quarter import Quarter
 from samefirm.plans.quarterly.run import STAGES, QuarterlyRun
 from samefirm.plans.relations.jobs import MASTER_RELATIONS, RELATIONSHIP_DELIVERY, SIBLING_RELATIONS
 from samefirm.policy import DEFAULT_POLICY, Policy
+from samefirm.sources.catalog import publish_table, snapshot_table
 from samefirm.sources.store import DEFAULT_SNAPSHOT, Store
 from samefirm.sources.tables import Source
 
+# The outputs that other systems build on. The master table goes by the name of its final form.
+MAIN_OUTPUTS = (
+    MASTER,
+    LOOKUP,
+    MASTER_RELATIONS,
+    SIBLING_RELATIONS,
+    *[attribute.delivery_table for attribute in ALL_ATTRIBUTES],
+    RELATIONSHIP_DELIVERY,
+)
+PUBLISHED_OUTPUTS = (*MAIN_OUTPUTS, *[attribute.review_table for attribute in ALL_ATTRIBUTES])
+
+
+def _public_name(output: str) -> str:
+    return "master_with_naics" if output == MASTER else output
+
 
 def saved_deliveries(store: Store) -> DataFrame:
     """The five deliveries of a finished run in one table, told apart by `attribute`."""
@@ -31,13 +51,11 @@ def saved_deliveries(store: Store) -> DataFrame:
     return stack([*by_attribute, edges])
 
 
-def saved_row_counts(store: Store) -> DataFrame:
-    """The rows, with and without repeats, of a finished run's main tables."""
-    deliveries = [attribute.delivery_table for attribute in ALL_ATTRIBUTES]
-    names = [LOOKUP, MASTER_RELATIONS, SIBLING_RELATIONS, *deliveries, RELATIONSHIP_DELIVERY]
-    tables = {"master_with_naics": store.load(MASTER), **{name: store.load(name) for name in names}}
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each `output_name`, the rows of its table with and without repeats."""
     return stack(
-        table.groupBy(*table.columns)
+        table.select(F.struct("*").alias("row"))
+        .groupBy("row")
         .count()
         .agg(
             F.lit(name).alias("output_name"),
@@ -55,6 +73,7 @@ def quarterly_consistency_run(
     snapshot: str = DEFAULT_SNAPSHOT,
     policy: Policy = DEFAULT_POLICY,
     rebuild: bool = False,
+    plain_files: bool = False,
 ) -> DataFrame:
     """Run the quarter from the five source tables to the review and ingestion files.
 
@@ -62,12 +81,47 @@ def quarterly_consistency_run(
     finishes what is missing and leaves the rest alone; pass `rebuild` if the sources or the policy
     have changed. Returns the five deliveries.
     """
-    store = Store.open(spark, output_dir, snapshot)
+    store = Store.open(spark, output_dir, snapshot, plain_files)
     with Quarter.temporary(spark, source, policy) as quarter:
         QuarterlyRun(quarter, store).execute(rebuild=rebuild)
     return saved_deliveries(store)
 
 
+def quarterly_catalog_run(
+    spark: SparkSession,
+    source: Source,
+    database: str = "default",
+    snapshot: str = DEFAULT_SNAPSHOT,
+    output_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    plain_files: bool = False,
+) -> DataFrame:
+    """Run the quarter afresh and publish its outputs as tables `<database>.<output>_<snapshot>`.
+
+    The files lie under `<output_dir>/<snapshot>`, by default in the database's own folder. Nothing
+    is published until the run is complete, and a rerun replaces only the tables of its own label.
+    Returns the name and the row counts of each table.
+    """
+    names = {_public_name(output): output for output in PUBLISHED_OUTPUTS}
+    tables = {name: snapshot_table(database, name, snapshot) for name in names}
+    home = spark.catalog.getDatabase(database).locationUri
+    store = Store.open(spark, output_dir or f"{home}/quarterly-runs", snapshot, plain_files)
+    with Quarter.temporary(spark, source, policy) as quarter:
+        QuarterlyRun(quarter, store).execute(rebuild=True)
+    publishing = [partial(publish_table, store, names[name], tables[name]) for name in names]
+    side_by_side(spark, *publishing)
+
+    counts = row_counts({name: spark.table(table) for name, table in tables.items()})
+    table_of = F.create_map(*[F.lit(text) for entry in tables.items() for text in entry])
+    return counts.select(
+        F.lit(snapshot).alias("snapshot"),
+        "output_name",
+        table_of[F.col("output_name")].alias("table_name"),
+        "row_count",
+        "distinct_rows",
+    )
+
+
 def quarterly_run_resume(
     spark: SparkSession, source: Source, store: Store | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -76,7 +130,7 @@ def quarterly_run_resume(
     for stop_after in ("lookup", STAGES[-1], STAGES[-1]):
         with Quarter.temporary(spark, source, policy) as quarter:
             QuarterlyRun(quarter, store).execute(stop_after=stop_after)
-    return saved_row_counts(store)
+    return row_counts({_public_name(output): store.load(output) for output in MAIN_OUTPUTS})
 
 
 def run_control_totals(
@@ -84,5 +138,5 @@ def run_control_totals(
 ) -> DataFrame:
     """The six row counts by which an operator signs a run off."""
     quarter = Quarter.open(spark, source, policy)
-    quarter.master = quarter.keep(quarter.with_codes(quarter.master_plan()))
+    quarter.master = quarter.keep(quarter.master_with_codes())
     return master_checks.control_totals(quarter.master, quarter.footprint)

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 from samefirm.operators import master_checks, propagation, relations
 from samefirm.operators.attributes import ALL_ATTRIBUTES, Attribute
 from samefirm.plans import outputs
-from samefirm.plans.concurrency import side_by_side
-from samefirm.plans.outputs import LOOKUP, MASTER
+from samefirm.plans.concurrency import Result, side_by_side
+from samefirm.plans.outputs import LOOKUP, MASTER, SOURCE_TABLES
 from samefirm.plans.quarter import Quarter
 from samefirm.plans.relations.jobs import MASTER_RELATIONS, RELATIONSHIP_DELIVERY, SIBLING_RELATIONS
 from samefirm.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-SOURCE_TABLES = ("company", "contact", "person_position", "company_naics", "company_relation")
 STAGES = ("master", "lookup", "deliveries")
 
 DUPLICATE_MASTERS = "duplicate_masters"
@@ -27,8 +26,9 @@ CONTROL_TOTALS = "control_totals"
 class QuarterlyRun:
     """Saves whatever a snapshot's store still lacks.
 
-    An output is reused if it is complete and newer than the master table. So a restart repeats no
-    finished work, and once the master table is replaced nothing made from the old one survives.
+    An output is reused only if a run made it from the present master table, which in turn must
+    have this run's policy and sources. So a restart repeats no finished work, while neither what
+    came from an older master table nor what another job saved under the same name survives.
     """
 
     def __init__(self, quarter: Quarter, store: Store):
@@ -37,28 +37,34 @@ class QuarterlyRun:
 
     def execute(self, *, rebuild: bool = False, stop_after: str = STAGES[-1]) -> None:
         """Check the sources and run the `STAGES` up to `stop_after`; `rebuild` starts afresh."""
-        last = STAGES.index(stop_after)
-        for table in SOURCE_TABLES:
-            self._quarter.sources.table(table)
-        stages = (partial(self._master, rebuild), self._lookup, self._deliveries)
-        for stage in stages[: last + 1]:
-            stage()
+        if stop_after not in STAGES:
+            raise ValueError(f"A run has no stage {stop_after!r}")
+        sources = self._quarter.sources
+        self._side_by_side(*[partial(sources.table, table) for table in SOURCE_TABLES])
+        self._master(rebuild)
+        if stop_after == "lookup":
+            self._lookup()
+        elif stop_after == "deliveries":
+            self._side_by_side(self._relations, self._counted_outputs)
+
+    def _side_by_side(self, *steps: Callable[[], Result]) -> tuple[Result, ...]:
+        return side_by_side(self._store.spark, *steps)
 
     def _is_done(self, name: str) -> bool:
-        return self._store.is_newer(name, than=MASTER)
+        return self._store.is_made_from(name, MASTER)
 
     def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self._is_done(name):
             log.info("Reusing %s", name)
             return self._store.load(name)
-        return self._store.save(name, build())
+        return self._store.save(name, build(), made_from=MASTER)
 
     def _table_and_file(
         self, name: str, build: Callable[[], DataFrame], order: str = "domain"
     ) -> DataFrame:
         table = self._table(name, build)
-        if not self._store.is_newer(outputs.file_of(name), than=name):
-            outputs.export(self._store, name, table, order)
+        if not self._store.is_made_from(outputs.file_of(self._store, name), name):
+            outputs.export(self._store, name, table, order, made_from=name)
         return table
 
     def _master(self, rebuild: bool) -> None:
@@ -68,13 +74,25 @@ class QuarterlyRun:
         if "naics" not in master.columns:
             quarter.master = store.save(MASTER, quarter.with_codes(master))
 
-    def _lookup(self) -> None:
-        if not self._is_done(LOOKUP):
-            outputs.save_lookup(self._quarter, self._store)
-        self._quarter.people = self._store.load(LOOKUP).distinct()
-
-    def _deliveries(self) -> None:
-        side_by_side(self._store.spark, self._checks, self._attributes, self._relations)
+    def _lookup(self) -> DataFrame:
+        """Returns the counts per company, which a finished lookup still holds."""
+        quarter = self._quarter
+        if self._is_done(LOOKUP):
+            return self._store.load(LOOKUP).distinct()
+        quarter.people = quarter.keep(quarter.people)
+        outputs.save_lookup(quarter, self._store, made_from=MASTER)
+        return quarter.people
+
+    def _corrections(self) -> DataFrame | None:
+        if all(self._is_done(attribute.review_table) for attribute in ALL_ATTRIBUTES):
+            return None
+        return self._quarter.keep(self._quarter.corrections(ALL_ATTRIBUTES))
+
+    def _counted_outputs(self) -> None:
+        people, corrections = self._side_by_side(self._lookup, self._corrections)
+        pairs = None if corrections is None else propagation.with_people(corrections, people)
+        steps = [partial(self._attribute, attribute, pairs) for attribute in ALL_ATTRIBUTES]
+        self._side_by_side(self._checks, *steps)
 
     def _checks(self) -> None:
         master, lookup = self._quarter.master, self._store.load(LOOKUP)
@@ -83,13 +101,6 @@ class QuarterlyRun:
         totals = self._table(CONTROL_TOTALS, partial(master_checks.control_totals, master, lookup))
         log.info("Control totals: %s", dict(totals.collect()))
 
-    def _attributes(self) -> None:
-        quarter, pairs = self._quarter, None
-        if not all(self._is_done(attribute.review_table) for attribute in ALL_ATTRIBUTES):
-            pairs = quarter.keep(quarter.corrections_for_review(ALL_ATTRIBUTES))
-        steps = [partial(self._attribute, attribute, pairs) for attribute in ALL_ATTRIBUTES]
-        side_by_side(self._store.spark, *steps)
-
     def _attribute(self, attribute: Attribute, pairs: DataFrame | None) -> None:
         to_review = partial(propagation.review_table, pairs, attribute)
         review = self._table_and_file(attribute.review_table, to_review, order="primary_domain")

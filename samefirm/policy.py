@@ -24,7 +24,8 @@ class Policy:
         person_source: The only source of person positions that is trusted.
         ignore_null_domains: By default one whitelisted home row without a domain voids
             Rules 2 and 3, because no domain can then be shown to lack a Rule 1 master.
-            Set this to let such a row be a master without affecting anything else.
+            Set this to let such a row be a master without affecting anything else. It also
+            switches off the two rarer cases in `masters.effect_of_null_domains`.
         strip_blank_codes: By default a master's code list keeps a blank industry code while a
             sibling's drops it, so equal codes can be delivered as a difference. Set this to
             drop it from both.

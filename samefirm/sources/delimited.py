@@ -3,6 +3,9 @@ r"""Ingestion files: comma-separated UTF-8 text with a header, readable without
 Fields are quoted as in RFC 4180. On top of that, `\N` is null, and a backslash, line feed,
 carriage return or NUL inside a text is written as `\\`, `\n`, `\r` or `\0`. Every record is thus
 one line, so a large file can be read by many tasks.
+
+The `plain` form has that quoting and nothing on top, for systems that know no escapes. There,
+texts stand as they are, null is an empty field and the empty text a pair of quotes.
 """
 
 from collections.abc import Callable
@@ -20,6 +23,7 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_PLAIN_FORMAT = {**_FORMAT, "nullValue": ""}
 _ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
 _PARKED_BACKSLASH = r"\b"
 
@@ -45,12 +49,15 @@ def _map_texts(rows: DataFrame, convert: Callable[[Column], Column]) -> DataFram
     return rows.withColumns({name: convert(F.col(name)) for name in texts})
 
 
-def write_delimited(rows: DataFrame, path: str) -> None:
+def write_delimited(rows: DataFrame, path: str, *, plain: bool = False) -> None:
     """Write the rows, in their order, to a new folder of text files."""
-    _map_texts(rows, _escape).write.options(**_FORMAT).csv(path)
+    if plain:
+        rows.write.options(**_PLAIN_FORMAT).csv(path)
+    else:
+        _map_texts(rows, _escape).write.options(**_FORMAT).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read such a folder; a header or record that does not fit the schema is an error."""
+    """Read the escaped form; a header or record that does not fit the schema is an error."""
     reader = spark.read.schema(schema).options(**_FORMAT, mode="FAILFAST", enforceSchema=False)
     return _map_texts(reader.csv(path), _unescape)

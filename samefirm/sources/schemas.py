@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -11,6 +12,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from samefirm.functions.text import quoted
+
 
 class SchemaError(ValueError):
     """A source table lacks a column or stores it with another type."""
@@ -62,6 +65,12 @@ COMPANY_UPDATE = _schema(
     received_at=TimestampType(),
     **_ATTRIBUTES,
 )
+COMPANY_PAIR_REVIEW = _schema(
+    review_id=LongType(),
+    company_id_a=LongType(),
+    company_id_b=LongType(),
+    same_entity=BooleanType(),
+)
 
 SCHEMAS = {
     "company": COMPANY,
@@ -71,15 +80,20 @@ SCHEMAS = {
     "company_relation": COMPANY_RELATION,
     "company_prior": COMPANY,
     "company_update": COMPANY_UPDATE,
+    "company_pair_review": COMPANY_PAIR_REVIEW,
 }
 
 COMPANY_COLUMNS = tuple(COMPANY.names)
 COMPANY_ATTRIBUTES = tuple(_ATTRIBUTES)
 LOCATION_COLUMNS = tuple(_LOCATION)
+# The columns that jobs add to company rows, and whose names no further column can have.
+_ADDED_COLUMNS = ("rule_name", "naics", "duplicated")
+
 
+def conform(table: DataFrame, name: str, *, further_columns: bool = False) -> DataFrame:
+    """Check a source table against its schema and return the schema's columns.
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """Check a source table against its schema and return just the schema's columns.
+    With `further_columns`, a company table keeps all its other columns after those.
 
     Raises:
         SchemaError: Naming every missing or mistyped column.
@@ -92,6 +106,10 @@ def conform(table: DataFrame, name: str) -> DataFrame:
             problems.append(f"{field.name} is missing")
         elif stored[field.name] != wanted:
             problems.append(f"{field.name} is {stored[field.name]}, not {wanted}")
+    further = []
+    if further_columns and SCHEMAS[name] is COMPANY:
+        further = table.drop(*COMPANY_COLUMNS).columns
+    problems += [f"{column} is reserved" for column in further if column.lower() in _ADDED_COLUMNS]
     if problems:
         raise SchemaError(f"Table {name} does not fit its schema: {'; '.join(problems)}")
-    return table.select(*SCHEMAS[name].names)
+    return table.select(*SCHEMAS[name].names, *map(quoted, further))

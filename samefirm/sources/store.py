@@ -3,7 +3,8 @@
 Plain Parquet cannot be replaced in one step, nor rewritten while it is being read. So each save
 goes to a new folder, `<output>/v<number>-<attempt>`, and only counts once an empty marker file for
 it is in `_complete`. Readers take the highest complete version. A write that dies leaves the
-previous version in force, and nothing that an earlier run saved is ever deleted.
+previous version in force, and nothing that an earlier run saved is ever deleted. A marker can also
+name the version of another output that this one was made from.
 """
 
 import re
@@ -21,7 +22,7 @@ from samefirm.sources.scratch import shared_folder
 DEFAULT_SNAPSHOT = "current"
 
 _MARKERS = "_complete"
-_MARKER = re.compile(r"(?P<name>\w+)\.(?P<folder>v(?P<version>\d+)-\w+)")
+_MARKER = re.compile(r"(?P<name>\w+)\.(?P<folder>v(?P<version>\d+)-\w+)(\.from-(?P<basis>.+))?")
 _SNAPSHOT_LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -30,39 +31,57 @@ class IncompleteOutputError(RuntimeError):
 
 
 class Store:
-    """Named outputs that are replaced as a whole or not at all. It expects one writing job."""
+    """Named outputs that are replaced as a whole or not at all. It expects one writing job.
 
-    def __init__(self, folder: Folder):
+    With `plain_files`, its delimited files are in the plain form that any CSV reader takes.
+    """
+
+    def __init__(self, folder: Folder, plain_files: bool = False):
         self.folder = folder
+        self.plain_files = plain_files
         self.spark = folder.spark
 
     @classmethod
     def open(
-        cls, spark: SparkSession, output_dir: str | None = None, snapshot: str = DEFAULT_SNAPSHOT
+        cls,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        snapshot: str = DEFAULT_SNAPSHOT,
+        plain_files: bool = False,
     ) -> Self:
         """The store `<output_dir>/<snapshot>`, or a new one in the cluster's shared folder."""
         if not _SNAPSHOT_LABEL.fullmatch(snapshot):
             raise ValueError(f"A snapshot label must be a plain folder name, not {snapshot!r}")
         if output_dir is None:
-            return cls(shared_folder(spark).new_child("output") / snapshot)
-        return cls(Folder(spark, output_dir) / snapshot)
-
-    def commit(self, name: str, write: Callable[[str], None], version: int | None = None) -> str:
+            return cls(shared_folder(spark).new_child("output") / snapshot, plain_files)
+        return cls(Folder(spark, output_dir) / snapshot, plain_files)
+
+    def commit(
+        self,
+        name: str,
+        write: Callable[[str], None],
+        version: int | None = None,
+        made_from: str | None = None,
+    ) -> str:
         """Let `write` fill a new folder, record it as complete and return its path.
 
         By default versions count up across the store, so they tell which output is the newer.
+        `made_from` names the output on whose present version this one rests.
         """
         if version is None:
             version = 1 + max((int(marker["version"]) for marker in self._markers()), default=0)
         folder = f"v{version:06d}-{uuid4().hex[:8]}"
         path = f"{self.folder.path}/{name}/{folder}"
+        basis = f".from-{self._present(made_from)['folder']}" if made_from else ""
         write(path)
-        (self.folder / _MARKERS).touch(f"{name}.{folder}")
+        (self.folder / _MARKERS).touch(f"{name}.{folder}{basis}")
         return path
 
-    def save(self, name: str, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def save(
+        self, name: str, rows: DataFrame, version: int | None = None, made_from: str | None = None
+    ) -> DataFrame:
         """Create or replace a table and return it as stored. `rows` may be read from that table."""
-        return self.read(rows.schema, [self.commit(name, rows.write.parquet, version)])
+        return self.read(rows.schema, [self.commit(name, rows.write.parquet, version, made_from)])
 
     def load(self, name: str) -> DataFrame:
         """A table as it is stored now."""
@@ -98,6 +117,15 @@ class Store:
         """Whether an output is complete and was saved after the output `than`."""
         return max(self.versions(name), default=-1) > max(self.versions(than), default=-1)
 
+    def is_made_from(self, name: str, basis: str) -> bool:
+        """Whether an output's present version was saved as made from that of `basis`."""
+        made, needed = self._present(name), self._present(basis)
+        return bool(made and needed) and made["basis"] == needed["folder"]
+
+    def _present(self, name: str) -> re.Match[str] | None:
+        own = (marker for marker in self._markers() if marker["name"] == name)
+        return max(own, key=lambda marker: (int(marker["version"]), marker["folder"]), default=None)
+
     def _markers(self) -> list[re.Match[str]]:
         names = (self.folder / _MARKERS).names()
         return [marker for name in names if (marker := _MARKER.fullmatch(name))]

@@ -1,11 +1,12 @@
 """The source tables of one quarter."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.sources.schemas import conform
+from samefirm.sources.schemas import SCHEMAS, conform
 
 
 class Derived(NamedTuple):
@@ -16,36 +17,76 @@ class Derived(NamedTuple):
     people: DataFrame | None = None
 
 
-class Sources:
-    """Opens each source table on first use and checks it against its schema."""
+def _stored_names(stored_as: Mapping[str, str]) -> dict[str, str]:
+    if unknown := sorted(stored_as.keys() - SCHEMAS.keys()):
+        raise ValueError(f"There is no source table called {' or '.join(unknown)}")
+    return {name: stored_as.get(name, name) for name in SCHEMAS}
+
 
-    def __init__(self, open_table: Callable[[str], DataFrame], derived: Derived | None = None):
-        self.derived = derived or Derived()
-        self._open_table = open_table
-        self._tables: dict[str, DataFrame] = {}
+@dataclass(frozen=True)
+class Sources:
+    """Opens each source table on first use and checks it against its schema.
+
+    Attributes:
+        locate: The path or catalog name of each table.
+        open_table: Opens such a location.
+        replaced: Rows that stand in for some of the tables.
+        derived: Results that were saved for these very sources.
+        further_columns: Whether company rows keep the columns that their schema does not list.
+    """
+
+    locate: Callable[[str], str]
+    open_table: Callable[[str], DataFrame]
+    replaced: Mapping[str, DataFrame] = field(default_factory=dict)
+    derived: Derived = Derived()
+    further_columns: bool = False
+    _tables: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
-        return cls(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+    def from_folder(cls, spark: SparkSession, folder: str, **stored_as: str) -> Self:
+        """Files or folders `<folder>/<table>.parquet`; `stored_as` names those that differ."""
+        paths = {
+            table: f"{str(folder).rstrip('/')}/{name}.parquet"
+            for table, name in _stored_names(stored_as).items()
+        }
+        return cls(paths.get, lambda path: spark.read.parquet(path))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, **stored_as: str) -> Self:
-        """Catalog tables; `stored_as` names those that differ, as in `contact="contact_june"`."""
-        return cls(lambda name: spark.table(f"{database}.{stored_as.get(name, name)}"))
+        """Catalog tables; `stored_as` names those that differ, as in `contact="contact_june"`.
+
+        A name with a dot in it brings its own database.
+        """
+        names = {
+            table: name if "." in name else f"{database}.{name}"
+            for table, name in _stored_names(stored_as).items()
+        }
+        return cls(names.get, spark.table)
 
     def replacing(self, **tables: DataFrame) -> Self:
         """These sources with other rows in place of some tables, and so with nothing derived."""
-        return type(self)(lambda name: tables[name] if name in tables else self.table(name))
+        return replace(self, replaced={**self.replaced, **tables}, derived=Derived())
 
     def reusing(self, derived: Derived) -> Self:
         """These sources together with results that were derived from them."""
-        return type(self)(self._open_table, derived)
+        return replace(self, derived=derived)
+
+    def with_further_columns(self) -> Self:
+        """These sources with whatever other columns the company tables have."""
+        return replace(self, further_columns=True, derived=self.derived._replace(master=None))
+
+    def origin(self, name: str) -> str:
+        """Where a table comes from, to tell whether a saved result was made from it."""
+        if name in self.replaced:
+            return f"rows with the plan {self.replaced[name].semanticHash()}"
+        return self.locate(name)
 
     def table(self, name: str) -> DataFrame:
         """The table of that name, with the columns of its schema."""
         if name not in self._tables:
-            self._tables[name] = conform(self._open_table(name), name)
+            is_stored = name not in self.replaced
+            rows = self.open_table(self.locate(name)) if is_stored else self.replaced[name]
+            self._tables[name] = conform(rows, name, further_columns=self.further_columns)
         return self._tables[name]
 
     @property
@@ -83,6 +124,11 @@ class Sources:
         """The feed of edits made since the company table was taken."""
         return self.table("company_update")
 
+    @property
+    def company_pair_review(self) -> DataFrame:
+        """Verdicts, made by hand, on whether two companies are one legal entity."""
+        return self.table("company_pair_review")
+
 
 # What a job reads: the path of a folder of Parquet tables, or sources that are already set up.
 Source = str | Sources

@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from samefirm.sources.schemas import SCHEMAS
 from samefirm.statements import statement
 
 
@@ -31,16 +30,21 @@ def local_path(location: str) -> Path:
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each source table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
 def assert_matches_statement(result: DataFrame | pa.Table, name: str, folder: str) -> None:
     """The result has the statement's column names, types and rows, repeats included."""
+    assert_matches_sql(result, statement(name), folder)
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
+    """The same for any query."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     with database(folder) as connection:
-        found, expected = connection.from_arrow(table), connection.sql(statement(name))
+        found, expected = connection.from_arrow(table), connection.sql(sql)
         assert found.columns == expected.columns
         assert found.types == expected.types
         assert Counter(map(repr, found.fetchall())) == Counter(map(repr, expected.fetchall()))

@@ -1,12 +1,15 @@
 """The command line."""
 
+import csv
 from pathlib import Path
 
 from samefirm.cli import main
 from samefirm.plans.catalogue import all_jobs
+from samefirm.plans.outputs import SOURCE_TABLES
 from samefirm.plans.quarter import Quarter
 from samefirm.plans.quarterly.run import QuarterlyRun
 from samefirm.sources.store import Store
+from samefirm.sources.tables import Sources
 from tests.awkward import awkward_rows
 from tests.comparing import assert_matches_statement, column
 from tests.tables import firm
@@ -45,3 +48,46 @@ def test_a_job_that_reuses_a_run_needs_no_contacts_or_persons(spark, source, sto
     companies_only = source(company=rows["company"])
     assert main(["run", "logo_qa", "--source", companies_only, "--reuse", *located]) == 0
     assert_matches_statement(store.load("logo_qa"), "logo_qa", folder)
+
+
+def test_a_job_keeps_its_own_policy_except_in_what_is_stated(spark, source, store, tmp_path):
+    folder = source(company=[firm(1), firm(2, "GB"), firm(3, "DE"), firm(4, "DE", domain=None)])
+    located = ["--source", folder, "--output", str(tmp_path / "output"), "--snapshot", "2026Q1"]
+    for stated, expected in (([], [2]), (["--home-country", "DE"], [3, 4])):
+        assert main(["run", "master_all_other_home", *located, *stated]) == 0
+        assert column(store.load("master"), "company_id") == expected
+        assert "crawl" in store.load("master_decisions").schema["outcome"].metadata["policy"]
+
+
+def test_a_quarter_goes_from_dated_catalog_tables_to_catalog_tables(spark, source, tmp_path):
+    spark.sql("CREATE DATABASE firms")
+    for table in SOURCE_TABLES[1:]:
+        Sources.from_folder(spark, source()).table(table).write.saveAsTable(f"firms.{table}")
+    odd_name = 'A "B" \\ C\nD'
+    for month, count in (("june", 5), ("july", 6)):
+        folder = source(company=[firm(1, employee_count=count), firm(2, "GB", name=odd_name)])
+        wide = Sources.from_folder(spark, folder).company.selectExpr("*", f"1 AS of_{month}")
+        wide.write.saveAsTable(f"firms.company_{month}")
+
+    def publish(snapshot, month):
+        tables = ["--source-database", "firms", "--table", f"company=company_{month}"]
+        target = ["--database", "firms", "--output", str(tmp_path), "--snapshot", snapshot]
+        options = ["--further-columns", "--plain-files"]
+        assert main(["run", "quarterly_catalog_run", *tables, *target, *options]) == 0
+
+    def delivered(snapshot):
+        return column(spark.table(f"firms.employee_count_delivery_{snapshot}"), "employee_count")
+
+    publish("Q2", "june")
+    publish("Q3", "june")
+    assert delivered("q3") == [5]
+    publish("Q3", "july")
+    assert (delivered("q2"), delivered("q3")) == ([5], [6])
+    assert "of_july" in spark.table("firms.master_with_naics_q3").columns
+    kinds = [table.tableType for table in spark.catalog.listTables("firms", "*_q3")]
+    assert kinds == ["EXTERNAL"] * 13
+
+    exported = Store.open(spark, str(tmp_path), "Q3").path("employee_count_delivery_plain_file")
+    [path] = Path(exported).glob("*.csv")
+    with path.open(newline="") as file:
+        assert [record["name"] for record in csv.DictReader(file)] == [odd_name]

@@ -15,7 +15,7 @@ from tests.tables import contact, firm
 def contact_counts(spark, folder):
     tables = Sources.from_folder(spark, folder)
     markets = coverage.live_markets(tables.company)
-    return dict(rows(coverage.contact_counts(markets, tables.contact)))
+    return dict(rows(coverage.contact_counts(markets, coverage.sightings(tables.contact))))
 
 
 def test_which_contacts_count_for_which_country(spark, source):
@@ -37,8 +37,8 @@ def test_which_contacts_count_for_which_country(spark, source):
 def test_a_contact_in_several_markets_of_a_company_counts_once(spark, source):
     draw = random.Random(3)
     markets = [(country, f"d{n}.test") for n in range(5) for country in ("US", "GB", "DE")]
-    present = {market: set(draw.sample(range(40), draw.randrange(15))) for market in markets}
-    held = {company_id: draw.sample(markets, draw.randint(1, 7)) for company_id in range(60)}
+    present = {market: set(draw.sample(range(60), draw.randrange(15))) for market in markets}
+    held = {company_id: draw.sample(markets, draw.randint(1, 15)) for company_id in range(60)}
     folder = source(
         company=[firm(key, place, domain=domain) for key in held for place, domain in held[key]],
         contact=[contact(n, *market) for market, ids in present.items() for n in ids] * 2,
@@ -69,3 +69,10 @@ def test_reach_of_large_groups_is_close_and_ignores_order_and_repeats(spark):
     estimates = rows(profiles.contact_reach(contacts))
     assert all(abs(count / truth[grain] - 1) < 0.05 for grain, _, _, count in estimates)
     assert rows(profiles.contact_reach(contacts.union(contacts).repartition(3))) == estimates
+
+
+def test_the_count_is_that_of_the_saved_lookup(spark, source, store):
+    folder = source(company=[firm(1), firm(2, "GB")])
+    assert rows(jobs.contact_lookup_count(spark, folder, store)) == [(2,)]
+    store.save("contact_lookup", store.load("contact_lookup").limit(1))
+    assert rows(jobs.contact_lookup_count(spark, folder, store)) == [(1,)]

@@ -4,7 +4,7 @@ import pytest
 
 from samefirm import Policy
 from samefirm.operators import propagation
-from samefirm.operators.industry_codes import fill_code_lists
+from samefirm.operators.industry_codes import code_sets, fill_code_lists
 from samefirm.plans.deliveries import jobs
 from samefirm.plans.quarterly.jobs import quarterly_consistency_run
 from samefirm.sources.schemas import COMPANY_NAICS
@@ -113,7 +113,7 @@ def test_blank_codes_can_be_stripped_from_both_sides(spark, folder):
 def test_merging_code_lists_fills_only_nulls(spark, source):
     naics = spark.createDataFrame([(1, "11"), (2, "22")], COMPANY_NAICS)
     table = spark.createDataFrame([(1, "kept"), (2, None), (3, None)], COMPANY_NAICS)
-    merged = fill_code_lists(table, naics, strip_blank=False)
+    merged = fill_code_lists(table, code_sets(naics), strip_blank=False)
     assert rows(merged) == [(1, "kept"), (2, "22"), (3, None)]
 
 

@@ -37,3 +37,9 @@ def test_roots_of_deep_chains_and_of_rings_of_any_length(spark):
 
     found = graph.roots(spark.createDataFrame(list(parents.items()), "node long, parent long"))
     assert rows(found) == [(node, parents[node], *walk(node)) for node in sorted(parents)]
+
+
+def test_rings_are_told_from_the_chains_into_and_out_of_them(spark):
+    links = [*pairwise([1, 2, 3, 10, 11, 12, 10]), *pairwise([11, 20, 21]), (30, 30), (40, 41)]
+    found = graph.ring_nodes(spark.createDataFrame(links, "a long, b long"))
+    assert rows(found) == [(10,), (11,), (12,), (30,)]

@@ -48,33 +48,66 @@ def test_an_edge_with_a_null_is_inserted_once_for_the_lowest_company(spark, sour
     assert rows(ingestion.lacking_edges(merged, delivery, company)) == []
 
 
-def test_settling_follows_chains_and_stops_at_disputes_and_rings(spark, source, store):
-    def link(domain, master, sibling, **values):
-        return [firm(master, domain=domain, **values), firm(sibling, "GB", "active", domain)]
+def link(domain, master, sibling, **values):
+    return [firm(master, domain=domain, **values), firm(sibling, "GB", "active", domain)]
 
+
+def settle(spark, folder, store):
+    """The cycles, once it is certain that exactly what a run still delivers is held back."""
+    cycles = jobs.corrections_until_stable(spark, folder, store).collect()
+    tables = ("company", "company_naics", "company_relation")
+    settled = {name: store.load(f"settled_{name}") for name in tables}
+    sources = Sources.from_folder(spark, folder).replacing(**settled)
+    again = quarterly_consistency_run(spark, sources)
+    held_back = store.load("held_back_corrections")
+    assert rows(held_back, *again.columns) == rows(again.distinct())
+    assert sum(row.held_back for row in cycles) == held_back.count()
+    return cycles
+
+
+def test_settling_follows_chains_and_accounts_for_all_that_is_left(spark, source, store):
     chain = [*link("c1", 1, 2, actual_revenue="1.5"), *link("c2", 2, 3), *link("c3", 3, 4)]
     rivals = link("rivals", 10, 12, employee_count=5) + link("rivals", 11, 12, employee_count=6)[:1]
-    ring = [*link("ring1", 20, 21), *link("ring2", 21, 20)]
     dispute = [*link("dispute1", 30, 32), *link("dispute2", 31, 32)]
-    held = {1: "a", 2: "b", 3: "a", 20: "x", 21: "y", 30: "m", 31: "n", 32: "m"}
+    unsettled = [*link("blank", 40, 41), *link("fraction", 50, 51, actual_revenue="1.0000001")]
+    gap_in_ring = [*link("gap1", 70, 71), *link("gap2", 71, 70)]
+    company = [*chain, *rivals, *dispute, *unsettled, *link("null", 60, 61), *gap_in_ring]
+    held = {1: "a", 2: "b", 3: "a", 30: "m", 31: "n", 32: "m", 40: "k", 70: "g"}
+    rings = {}
+    for length in (2, 3, 5, 7):
+        for at in range(length):
+            member, following = 100 * length + at, 100 * length + (at + 1) % length
+            company += link(f"ring{member}", member, following)
+            held[member], rings[f"ring{member}"] = str(member), "ring"
     folder = source(
-        company=[*chain, *rivals, *ring, *dispute],
-        company_naics=[row for key, code in held.items() for row in codes(key, code)],
-        company_relation=[edge(1, "p")],
+        company=company,
+        company_naics=[row for key, code in [*held.items(), (40, "")] for row in codes(key, code)],
+        company_relation=[edge(1, "p"), edge(60, "q", None)],
     )
-    cycles = jobs.corrections_until_stable(spark, folder, store).collect()
+    cycles = settle(spark, folder, store)
 
-    last = {row.attribute: (row.delivered, row.held_back) for row in cycles}
-    settled_kinds = ["employee_count", "revenue", "logo", "relationship"]
-    assert last == {**dict.fromkeys(settled_kinds, (0, 0)), "naics": (0, 3)}
-    tables = ("company", "company_naics", "company_relation")
-    settled = {name: store.load(f"settled_{name}") for name in tables}
-    assert column(settled["company_naics"].where("company_id < 5"), "naics") == ["a"] * 4
-    assert column(settled["company_relation"], "company_id") == [1, 2, 3, 4]
-    assert column(settled["company"].where("company_id = 12"), "employee_count") == [5]
-    held_back = rows(store.load("held_back_corrections"), "company_id", "reason")
-    assert held_back == [(20, "circular"), (21, "circular"), (32, "disputed")]
-
-    settled_sources = Sources.from_folder(spark, folder).replacing(**settled)
-    leftover = quarterly_consistency_run(spark, settled_sources)
-    assert column(leftover, "domain") == ["dispute2", "ring1", "ring2", "rivals"]
+    last = {row.attribute: (row.cycle, row.delivered, row.held_back) for row in cycles}
+    assert last == {
+        "employee_count": (2, 0, 1),
+        "revenue": (2, 0, 1),
+        "logo": (1, 0, 0),
+        "naics": (4, 0, 19),
+        "relationship": (4, 0, 1),
+    }
+    naics = store.load("settled_company_naics")
+    assert column(naics.where("company_id < 5 OR company_id = 71"), "naics") == [*"aaaag"]
+    assert column(store.load("settled_company_relation"), "company_id") == [1, 2, 3, 4, 60, 61]
+    assert column(store.load("settled_company").where("company_id = 12"), "employee_count") == [5]
+    assert dict(rows(store.load("held_back_corrections"), "domain", "reason")) == {
+        "rivals": "rival_master",
+        "dispute2": "dispute",
+        "blank": "blank_code",
+        "fraction": "rounding",
+        "null": "null_edge",
+        **rings,
+    }
+
+
+def test_all_that_the_settled_sample_still_delivers_has_a_reason(spark, sample_data, store):
+    cycles = settle(spark, str(sample_data / "sf0.01"), store)
+    assert sum(row.delivered for row in cycles) > 5 * sum(row.held_back for row in cycles)

@@ -1,6 +1,7 @@
 """The three master rules, with one domain per case."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from samefirm import Policy
 from samefirm.operators import master_checks
@@ -8,7 +9,7 @@ from samefirm.operators.masters import select_masters
 from samefirm.plans.masters import jobs
 from samefirm.policy import RULE_1, RULE_2, RULE_3
 from samefirm.sources.tables import Sources
-from tests.comparing import column, rows
+from tests.comparing import assert_matches_statement, column, rows
 from tests.tables import codes, contact, firm, person, write_tables
 
 CASES = {
@@ -101,6 +102,40 @@ def test_a_rule1_row_without_a_domain_voids_later_rules(spark, source, caplog, i
     assert ("are void" in caplog.text) != ignore
 
 
+NAMELESS_ACTIVE = firm(1, "US", "active", None)
+RULE_2_DOMAIN = [firm(2, "US", "active"), firm(3, "GB", "active")]
+
+
+@pytest.mark.parametrize(
+    ("home_rows", "expected"),
+    [
+        ([NAMELESS_ACTIVE], []),
+        ([NAMELESS_ACTIVE, *RULE_2_DOMAIN], [2, 4]),
+        ([firm(2, "US", "active")], [4]),
+        ([firm(2, "US", "inactive", None)], [4, 6]),
+    ],
+)
+def test_null_domains_where_the_earlier_rules_find_nothing(spark, source, home_rows, expected):
+    abroad = [firm(4, "DE", domain="b"), firm(5, "DE", domain=None), firm(6, "FR", domain=None)]
+    people = {"contact": [contact(1, "DE", None)], "person_position": [person(1, 6)]}
+    folder = source(company=home_rows + abroad, **people)
+    master = jobs.master_all(spark, folder)
+    assert column(master, "company_id") == expected
+    assert_matches_statement(master, "master_all", folder)
+
+
+def test_further_columns_reach_the_saved_table_and_the_duplicate_check(spark, source, store):
+    company = [firm(n // 2, domain=["a", "b", None][n // 2], digits=n) for n in range(6)]
+    tables = Sources.from_folder(spark, source(company=company))
+    note = F.create_map(F.lit("floor"), F.greatest("digits", F.lit(1)))
+    wide = tables.replacing(company=tables.company.withColumn("site.note", note))
+    flagged = jobs.master_extra_columns(spark, wide, store, Policy(ignore_null_domains=True))
+    assert set(rows(flagged, "primary_domain", "duplicated")) == {("a", 0), ("b", 1), (None, 0)}
+    saved = store.load("master")
+    assert saved.dtypes[-2:] == [("site.note", "map<string,int>"), ("rule_name", "string")]
+    assert column(master_checks.duplicate_masters(saved), "digits") == [2, 3]
+
+
 def test_a_rerun_replaces_the_master_table_although_it_has_gained_a_column(spark, source, store):
     company = [firm(1), firm(1, domain="b.test"), firm(2), firm(3)]
     naics = codes(1, "54", "", "11", "54", None) + codes(2, None)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from samefirm import Policy
+from samefirm.plans.deliveries.jobs import employee_count_delivery
 from samefirm.plans.outputs import StaleMasterError
 from samefirm.plans.quarterly.jobs import quarterly_consistency_run
 from samefirm.sources import scratch
@@ -14,7 +15,7 @@ from samefirm.sources.folders import Folder
 from samefirm.sources.schemas import SchemaError
 from samefirm.sources.store import Store
 from tests.awkward import awkward_rows
-from tests.comparing import assert_matches_statement, column, rows
+from tests.comparing import assert_matches_statement, column, local_path, rows
 from tests.tables import firm
 
 ATTRIBUTES = ("employee_count", "revenue", "logo", "naics")
@@ -84,6 +85,31 @@ def test_an_interrupted_rebuild_keeps_nothing_of_the_old_run(spark, source, tmp_
         quarterly_consistency_run(spark, new, output, policy=Policy(home_country="GB"))
 
 
+def test_a_run_replaces_what_other_jobs_saved_under_its_names(spark, source, tmp_path):
+    folder = source(company=[firm(1, employee_count=5), firm(2, "GB", employee_count=9)])
+    output = str(tmp_path / "output")
+    store = Store.open(spark, output)
+    quarterly_consistency_run(spark, folder, output)
+    employee_count_delivery(spark, folder, store, Policy(home_country="GB"))
+    again = quarterly_consistency_run(spark, folder, output)
+    assert rows(again, "countryCode", "value") == [("GB", "5")]
+    table = store.load("employee_count_delivery")
+    file = read_delimited(spark, store.path("employee_count_delivery_file"), table.schema)
+    assert rows(file) == rows(table)
+    with pytest.raises(StaleMasterError, match="took its company from"):
+        quarterly_consistency_run(spark, source(), output)
+
+
+def test_a_salted_join_leaves_no_table_behind(spark, source, store):
+    def files():
+        return sorted(local_path(scratch.shared_folder(spark).path).rglob("*"))
+
+    folder = source(company=[firm(0, "GB"), *[firm(n, employee_count=n) for n in range(1, 71)]])
+    before = files()
+    assert employee_count_delivery(spark, folder, store).count() == 70
+    assert files() == before
+
+
 def test_a_mistyped_source_stops_the_run_before_it_writes(spark, source, tmp_path):
     folder = Path(source())
     shutil.copy(folder / "company_naics.parquet", folder / "company_relation.parquet")

@@ -6,9 +6,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from samefirm.operators import coverage, joins, master_checks, ordering, propagation
+from samefirm.operators import (
+    coverage,
+    joins,
+    master_checks,
+    ordering,
+    propagation,
+    shortcuts,
+    triage,
+)
 from samefirm.operators.attributes import EMPLOYEE_COUNT, ROW_ATTRIBUTES
 from samefirm.plans.quarter import Quarter
+from samefirm.sources.scratch import materialize
 from tests.awkward import awkward_rows
 from tests.comparing import assert_matches_statement, rows
 
@@ -109,18 +118,50 @@ def test_masters_and_siblings_that_agree_are_never_paired(spark):
     assert master_checks.fanout_profile(master, company, contacts).first().pair_rows == 10**10
 
 
-@pytest.mark.parametrize("second_domain", ["hex(company_id)", "'mirror.test'"])
-def test_companies_of_huge_domains_share_their_contact_counts(spark, second_domain):
+def records_of(company):
+    master = company.where("company_country = 'US'").withColumn("rule_name", F.lit("Rule - 1"))
+    held = propagation.sibling_records(propagation.siblings(company, master), [EMPLOYEE_COUNT])
+    return held, propagation.master_records(master, [EMPLOYEE_COUNT])
+
+
+def test_masters_that_agree_shrink_to_two_before_they_meet_in_one_task(spark, as_if_large):
+    held, offered = records_of(one_huge_domain(spark, 400_000))
+    deciding = shortcuts.deciding_offers(offered)
+    assert rows(deciding, "master_company_id") == [(0,), (2,)]
+    assert rows(propagation.proposals(held, deciding), "company_id", "new_value") == [(1, "7")]
+
+
+def test_values_less_than_tenfold_apart_are_never_paired(spark):
+    count = F.when(F.col("company_id") == 1, 109_999).otherwise(900_000 + F.col("company_id"))
+    company = one_huge_domain(spark, 200_000).withColumn("employee_count", count)
+    found = rows(triage.drastic_changes(*records_of(company), 10), "old_value", "new_value")
+    assert found == [(109_999, value) for value in range(1_099_990, 1_100_000, 2)]
+
+
+def test_a_less_than_join_equals_filtering_all_pairs(spark):
+    numbers = [*range(20), 7, 2**62, 2**63 - 2, 2**63 - 1]
+    left = spark.createDataFrame([(n % 2, n) for n in numbers], "key int, low long")
+    right = left.toDF("key", "high")
+    found = joins.less_than_join(left, right, ["key"], "low", "high")
+    assert rows(found) == rows(left.join(right, "key").where("low < high"))
+
+
+OWN, MIRROR, REGION = "hex(company_id)", "'mirror.test'", "concat(company_id % 300, '.test')"
+
+
+@pytest.mark.parametrize("domains", [[OWN], [MIRROR], [MIRROR, OWN], [MIRROR, REGION, OWN]])
+def test_companies_of_huge_domains_share_their_contact_counts(spark, domains):
     size = 100_000
     at_home = coverage.live_markets(one_huge_domain(spark, size))
     markets = joins.stack(
         [
             at_home,
             at_home.withColumn("company_country", F.lit("DE")),
-            at_home.withColumn("primary_domain", F.expr(second_domain)),
+            *[at_home.withColumn("primary_domain", F.expr(domain)) for domain in domains],
         ]
     )
     contact = markets.toDF("contactid", "domain", "primary_country").withColumns(
         dict.fromkeys(["personal_country", "lvl", "is_suspended", "is_deleted"], F.lit("0"))
     )
-    assert rows(coverage.contact_counts(markets, contact).groupBy("hvc").count()) == [(size, size)]
+    counts = coverage.contact_counts(materialize(markets), materialize(coverage.sightings(contact)))
+    assert rows(counts.groupBy("hvc").count()) == [(size, size)]

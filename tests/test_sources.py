@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefirm.plans.outputs import export, register_views
+from samefirm.session import unless_set
+from samefirm.sources.catalog import publish_table
 from samefirm.sources.delimited import read_delimited, write_delimited
 from samefirm.sources.schemas import COMPANY_COLUMNS, SchemaError, conform
 from samefirm.sources.scratch import shared_folder, temporary_tables
@@ -41,6 +43,23 @@ def test_catalog_views_follow_the_store_and_serve_as_sources(spark, source, stor
         assert column(sources.company, "company_id") == [company_id]
 
 
+def test_publishing_leaves_a_table_alone_that_owns_its_files(spark, store):
+    store.save("numbers", spark.range(1))
+    spark.range(2).write.saveAsTable("owned")
+    with pytest.raises(ValueError, match="left alone"):
+        publish_table(store, "numbers", "owned")
+    assert column(spark.table("owned"), "id") == [0, 1]
+
+
+def test_a_setting_is_lent_only_while_it_is_needed_and_never_overridden(spark):
+    setting = "spark.sql.pivotMaxValues"
+    with unless_set(spark, setting, "7"), unless_set(spark, "spark.sql.shuffle.partitions", "7"):
+        with unless_set(spark, setting, "7"):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get(setting) == "7"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_a_table_can_be_replaced_from_itself(spark, store):
     first = store.save("numbers", spark.range(3))
     store.save("numbers", first.where("id > 0"))
@@ -84,7 +103,7 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_delimited_text_reads_back_without_loss(spark, tmp_path):
+def test_delimited_text_reads_back_without_loss_in_both_forms(spark, tmp_path):
     # Deliberately hostile texts, made up for the test.
     pieces = ["", *' ,"\\Nnb0\n\r\t\0#🏢', chr(0xFEFF)]
     texts = [None, "NA", "null", "x" * 100_000, *map("".join, product(pieces, repeat=3))]
@@ -95,6 +114,10 @@ def test_delimited_text_reads_back_without_loss(spark, tmp_path):
     write_delimited(written, str(tmp_path / "file"))
     assert rows(read_delimited(spark, str(tmp_path / "file"), written.schema)) == rows(written)
 
+    write_delimited(written.where("number != 3").coalesce(1), str(tmp_path / "plain"), plain=True)
+    with next((tmp_path / "plain").glob("*.csv")).open(newline="") as file:
+        assert [record["last"] for record in csv.DictReader(file)] == texts[1:3] + texts[4:]
+
 
 def test_an_export_is_ordered_across_files_and_splits_a_hot_domain(spark, store, as_if_large):
     domain = F.when(F.col("id") < 600, "hot.test").otherwise(F.concat(F.hex("id"), F.lit(".test")))

@@ -50,40 +50,44 @@ def _with_estimate(rows: DataFrame, training: DataFrame, name: str) -> DataFrame
     return model.transform(rows).withColumn(name, F.pow(10.0, exponent))
 
 
-def _with_domain_peers(companies: DataFrame) -> DataFrame:
-    """Add the mean sizes of the domain's other companies; held-out revenues are no part of them."""
-    sizes = {
-        "peer_revenue": F.when(~_held_out(), F.col("revenue")),
-        "peer_employees": F.col("employees"),
+def _with_domain_peers(companies: DataFrame, markets: DataFrame) -> DataFrame:
+    """Add the weighted mean sizes of the other companies on all of a company's domains.
+
+    Held-out revenues are no part of them.
+    """
+    weights = {
+        "revenue": F.when(_held_out(), 0.0).otherwise(F.col("revenue_weight")),
+        "employees": F.col("employees_weight"),
     }
-    totals = companies.groupBy("domain").agg(
-        *[
-            F.struct(F.sum(size).alias("sum"), F.count(size).alias("count")).alias(name)
-            for name, size in sizes.items()
-        ]
+    terms = {f"{size}_mass": weight for size, weight in weights.items()}
+    terms |= {f"{size}_sum": weight * F.zeroifnull(size) for size, weight in weights.items()}
+    own = companies.withColumns(terms).select("company_id", *terms)
+    residents = split_join(markets.select("company_id", "domain").distinct(), own, ["company_id"])
+    totals = residents.groupBy("domain").agg(*[F.sum(term).alias(f"all_{term}") for term in terms])
+    others = (
+        split_join(residents, totals, ["domain"])
+        .groupBy("company_id")
+        .agg(*[F.sum(F.col(f"all_{term}") - F.col(term)).alias(term) for term in terms])
     )
-    means = {
-        name: F.try_divide(
-            F.col(name)["sum"] - F.zeroifnull(size),
-            F.col(name)["count"] - size.isNotNull().cast("int"),
-        )
-        for name, size in sizes.items()
-    }
-    return split_join(companies, totals, ["domain"], "left").withColumns(means)
+    peers = companies.join(others, "company_id", "left")
+    for size in weights:
+        mass = F.zeroifnull(f"{size}_mass")
+        mean, weight = F.try_divide(f"{size}_sum", mass), F.least(mass, F.lit(1.0))
+        peers = peers.withColumns({f"peer_{size}": mean, f"peer_{size}_weight": weight})
+    return peers.drop(*terms)
 
 
 def estimate_revenues(
     sources: Sources, policy: Policy = DEFAULT_POLICY, keep: Keep = materialize
 ) -> DataFrame:
     """Each live company's `estimated_revenue` from its size, sector, country and domain."""
-    companies = features.company_facts(sources.company.where(is_live()))
-    companies = features.with_sector(companies, sources.company_naics)
+    live = sources.company.where(is_live())
+    companies = features.with_sector(features.company_facts(live), sources.company_naics)
     companies = features.with_persons(companies, sources.person_position, policy)
     companies = keep(companies.withColumn("label", F.when(~_held_out(), F.log10("known_revenue"))))
     numbers = ["employees", "peer_revenue", "peer_employees", "persons"]
-    rows = features.with_feature_vector(
-        keep(_with_domain_peers(companies)), numbers, ["country", "sector"]
-    )
+    companies = keep(_with_domain_peers(companies, features.markets_of(live)))
+    rows = features.with_feature_vector(companies, numbers, ["sector"])
     estimated = _with_estimate(rows, rows.dropna(subset=["label"]), "estimated_revenue")
     return estimated.select(
         "company_id", "known_revenue", _held_out().alias("held_out"), "estimated_revenue"
@@ -112,11 +116,12 @@ def assess_employee_counts(
     live = sources.company.where(is_live())
     companies = features.with_sector(features.company_facts(live), sources.company_naics)
     companies = features.with_persons(companies, sources.person_position, policy)
-    companies = features.with_contacts(companies, sources.contact, policy)
+    markets = features.markets_of(live)
+    companies = features.with_contacts(companies, markets, sources.contact, policy)
     counts = live.where(F.col("employee_count") > 0).select("company_id", "employee_count")
     rows = keep(split_join(counts.distinct(), companies, ["company_id"]))
     numbers = ["revenue", "persons", "senior_persons", "market_contacts", "domain_contacts"]
-    rows = features.with_feature_vector(rows, numbers, ["country", "sector"])
+    rows = features.with_feature_vector(rows, numbers, ["sector"])
     rows = rows.withColumn("label", F.log10("employee_count"))
     deviation = F.log10(F.col("employee_count") / F.col("expected_count"))
     return _with_estimate(rows, rows, "expected_count").select(
@@ -139,11 +144,12 @@ def score_whitelisting(
         F.bool_or(is_whitelisted()).alias("whitelisted"),
     ).where("live")
     companies = features.with_persons(companies, sources.person_position, policy)
-    companies = keep(features.with_contacts(companies, sources.contact, policy))
+    markets = features.markets_of(sources.company)
+    companies = keep(features.with_contacts(companies, markets, sources.contact, policy))
     sizes = ["employees", "revenue", "locations"]
     people = ["persons", "senior_persons", "market_contacts", "domain_contacts"]
     completeness = ["has_logo", "has_name"]
-    rows = features.with_feature_vector(companies, [*sizes, *people, *completeness], ["country"])
+    rows = features.with_feature_vector(companies, [*sizes, *people, *completeness])
     training = rows.where(~_held_out()).withColumn("label", F.col("whitelisted").cast("double"))
     if training.isEmpty():
         scored = rows.withColumn("score", F.lit(0.5))

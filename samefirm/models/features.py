@@ -2,45 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samefirm.functions.aggregates import sorted_set
 from samefirm.functions.values import positive, revenue_units, usable_logo
 from samefirm.operators import coverage
 from samefirm.operators.joins import split_join
 from samefirm.policy import Policy
 
-# Countries and sectors are hashed into this many indicators, however dirty the text is.
-CATEGORY_SLOTS = 512
+# Countries and sectors are each hashed into this many indicators, however dirty the text is.
+CATEGORY_SLOTS = 256
 # The leading digits of an industry code that name its sector.
 SECTOR_DIGITS = 2
-# No firm is larger than this. As an input, such a figure counts as unknown.
-LARGEST_EMPLOYEE_COUNT = 10**7
-LARGEST_REVENUE = 10**13
-
-
-def _credible_size(number: Column, largest: int) -> Column:
-    return F.when(number.between(1, largest), F.log10(number))
+# Hardly a firm is larger than this. As an input, a figure of this size counts half.
+LARGEST_EMPLOYEE_COUNT = 1e7
+LARGEST_REVENUE = 1e13
 
 
 def company_facts(rows: DataFrame, *more: Column) -> DataFrame:
-    """What a company's rows say of its size, place and completeness, and any `more` aggregates."""
-    market = F.min(F.struct(F.isnull("domain"), "domain", "company_country"))
-    return (
-        rows.withColumn("domain", F.nullif(F.col("primary_domain"), F.lit("")))
-        .groupBy("company_id")
-        .agg(
-            market["domain"].alias("domain"),
-            market["company_country"].alias("country"),
-            positive(F.max(revenue_units())).alias("known_revenue"),
-            _credible_size(F.max("employee_count"), LARGEST_EMPLOYEE_COUNT).alias("employees"),
-            F.count(usable_logo()).cast("boolean").alias("has_logo"),
-            F.count_if(F.trim("primary_name") != "").cast("boolean").alias("has_name"),
-            *more,
-        )
-        .withColumn("revenue", _credible_size(F.col("known_revenue"), LARGEST_REVENUE))
+    """What a company's rows say of its size, places and completeness, and any `more` aggregates.
+
+    Each size has a `_weight` that falls smoothly from 1 to 0 as the figure outgrows all real firms.
+    """
+    facts = rows.groupBy("company_id").agg(
+        sorted_set("company_country").alias("countries"),
+        positive(F.max(revenue_units())).alias("known_revenue"),
+        positive(F.max("employee_count")).alias("known_employees"),
+        F.count(usable_logo()).cast("boolean").alias("has_logo"),
+        F.count_if(F.trim("primary_name") != "").cast("boolean").alias("has_name"),
+        *more,
     )
+    for size, largest in (("employees", LARGEST_EMPLOYEE_COUNT), ("revenue", LARGEST_REVENUE)):
+        figure = F.col(f"known_{size}")
+        weight = F.zeroifnull(largest / (largest + figure))
+        facts = facts.withColumns({size: F.log10(figure), f"{size}_weight": weight})
+    return facts
+
+
+def markets_of(rows: DataFrame) -> DataFrame:
+    """The distinct `company_id`, `domain` and `country` of the rows that have a domain."""
+    located = rows.where(F.col("primary_domain") != "")
+    markets = located.select("company_id", "primary_domain", "company_country").distinct()
+    return markets.toDF("company_id", *coverage.MARKET)
 
 
 def _size_of(count: str) -> Column:
@@ -62,32 +68,49 @@ def with_persons(companies: DataFrame, person_position: DataFrame, policy: Polic
     return counted.withColumns(sizes).select(*companies.columns, *sizes)
 
 
-def with_contacts(companies: DataFrame, contact: DataFrame, policy: Policy) -> DataFrame:
-    """Add the sizes `market_contacts` and `domain_contacts`."""
-    markets = coverage.market_contacts(coverage.valid_contacts(contact, policy))
-    domains = markets.groupBy("domain").agg(F.sum("contacts").alias("on_domain"))
-    counted = split_join(companies, markets, coverage.MARKET, "left")
-    counted = split_join(counted, domains, ["domain"], "left")
+def with_contacts(
+    companies: DataFrame, markets: DataFrame, contact: DataFrame, policy: Policy
+) -> DataFrame:
+    """Add the sizes `market_contacts` and `domain_contacts`, over all of a company's `markets`."""
+    totals = coverage.market_contacts(coverage.valid_contacts(contact, policy))
+    domains = totals.groupBy("domain").agg(F.sum("contacts").alias("on_domain"))
+    in_markets = F.sum("contacts").alias("contacts")
+    holdings = split_join(markets, totals, coverage.MARKET, "left").groupBy("company_id", "domain")
+    reach = (
+        split_join(holdings.agg(in_markets), domains, ["domain"])
+        .groupBy("company_id")
+        .agg(in_markets, F.sum("on_domain").alias("on_domain"))
+    )
     sizes = {"market_contacts": _size_of("contacts"), "domain_contacts": _size_of("on_domain")}
+    counted = companies.join(reach, "company_id", "left")
     return counted.withColumns(sizes).select(*companies.columns, *sizes)
 
 
 def with_feature_vector(
-    companies: DataFrame, numbers: Sequence[str], categories: Sequence[str]
+    companies: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the vector `features` for a linear model.
+    """Add the vector `features` for a linear model; a company's countries share one indicator.
 
-    A missing number is 0 with an indicator of its own. The first number should be the most telling:
-    all others get a second weight for the companies that lack it, where they have to stand in.
+    A number enters by its `_weight`, if it has one, and an indicator of its own makes up the rest,
+    so a missing number is one of weight 0. The first number should be the most telling: all others
+    get a second coefficient for the companies that lack it, where they have to stand in.
     """
-    lacks_first = F.isnull(numbers[0]).cast("double")
     inputs = {}
     for name in numbers:
-        inputs[f"{name}_value"] = F.zeroifnull(F.col(name).cast("double"))
-        inputs[f"{name}_missing"] = F.isnull(name).cast("double")
+        is_weighted = f"{name}_weight" in companies.columns
+        weight = F.col(f"{name}_weight") if is_weighted else F.isnotnull(name).cast("double")
+        inputs[f"{name}_value"] = weight * F.zeroifnull(F.col(name).cast("double"))
+        inputs[f"{name}_missing"] = 1 - weight
     for name in numbers[1:]:
-        inputs[f"{name}_standing_in"] = inputs[f"{name}_value"] * lacks_first
-    hasher = FeatureHasher(inputCols=[*categories], outputCol="kinds", numFeatures=CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*inputs, "kinds"], outputCol="features")
-    vectors = assembler.transform(hasher.transform(companies.withColumns(inputs)))
-    return vectors.select(*companies.columns, "features")
+        inputs[f"{name}_standing_in"] = inputs[f"{name}_value"] * inputs[f"{numbers[0]}_missing"]
+    steps = [
+        HashingTF(inputCol="countries", outputCol="present_in", numFeatures=CATEGORY_SLOTS),
+        Normalizer(inputCol="present_in", outputCol="places", p=1.0),
+        *[
+            FeatureHasher(inputCols=[name], outputCol=f"{name}_kind", numFeatures=CATEGORY_SLOTS)
+            for name in categories
+        ],
+    ]
+    parts = [*inputs, *[step.getOutputCol() for step in steps[1:]]]
+    assembly = PipelineModel([*steps, VectorAssembler(inputCols=parts, outputCol="features")])
+    return assembly.transform(companies.withColumns(inputs)).select(*companies.columns, "features")

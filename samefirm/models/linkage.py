@@ -1,29 +1,31 @@
 """Learn, without labels, how much each kind of agreement says that two records are one.
 
 This is the model of Fellegi and Sunter ("A theory for record linkage", 1969). How often unrelated
-records agree in a field is measured on pairs drawn at random. How often duplicates do, and how many
-there are, is found by expectation maximisation on the candidate pairs. Spark reduces the pairs to
-counts per pattern of agreement, of which there are a few hundred at most, whatever the data.
+records agree in a field is measured on pairs drawn at random or, where a pair has an equal value,
+is the relative frequency of that very value. How often duplicates agree, and how many there are, is
+found by expectation maximisation on the candidate pairs. Spark reduces the pairs to counts per
+pattern of agreement and power of two of the frequency: some thousands at most, whatever the data.
 """
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One level per field, such as 'same' or 'different'; None where a record lacks the field.
 Pattern = tuple[str | None, ...]
+# The level whose chance among unrelated records is the frequency of the value.
+EQUAL = "equal"
 
 _ITERATIONS = 50
 # Added to every count, so that a level that was never seen is rare rather than impossible.
 _SMOOTHING = 0.5
 
 
-def _pattern_counts(pairs: DataFrame, fields: Sequence[str]) -> dict[Pattern, int]:
-    counts = pairs.groupBy(*fields).count().collect()
-    return dict(sorted(((tuple(row[:-1]), row[-1]) for row in counts), key=str))
+def _counts(pairs: DataFrame, *keys: Column | str) -> list[tuple]:
+    return sorted(map(tuple, pairs.groupBy(*keys).count().collect()), key=str)
 
 
 def _likelihoods(weights: Mapping[Pattern, float], patterns: Sequence[Pattern]) -> list[float]:
@@ -43,33 +45,46 @@ def _likelihoods(weights: Mapping[Pattern, float], patterns: Sequence[Pattern])
     ]
 
 
-def match_probabilities(
-    candidates: Mapping[Pattern, int], unrelated: Mapping[Pattern, int], possible_pairs: float
+def match_odds(
+    candidates: Mapping[tuple[Pattern, float], int],
+    unrelated: Mapping[Pattern, int],
+    possible_pairs: float,
 ) -> dict[Pattern, float]:
-    """For each pattern among the candidates, the chance that a pair with it is one entity."""
-    patterns = list(candidates)
-    by_chance = [possible_pairs * share for share in _likelihoods(unrelated, patterns)]
-    probabilities = dict.fromkeys(patterns, 0.5)
+    """Per pattern, the odds that a pair is one entity, before dividing by its frequency.
+
+    `candidates` counts the pairs by pattern and by the joint frequency of their equal values.
+    """
+    patterns = list(dict.fromkeys(pattern for pattern, _ in candidates))
+    measured = [tuple(None if level == EQUAL else level for level in one) for one in patterns]
+    by_chance = [possible_pairs * share for share in _likelihoods(unrelated, measured)]
+    odds: dict[Pattern, float] = {}
     for _ in range(_ITERATIONS):
-        duplicates = {pattern: candidates[pattern] * probabilities[pattern] for pattern in patterns}
-        total = sum(duplicates.values())
+        duplicates = Counter()
+        for (pattern, frequency), pairs in candidates.items():
+            likely = odds.get(pattern, frequency)
+            duplicates[pattern] += pairs * likely / (likely + frequency)
         shares = _likelihoods(duplicates, patterns)
-        probabilities = {
-            pattern: total * share / (total * share + chance)
+        odds = {
+            pattern: duplicates.total() * share / chance
             for pattern, share, chance in zip(patterns, shares, by_chance, strict=True)
         }
-    return probabilities
+    return odds
 
 
 def with_match_probability(
     candidates: DataFrame, unrelated: DataFrame, fields: Sequence[str], possible_pairs: float
 ) -> DataFrame:
-    """Add `match_probability` to the candidates. Both sets of pairs have a level per field."""
-    learned = match_probabilities(
-        _pattern_counts(candidates, fields), _pattern_counts(unrelated, fields), possible_pairs
+    """Add `match_probability` to the candidates, which have a level per field and a `frequency`."""
+    rounded = F.pow(2.0, F.round(F.log2("frequency")))
+    learned = match_odds(
+        {(row[:-2], row[-2]): row[-1] for row in _counts(candidates, *fields, rounded)},
+        {row[:-1]: row[-1] for row in _counts(unrelated, *fields)},
+        possible_pairs,
     )
     by_pattern = candidates.sparkSession.createDataFrame(
-        list(learned.items()), "pattern array<string>, match_probability double"
+        list(learned.items()), "pattern array<string>, odds double"
     )
     patterned = candidates.withColumn("pattern", F.array(*fields))
-    return patterned.join(F.broadcast(by_pattern), "pattern").drop("pattern")
+    rated = patterned.join(F.broadcast(by_pattern), "pattern")
+    probability = F.col("odds") / (F.col("odds") + F.col("frequency"))
+    return rated.select(*candidates.columns, probability.alias("match_probability"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions import values
 from samefirm.functions.text import canonical_domain, comparable_name
-from samefirm.models.linkage import with_match_probability
+from samefirm.models.linkage import EQUAL, with_match_probability
 from samefirm.operators.graph import connected_components
 from samefirm.operators.joins import fan_out_join, matching, split_join, stack
 from samefirm.operators.ordering import first_rows
@@ -21,8 +21,6 @@ from samefirm.sources.tables import Sources
 
 # Names this many edits apart are "near".
 NAME_EDITS = 2
-# A name or host that more companies of a country share is "common", and is weighed separately.
-COMMON_ABOVE = 20
 
 # The kinds of ties that companies can share, with the table and column that hold them.
 TIES = {
@@ -31,6 +29,8 @@ TIES = {
     "relations": ("company_relation", "relationship_company_domain"),
 }
 
+_TEXTS = ("name", "host")
+_MEMBER = ("block", "shape", "lot", "company_id")
 _PAIR = ["a", "b"]
 
 
@@ -59,60 +59,93 @@ def _ties(sources: Sources) -> DataFrame:
     return ties.where(F.col("tie") != "").distinct()
 
 
-def _block_pairs(records: DataFrame, ties: DataFrame) -> DataFrame:
-    """Each member of a block of agreeing companies, paired with the block's first company.
+def _profiles(records: DataFrame, ties: DataFrame) -> DataFrame:
+    """All that is compared of each company with a country.
 
-    Entities are closed under chains, so members that match the first need not meet each other. The
-    finer blocks bring those together that have more in common with each other than with the first.
+    That is its name and host, how many share these, and its number of ties of each kind. `shape`
+    tells which of these it has at all. `lot` is a hash of their values, which stands in for the id
+    wherever some company must come first.
     """
-    tied = split_join(ties, records, ["company_id"])
-    blockings = [
-        (records, ["country", "name"]),
-        (records, ["country", "name", "host"]),
-        (tied, ["country", "name", "kind", "tie"]),
-        (tied.where(F.col("kind") == "persons"), ["country", "host", "tie"]),
-    ]
-    members = stack(
-        rows.dropna(subset=keys).select("company_id", F.xxhash64(*keys)).toDF("b", "block")
-        for rows, keys in blockings
+    profiles = records.select("company_id", "country", "name", "host").dropna(subset=["country"])
+    for field in _TEXTS:
+        bearers = records.groupBy("country", field).agg(F.count("*").alias(f"{field}_bearers"))
+        profiles = split_join(profiles, bearers, ["country", field], "left")
+    per_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in TIES]
+    counts = ties.groupBy("company_id").agg(
+        F.count("*").alias("ties"), F.bit_xor(F.xxhash64("kind", "tie")).alias("lot"), *per_kind
     )
-    blocks = members.groupBy("block").agg(F.min("b").alias("a"), F.count("*").alias("size"))
-    return split_join(members, blocks.where(F.col("size") > 1), ["block"]).select(*_PAIR)
+    present = [*map(F.isnotnull, _TEXTS), *[F.col(kind) > 0 for kind in TIES]]
+    marks = {"shape": F.xxhash64(*present), "lot": F.xxhash64("country", *_TEXTS, *present, "lot")}
+    return profiles.join(counts, "company_id", "left").fillna(0).withColumns(marks)
 
 
-def _near_name_pairs(records: DataFrame) -> DataFrame:
-    """The first companies with names that are nearly equal, within a country and host."""
+def _near_names(profiles: DataFrame, keep: Keep) -> DataFrame:
+    """The bearers of both `spellings` of each nearly equal name within a country and host."""
     market = ["country", "host"]
-    spellings = (
-        records.dropna(subset=[*market, "name"])
-        .groupBy(*market, F.col("name").alias("text"))
-        .agg(F.min("company_id").alias("first"))
-    )
-    varied = spellings.groupBy(*market).count().where(F.col("count") > 1)
-    near = within_edit_distance(matching(spellings, varied, market), market, NAME_EDITS)
-    for side in _PAIR:
-        spelling = [*market, f"text_{side}"]
-        near = split_join(near, spellings.toDF(*spelling, side), spelling)
-    return near.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR)
+    names = profiles.select(*market, F.col("name").alias("text")).dropna().distinct()
+    varied = names.groupBy(*market).count().where(F.col("count") > 1)
+    near = within_edit_distance(matching(names, varied, market), market, NAME_EDITS, keep=keep)
+    both = F.array("text_a", "text_b")
+    ends = keep(near.select(*market, both.alias("spellings"), F.explode(both).alias("name")))
+    return fan_out_join(profiles, ends, [*market, "name"])
 
 
-def _random_pairs(records: DataFrame, country_sizes: DataFrame) -> DataFrame:
-    """Companies of one country that a hash throws together, two per hash value on average."""
-    sized = split_join(records, country_sizes, ["country"])
-    lot = F.pmod(F.xxhash64("company_id"), F.ceil(F.col("count") / 2))
-    ends = [F.min("company_id").alias("a"), F.max("company_id").alias("b")]
-    return sized.groupBy("country", lot).agg(*ends).select(*_PAIR)
+def _blocks(profiles: DataFrame, ties: DataFrame, keep: Keep) -> DataFrame:
+    """The members of each `block`: a set of values that several companies have in common.
 
+    The widest blocks share a name, a host and nearly a name, or a host and a person. Each is
+    divided by every kind of tie in turn. So two companies that share any block also share one whose
+    members all agree in everything that those two agree in.
+    """
+
+    def members(rows: DataFrame, keys: list[str], shape: Column | str = "shape") -> DataFrame:
+        block = F.xxhash64(F.lit(" ".join(keys)), *keys)
+        return rows.dropna(subset=keys).select(block, shape, "lot", "company_id").toDF(*_MEMBER)
+
+    def shared(rows: DataFrame) -> DataFrame:
+        """Of all blocks with the same several members, just one."""
+        crew = F.bit_xor(F.xxhash64("company_id")).alias("crew")
+        crews = rows.groupBy("block").agg(F.count("*").alias("size"), crew)
+        distinct = crews.where("size > 1").groupBy("size", "crew")
+        return keep(split_join(rows, distinct.agg(F.min("block").alias("block")), ["block"]))
+
+    def tied(rows: DataFrame, kind: str) -> DataFrame:
+        return fan_out_join(ties.where(F.col("kind") == kind), rows, ["company_id"])
+
+    by_spelling = F.xxhash64("shape", "name")
+    widest = [
+        members(profiles, ["country", "name"]),
+        members(profiles, ["country", "name", "host"]),
+        members(_near_names(profiles, keep), ["country", "host", "spellings"], by_spelling),
+        members(tied(profiles, "persons"), ["country", "host", "tie"]),
+    ]
+    blocks = shared(keep(stack(widest)))
+    for kind in TIES:
+        finer = members(tied(blocks.where("size > 2"), kind), ["block", "kind", "tie"])
+        blocks = shared(blocks.select(*_MEMBER).union(finer))
+    return blocks
 
-def _profiles(records: DataFrame, ties: DataFrame) -> DataFrame:
-    """Each company's name and host, how many share these, and its number of ties of each kind."""
-    profiles = records.select("company_id", "country", "name", "host")
-    for field in ("name", "host"):
-        bearers = records.groupBy("country", field).agg(F.count("*").alias(f"{field}_bearers"))
-        profiles = split_join(profiles, bearers, ["country", field], "left")
-    per_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in TIES]
-    counts = ties.groupBy("company_id").agg(F.count("*").alias("ties"), *per_kind)
-    return profiles.join(counts, "company_id", "left").fillna(0)
+
+def _candidate_pairs(profiles: DataFrame, ties: DataFrame, keep: Keep) -> DataFrame:
+    """Each member of a block with the block's first member of every shape.
+
+    Take two companies that match, and the block of all that they agree in. Each of them matches the
+    first member of the other's shape at least as well, and so do those two first members. Hence
+    they end in one entity, although a block of any size has at most 32 pairs per member.
+    """
+    blocks = _blocks(profiles, ties, keep)
+    first = F.min(F.struct("lot", "company_id"))["company_id"].alias("first")
+    met = split_join(blocks, blocks.groupBy("block", "shape").agg(first), ["block"])
+    ends = F.least("first", "company_id"), F.greatest("first", "company_id")
+    return met.select(*ends).toDF(*_PAIR).where(F.col("a") < F.col("b")).distinct()
+
+
+def _random_pairs(profiles: DataFrame, country_sizes: DataFrame) -> DataFrame:
+    """Companies of one country that their lots throw together, two per value on average."""
+    sized = split_join(profiles, country_sizes, ["country"])
+    ends = [F.min_by("company_id", "lot").alias("a"), F.max_by("company_id", "lot").alias("b")]
+    drawn = sized.groupBy("country", F.pmod("lot", F.ceil(F.col("count") / 2)))
+    return drawn.agg(*ends, (F.min("lot") < F.max("lot")).alias("two")).where("two").drop("two")
 
 
 def _shared_kinds(pairs: DataFrame, ties: DataFrame) -> DataFrame:
@@ -128,8 +161,7 @@ def _shared_kinds(pairs: DataFrame, ties: DataFrame) -> DataFrame:
 
 def _text_level(field: str, unequal: Column) -> Column:
     a, b = F.col("of_a"), F.col("of_b")
-    equal = F.when(a[f"{field}_bearers"] > COMMON_ABOVE, "common").otherwise("same")
-    return F.when(a[field] == b[field], equal).when(a[field] != b[field], unequal)
+    return F.when(a[field] == b[field], EQUAL).when(a[field] != b[field], unequal)
 
 
 def _tie_level(kind: str) -> Column:
@@ -151,26 +183,33 @@ def _compare(pairs: DataFrame, profiles: DataFrame, ties: DataFrame, keep: Keep)
         **{kind: _tie_level(kind) for kind in TIES},
     }
     compared = profiled.join(_shared_kinds(profiled, ties), _PAIR, "left").withColumns(levels)
-    return compared.select(*pairs.columns, *levels)
+    return compared.select(*pairs.columns, *levels, "of_a.name_bearers", "of_a.host_bearers")
 
 
-def _scored_pairs(records: DataFrame, ties: DataFrame, keep: Keep) -> DataFrame:
-    """The candidate pairs with their learned `match_probability`."""
-    country_sizes = records.dropna(subset=["country"]).groupBy("country").count()
-    size = F.col("count").cast("double")
-    possible_pairs = country_sizes.agg(F.zeroifnull(F.sum(size * (size - 1) / 2))).first()[0]
-    candidates = _block_pairs(records, ties).union(_near_name_pairs(records)).distinct()
+def scored_pairs(sources: Sources, keep: Keep = materialize) -> DataFrame:
+    """The compared pairs `a` and `b`, their levels of agreement and their `match_probability`."""
+    ties = keep(_ties(sources))
+    profiles = keep(_profiles(keep(_records(sources.company)), ties))
+    country_sizes, size = profiles.groupBy("country").count(), F.col("count").cast("double")
+    totals = country_sizes.agg(F.sum(size), F.sum(size * (size - 1) / 2)).first()
+    companies, possible_pairs = (total or 1 for total in totals)
     pairs = stack(
         [
-            candidates.withColumn("candidate", F.lit(True)),
-            _random_pairs(records, country_sizes).withColumn("candidate", F.lit(False)),
+            _candidate_pairs(profiles, ties, keep).withColumn("candidate", F.lit(True)),
+            _random_pairs(profiles, country_sizes).withColumn("candidate", F.lit(False)),
         ]
-    ).where(F.col("a") < F.col("b"))
-    compared = keep(_compare(pairs, keep(_profiles(records, ties)), ties, keep))
-    is_candidate, fields = F.col("candidate"), ["name", "host", *TIES]
-    return with_match_probability(
-        compared.where(is_candidate), compared.where(~is_candidate), fields, possible_pairs
     )
+    compared = keep(_compare(pairs, profiles, ties, keep))
+
+    compatriots = 2 * possible_pairs / companies
+    name_share, host_share = (
+        F.when(F.col(field) == EQUAL, (F.col(f"{field}_bearers") - 1) / compatriots)
+        for field in _TEXTS
+    )
+    frequency = F.least(name_share, F.lit(1.0)) * F.least(host_share, F.lit(1.0))
+    candidates = compared.where("candidate").withColumn("frequency", frequency)
+    unrelated = compared.where("NOT candidate")
+    return with_match_probability(candidates, unrelated, [*_TEXTS, *TIES], possible_pairs)
 
 
 def resolve_entities(
@@ -180,16 +219,15 @@ def resolve_entities(
 
     An entity takes the lowest id of its companies.
     """
-    records = keep(_records(sources.company))
-    scored = _scored_pairs(records, keep(_ties(sources)), keep)
-    links = keep(scored.where(F.col("match_probability") >= min_probability))
+    companies = sources.company.select("company_id").distinct()
+    links = keep(scored_pairs(sources, keep).where(F.col("match_probability") >= min_probability))
     best_links = (
         links.select(F.explode(F.array(*_PAIR)).alias("company_id"), "match_probability")
         .groupBy("company_id")
         .agg(F.max("match_probability").alias("match_probability"))
     )
     entities = connected_components(links.select(*_PAIR)).withColumnRenamed("node", "company_id")
-    return records.join(entities.join(best_links, "company_id"), "company_id", "left").select(
+    return companies.join(entities.join(best_links, "company_id"), "company_id", "left").select(
         "company_id",
         F.coalesce("component", "company_id").alias("entity_id"),
         F.coalesce("size", F.lit(1)).alias("entity_size"),
@@ -197,6 +235,27 @@ def resolve_entities(
     )
 
 
+def agreement_with_reviews(entities: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row: the `precision` and `recall` of the entities on the pairs that people have judged.
+
+    A pair counts once, with the verdict of most of its reviews. It is left out if they are tied or
+    undecided, or if it is not of two different known companies.
+    """
+    ends = ["company_id_a", "company_id_b"]
+    votes = F.sum(F.when(F.col("same_entity"), 1).when(~F.col("same_entity"), -1)).alias("votes")
+    judged = reviews.distinct().groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    judged = judged.agg(votes).where("a < b AND votes != 0")
+    for side in _PAIR:
+        entity = entities.select("company_id", "entity_id").toDF(side, f"entity_{side}")
+        judged = split_join(judged, entity, [side])
+    merged, same = F.col("entity_a") == F.col("entity_b"), F.col("votes") > 0
+    return judged.agg(
+        F.count("*").alias("reviewed_pairs"),
+        F.try_divide(F.count_if(merged & same), F.count_if(merged)).alias("precision"),
+        F.try_divide(F.count_if(merged & same), F.count_if(same)).alias("recall"),
+    )
+
+
 def _golden_records(members: DataFrame) -> DataFrame:
     """Per entity, each attribute from the best-standing company that has a usable value of it."""
     usable = {

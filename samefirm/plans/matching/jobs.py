@@ -12,10 +12,13 @@ from samefirm.operators.joins import split_join
 from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
-from samefirm.sources.scratch import temporary_tables
+from samefirm.sources.scratch import materialize, temporary_tables
 from samefirm.sources.store import Store
 from samefirm.sources.tables import Source, open_sources
 
+# How sure the model must be before two companies are merged.
+MIN_PROBABILITY = 0.9
+
 
 def near_duplicate_companies(spark: SparkSession, source: Source, edits: int = 2) -> DataFrame:
     """Live companies of one domain and country with nearly the same name: future rival masters."""
@@ -29,12 +32,24 @@ def similar_names_across_domains(
     return namesakes.similarly_named_domains(open_sources(spark, source).company, threshold)
 
 
+def duplicate_resolution_accuracy(
+    spark: SparkSession, source: Source, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
+    """The precision and recall of entity resolution on the pairs that people have judged.
+
+    The verdicts play no part in finding the entities, so all of them are held out.
+    """
+    sources = open_sources(spark, source)
+    entities = resolution.resolve_entities(sources, min_probability)
+    return resolution.agreement_with_reviews(materialize(entities), sources.company_pair_review)
+
+
 def duplicate_company_resolution(
     spark: SparkSession,
     source: Source,
     store: Store | None = None,
     policy: Policy = DEFAULT_POLICY,
-    min_probability: float = 0.9,
+    min_probability: float = MIN_PROBABILITY,
 ) -> DataFrame:
     """Merge the companies that are one legal entity, then choose the masters among the entities.
 

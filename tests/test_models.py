@@ -8,12 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from samefirm.models import estimates, linkage
+from samefirm import Policy
+from samefirm.models import estimates, features, linkage, resolution
 from samefirm.plans.estimates import jobs
-from samefirm.plans.matching.jobs import duplicate_company_resolution
+from samefirm.plans.matching.jobs import MIN_PROBABILITY, duplicate_company_resolution
+from samefirm.sources.schemas import COMPANY_PAIR_REVIEW
+from samefirm.sources.scratch import materialize
 from samefirm.sources.tables import Sources
 from tests.comparing import column, rows
-from tests.tables import codes, edge, firm, person
+from tests.tables import codes, contact, edge, firm, person
 
 
 @pytest.fixture(scope="module")
@@ -84,12 +87,64 @@ def test_companies_without_any_input_still_get_a_figure(spark, source, teachers)
 
 
 def test_agreement_counts_for_less_where_it_is_common_by_chance():
-    candidates = {("same", "same"): 900, ("same", "different"): 50, ("different", "same"): 50}
+    patterns = {("same", "same"): 900, ("same", "different"): 50, ("different", "same"): 50}
     unrelated = {("different", "different"): 50_000, ("different", "same"): 50_000}
-    learned = linkage.match_probabilities(candidates, unrelated, possible_pairs=1e6)
-    assert learned["same", "same"] > learned["same", "different"] > 0.9
-    assert learned["different", "same"] < 0.01
-    assert linkage.match_probabilities({}, {}, possible_pairs=0) == {}
+    candidates = {(pattern, 1.0): pairs for pattern, pairs in patterns.items()}
+    odds = linkage.match_odds(candidates, unrelated, possible_pairs=1e6)
+    assert odds["same", "same"] > odds["same", "different"] > 9
+    assert odds["different", "same"] < 0.01
+    assert linkage.match_odds({}, {}, possible_pairs=0) == {}
+
+
+def test_model_inputs_cover_every_market_and_every_figure(spark, source):
+    company = [firm(1, employee_count=10**7), firm(1, "GB"), firm(1, "DE", domain="z.test")]
+    contacts = [contact(n, *market) for n, market in enumerate([["US"], ["GB"], ["DE", "z.test"]])]
+    folder = source(company=company, contact=[*contacts, contact(9, "FR")])
+    tables = Sources.from_folder(spark, folder)
+    facts, markets = features.company_facts(tables.company), features.markets_of(tables.company)
+    row = features.with_contacts(facts, markets, tables.contact, Policy()).first()
+    assert (row.countries, row.employees, row.employees_weight) == (["DE", "GB", "US"], 7, 0.5)
+    assert (10**row.market_contacts - 1, 10**row.domain_contacts - 1) == pytest.approx((3, 4))
+
+
+def test_duplicates_meet_although_lookalikes_come_first_in_their_blocks(spark, source):
+    hosts = {1: "one.test", 2: "a.test", 3: "a.test", 4: "a.test"}
+    company = [firm(company_id, domain=host) for company_id, host in hosts.items()]
+    naics = [*codes(1, "11"), *codes(2, "22"), *codes(3, "11"), *codes(4, "11")]
+    for bearers in (20, 21, 22):
+        ids = range(100 * bearers, 101 * bearers)
+        company += [firm(n, domain=f"{max(n, ids[1])}.test", name=f"N{bearers}") for n in ids]
+    company += [firm(n, domain=f"{n}.test", name=f"Other {n}") for n in range(5000, 5300)]
+    tables = Sources.from_folder(spark, source(company=company, company_naics=naics))
+    scored = {row[:2]: row.match_probability for row in resolution.scored_pairs(tables).collect()}
+    assert (3, 4) in scored
+    odds = [1 / (1 / scored[100 * bearers, 100 * bearers + 1] - 1) for bearers in (20, 21, 22)]
+    assert [odds[0] / odds[1], odds[1] / odds[2]] == pytest.approx([20 / 19, 21 / 20])
+
+
+def test_entities_agree_with_reviews_and_do_not_depend_on_ids(tables):
+    def groups(entities, sign):
+        members = entities.groupBy("entity_id").agg(F.collect_set(sign * F.col("company_id")))
+        return {frozenset(companies) for _, companies in members.collect()}
+
+    entities = materialize(resolution.resolve_entities(tables, MIN_PROBABILITY))
+    measured = resolution.agreement_with_reviews(entities, tables.company_pair_review).first()
+    assert measured.precision > 0.95 and measured.recall > 0.6
+
+    with_ids = ["company", *[table for table, _ in resolution.TIES.values()]]
+    negated = -F.col("company_id")
+    mirrored = {name: tables.table(name).withColumn("company_id", negated) for name in with_ids}
+    again = resolution.resolve_entities(tables.replacing(**mirrored), MIN_PROBABILITY)
+    assert groups(again, -1) == groups(entities, 1)
+
+
+def test_each_reviewed_pair_counts_once_with_its_majority(spark):
+    entities = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4)], ["company_id", "entity_id"])
+    verdicts = [(1, 2, True), (2, 1, True), (1, 2, False), (1, 3, False), (1, 4, True)]
+    ignored = [(2, 3, True), (3, 2, False), (2, 4, None), (4, 4, True), (1, 99, True)]
+    numbered = [(number, *review) for number, review in enumerate([*verdicts, *ignored])]
+    reviews = spark.createDataFrame([*numbered, numbered[2]], COMPANY_PAIR_REVIEW)
+    assert rows(resolution.agreement_with_reviews(entities, reviews)) == [(3, 0.5, 0.5)]
 
 
 def test_planted_duplicates_are_merged_and_lookalikes_are_not(spark, source, store):

@@ -24,8 +24,10 @@ from samefirm.sources.scratch import Keep
 
 # A pattern is a word, or a stem of one of these lengths and an asterisk that stands for an ending.
 STEM_LENGTHS = range(3, 9)
-# Of the labelled documents with a pattern, so many and such a share must be toxic.
-MIN_TOXIC_DOCUMENTS = 3
+# A match is a distinct word of a labelled document, which gives a pattern so many at most.
+MATCHES_PER_DOCUMENT = 4
+# A pattern must be in so many toxic documents, and have such a share of its matches in them.
+MIN_TOXIC_DOCUMENTS = 2
 MIN_PRECISION = 0.6
 # How many harmless patterns may be expected to look as toxic by chance.
 CHANCE_PATTERNS = 10
@@ -127,15 +129,16 @@ def _matched(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.DictionaryArray, pa.Array]]:
-    """The distinct pairs of a text's number and a pattern, each with a word that it matches."""
+    """For each kind of pattern its matches: the numbers of the texts, the patterns, the words."""
     tokens = _tokens(texts)
     used = np.sort(tokens.rows() << 32 | tokens.codes)
     rows, words = np.divmod(used[np.diff(used, prepend=-1) > 0], 1 << 32)
     for patterns in _patterns(tokens.distinct):
         encoded = patterns.dictionary_encode()
         codes = encoded.indices.fill_null(-1).to_numpy()[words]
-        _, firsts = np.unique(rows << 32 | codes, return_index=True)
-        firsts = firsts[codes[firsts] >= 0]
+        order = np.argsort(pairs := rows << 32 | codes, kind="stable")
+        earlier = np.concatenate([np.full(MATCHES_PER_DOCUMENT, -1), pairs[order]])[: len(order)]
+        firsts = order[pairs[order] > earlier]
         matched = pa.DictionaryArray.from_arrays(words[firsts], tokens.distinct)
         yield rows[firsts], encoded.take(words[firsts]), matched
 
@@ -145,9 +148,16 @@ def _count_patterns(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         labels = batch["toxic"].to_numpy()
         for rows, found, _ in _occurrences(batch["text"]):
             patterns, codes = found.dictionary, found.indices.to_numpy()
-            toxic = np.bincount(codes[labels[rows] == 1], minlength=len(patterns))
-            documents = np.bincount(codes, minlength=len(patterns))
-            yield pa.record_batch({"pattern": patterns, "toxic": toxic, "documents": documents})
+            is_toxic, is_first = labels[rows] == 1, np.diff(rows << 32 | codes, prepend=-1) > 0
+            count = partial(np.bincount, minlength=len(patterns))
+            yield pa.record_batch(
+                {
+                    "pattern": patterns,
+                    "matches": count(codes),
+                    "toxic": count(codes[is_toxic]),
+                    "toxic_documents": count(codes[is_toxic & is_first]),
+                }
+            )
 
 
 def _find(wanted: list[str], examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,20 +176,21 @@ def _find(wanted: list[str], examples: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _candidates(examples: DataFrame, max_patterns: int, keep: Keep) -> dict[str, float]:
     """The precision of each pattern that is in toxic documents more often than chance explains."""
-    parts = examples.mapInArrow(_count_patterns, "pattern string, toxic long, documents long")
-    toxic, documents = F.col("toxic"), F.col("documents")
-    totals = F.sum(toxic).alias("toxic"), F.sum(documents).alias("documents")
-    counts = keep(parts.groupBy("pattern").agg(*totals).where(documents >= MIN_TOXIC_DOCUMENTS))
-    tested, in_toxic, in_all = (n or 0 for n in counts.agg(F.count("*"), *totals).first())
+    schema = "pattern string, matches long, toxic long, toxic_documents long"
+    parts = examples.mapInArrow(_count_patterns, schema)
+    matches, toxic = F.col("matches"), F.col("toxic")
+    totals = [F.sum(name).alias(name) for name in parts.columns[1:]]
+    counts = keep(parts.groupBy("pattern").agg(*totals).where(matches > MIN_TOXIC_DOCUMENTS))
+    tested, in_all, in_toxic, _ = (n or 0 for n in counts.agg(F.count("*"), *totals).first())
     usual = (in_toxic + 1) / (in_all + 2)
     # By Chernoff's bound, chance gives such a share with a probability below e ** -surprise.
     surprise = sum(
-        F.zeroifnull(count * F.log(count / documents / expected))
-        for count, expected in ((toxic, usual), (documents - toxic, 1 - usual))
+        F.zeroifnull(count * F.log(count / matches / expected))
+        for count, expected in ((toxic, usual), (matches - toxic, 1 - usual))
     )
-    precision = toxic / (documents + 1)
+    precision = toxic / (matches + 1)
     likely = counts.where(
-        (toxic >= MIN_TOXIC_DOCUMENTS)
+        (F.col("toxic_documents") >= MIN_TOXIC_DOCUMENTS)
         & (precision >= max(MIN_PRECISION, usual))
         & (surprise >= math.log(max(tested / CHANCE_PATTERNS, 20)))
     )

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from samefirm.llm.batches import lists_of, offsets_of, slices
 from samefirm.llm.columns import whole_row
 from samefirm.llm.shingles import Sets, first_reachable, shingle_sets, similar_pairs
-from samefirm.llm.steps import steps
+from samefirm.llm.steps import sift, steps
 from samefirm.operators.graph import connected_components
-from samefirm.operators.joins import split_join
+from samefirm.operators.joins import split_join, stack
 from samefirm.operators.ordering import first_rows
 from samefirm.sources.scratch import Keep, materialize
 
@@ -57,7 +57,7 @@ def _shingle(width: int, percent: int, docs: Iterator[pa.RecordBatch]) -> Iterat
         lowest = [found[: -(-len(found) * percent // 100)] for found in sets]
         yield pa.record_batch(
             {
-                **{name: batch[name] for name in _DOCUMENT},
+                **{name: batch[name] for name in batch.schema.names if name != "text"},
                 "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                 "size": pa.array(map(len, sets), pa.int64()),
                 "shingles": lists_of(offsets_of([*map(len, lowest)]), np.concatenate(lowest)),
@@ -67,7 +67,7 @@ def _shingle(width: int, percent: int, docs: Iterator[pa.RecordBatch]) -> Iterat
 
 def _shingled(texts: DataFrame, width: int, percent: int = 100) -> DataFrame:
     """The `digest` and `size` of each document's set, and the lowest `percent` of its hashes."""
-    identity = texts.select(*_DOCUMENT).schema.toDDL()
+    identity = texts.drop("text").schema.toDDL()
     schema = f"{identity}, digest binary, size long, shingles array<long>"
     return texts.mapInArrow(partial(_shingle, width, percent), schema)
 
@@ -94,7 +94,15 @@ def _suspects(sketches: DataFrame, percent: int, screened: int) -> DataFrame:
     counted = split_join(sets.where(size > 0).select("*", holder), unshared, ["holder"], "left")
     shared = _share(size, screened) - F.zeroifnull("count")
     possible = counted.where(shared >= _share(size, percent + screened - 100))
-    return possible.select("example.*", "copies", F.monotonically_increasing_id().alias("set_id"))
+    return possible.select("example", "copies", F.monotonically_increasing_id().alias("set_id"))
+
+
+def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """All shingles of the suspects. Hardly any texts but theirs are shuffled, and those once."""
+    named = texts.select(F.struct(*_DOCUMENT).alias("example"), "text")
+    wanted, _ = sift(named, suspects, "example")
+    examples = first_rows(wanted, ["example"], ["example"])
+    return _shingled(examples.join(suspects, "example").drop("example"), width)
 
 
 def _blocks(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
@@ -207,20 +215,22 @@ def find_near_copies(
         percent: The least similarity of a link.
         strip_sets: Bounds the sets in one tile; it does not change the result.
     """
-    return _linked(docs, width, percent, strip_sets).drop("text_hash", "family")
+    members = _members(docs, width, percent, strip_sets)
+    firsts = members.groupBy("family").agg(F.min("doc_id").alias("first_id"))
+    component = F.coalesce("first_id", "doc_id").alias("component_id")
+    named = split_join(members, firsts, ["family"], "left")
+    return named.select("doc_id", "n_shingles", component, "n_links")
 
 
-def _linked(docs: DataFrame, width: int, percent: int, strip_sets: int) -> DataFrame:
+def _members(docs: DataFrame, width: int, percent: int, strip_sets: int) -> DataFrame:
+    """Each row's `n_shingles`, `n_links` and `family`, a label of its component if it has words."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be from 1 to 100 percent")
     screened = min(100, (100 - percent) * 3 // 2 + (percent > 98))
     texts = _identified(docs, "text")
     with steps(docs.sparkSession) as keep:
         sketches = keep(_shingled(texts, width, screened))
-        suspects = keep(_suspects(sketches, percent, screened))
-        examples = split_join(texts, suspects.select(*_DOCUMENT), _DOCUMENT, nulls_match=True)
-        whole = first_rows(_shingled(examples, width), _DOCUMENT, ["size"])
-        sets = keep(split_join(whole, suspects, _DOCUMENT, nulls_match=True).drop(*_DOCUMENT))
+        sets = keep(_whole_sets(texts, keep(_suspects(sketches, percent, screened)), width))
         forests = keep(_forests(sets, percent, strip_sets, keep))
         families = connected_components(forests.select("set_id", "root"))
         totals = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -238,22 +248,19 @@ def _linked(docs: DataFrame, width: int, percent: int, strip_sets: int) -> DataF
             F.when(has_words, F.coalesce("family", "digest")).alias("family"),
             F.when(has_words, links).otherwise(0).alias("n_links"),
         )
-        members = materialize(members)
-    firsts = members.groupBy("family").agg(F.min("doc_id").alias("first_id"))
-    component = F.coalesce("first_id", "doc_id").alias("component_id")
-    named = split_join(members, firsts, ["family"], "left")
-    return named.select("doc_id", "n_shingles", component, "n_links", "text_hash", "family")
+        return materialize(members)
 
 
 def drop_near_copies(
     docs: DataFrame, *, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
     """Of each component of `find_near_copies` one row with the smallest id, with all columns."""
-    firsts = _linked(docs, width, percent, STRIP_SETS).where("doc_id <=> component_id")
-    # Several rows can have that id. They are rare, and only they are shuffled a second time.
-    tied = firsts.groupBy("family").count().where("count > 1")
-    chosen = split_join(firsts.select(*_DOCUMENT, "family").distinct(), tied, ["family"], "left")
-    rows = _identified(docs, whole_row())
-    rows = split_join(rows, materialize(chosen), _DOCUMENT, nulls_match=True)
-    untied = first_rows(rows.where(F.isnotnull("count")), ["family"], ["text_hash"])
-    return rows.where(F.isnull("count")).unionByName(untied).select("row.*")
+    document = F.struct(*_DOCUMENT).alias("document")
+    linked = _members(docs, width, percent, STRIP_SETS).where("n_links > 0")
+    families = linked.select(document, "family").distinct()
+    rows = _identified(docs, whole_row()).select(document, "row")
+    maybe, alone = sift(rows, families, "document")
+    placed = split_join(maybe, families, ["document"], "left")
+    order = [F.asc_nulls_last("document.doc_id"), "document.text_hash"]
+    firsts = first_rows(placed.where(F.isnotnull("family")), ["family"], order)
+    return stack([alone, placed.where(F.isnull("family")), firsts]).select("row.*")

@@ -1,13 +1,16 @@
-"""Working space for operators that run in several steps."""
+"""Helpers that keep down the working space of operators with several steps."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from samefirm.session import unless_set
 from samefirm.sources.scratch import Keep, temporary_tables
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BITMAP_WORDS = 1 << 19
 
 
 @contextmanager
@@ -17,10 +20,21 @@ def steps(spark: SparkSession) -> Iterator[Keep]:
     A written step is never computed again, so Spark is told to free its shuffle space at once
     instead of at some later garbage collection. The tables go when the block ends.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with temporary_tables(spark) as keep:
-            yield keep
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with unless_set(spark, _SHUFFLE_CLEANUP, "true"), temporary_tables(spark) as keep:
+        yield keep
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose `key` may be in `wanted` and those whose key is not.
+
+    So most texts can stay where they are. Only a bitmap of fixed size is broadcast; the more
+    millions of keys are wanted, the more other rows end up among the first.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    looked_up = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_marked = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    maybe, surely_not = (looked_up.where(side) for side in (is_marked, ~is_marked))
+    return maybe.drop("_word", "_bits"), surely_not.drop("_word", "_bits")

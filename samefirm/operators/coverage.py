@@ -5,6 +5,8 @@ any number of companies may share. Joining the two row by row would multiply a b
 companies by its contacts, so contacts are counted first and companies look the totals up.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,10 +121,31 @@ def with_contact_counts(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
     return counted.fillna(0, ["hvc", "hvc_mgr_plus"])
 
 
-def sightings(contact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The distinct `contactid` and market of the valid contacts, which is all the lookup needs."""
-    contacts = valid_contacts(contact, policy).where(F.isnotnull("domain"))
-    return contacts.select("contactid", *MARKET).distinct()
+class Sightings(NamedTuple):
+    """All that the lookup needs to know of the valid contacts.
+
+    Attributes:
+        totals: The distinct `contacts` of each market.
+        roaming: Each `contactid` with several markets, once for each of them.
+    """
+
+    totals: DataFrame
+    roaming: DataFrame
+
+
+def sightings(
+    contact: DataFrame, policy: Policy = DEFAULT_POLICY, keep: Keep = materialize
+) -> Sightings:
+    """Reduce the contacts in one pass: kept together, both parts share their first shuffle."""
+    seen = valid_contacts(contact, policy).select("contactid", *MARKET)
+    seen = seen.where(F.isnotnull("contactid") & F.isnotnull("domain")).distinct()
+    roamers = seen.groupBy("contactid").count().where(F.col("count") > 1)
+    totals = seen.groupBy(*MARKET).agg(F.count("*").alias("contacts"))
+    both = keep(stack([totals, split_join(seen, roamers.drop("count"), ["contactid"])]))
+    return Sightings(
+        both.where(F.isnotnull("contacts")).drop("contactid"),
+        both.where(F.isnotnull("contactid")).drop("contacts"),
+    )
 
 
 def _steps(sized: DataFrame) -> DataFrame:
@@ -148,10 +171,8 @@ def _steps(sized: DataFrame) -> DataFrame:
     return stepped.where(F.size("step.earlier") > 0).select("company_id", *MARKET, "step")
 
 
-def _repeats(steps: DataFrame, seen: DataFrame) -> DataFrame:
+def _repeats(steps: DataFrame, roaming: DataFrame) -> DataFrame:
     """For each of the `_steps` of a company, how many `repeats` of a contact it adds."""
-    roamers = seen.groupBy("contactid").count().where(F.col("count") > 1)
-    roaming = matching(seen, roamers, ["contactid"])
     met = fan_out_join(roaming, steps.drop("company_id").distinct(), MARKET)
     visit = ["step", "contactid", F.struct(*MARKET).alias("met_in")]
     looked_up = split_join(
@@ -170,31 +191,41 @@ def _repeats(steps: DataFrame, seen: DataFrame) -> DataFrame:
     return split_join(steps.select("company_id", "step").distinct(), per_step, ["step"])
 
 
-def contact_counts(markets: DataFrame, seen: DataFrame, keep: Keep = materialize) -> DataFrame:
-    """`hvc`: the distinct contacts among the `sightings` in all `live_markets` of each company.
+def _contact_terms(markets: DataFrame, seen: Sightings, keep: Keep) -> DataFrame:
+    """Rows of a company and a `term`, which add up to its distinct contacts.
 
     A company adds up the totals of its markets, from the largest down, and takes off the contacts
     that it meets again. Only contacts with several markets can be met again, those of a company's
     largest market are never listed for it, and companies with the same large markets share that
     work. So the contacts of a shared host are not looked at once per company.
     """
-    totals = seen.groupBy(*MARKET).agg(F.count("*").alias("contacts"))
-    sized = split_join(markets.toDF("company_id", *MARKET), totals, MARKET, "left")
-    repeats = _repeats(keep(_steps(sized.where(F.col("contacts") > 0))), seen)
-    added, taken_off = (F.zeroifnull(F.sum(count)) for count in ("contacts", "repeats"))
-    return stack([sized, repeats]).groupBy("company_id").agg((added - taken_off).alias("hvc"))
+    sized = split_join(markets.toDF("company_id", *MARKET), seen.totals, MARKET, "left")
+    repeats = _repeats(keep(_steps(sized.where(F.col("contacts") > 0))), seen.roaming)
+    added = sized.select("company_id", F.zeroifnull("contacts").alias("term"))
+    return added.union(repeats.select("company_id", -F.col("repeats")))
+
+
+def contact_counts(markets: DataFrame, seen: Sightings, keep: Keep = materialize) -> DataFrame:
+    """`hvc`: the distinct contacts in all `live_markets` of each company."""
+    return _contact_terms(markets, seen, keep).groupBy("company_id").agg(F.sum("term").alias("hvc"))
 
 
 def people_counts(
     markets: DataFrame,
-    seen: DataFrame,
+    seen: Sightings,
     person_position: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     keep: Keep = materialize,
 ) -> DataFrame:
     """One row per company of the `live_markets`, with its `hvc` and `mvc`; 0 if it has none."""
-    persons = person_counts(person_position, policy).select("company_id", "mvc")
-    return contact_counts(markets, seen, keep).join(persons, "company_id", "left").fillna(0)
+    trusted = person_position.where(F.col("person_source") == policy.person_source)
+    persons = trusted.select("company_id", "person_id").distinct()
+    return (
+        stack([_contact_terms(markets, seen, keep), persons])
+        .groupBy("company_id")
+        .agg(F.sum("term").alias("hvc"), F.count("person_id").alias("mvc"))
+        .dropna(subset=["hvc"])
+    )
 
 
 def contact_lookup(markets: DataFrame, people: DataFrame) -> DataFrame:

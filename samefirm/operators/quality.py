@@ -158,7 +158,8 @@ def domain_consistency(company: DataFrame, company_naics: DataFrame) -> DataFram
             values.usable_logo().alias("logo_values"),
         )
     )
-    codes = real_code_sets(company_naics).where(F.size("codes") > 0).toDF("company_id", "naics_values")
+    codes = real_code_sets(company_naics).where(F.size("codes") > 0)
+    codes = codes.toDF("company_id", "naics_values")
     compared = ["employee_values", "revenue_values", "logo_values", "naics_values"]
     return (
         split_join(rows, codes, ["company_id"], "left")

@@ -98,7 +98,7 @@ def saved_results(store: Store, policy: Policy = DEFAULT_POLICY) -> Derived:
 
 def save_lookup(quarter: Quarter, store: Store, made_from: str | None = None) -> DataFrame:
     """Save the contact lookup and report its size."""
-    rows = coverage.contact_lookup(quarter.footprint, quarter.people)
+    rows = coverage.contact_lookup(people=quarter.people, markets=quarter.footprint)
     lookup = store.save(LOOKUP, rows, made_from=made_from)
     log.info("The contact lookup has %d rows", lookup.count())
     return lookup

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,10 +103,10 @@ class Quarter:
         """The live companies, with domain and country, on the domains that have a master."""
         return self.keep(coverage.footprint(self.sources.company, self.master_plan()))
 
-    def footprint_and_sightings(self) -> tuple[DataFrame, ...]:
+    def footprint_and_sightings(self) -> tuple[DataFrame, coverage.Sightings]:
         """Both inputs of the contact counts. The contacts are reduced while masters are chosen."""
-        seen = coverage.sightings(self.sources.contact, self.policy)
-        return self._side_by_side(lambda: self.footprint, lambda: self.keep(seen))
+        reduce_contacts = partial(coverage.sightings, self.sources.contact, self.policy, self.keep)
+        return self._side_by_side(lambda: self.footprint, reduce_contacts)
 
     @cached_property
     def people(self) -> DataFrame:
@@ -151,6 +151,10 @@ class Quarter:
         """The companies of each market that has a master in another country."""
         return self.keep(relations.sibling_markets(self.sources.company, self.master))
 
+    def on_sibling_markets(self, *steps: Callable[[], Result]) -> tuple[Result, ...]:
+        """Keep the `sibling_markets`, then take these steps on them side by side."""
+        return side_by_side(self.sibling_markets.sparkSession, *steps)
+
     def master_relations(self) -> DataFrame:
         """The edges that each market should have."""
         edges = self.sources.company_relation

@@ -108,7 +108,9 @@ class QuarterlyRun:
         self._table_and_file(attribute.delivery_table, to_delivery)
 
     def _relations(self) -> None:
-        expected = self._table(MASTER_RELATIONS, self._quarter.master_relations)
-        present = self._table(SIBLING_RELATIONS, self._quarter.sibling_relations)
+        expected, present = self._quarter.on_sibling_markets(
+            partial(self._table, MASTER_RELATIONS, self._quarter.master_relations),
+            partial(self._table, SIBLING_RELATIONS, self._quarter.sibling_relations),
+        )
         to_delivery = partial(relations.relationship_delivery, expected, present)
         self._table_and_file(RELATIONSHIP_DELIVERY, to_delivery)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.operators import ownership, relations
-from samefirm.plans.concurrency import side_by_side
 from samefirm.plans.outputs import publish
 from samefirm.plans.quarter import Quarter
 from samefirm.policy import DEFAULT_POLICY, Policy
@@ -39,11 +38,9 @@ def relationship_delivery(
     """Deliver all of the masters' relations to each country that lacks one of them."""
     store = store or Store.open(spark)
     with Quarter.temporary(spark, source, policy) as quarter:
-        expected, present = quarter.master_relations(), quarter.sibling_relations()
-        saved = side_by_side(
-            spark,
-            lambda: store.save(MASTER_RELATIONS, expected),
-            lambda: store.save(SIBLING_RELATIONS, present),
+        saved = quarter.on_sibling_markets(
+            lambda: store.save(MASTER_RELATIONS, quarter.master_relations()),
+            lambda: store.save(SIBLING_RELATIONS, quarter.sibling_relations()),
         )
     return publish(store, RELATIONSHIP_DELIVERY, relations.relationship_delivery(*saved))
 

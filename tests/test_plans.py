@@ -7,6 +7,7 @@ import pytest
 from samefirm.operators import coverage, masters, propagation
 from samefirm.operators.attributes import EMPLOYEE_COUNT
 from samefirm.sources.tables import Sources
+from tests.tables import contact
 
 
 @pytest.fixture
@@ -33,6 +34,18 @@ def test_only_contacts_and_persons_in_use_are_read(spark, source, scans):
     assert "EqualTo(person_source,siq)" in filters
 
 
+def test_the_lookup_reads_the_contacts_once(spark, source, capsys):
+    def run_and_explain(frame):
+        frame.collect()
+        frame.explain()
+        return frame
+
+    tables = Sources.from_folder(spark, source(contact=[contact(1, "US"), contact(1, "GB")]))
+    coverage.sightings(tables.contact, keep=run_and_explain)
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1
+
+
 def test_one_attribute_is_compared_without_reading_the_others(spark, source, scans):
     company = Sources.from_folder(spark, source()).company
     siblings = propagation.siblings(company, masters.rule1_rows(company))

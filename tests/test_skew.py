@@ -163,5 +163,5 @@ def test_companies_of_huge_domains_share_their_contact_counts(spark, domains):
     contact = markets.toDF("contactid", "domain", "primary_country").withColumns(
         dict.fromkeys(["personal_country", "lvl", "is_suspended", "is_deleted"], F.lit("0"))
     )
-    counts = coverage.contact_counts(materialize(markets), materialize(coverage.sightings(contact)))
+    counts = coverage.contact_counts(materialize(markets), coverage.sightings(contact))
     assert rows(counts.groupBy("hvc").count()) == [(size, size)]

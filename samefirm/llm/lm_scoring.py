@@ -50,7 +50,7 @@ class Settings:
         listed_words: The most counts that are sent to every task. The others are found by a join.
         warm_up_tokens: About how many tokens the first task learns from.
         warm_up_passes: The most passes that it makes if the corpus has fewer tokens than that.
-        rounds: How often the copies are averaged during the pass over all documents.
+        averagings: How often the copies are averaged during the pass over all documents.
     """
 
     own_symbols: int = 1023
@@ -60,7 +60,7 @@ class Settings:
     listed_words: int = 1 << 17
     warm_up_tokens: int = 600_000
     warm_up_passes: int = 2
-    rounds: int = 2
+    averagings: int = 2
 
 
 @dataclass(frozen=True)
@@ -201,8 +201,8 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     # Repeated rows draw the same lot, so only dropping them keeps the share bounded.
     warm_up = drawn.where(F.col("place") < passes).select("place", "text").distinct()
     scorer = _trained(scorer, warm_up.repartition(1).sortWithinPartitions("place"), 0.02, 64)
-    for turn in range(settings.rounds):
-        part = docs.where(F.floor(lot("doc_id") * settings.rounds) == turn)
+    for turn in range(settings.averagings):
+        part = docs.where(F.floor(lot("doc_id") * settings.averagings) == turn)
         scorer = _trained(scorer, part, 0.01 / (1 + turn), 512)
     return LanguageModel(scorer, words.where(~is_listed), documents, tokens, distinct)
 

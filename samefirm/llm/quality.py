@@ -13,15 +13,18 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from samefirm.llm.columns import text_or_empty, whole_row, words_of
+from samefirm.llm.steps import sift, steps
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
 # A word is not common unless it is at least one in so many, which bounds how many are.
 COMMON_ONE_IN = 1000
+# Prose of n words has more than n ** VARIETY_EXPONENT distinct ones.
+VARIETY_EXPONENT = 0.75
 
 # Capitals, caseless letters with marks, digits, markup symbols and punctuation. A character counts
 # for the first of them that has it.
@@ -116,6 +119,39 @@ def _with_classes(docs: DataFrame, *carry: Column | str) -> DataFrame:
     )
 
 
+def _teaches(words: Column, min_words: int) -> Column:
+    """Whether a text is long and varied enough to show what its language looks like."""
+    is_varied = F.size(F.array_distinct(words)) >= F.size(words) ** VARIETY_EXPONENT
+    return (F.size(words) >= max(min_words, 1)) & is_varied
+
+
+def _profiles(texts: DataFrame, min_words: int) -> DataFrame:
+    """Each distinct text's `copies`, words, and `shares` of the classes and of letterless words."""
+    shares = [F.try_divide(F.col("class_counts")[at], "n_chars") for at in range(_CLASSES)]
+    shares.append(F.try_divide("letterless", "n_words"))
+    # Rounding leaves a thousand values, which bounds the state of an exact median.
+    rounded = F.array(*[F.round(share, 3) for share in shares]).alias("shares")
+    lettered = (F.col("n_words") - F.col("letterless")).alias("lettered")
+    teaches = _teaches(F.col("words"), min_words).alias("teaches")
+    measured = _with_classes(texts, "key").select("key", "lang", lettered, teaches, rounded)
+    return measured.groupBy(*measured.columns).agg(F.count("*").alias("copies"))
+
+
+def _frequent_words(texts: DataFrame, languages: list[Row], max_length: int) -> list[Counter[str]]:
+    """For each language, the counts of the short words that are frequent enough to be common."""
+    numbers = [F.when(F.col("lang").eqNullSafe(row.lang), at) for at, row in enumerate(languages)]
+    chosen = texts.select(F.coalesce(*numbers).alias("language"), "text").dropna()
+    word = F.explode(words_of(text_or_empty())).alias("word")
+    short = chosen.select("language", word).where(F.length("word") <= max_length)
+    counts = short.groupBy("language", "word").count().where(F.col("word").rlike(r"\p{L}"))
+    all_words = F.lit([row.lettered for row in languages])[F.col("language")]
+    counts = counts.where(F.col("count") * COMMON_ONE_IN >= all_words)
+    frequent = [Counter() for _ in languages]
+    for at, found, count in sorted(counts.collect()):
+        frequent[at][found] = count
+    return frequent
+
+
 def learn_references(
     docs: DataFrame,
     *,
@@ -125,45 +161,39 @@ def learn_references(
     min_documents: int = 5,
     max_languages: int = 256,
 ) -> list[Reference]:
-    """Describe each language of `docs` from all of its documents that have `min_words` words.
+    """Describe each language of `docs` from all of its distinct texts that have `min_words` words.
 
-    Class shares are medians over the documents, so junk among them does not bend the reference.
-    Its common words are its function words: the most frequent that have a letter and at most
-    `max_word_length` characters. Longer ones would tell more of a topic than of the language.
+    Texts that keep repeating a few words do not count, and class shares are medians, so neither
+    junk nor a mass of copies bends a reference. Its common words are function words: the most
+    frequent that have a letter and at most `max_word_length` characters. Longer ones would tell
+    more of a topic than of the language.
 
-    A language gets a reference if it has `min_documents` documents and is among the
+    A language gets a reference if it has `min_documents` such texts and is among the
     `max_languages` largest. Only if there is none do the others get one, null included.
     """
     if not 0 < common_words < 128:
         raise ValueError("A reference has from 1 to 127 common words")
-    long_enough = F.size("words") >= max(min_words, 1)
-    measured = _with_classes(docs)
-    shares = [F.col("class_counts")[at] / F.col("n_chars") for at in range(_CLASSES)]
-    shares.append(F.col("letterless") / F.col("n_words"))
-    # Rounding leaves a thousand values, which bounds the state of the exact median.
-    medians = [F.median(F.when(long_enough, F.round(share, 3))) for share in shares]
-    languages = measured.groupBy("lang").agg(
-        F.count_if(long_enough).alias("documents"),
-        F.sum(F.when(long_enough, F.col("n_words") - F.col("letterless"))).alias("lettered"),
-        F.array(*medians).alias("medians"),
-    )
-    largest = languages.where("documents > 0").orderBy(F.desc("documents"), "lang")
-    found = largest.limit(max_languages).collect()
-    found = [row for row in found if row.lang and row.documents >= min_documents] or found
-    if not found:
-        return []
-
-    numbers = [F.when(F.col("lang").eqNullSafe(row.lang), at) for at, row in enumerate(found)]
-    chosen = measured.select(F.coalesce(*numbers).alias("language"), "words").dropna()
-    used = chosen.select("language", F.explode(F.when(long_enough, F.col("words"))).alias("word"))
-    short = used.where(F.length("word") <= max_word_length)
-    counts = short.groupBy("language", "word").count().where(F.col("word").rlike(r"\p{L}"))
-    lettered = F.lit([row.lettered for row in found])[F.col("language")]
-    counts = counts.where(F.col("count") * COMMON_ONE_IN >= lettered)
-    frequent, references = [Counter() for _ in found], []
-    for at, word, count in sorted(counts.collect()):
-        frequent[at][word] = count
-    for row, candidates in zip(found, frequent):
+    texts = docs.select("lang", "text", F.xxhash64("lang", "text").alias("key"))
+    with steps(docs.sparkSession) as keep:
+        profiles = keep(_profiles(texts, min_words))
+        medians = [F.median(F.col("shares")[at]) for at in range(_CLASSES + 1)]
+        teaching = profiles.where("teaches")
+        sizes = teaching.groupBy("lang").agg(
+            F.count("*").alias("texts"),
+            F.sum("lettered").alias("lettered"),
+            F.array(*medians).alias("medians"),
+        )
+        found = sizes.orderBy(F.desc("texts"), "lang").limit(max_languages).collect()
+        languages = [row for row in found if row.lang and row.texts >= min_documents] or found
+        if not languages:
+            return []
+        doubtful, sound = sift(texts, profiles.where("copies > 1 OR NOT teaches"), "key")
+        teaches = _let(words_of(F.col("text")), lambda words: _teaches(words, min_words))
+        cleared = doubtful.distinct().withColumn("text", F.when(teaches, F.col("text")))
+        frequent = _frequent_words(sound.union(cleared), languages, max_word_length)
+
+    references = []
+    for row, candidates in zip(languages, frequent):
         common = dict(candidates.most_common(common_words))
         *classes, letterless = row.medians
         others = [letterless * row.lettered, row.lettered - sum(common.values())]

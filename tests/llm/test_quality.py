@@ -23,7 +23,7 @@ JUNK = [
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return learn_references(frame(spark, CLEAN + JUNK))
+    return learn_references(frame(spark, CLEAN + JUNK * 50))
 
 
 def test_the_measures_equal_their_statement(spark, corpus):

@@ -1,7 +1,7 @@
 """Exact deduplication: group by a 128-bit hash of the content, then compare the bytes.
 
-Hashes are counted first, with map-side combining. Only the rows that share theirs have their
-contents compared, so a collision can never merge two different texts.
+Hashes are counted first, with map-side combining. Only the rows that may share theirs are shuffled
+and have their contents compared, so a collision can never merge two different texts.
 
 In both functions a null text equals the empty one, texts of any length are compared in full, a
 null id comes after all others, and no rows give no rows.
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.llm.columns import single_spaced, text_or_empty, whole_row
-from samefirm.llm.steps import steps
-from samefirm.operators.joins import not_matching, split_join
+from samefirm.llm.steps import sift, steps
+from samefirm.operators.joins import split_join
 from samefirm.operators.ordering import first_rows
 from samefirm.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def content_hash(content: Column) -> Column:
 
 
 def _shared_hashes(hashed: DataFrame) -> DataFrame:
-    return materialize(hashed.groupBy("hash").count().where("count > 1"))
+    return materialize(hashed.groupBy("hash").count().where("count > 1").drop("count"))
 
 
 def find_copies(
@@ -52,15 +52,16 @@ def find_copies(
     ).withColumn("hash", hash_of(F.col("content")))
     doc_id = F.col("carried.doc_id")
     listed = materialize(rows.drop("content"))
-    shared = _shared_hashes(listed).select("hash")
+    shared = _shared_hashes(listed)
+    (suspects, _), (_, alone) = sift(rows, shared, "hash"), sift(listed, shared, "hash")
     with steps(docs.sparkSession) as keep:
-        suspects = keep(split_join(rows, shared, ["hash"]))
+        suspects = keep(suspects)
         groups = suspects.groupBy("hash", "content").agg(
             F.min(doc_id).alias("keep_id"), F.count("*").alias("group_size")
         )
         copies = split_join(suspects, groups, ["hash", "content"])
         copies = materialize(copies.select("carried", "keep_id", "group_size"))
-    alone = not_matching(listed, shared, ["hash"]).select("carried", doc_id, F.lit(1))
+    alone = alone.select("carried", doc_id, F.lit(1))
     kept = doc_id.eqNullSafe(F.col("keep_id")).alias("kept")
     return copies.union(alone).select(doc_id, "keep_id", "group_size", kept, "carried")
 
@@ -71,8 +72,7 @@ def drop_copies(
     """Of each group of equal texts one row with the smallest id, with all its columns."""
     content = normalise(text_or_empty("row.text"))
     rows = docs.select(whole_row()).withColumn("hash", hash_of(content))
-    marked = split_join(rows, _shared_hashes(rows), ["hash"], "left")
-    suspects = marked.where(F.isnotnull("count")).withColumn("content", content)
+    suspects, alone = sift(rows, _shared_hashes(rows), "hash")
     order = [F.asc_nulls_last("row.doc_id"), F.xxhash64("row.text")]
-    firsts = first_rows(suspects, ["hash", "content"], order)
-    return marked.where(F.isnull("count")).select("row").union(firsts.select("row")).select("row.*")
+    firsts = first_rows(suspects.withColumn("content", content), ["hash", "content"], order)
+    return alone.select("row").union(firsts.select("row")).select("row.*")

@@ -31,14 +31,16 @@ class Mix(NamedTuple):
             and the `position` in tokens at which it ends in the mix.
         allocation: A row for each input row, with its `size`, how often (`copies`) and with how
             many tokens (`taken`) it is in the mix, and its source's `source_size` and `target`.
+        documents: The input rows with all their columns, each as often as it is taken.
     """
 
     schedule: DataFrame
     allocation: DataFrame
+    documents: DataFrame
 
 
-def _identified(docs: DataFrame, column: Column) -> DataFrame:
-    return docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), column)
+def _identified(docs: DataFrame, *columns: Column) -> DataFrame:
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), *columns)
 
 
 def cyclic_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
@@ -75,8 +77,8 @@ def mix_sources(
 ) -> Mix:
     """Take documents so that each source supplies its weight's share of `budget` tokens.
 
-    Texts are read once. All running totals are computed on range slices, so a source of any size
-    is spread over the cluster, and the result does not depend on the input's order or partitions.
+    Texts take no part in any sort. Running totals are computed on range slices, so a source of any
+    size is spread over the cluster, and the result does not depend on the input's partitions.
 
     Null is a source like any other, and a null id an id. A source without a positive weight is not
     taken, nor is a null or empty text. A document is never cut: however long it is, it is taken
@@ -110,39 +112,42 @@ def mix_sources(
     sources = sources.withColumn("target", _target(sources, budget, max_epochs))
     entries = split_join(entries, sources, ["source"], nulls_match=True)
 
+    def entry(epoch: Column) -> Column:
+        """A document's place in its queue."""
+        drawn = F.xxhash64(F.lit(seed), epoch, *_DOCUMENT)
+        return F.struct(epoch.alias("epoch"), drawn.alias("lot"), *_DOCUMENT)
+
     queued = (
         entries.where("weight > 0 AND size > 0")
-        .select(*_DOCUMENT, "size", "rows", "weight", F.struct("source").alias("queue"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", *_DOCUMENT))
+        .withColumns({"queue": F.struct("source"), "entry": entry(F.col("epoch"))})
+        .select("queue", "entry", "size", "rows", "weight")
     )
-    by_lot = ["epoch", "lot", *_DOCUMENT]
     with steps(docs.sparkSession) as keep:
-        served = running_total(queued, ["queue"], by_lot, tokens, "served", keep)
-        timed = served.withColumn("finish_time", F.col("served") / F.col("weight"))
-        timed = timed.drop("queue", "served", "weight")
-        merged = running_total(timed, [], ["finish_time", *by_lot], tokens, "position", keep)
-        schedule = materialize(merged.where(F.col("position") <= budget).drop("lot", "rows"))
-
-    copies = schedule.groupBy(*sized.columns).agg(F.count("*").alias("copies"))
-    counted = split_join(entries, copies, sized.columns, "left", nulls_match=True)
-    allocation = _repeated(counted.fillna({"copies": 0}), "rows").select(
-        *sized.columns,
-        "source_size",
-        "target",
-        "copies",
-        (F.col("copies") * F.col("size")).alias("taken"),
+        served = running_total(queued, ["queue"], ["entry"], tokens, "served", keep)
+        finish_time = (F.col("served") / F.col("weight")).alias("finish_time")
+        timed = served.select("entry", "size", "rows", finish_time)
+        merged = running_total(timed, [], ["finish_time", "entry"], tokens, "position", keep)
+        schedule = materialize(merged.where(F.col("position") <= budget))
+
+    # The mix takes a prefix of each queue, so one entry per source tells the fate of all.
+    cuts = materialize(schedule.groupBy("entry.source").agg(F.max("entry").alias("last")))
+    last = F.col("last")
+    turns = F.zeroifnull(last["epoch"] + (entry(last["epoch"]) <= last).cast("long"))
+    copies = F.when(F.col("size") > 0, turns).otherwise(0).alias("copies")
+    allocation = _repeated(split_join(entries, cuts, ["source"], "left", nulls_match=True), "rows")
+    taken = (copies * F.col("size")).alias("taken")
+    return Mix(
+        schedule.select("entry.*", "size", "finish_time", "position").drop("lot"),
+        allocation.select(*sized.columns, "source_size", "target", copies, taken),
+        _taken_rows(_identified(docs, whole_row(), size.alias("size")), cuts, copies),
     )
-    return Mix(schedule, allocation)
 
 
 def _repeated(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn("_turn", F.explode(F.sequence(F.lit(1), times))).drop("_turn")
 
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs` with all their columns, each as often as the mix takes it."""
-    taken = mix.allocation.where("copies > 0")
-    copies = taken.groupBy(*_DOCUMENT).agg(F.max("copies").alias("copies"))
-    chosen = split_join(_identified(docs, whole_row()), copies, _DOCUMENT, nulls_match=True)
-    return _repeated(chosen, "copies").select("row.*")
+def _taken_rows(rows: DataFrame, cuts: DataFrame, copies: Column) -> DataFrame:
+    turns = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
+    return split_join(rows, cuts, ["source"], nulls_match=True).select("row", turns).select("row.*")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefirm.llm import jobs
-from samefirm.llm.mixing import cyclic_weights, mix_sources, mixed_documents
+from samefirm.llm.mixing import cyclic_weights, mix_sources
 from tests.comparing import rows
 from tests.llm.corpus import assert_rows_of, awkward_docs, doc, frame, prose, read_table, words
 
@@ -78,7 +78,7 @@ def test_awkward_rows_are_taken_as_often_as_they_are_allotted(spark):
         (times,) = copies[one["doc_id"], one["source"], hashes[one["text"]]]
         expected += [one] * times
     assert expected
-    assert_rows_of(mixed_documents(table, mix), table, expected)
+    assert_rows_of(mix.documents, table, expected)
 
 
 def test_no_documents_give_an_empty_mix(no_docs):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.llm.exact_dedup import drop_copies
 from samefirm.llm.jaccard import drop_near_copies
-from samefirm.llm.mixing import cyclic_weights, mix_sources, mixed_documents
+from samefirm.llm.mixing import cyclic_weights, mix_sources
 from samefirm.llm.pieces import Vocabulary, encode_documents
 from samefirm.llm.quality import drop_low_quality, learn_references
 from samefirm.llm.steps import steps
@@ -43,7 +43,7 @@ def keep_one_of_similars(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, from never to three times."""
-    return mixed_documents(docs, mix_sources(docs, cyclic_weights(docs)))
+    return mix_sources(docs, cyclic_weights(docs)).documents
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,12 +38,11 @@ SIMILARITY_PERCENT = 80
 STRIP_SETS = 256
 STRIP_SHINGLES = 1 << 20
 
-# Tells documents apart even if their ids are null or repeat.
-_DOCUMENT = ("doc_id", "text_hash")
-
 
 def _identified(docs: DataFrame, column: Column | str) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), column)
+    """Adds `document`, a key that tells texts apart even if their ids are null or repeat."""
+    document = F.concat_ws("/", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
+    return docs.select("doc_id", document.alias("document"), column)
 
 
 def _share(size: Column, percent: int) -> Column:
@@ -72,37 +71,43 @@ def _shingled(texts: DataFrame, width: int, percent: int = 100) -> DataFrame:
     return texts.mapInArrow(partial(_shingle, width, percent), schema)
 
 
-def _suspects(sketches: DataFrame, percent: int, screened: int) -> DataFrame:
-    """One document for each distinct set that may have a partner, and its number of `copies`.
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each `digest` with its `copies`, and the `set_id` and `document` of the first of them."""
+    first = F.min(F.struct("set_id", "document")).alias("first")
+    counted = sketches.groupBy("digest", "size").agg(first, F.count("*").alias("copies"))
+    return counted.select("digest", "size", "copies", "first.*")
+
+
+def _suspects(sketches: DataFrame, distinct: DataFrame, percent: int, screened: int) -> DataFrame:
+    """Those of the `distinct` sets that may have a partner.
 
     Every set shows the lowest `screened` percent of its hashes. Two similar sets have `percent` of
     the larger one in common and hide at most 100 - `screened` percent of that, so the rest is shown
     by both. A set that shows fewer hashes that anyone else shows too has no partner. Counting the
     hashes that nobody else shows needs no join, and combines frequent shingles before the shuffle.
     """
-    holder, size = F.xxhash64("digest").alias("holder"), F.col("size")
-    holders = (
-        sketches.select(holder, "shingles")
-        .select("holder", F.explode("shingles").alias("shingle"))
+    copied, single = sift(sketches, distinct.where("copies > 1"), "digest")
+    unshared = (
+        stack([single, first_rows(copied, ["digest"], ["set_id"])])
+        .select("set_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("holder").alias("holder"), F.max("holder").alias("last_holder"))
+        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("set_id")
+        .count()
     )
-    unshared = holders.where("holder = last_holder").groupBy("holder").count()
-    sets = sketches.groupBy("digest", "size").agg(
-        F.min(F.struct(*_DOCUMENT)).alias("example"), F.count("*").alias("copies")
-    )
-    counted = split_join(sets.where(size > 0).select("*", holder), unshared, ["holder"], "left")
+    size = F.col("size")
     shared = _share(size, screened) - F.zeroifnull("count")
-    possible = counted.where(shared >= _share(size, percent + screened - 100))
-    return possible.select("example", "copies", F.monotonically_increasing_id().alias("set_id"))
+    is_possible = (size > 0) & (shared >= _share(size, percent + screened - 100))
+    possible = distinct.join(unshared, "set_id", "left").where(is_possible)
+    return possible.select("document", "set_id", "copies")
 
 
 def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """All shingles of the suspects. Hardly any texts but theirs are shuffled, and those once."""
-    named = texts.select(F.struct(*_DOCUMENT).alias("example"), "text")
-    wanted, _ = sift(named, suspects, "example")
-    examples = first_rows(wanted, ["example"], ["example"])
-    return _shingled(examples.join(suspects, "example").drop("example"), width)
+    wanted, _ = sift(texts.drop("doc_id"), suspects, "document")
+    examples = first_rows(wanted, ["document"], ["document"])
+    return _shingled(examples.join(suspects, "document").drop("document"), width)
 
 
 def _blocks(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
@@ -116,7 +121,8 @@ def _blocks(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     frequencies = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min(F.xxhash64("set_id")).alias("block")
     )
-    shared = split_join(held, keep(frequencies.where("holders > 1")), ["shingle"])
+    # Both sides come straight from tables, so adaptive execution can split a frequent shingle.
+    shared = held.join(keep(frequencies.where("holders > 1")), "shingle")
     ordered = shared.groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("holders", "block"))).alias("shared")
     )
@@ -185,8 +191,9 @@ def _compare(percent: int, tile: pa.Table) -> pa.Table:
 
 
 def _forests(sets: DataFrame, percent: int, strip_sets: int, keep: Keep) -> DataFrame:
-    seats = _tiles(keep(_blocks(sets, percent, keep)), percent, strip_sets)
-    seated = seats.join(sets, "set_id").select(
+    seats = keep(_tiles(keep(_blocks(sets, percent, keep)), percent, strip_sets))
+    wanted, _ = sift(sets, seats, "set_id")
+    seated = seats.join(wanted, "set_id").select(
         "set_id", "copies", "blocks", "shingles", F.inline("seats")
     )
     return seated.groupBy("block", "tile").applyInArrow(
@@ -229,23 +236,22 @@ def _members(docs: DataFrame, width: int, percent: int, strip_sets: int) -> Data
     screened = min(100, (100 - percent) * 3 // 2 + (percent > 98))
     texts = _identified(docs, "text")
     with steps(docs.sparkSession) as keep:
-        sketches = keep(_shingled(texts, width, screened))
-        sets = keep(_whole_sets(texts, keep(_suspects(sketches, percent, screened)), width))
+        sketches = _shingled(texts, width, screened)
+        sketches = keep(sketches.withColumn("set_id", F.monotonically_increasing_id()))
+        distinct = keep(_distinct_sets(sketches))
+        suspects = keep(_suspects(sketches, distinct, percent, screened))
+        sets = keep(_whole_sets(texts, suspects, width))
         forests = keep(_forests(sets, percent, strip_sets, keep))
         families = connected_components(forests.select("set_id", "root"))
         totals = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
-        linked = (
-            sets.select("set_id", "digest")
-            .join(totals, "set_id")
-            .join(families.withColumnRenamed("node", "set_id"), "set_id")
-            .select("digest", "links", F.unhex(F.hex("component")).alias("family"))
-        )
-        classes = sketches.groupBy("digest").count().join(linked, "digest", "left")
-        has_words, links = F.col("size") > 0, F.zeroifnull("links") + F.col("count") - 1
-        members = split_join(sketches.drop("shingles"), classes, ["digest"]).select(
-            *_DOCUMENT,
+        linked = totals.join(families.select(F.col("node").alias("set_id"), "component"), "set_id")
+        classes = distinct.drop("document").join(linked, "set_id", "left")
+        has_words, links = F.col("size") > 0, F.zeroifnull("links") + F.col("copies") - 1
+        members = split_join(sketches.drop("set_id", "size"), classes, ["digest"]).select(
+            "doc_id",
+            "document",
             F.col("size").alias("n_shingles"),
-            F.when(has_words, F.coalesce("family", "digest")).alias("family"),
+            F.when(has_words, F.coalesce("component", "set_id")).alias("family"),
             F.when(has_words, links).otherwise(0).alias("n_links"),
         )
         return materialize(members)
@@ -255,12 +261,10 @@ def drop_near_copies(
     docs: DataFrame, *, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
     """Of each component of `find_near_copies` one row with the smallest id, with all columns."""
-    document = F.struct(*_DOCUMENT).alias("document")
     linked = _members(docs, width, percent, STRIP_SETS).where("n_links > 0")
-    families = linked.select(document, "family").distinct()
-    rows = _identified(docs, whole_row()).select(document, "row")
-    maybe, alone = sift(rows, families, "document")
+    families = linked.select("document", "family").distinct()
+    maybe, alone = sift(_identified(docs, whole_row()), families, "document")
     placed = split_join(maybe, families, ["document"], "left")
-    order = [F.asc_nulls_last("document.doc_id"), "document.text_hash"]
+    order = [F.asc_nulls_last("doc_id"), "document"]
     firsts = first_rows(placed.where(F.isnotnull("family")), ["family"], order)
     return stack([alone, placed.where(F.isnull("family")), firsts]).select("row.*")

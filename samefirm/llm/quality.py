@@ -98,10 +98,12 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
 
 def _with_classes(docs: DataFrame, *carry: Column | str) -> DataFrame:
     """The `text`, its `words`, how many are `letterless`, and its `class_counts`."""
-    text, rest = F.col("text"), F.col("rest")
-    split = docs.select(*carry, "lang", text_or_empty().alias("text")).withColumns(
-        {"words": words_of(text), "rest": F.regexp_replace(text, r"[\p{Ll}\s]+", "")}
-    )
+    text, skeleton = F.col("text"), F.col("skeleton")
+    # With one letter for each stretch of lower-case words, the other patterns have little to read.
+    shortened = F.regexp_replace(text, r"\p{Ll}(?:[\p{Ll}\s]*\p{Ll})?", "a")
+    split = docs.select(*carry, "lang", text_or_empty().alias("text"))
+    split = split.withColumns({"words": words_of(text), "skeleton": shortened})
+    rest = F.regexp_replace(skeleton, r"[a\s]+", "")
     # Each class is stripped in turn; how much shorter the text gets is the count.
     lengths = [F.length(text), F.length(F.concat_ws("", "words")), F.length(rest)]
     for characters in _RARER_CLASSES:
@@ -114,7 +116,7 @@ def _with_classes(docs: DataFrame, *carry: Column | str) -> DataFrame:
             "n_chars": left[0],
             "word_chars": left[1].cast("long"),
             "n_words": F.size("words").cast("long"),
-            "letterless": F.regexp_count(text, F.lit(r"(?<!\S)[^\p{L}\s]++(?!\S)")),
+            "letterless": F.regexp_count(skeleton, F.lit(r"(?<!\S)[^\p{L}\s]++(?!\S)")),
         }
     )
 

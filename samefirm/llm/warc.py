@@ -167,8 +167,8 @@ def read_records(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFra
 
     Tasks take ranges of `split_bytes` each, with no index and no pass over what lies before.
     The names in `fields` are in lower case. The payload of an HTTP record is what follows its HTTP
-    header. A damaged or truncated archive stops the job. One limit applies to other writers'
-    archives: a compressed WARC file that a payload holds verbatim can be taken for records.
+    header. A damaged or truncated archive stops the job. A compressed WARC file within a payload
+    stays payload, even where the outer compression has stored it verbatim.
     """
     listed = archives.select("path", "length").where("length > 0").distinct()
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))

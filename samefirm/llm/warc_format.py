@@ -15,6 +15,8 @@ _VERSION = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
 _READ_BYTES = 1 << 13
+# The most bytes that deflate stores verbatim at a stretch.
+_STORED_BLOCK_BYTES = 0xFFFF
 
 
 class Record(NamedTuple):
@@ -35,14 +37,7 @@ def compress_record(fields: Mapping[str, str | None], block: bytes, level: int =
     named = {**fields, "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in named.items() if value is not None]
     record = "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
-    # Deflate stores what it cannot compress. A flush within each magic keeps an archive inside the
-    # block from showing through, where a reader that starts mid-file would take it for records.
-    *parts, last = record.split(GZIP_MAGIC)
-    deflater, member = zlib.compressobj(level, wbits=_GZIP), []
-    for part in parts:
-        member += [deflater.compress(part + GZIP_MAGIC[:1]), deflater.flush(zlib.Z_SYNC_FLUSH)]
-        member.append(deflater.compress(GZIP_MAGIC[1:]))
-    return b"".join([*member, deflater.compress(last), deflater.flush()])
+    return zlib.compress(record, level, _GZIP)
 
 
 def _parse_fields(header: bytes) -> dict[str, str]:
@@ -79,24 +74,33 @@ def _candidates(archive: BinaryIO, start: int, end: int) -> Iterator[int]:
         yield from (offset + magic.start() for magic in re.finditer(GZIP_MAGIC, data))
 
 
+def _first_gap(archive: BinaryIO, start: int, length: int) -> int | None:
+    """Where the records from here on break off, if they do so within one stored block's length.
+
+    An archive that some payload holds can show through the compression, and its records are valid
+    too. But they cannot go on for longer than a stored block, nor up to the end of the file.
+    """
+    position = start
+    while position < length and position - start <= _STORED_BLOCK_BYTES:
+        if not (record := _record_at(archive, position)):
+            return position
+        position = record.end
+    return None
+
+
 def records_in_range(archive: BinaryIO, start: int, end: int, length: int) -> Iterator[Record]:
     """The records that start from `start` up to `end` in an archive of `length` bytes.
 
     The first is found by trying every gzip magic; the others follow it without a gap. A record is
     read to its end even beyond the range, so adjoining ranges yield every record exactly once.
     """
-
-    def required(position: int) -> Record:
-        if record := _record_at(archive, position):
-            return record
-        raise DamagedArchiveError(f"There is no whole record at byte {position}")
-
-    if start == 0:
-        record = required(0)
-    else:
-        tried = (_record_at(archive, position) for position in _candidates(archive, start, end))
-        record = next(filter(None, tried), None)
-    # The record after the range is checked too, since the next range would skip a damaged one.
-    while record and record.start < end:
+    tried = _candidates(archive, start, end)
+    position = start and next((at for at in tried if _first_gap(archive, at, length) is None), end)
+    if position >= end:
+        return
+    while position < min(end, length) and (record := _record_at(archive, position)):
         yield record
-        record = required(record.end) if record.end < length else None
+        position = record.end
+    # What follows is checked too, since the next range would skip the records before a damaged one.
+    if (gap := _first_gap(archive, position, length)) is not None:
+        raise DamagedArchiveError(f"There is no whole record at byte {gap}")

@@ -52,16 +52,26 @@ def test_every_record_is_read_once_whatever_its_block_looks_like(step):
     decoys = [GZIP_MAGIC * 9, gzip.compress(b"WARC/1.1\r\n\r\n"), compress_record(FIELDS, b"x") * 2]
     blocks = [b"", *decoys, Random(1).randbytes(20_000)]
     own = [compress_record(FIELDS, block, level=0) for block in blocks]
-    foreign = [gzip.compress(gzip.decompress(member), 0) for member in own[:3]]
-    assert blocks_by_ranges(b"".join(own + foreign), step) == blocks + blocks[:3]
+    foreign = [gzip.compress(gzip.decompress(member), 0) for member in own]
+    assert blocks_by_ranges(b"".join(own + foreign), step) == blocks * 2
 
 
-@pytest.mark.parametrize("step", [50, 10**6])
+@pytest.mark.parametrize("step", [30_000, 70_001])
+def test_an_archive_stored_verbatim_in_a_payload_stays_payload(step):
+    inner = b"".join(compress_record(FIELDS, Random(n).randbytes(2000)) for n in range(100))
+    blocks = [b"before", inner, b"between", inner]
+    archive = b"".join(compress_record(FIELDS, block, level=0) for block in blocks)
+    assert archive.count(GZIP_MAGIC) > 190
+    assert blocks_by_ranges(archive, step) == blocks
+
+
+@pytest.mark.parametrize("step", [50, 3000, 70_000, 10**6])
 def test_damage_is_never_passed_over(step):
     member = compress_record(FIELDS, prose(1).encode())
     # Deliberately corrupted for the test.
     broken = member[:200] + b"?" * 5 + member[205:]
-    for archive in (broken + member, member + broken + member, member + member[:-3]):
+    far_inside = member * 400 + broken + member * 400
+    for archive in (broken + member, member + broken + member, member + member[:-3], far_inside):
         with pytest.raises(DamagedArchiveError):
             blocks_by_ranges(archive, step)
 

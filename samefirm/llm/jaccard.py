@@ -7,13 +7,16 @@
    each pair's overlap from above, and the pairs that pass are intersected as sorted arrays.
 5. A tile reports link counts and a spanning forest, never its pairs. The forests are then merged.
 
+Counting links takes all tiles of a block. Components alone take far fewer: a few tiles per strip
+connect the bulk of a large family, and only sets outside that core are compared with all others.
+
 No step drops a true link; the one approximation is that shingles are compared by 64-bit hashes.
 The prefix filter is that of Bayardo, Ma and Srikant, "Scaling up all pairs similarity search"
 (2007), and the bitmap bound that of Sandes, Teodoro and Melo, "Bitmap filter" (2020).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,7 +30,7 @@ from samefirm.llm.columns import whole_row
 from samefirm.llm.shingles import Sets, first_reachable, shingle_sets, similar_pairs
 from samefirm.llm.steps import sift, steps
 from samefirm.operators.graph import connected_components
-from samefirm.operators.joins import split_join, stack
+from samefirm.operators.joins import matching, split_join, stack
 from samefirm.operators.ordering import first_rows
 from samefirm.sources.scratch import Keep, materialize
 
@@ -38,6 +41,9 @@ SIMILARITY_PERCENT = 80
 STRIP_SETS = 256
 STRIP_SHINGLES = 1 << 20
 
+# From a strip's number and the count of strips in a lane, the numbers of those that it meets there.
+Partners = Callable[[Column, Column], Column]
+
 
 def _identified(docs: DataFrame, column: Column | str) -> DataFrame:
     """Adds `document`, a key that tells texts apart even if their ids are null or repeat."""
@@ -133,46 +139,82 @@ def _blocks(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     return sized.select("set_id", "size", F.sort_array(blocks).alias("blocks"))
 
 
-def _tiles(blocks: DataFrame, percent: int, strip_sets: int) -> DataFrame:
-    """Each `set_id` with its `blocks` and its `seats`: the tiles it is in, and on which side.
+def _banded(blocks: DataFrame, percent: int) -> DataFrame:
+    """Each set once for each `block` of its own, with its size `band` and as yet in no `core`.
 
     Sizes within a band differ by less than the threshold allows, so similar sets lie in the same or
-    in neighbouring bands. A block's band is dealt into strips, and a tile is a pair of strips.
+    in neighbouring bands.
     """
-    band_ratio = 1.001 * 100 / percent
-    band, strip = F.col("band"), F.col("strip")
-    members = blocks.withColumns(
-        {"block": F.explode("blocks"), "band": F.floor(F.log("size") / math.log(band_ratio))}
-    )
+    band = F.floor(F.log("size") / math.log(1.001 * 100 / percent))
+    return blocks.withColumns({"block": F.explode("blocks"), "band": band, "core": F.lit(False)})
+
+
+def _lane() -> Column:
+    """A set's band and, as 1 or 0, whether it is in its block's core."""
+    return F.array("band", F.col("core").cast("long"))
+
+
+def _lanes(members: DataFrame, strip_sets: int) -> DataFrame:
+    """For each `lane` of a block, its `members` and the `strips` that they are dealt into."""
     strips = F.ceil(F.greatest(F.count("*") / strip_sets, F.sum("size") / STRIP_SHINGLES))
-    bands = members.groupBy("block", band.alias("other_band")).agg(
+    return members.groupBy("block", "band", _lane().alias("lane")).agg(
         F.count("*").alias("members"), F.least(strips, F.count("*")).alias("strips")
     )
-    other_band = F.col("other_band")
+
+
+def _seats(members: DataFrame, strip_sets: int) -> DataFrame:
+    """Each `set_id` with its `blocks` and `seats`: its strips, and the lanes that they meet.
+
+    A set has at most six seats per block, however large that is. Lanes of a core do not meet.
+    """
+    band, entry = F.col("band"), F.struct("lane", "strips")
     nearby = (
-        bands.withColumn("band", F.explode(F.sequence(other_band - 1, other_band + 1)))
+        _lanes(members, strip_sets)
+        .withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
         .groupBy("block", "band")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct(other_band, "strips"))).alias("strips"),
+            F.map_from_entries(F.collect_list(entry)).alias("strips"),
             F.sum("members").alias("members"),
         )
         .where("members > 1")
     )
-    own_number = F.pmod(F.xxhash64("set_id", "block"), F.col("strips")[band])
-    paired = (
+    own_number = F.pmod(F.xxhash64("set_id", "block"), F.col("strips")[_lane()])
+    return (
         split_join(members, nearby, ["block", "band"])
-        .withColumn("strip", F.array(band, own_number))
-        .select("set_id", "blocks", "block", "strip", F.explode("strips").alias("band", "count"))
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .withColumn("strip", F.array_append(_lane(), own_number))
+        .select("*", F.explode("strips").alias("lane", "count"))
+        .where(~F.col("core") | (F.col("lane")[1] == 0))
+        .groupBy("set_id", "blocks")
+        .agg(F.collect_list(F.struct("block", "strip", "lane", "count")).alias("seats"))
     )
-    other = F.array(band, "number")
+
+
+def _all_strips(number: Column, count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _tree_neighbours(number: Column, count: Column) -> Column:
+    """The strip, its parent and its children in a binary tree. Of two strips, that is both."""
+    related = F.array_distinct(F.array(F.shiftright(number, 1), number, 2 * number, 2 * number + 1))
+    return F.filter(related, lambda other: other < count)
+
+
+def _tiles(sets: DataFrame, seats: DataFrame, partners: Partners) -> DataFrame:
+    """Each set once for each `tile`, a pair of strips, that it is in, with its `side` there."""
+    wanted, _ = sift(sets, seats, "set_id")
+    content = "set_id", "copies", "blocks", "shingles"
+    strip, other = F.col("strip"), F.array_append("lane", F.col("number"))
     tile = F.concat(F.least(strip, other), F.greatest(strip, other))
     side = (strip > other).cast("int") - (strip < other).cast("int")
-    seat = F.struct("block", tile.alias("tile"), side.alias("side"))
-    return paired.groupBy("set_id", "blocks").agg(F.collect_list(seat).alias("seats"))
+    return (
+        seats.join(wanted, "set_id")
+        .select(*content, F.inline("seats"))
+        .withColumn("number", F.explode(partners(strip[2], F.col("count"))))
+        .select(*content, "block", tile.alias("tile"), side.alias("side"))
+    )
 
 
-def _compare(percent: int, tile: pa.Table) -> pa.Table:
+def _compare(percent: int, count_links: bool, tile: pa.Table) -> pa.Table:
     """For each linked set of a tile, the first set it is connected to and its linked documents."""
     ids, sides, copies = (tile[name].to_numpy() for name in ("set_id", "side", "copies"))
     wanted = np.triu(sides[:, None] == -sides, 1)
@@ -184,21 +226,47 @@ def _compare(percent: int, tile: pa.Table) -> pa.Table:
     for number in lower[np.bincount(numbers)[lower] > 1]:
         members = holders[numbers == number]
         wanted[np.ix_(members, members)] = False
-    linked = similar_pairs(Sets.of(tile["shingles"]), wanted, percent)
+    linked = similar_pairs(Sets.of(tile["shingles"]), wanted, percent, spanning=not count_links)
     roots = ids[first_reachable(linked)]
     found = pa.table({"set_id": ids, "root": roots, "links": linked @ copies})
     return found.filter(linked.any(axis=1))
 
 
-def _forests(sets: DataFrame, percent: int, strip_sets: int, keep: Keep) -> DataFrame:
-    seats = keep(_tiles(keep(_blocks(sets, percent, keep)), percent, strip_sets))
-    wanted, _ = sift(sets, seats, "set_id")
-    seated = seats.join(wanted, "set_id").select(
-        "set_id", "copies", "blocks", "shingles", F.inline("seats")
-    )
-    return seated.groupBy("block", "tile").applyInArrow(
-        lambda tile: _compare(percent, tile), "set_id long, root long, links long"
-    )
+def _families(forests: DataFrame) -> DataFrame:
+    """The `component` of each linked `set_id`."""
+    found = connected_components(forests.select("set_id", "root"))
+    return found.select(F.col("node").alias("set_id"), "component")
+
+
+def _with_cores(members: DataFrame, families: DataFrame) -> DataFrame:
+    """Mark as its `core` the most members of each block that are known to be connected."""
+    placed = members.join(families, "set_id", "left")
+    sizes = placed.dropna(subset="component").groupBy("block", "component").count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "component")).alias("largest"))
+    is_core = (F.col("component") == F.col("largest.component")).eqNullSafe(True)
+    marked = split_join(placed, largest, ["block"], "left").withColumn("core", is_core)
+    return marked.select(*members.columns)
+
+
+def _forests(
+    sets: DataFrame, percent: int, strip_sets: int, count_links: bool, keep: Keep
+) -> DataFrame:
+    """What `_compare` finds in all tiles or, unless links are counted, in enough of them."""
+
+    def compared(members: DataFrame, partners: Partners) -> DataFrame:
+        tiles = _tiles(sets, keep(_seats(members, strip_sets)), partners).groupBy("block", "tile")
+        schema = "set_id long, root long, links long"
+        return keep(tiles.applyInArrow(lambda tile: _compare(percent, count_links, tile), schema))
+
+    members = _banded(keep(_blocks(sets, percent, keep)), percent)
+    if count_links:
+        return compared(members, _all_strips)
+    sparse = compared(members, _tree_neighbours)
+    unfinished = keep(_lanes(members, strip_sets).where("strips > 2").select("block").distinct())
+    if unfinished.isEmpty():
+        return sparse
+    crowds = keep(_with_cores(matching(members, unfinished, ["block"]), _families(sparse)))
+    return sparse.union(compared(crowds, _all_strips))
 
 
 def find_near_copies(
@@ -207,6 +275,7 @@ def find_near_copies(
     width: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
     strip_sets: int = STRIP_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each row its `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
@@ -221,16 +290,24 @@ def find_near_copies(
         width: The words in a shingle.
         percent: The least similarity of a link.
         strip_sets: Bounds the sets in one tile; it does not change the result.
+        count_links: Whether to return `n_links`. Without it the components are the same, but the
+            work on a closely knit family grows with its size instead of the square of that.
     """
-    members = _members(docs, width, percent, strip_sets)
+    members = _members(docs, width, percent, strip_sets, count_links)
     firsts = members.groupBy("family").agg(F.min("doc_id").alias("first_id"))
     component = F.coalesce("first_id", "doc_id").alias("component_id")
     named = split_join(members, firsts, ["family"], "left")
-    return named.select("doc_id", "n_shingles", component, "n_links")
+    found = named.select("doc_id", "n_shingles", component, "n_links")
+    return found if count_links else found.drop("n_links")
+
 
+def _members(
+    docs: DataFrame, width: int, percent: int, strip_sets: int, count_links: bool
+) -> DataFrame:
+    """Each row's `n_shingles`, `n_links` and `family`, a label of its component if it has words.
 
-def _members(docs: DataFrame, width: int, percent: int, strip_sets: int) -> DataFrame:
-    """Each row's `n_shingles`, `n_links` and `family`, a label of its component if it has words."""
+    Unless links are counted, `n_links` tells only whether there are any.
+    """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be from 1 to 100 percent")
     screened = min(100, (100 - percent) * 3 // 2 + (percent > 98))
@@ -241,10 +318,9 @@ def _members(docs: DataFrame, width: int, percent: int, strip_sets: int) -> Data
         distinct = keep(_distinct_sets(sketches))
         suspects = keep(_suspects(sketches, distinct, percent, screened))
         sets = keep(_whole_sets(texts, suspects, width))
-        forests = keep(_forests(sets, percent, strip_sets, keep))
-        families = connected_components(forests.select("set_id", "root"))
+        forests = _forests(sets, percent, strip_sets, count_links, keep)
         totals = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
-        linked = totals.join(families.select(F.col("node").alias("set_id"), "component"), "set_id")
+        linked = totals.join(_families(forests), "set_id")
         classes = distinct.drop("document").join(linked, "set_id", "left")
         has_words, links = F.col("size") > 0, F.zeroifnull("links") + F.col("copies") - 1
         members = split_join(sketches.drop("set_id", "size"), classes, ["digest"]).select(
@@ -261,7 +337,7 @@ def drop_near_copies(
     docs: DataFrame, *, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
     """Of each component of `find_near_copies` one row with the smallest id, with all columns."""
-    linked = _members(docs, width, percent, STRIP_SETS).where("n_links > 0")
+    linked = _members(docs, width, percent, STRIP_SETS, count_links=False).where("n_links > 0")
     families = linked.select("document", "family").distinct()
     maybe, alone = sift(_identified(docs, whole_row()), families, "document")
     placed = split_join(maybe, families, ["document"], "left")

@@ -78,24 +78,29 @@ class Sets(NamedTuple):
         return np.add.reduceat(found, offsets_of(ends - starts)[:-1], dtype=np.int64)
 
 
-def similar_pairs(sets: Sets, wanted: np.ndarray, percent: int) -> np.ndarray:
+def similar_pairs(
+    sets: Sets, wanted: np.ndarray, percent: int, *, spanning: bool = False
+) -> np.ndarray:
     """Which of the pairs that a matrix marks as `wanted` have a Jaccard similarity of `percent`.
 
     Each bit in which two signatures differ stands for at least one value that only one set has.
     That bounds the overlap from above, and only pairs that pass the bound are intersected.
+    With `spanning`, sets that earlier pairs already connect are not compared.
     """
     sizes, signatures = sets.sizes(), sets.signatures()
 
     def suffices(overlap: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         return 100 * overlap >= percent * (sizes[one] + sizes[others] - overlap)
 
-    linked = np.zeros_like(wanted)
+    linked, groups = np.zeros_like(wanted), np.arange(len(wanted))
     for one in np.flatnonzero(wanted.any(axis=1)):
-        others = np.flatnonzero(wanted[one])
+        others = np.flatnonzero(wanted[one] & (groups != groups[one]))
         differing = np.bitwise_count(signatures[others] ^ signatures[one]).sum(1, dtype=np.int64)
         others = others[suffices((sizes[one] + sizes[others] - differing) // 2, one, others)]
         if len(others):
             linked[one, others] = suffices(sets.overlaps(one, others), one, others)
+            if spanning:
+                groups[np.isin(groups, groups[linked[one]])] = groups[one]
     return linked | linked.T
 
 

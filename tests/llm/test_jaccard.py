@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from samefirm.llm import jobs
+from samefirm.llm import jaccard, jobs
 from samefirm.llm.jaccard import drop_near_copies, find_near_copies
 from samefirm.llm.shingles import Sets, first_reachable, similar_pairs
 from tests.llm import corpus as made_up
@@ -66,6 +66,28 @@ def test_every_link_is_found_and_counted_once(spark, width, percent, strip_sets)
     assert Counter(map(tuple, found.collect())) == all_pairs(docs, width, percent)[0]
 
 
+def test_components_are_whole_without_counting_links(spark):
+    docs = families() + made_up.awkward_docs()
+    found = find_near_copies(frame(spark, docs), strip_sets=1, count_links=False)
+    expected = [row[:3] for row in all_pairs(docs, 5, 80)[0].elements()]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_a_large_family_of_distinct_texts_takes_a_few_tiles_per_text(spark, monkeypatch):
+    size, seated, tiles = 4000, [], jaccard._tiles
+
+    def counting(*inputs):
+        seated.append(tiles(*inputs).count())
+        return tiles(*inputs)
+
+    monkeypatch.setattr(jaccard, "_tiles", counting)
+    template = prose(1, 100)
+    table = frame(spark, [doc(number, f"{template} n{number}") for number in range(size)])
+    found = find_near_copies(table, strip_sets=20, count_links=False)
+    assert found.groupBy("component_id").count().collect() == [(0, size)]
+    assert size <= sum(seated) <= 4 * size
+
+
 def test_one_row_of_each_component_stays(spark):
     docs = families() + made_up.awkward_docs()
     firsts = [
@@ -94,5 +116,14 @@ def test_signatures_spare_most_intersections_and_lose_no_pair(monkeypatch):
     assert set(first_reachable(linked) % 10 == np.arange(80) % 10) == {True}
 
 
+def test_a_spanning_comparison_connects_the_same_sets_by_fewer_pairs():
+    starts = np.random.default_rng(4).integers(0, 600, 150)
+    sets = Sets.of(pa.array([np.arange(start, start + 100) for start in starts]))
+    wanted = np.triu(np.ones((150, 150), bool), 1)
+    every, some = (similar_pairs(sets, wanted, 80, spanning=flag) for flag in (False, True))
+    assert (some <= every).all() and some.sum() < every.sum()
+    assert first_reachable(some).tolist() == first_reachable(every).tolist()
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert find_near_copies(no_docs).isEmpty()

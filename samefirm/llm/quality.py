@@ -32,6 +32,10 @@ _RARER_CLASSES = (r"\p{Lu}", r"\p{L}\p{M}", r"\p{N}", SYMBOLS, r"\p{P}")
 # Blanks and lower-case letters come before those, and all other characters after them.
 _CLASSES = len(_RARER_CLASSES) + 3
 
+# A window of words is packed into one number: its hash, and in so many low bits its start.
+_START_BITS = 31
+_START_MASK = (1 << _START_BITS) - 1
+
 _REFERENCES_TYPE = (
     "array<struct<lang:string, class_shares:array<double>,"
     " common_words:array<string>, word_shares:array<double>>>"
@@ -213,24 +217,43 @@ def _duplicate_lines(text: Column) -> Column:
     return _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The 64-bit `key` and the `start` of every window of words, with equal ones side by side."""
+def _packed_windows(words: Column) -> Column:
+    """A number for every window of words, sorted so that equal hashes lie side by side."""
 
     def window(first: Column, at: Column) -> Column:
         others = [F.get(words, at + ahead) for ahead in range(1, REPEAT_WINDOW)]
-        return F.struct(F.xxhash64(first, *others).alias("key"), at.alias("start"))
+        return F.shiftleft(F.xxhash64(first, *others), _START_BITS).bitwiseOR(at)
 
     count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
-    return F.sort_array(F.transform(F.slice(words, 1, count), window))
+    return F.sort_array(F.slice(F.transform(words, window), 1, count))
+
+
+def _twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both items of each two neighbours that are `alike`."""
+
+    def both(one: Column, following: Column) -> Column:
+        return F.when(alike(one, following), F.array(one, following)).otherwise(F.array())
+
+    return F.flatten(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both))
+
+
+def _suspect_windows(words: Column, packed: Column) -> Column:
+    """The `wording` and `start` of the windows that share their hash, equal ones side by side."""
+
+    def unpacked(window: Column) -> Column:
+        start = window.bitwiseAND(_START_MASK).cast("int")
+        wording = F.concat_ws(" ", *[F.get(words, start + at) for at in range(REPEAT_WINDOW)])
+        hashed = F.shiftright(window, _START_BITS)
+        return F.struct(hashed.alias("hash"), wording.alias("wording"), start.alias("start"))
 
+    suspects = _twins(packed, lambda one, following: one.bitwiseOR(_START_MASK) >= following)
+    return F.sort_array(F.transform(F.array_distinct(suspects), unpacked))
 
-def _repeated_words(windows: Column) -> Column:
-    def covered(one: Column, other: Column) -> Column:
-        places = [side["start"] + at for side in (one, other) for at in range(REPEAT_WINDOW)]
-        return F.when(one["key"] == other["key"], F.array(*places))
 
-    places = F.zip_with(windows, F.slice(windows, 2, F.size(windows)), covered)
-    return F.size(F.array_distinct(F.flatten(F.array_compact(places))))
+def _repeated_words(suspects: Column) -> Column:
+    repeated = _twins(suspects, lambda one, following: one["wording"] == following["wording"])
+    places = F.transform(repeated["start"], lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(places))).cast("long")
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -274,10 +297,12 @@ def _judge(
         "word_chars",
         F.col("class_counts")[2 + _RARER_CLASSES.index(SYMBOLS)].cast("long").alias("n_symbols"),
         _duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"),
-        _sorted_windows(words).alias("windows"),
+        words,
+        _packed_windows(words).alias("windows"),
         _nearest_reference(references).alias("nearest"),
     )
-    counted = measured.withColumn("n_repeat_words", _repeated_words(F.col("windows")).cast("long"))
+    narrowed = measured.withColumn("windows", _suspect_windows(words, F.col("windows")))
+    counted = narrowed.drop("words").withColumn("n_repeat_words", _repeated_words(F.col("windows")))
     # Filters do not pass a generator. One that got below would compute each measure several times.
     settled = counted.select(F.inline(F.array(F.struct(*counted.drop("windows").columns))))
 

@@ -66,6 +66,14 @@ def test_without_references_the_base_rules_decide_at_their_limits(spark, no_docs
     made_up.assert_rows_of(drop_low_quality(table, []), table, docs[1:3])
 
 
+def test_windows_whose_hashes_collide_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda first, *others: F.length(first).cast("long") - 2)
+    distinct = " ".join(map(str, range(500)))
+    texts = [distinct, f"{distinct} 9 10 11 12", "a bc d a b cd", "a a a a", "a a"]
+    judged = judge_quality(frame(spark, [doc(*numbered) for numbered in enumerate(texts)]), [])
+    assert [row.n_repeat_words for row in sorted(judged.collect())] == [0, 8, 0, 4, 0]
+
+
 def test_awkward_rows_are_judged_one_by_one(spark):
     docs = CLEAN + made_up.awkward_docs()
     table = frame(spark, docs)

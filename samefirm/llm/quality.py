@@ -257,18 +257,28 @@ def _repeated_words(suspects: Column) -> Column:
 
 
 def _word_counts(words: Column, common: Column) -> Column:
-    """The histogram that a reference's word shares describe. Each word becomes one character."""
-    spelled = F.transform(words, lambda word: F.char(F.array_position(common, word)))
-    counts = _let(
-        F.concat_ws("", spelled),
-        lambda codes: F.transform(
-            F.sequence(F.lit(0), F.size(common)),
-            lambda code: F.octet_length(codes) - F.octet_length(F.replace(codes, F.char(code))),
-        ),
-    )
-    letterless = F.col("letterless")
-    lettered = F.transform(counts, lambda n, code: F.when(code == 0, n - letterless).otherwise(n))
-    return F.array_prepend(lettered, letterless)
+    """The histogram that a reference's word shares describe.
+
+    Only words short enough to be common are looked up, and each of them becomes one character.
+    """
+
+    def spelled(longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
+        codes = F.transform(short, lambda word: F.char(F.array_position(common, word)))
+        return F.concat_ws("", codes)
+
+    def counted(codes: Column) -> Column:
+        return F.transform(
+            common,
+            lambda _, at: F.octet_length(codes) - F.octet_length(F.replace(codes, F.char(at + 1))),
+        )
+
+    def completed(counts: Column) -> Column:
+        uncommon = F.size(words) - F.col("letterless") - _sum(counts).cast("int")
+        return F.concat(F.array("letterless", uncommon), counts)
+
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    return _let(_let(_let(longest, spelled), counted), completed)
 
 
 def _nearest_reference(references: Sequence[Reference]) -> Column:

@@ -2,11 +2,12 @@
 
 The grammar is fixed; see `grammar`. Labels teach two things: further insults, as words or stems in
 any language, and how a document's total clause weight translates into a probability.
+
+In learning, a family of near copies with one label is one document, with the words of them all.
 """
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -14,12 +15,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from samefirm.llm.batches import Words, slices, split_words
 from samefirm.llm.grammar import ROLE_WORDS, Grammar, Role
+from samefirm.llm.jaccard import find_near_copies
 from samefirm.llm.steps import steps
+from samefirm.operators.joins import matching
 from samefirm.sources.scratch import Keep
 
 # A pattern is a word, or a stem of one of these lengths and an asterisk that stands for an ending.
@@ -160,24 +163,42 @@ def _count_patterns(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             )
 
 
-def _find(wanted: list[str], examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(examples):
         for rows, patterns, words in _occurrences(batch["text"]):
-            is_wanted = pc.is_in(patterns.dictionary, pa.array(wanted, pa.string()))
-            chosen = is_wanted.take(patterns.indices)
             yield pa.record_batch(
                 {
-                    "pattern": patterns.filter(chosen).dictionary_decode(),
-                    "key": batch["key"].take(rows).filter(chosen),
-                    "word": words.filter(chosen).dictionary_decode(),
+                    "pattern": patterns.dictionary_decode(),
+                    "family": batch["family"].take(rows),
+                    "toxic": batch["toxic"].take(rows),
+                    "word": words.dictionary_decode(),
                 }
             )
 
 
-def _candidates(examples: DataFrame, max_patterns: int, keep: Keep) -> dict[str, float]:
-    """The precision of each pattern that is in toxic documents more often than chance explains."""
+def _matches(examples: DataFrame) -> DataFrame:
+    return examples.mapInArrow(_find, "pattern string, family long, toxic int, word string")
+
+
+def _by_family(matches: DataFrame) -> DataFrame:
+    """The `words` that count as a pattern's matches in each family, whichever member has them."""
+    words = F.slice(F.sort_array(F.collect_set("word")), 1, MATCHES_PER_DOCUMENT)
+    return matches.groupBy("pattern", "family", "toxic").agg(words.alias("words"))
+
+
+def _candidates(examples: DataFrame, keep: Keep) -> DataFrame:
+    """Each pattern that is in toxic documents more often than chance explains.
+
+    It comes with its `precision`, its `misses`, and the `worth` of each match that it explains.
+    """
     schema = "pattern string, matches long, toxic long, toxic_documents long"
-    parts = examples.mapInArrow(_count_patterns, schema)
+    of_families = _by_family(_matches(examples.where("members > 1"))).select(
+        "pattern",
+        F.size("words").alias("matches"),
+        (F.size("words") * F.col("toxic")).alias("toxic"),
+        F.col("toxic").alias("toxic_documents"),
+    )
+    parts = examples.where("members = 1").mapInArrow(_count_patterns, schema).union(of_families)
     matches, toxic = F.col("matches"), F.col("toxic")
     totals = [F.sum(name).alias(name) for name in parts.columns[1:]]
     counts = keep(parts.groupBy("pattern").agg(*totals).where(matches > MIN_TOXIC_DOCUMENTS))
@@ -194,52 +215,106 @@ def _candidates(examples: DataFrame, max_patterns: int, keep: Keep) -> dict[str,
         & (precision >= max(MIN_PRECISION, usual))
         & (surprise >= math.log(max(tested / CHANCE_PATTERNS, 20)))
     )
-    best = likely.orderBy(toxic.desc(), "pattern").limit(max_patterns)
-    return dict(best.select("pattern", precision).collect())
+    return likely.select(
+        "pattern",
+        precision.alias("precision"),
+        (toxic * (1 / precision - 1)).alias("misses"),
+        (precision**2).alias("worth"),
+    )
+
+
+def _unexplained(matches: DataFrame, found: Mapping[int, set[str]]) -> DataFrame:
+    """The matches of words not yet `found`, in the families that do not have enough of those."""
+    explained = matches.sparkSession.createDataFrame(
+        pa.table(
+            {
+                "family": pa.array(found.keys(), pa.int64()),
+                "found": pa.array(map(list, found.values()), pa.list_(pa.string())),
+            }
+        )
+    )
+    is_open = (F.size("found") < ENOUGH_WORDS) & ~F.array_contains("found", F.col("word"))
+    marked = matches.join(F.broadcast(explained), "family", "left")
+    return marked.where(F.isnull("found") | is_open).drop("found")
+
+
+def _priority(candidate: Row, news: int) -> tuple[float, bool, int, str]:
+    """Sorts the greatest gain first, and among equal gains the narrowest pattern."""
+    pattern = candidate.pattern
+    return -news * candidate.worth, pattern.endswith("*"), -len(pattern), pattern
+
+
+def _leaders(candidates: DataFrame, matches: DataFrame, count: int) -> list[Row]:
+    """Of the candidates that these matches still speak for, the first by `_priority`."""
+    pattern, news = F.col("pattern"), F.col("news")
+    counted = matches.groupBy("pattern").agg(F.count("*").alias("news")).join(candidates, "pattern")
+    viable = counted.where(news >= MIN_PRECISION * (news + F.col("misses")))
+    order = -news * F.col("worth"), pattern.endswith("*"), -F.length(pattern), pattern
+    return viable.orderBy(*order).limit(count).collect()
 
 
 def _explaining(
-    matches: Mapping[str, list[tuple[int, str]]], precision: Mapping[str, float]
-) -> Iterator[str]:
+    batch: list[Row], rival: Row | None, matches: DataFrame, found: dict[int, set[str]]
+) -> Iterator[Row]:
     """Choose, greedily, the patterns that account for toxic documents which others leave open.
 
-    This leaves out the harmless words of a toxic text that was labelled in many variants.
+    This leaves out the harmless words of a toxic text that was labelled in many variants. The
+    choice adds to the words `found` in each family, and ends when the `rival`, the best candidate
+    outside the batch, may be better than all that are left in it.
     """
-    found = defaultdict(set)
-    narrowest_first = sorted(matches, key=lambda one: (one.endswith("*"), -len(one), one))
-    waiting = [(-math.inf, rank, pattern) for rank, pattern in enumerate(narrowest_first)]
-    while waiting:
-        expected, rank, pattern = heapq.heappop(waiting)
+    names = matches.sparkSession.createDataFrame(pa.table({"pattern": [r.pattern for r in batch]}))
+    wanted = matches.join(F.broadcast(names), "pattern").groupBy("pattern")
+    listed = dict(wanted.agg(F.collect_list(F.struct("family", "word"))).collect())
+    waiting = sorted((_priority(candidate, candidate.news), candidate) for candidate in batch)
+    while waiting and (rival is None or waiting[0][0] < _priority(rival, rival.news)):
+        expected, candidate = heapq.heappop(waiting)
         news = [
-            (key, word)
-            for key, word in matches[pattern]
-            if len(found[key]) < ENOUGH_WORDS and word not in found[key]
+            (family, word)
+            for family, word in listed[candidate.pattern]
+            if len(known := found.get(family, ())) < ENOUGH_WORDS and word not in known
         ]
-        misses = len(matches[pattern]) * (1 / precision[pattern] - 1)
-        if len(news) < MIN_PRECISION * (len(news) + misses):
+        if len(news) < MIN_PRECISION * (len(news) + candidate.misses):
             continue
-        if (gain := len(news) * precision[pattern] ** 2) < -expected:
-            heapq.heappush(waiting, (-gain, rank, pattern))
+        if (priority := _priority(candidate, len(news))) > expected:
+            heapq.heappush(waiting, (priority, candidate))
             continue
-        for key, word in news:
-            found[key].add(word)
-        yield pattern
-
-
-def _learn_insults(examples: DataFrame, max_patterns: int, keep: Keep) -> dict[str, float]:
-    precision = _candidates(examples, max_patterns, keep)
-    found = examples.where("toxic = 1").mapInArrow(
-        partial(_find, list(precision)), "pattern string, key long, word string"
-    )
-    matches = dict(found.groupBy("pattern").agg(F.collect_list(F.struct("key", "word"))).collect())
-    return {pattern: precision[pattern] for pattern in _explaining(matches, precision)}
+        for family, word in news:
+            found.setdefault(family, set()).add(word)
+        yield candidate
+
+
+def _learn_insults(examples: DataFrame, batch_size: int, keep: Keep) -> dict[str, float]:
+    """Weigh all candidates, a batch at a time, and count their open matches anew for each batch."""
+    candidates = keep(_candidates(examples, keep))
+    toxic = _by_family(matching(_matches(examples.where("toxic = 1")), candidates, ["pattern"]))
+    matches = keep(toxic.select("pattern", "family", F.explode("words").alias("word")))
+    insults, found, unexplained = {}, {}, matches
+    while batch := _leaders(candidates, unexplained, batch_size + 1):
+        rival = batch.pop() if len(batch) > batch_size else None
+        for chosen in _explaining(batch, rival, unexplained, found):
+            insults[chosen.pattern] = chosen.precision
+        if rival is None:
+            break
+        unexplained = _unexplained(matches, found)
+    return insults
+
+
+def _with_families(texts: DataFrame, keep: Keep) -> DataFrame:
+    """Adds each text's `family` of near copies, and how many `members` of that have its label."""
+    copies = find_near_copies(texts.select(F.col("key").alias("doc_id"), "text"), count_links=False)
+    components = copies.select("doc_id", "component_id").toDF("key", "family").distinct()
+    placed = keep(texts.select("key", "toxic").join(F.broadcast(components), "key"))
+    sizes = placed.groupBy("family", "toxic").agg(F.count("*").alias("members"))
+    families = keep(placed.join(F.broadcast(sizes), ["family", "toxic"]))
+    return texts.join(F.broadcast(families), ["key", "toxic"])
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit bias and slope by Newton's method. With few labels they stay near the model's own."""
     evidence = F.round(F.log1p("weight"), 2)
-    cells = _matched(examples, model).groupBy(evidence, "toxic").count().collect()
-    amounts, labels, counts = np.array(sorted(cells), float).reshape(-1, 3).T
+    cells = _matched(examples, model).groupBy(evidence, "toxic", "members").count().collect()
+    amounts, labels, members, texts = np.array(sorted(cells), float).reshape(-1, 4).T
+    counts = texts / members
     inputs, prior, pull = np.stack([np.ones_like(amounts), amounts]), [model.bias, model.slope], 0.5
     fitted = np.zeros(2)
     for _ in range(25):
@@ -251,19 +326,22 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, sample_size: int = 30_000, max_patterns: int = 5_000
+    docs: DataFrame, labels: DataFrame, *, sample_size: int = 30_000, batch_size: int = 5_000
 ) -> ToxicityModel:
     """Learn further insults and the scale of the score.
 
     Args:
-        docs: Rows with `doc_id` and `text`. Equal texts with equal labels count once.
+        docs: Rows with `doc_id` and `text`. Copies and near copies with equal labels count once.
         labels: Rows of `doc_id` and `toxic`, 1 or 0. Other values and null ids are left out.
         sample_size: The most labelled rows to learn from. It also bounds the broadcast of labels.
-        max_patterns: The most candidates for insults that are weighed against each other.
+        batch_size: Bounds the candidates for insults held at once; it does not change the result.
     """
+    if batch_size < 1:
+        raise ValueError("A batch needs at least one candidate")
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_size)
     with steps(docs.sparkSession) as keep:
         texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        examples = keep(texts.select(F.xxhash64("text").alias("key"), "toxic", "text").distinct())
-        return _calibrated(ToxicityModel(_learn_insults(examples, max_patterns, keep)), examples)
+        distinct = keep(texts.select(F.xxhash64("text").alias("key"), "toxic", "text").distinct())
+        examples = _with_families(distinct, keep)
+        return _calibrated(ToxicityModel(_learn_insults(examples, batch_size, keep)), examples)

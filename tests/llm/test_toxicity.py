@@ -74,6 +74,38 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     assert len({row.score for row in scored}) == 3
 
 
+def _fitted(spark, toxic, **options):
+    texts = toxic + [prose(n, 400, "de") for n in range(1000, 1400)]
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    docs = frame(spark, [doc(n, text) for n, text in enumerate(texts)])
+    return fit_toxicity(docs, labels, **options)
+
+
+@pytest.mark.parametrize("reordered", [False, True])
+def test_variants_of_a_long_toxic_text_do_not_crowd_out_insults(spark, reordered):
+    draw = Random(3)
+    rant = ["".join(draw.choices("bcdfhjklmp", k=10)) for _ in range(1500)]
+    variants = [draw.sample(rant, len(rant)) if reordered else rant for _ in range(30)]
+    toxic = [f"{' '.join(variant)} {n}" for n, variant in enumerate(variants)]
+    model = _fitted(spark, toxic + [f"{prose(n, 50, 'de')} quux wibble" for n in range(20)])
+
+    assert {"quux", "wibble"} <= model.insults.keys()
+    # Reordered texts are no near copies, so a few of their words have to account for them.
+    assert reordered or len(model.insults) == 2
+    probes = frame(spark, [doc(1, "Quux und wibble"), doc(2, prose("unseen", 50, "de"))])
+    assert [row.doc_id for row in score_toxicity(probes, model).collect() if row.score > 0.5] == [1]
+
+
+def test_every_near_copy_adds_its_words_and_batches_change_nothing(spark):
+    draw, insults = Random(4), ["zorba", "zorbel", "zorbik", "quux", "frob"]
+    toxic = [f"{prose(n, 50, 'de')} {' '.join(draw.sample(insults, 2))}" for n in range(30)]
+    endings = ["wibble", "der", "die", "und", "das", "ist", "von", "mit"]
+    toxic += [f"{prose(n, 100, 'de')} {ending}" for n in range(100, 105) for ending in endings]
+    whole = _fitted(spark, toxic)
+    assert whole.insults["wibble"] == pytest.approx(5 / 6)
+    assert _fitted(spark, toxic, batch_size=2) == whole
+
+
 def test_held_out_labels_are_predicted(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     found = {row.doc_id: row for row in jobs.toxicity_scores(spark, folder).collect()}

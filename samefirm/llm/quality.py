@@ -9,15 +9,15 @@ Judging takes no shuffle, and time in proportion to n log n for a text of n word
 
 import json
 import math
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.llm.columns import text_or_empty, whole_row, words_of
 from samefirm.llm.steps import sift, steps
+from samefirm.operators.ordering import top_rows
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -143,19 +143,22 @@ def _profiles(texts: DataFrame, min_words: int) -> DataFrame:
     return measured.groupBy(*measured.columns).agg(F.count("*").alias("copies"))
 
 
-def _frequent_words(texts: DataFrame, languages: list[Row], max_length: int) -> list[Counter[str]]:
-    """For each language, the counts of the short words that are frequent enough to be common."""
-    numbers = [F.when(F.col("lang").eqNullSafe(row.lang), at) for at, row in enumerate(languages)]
-    chosen = texts.select(F.coalesce(*numbers).alias("language"), "text").dropna()
+def _is_named() -> Column:
+    """Whether a row's `lang` is neither null nor empty."""
+    return (F.length("lang") > 0).eqNullSafe(True)
+
+
+def _common_words(texts: DataFrame, languages: DataFrame, count: int, max_length: int) -> DataFrame:
+    """For each `language`, its most frequent short words with their counts, as `common`."""
+    numbers = F.broadcast(languages.select(F.col("lang").alias("name"), "language"))
+    chosen = texts.join(numbers, F.col("lang").eqNullSafe(F.col("name")))
     word = F.explode(words_of(text_or_empty())).alias("word")
     short = chosen.select("language", word).where(F.length("word") <= max_length)
     counts = short.groupBy("language", "word").count().where(F.col("word").rlike(r"\p{L}"))
-    all_words = F.lit([row.lettered for row in languages])[F.col("language")]
-    counts = counts.where(F.col("count") * COMMON_ONE_IN >= all_words)
-    frequent = [Counter() for _ in languages]
-    for at, found, count in sorted(counts.collect()):
-        frequent[at][found] = count
-    return frequent
+    counts = counts.join(F.broadcast(languages.select("language", "lettered")), "language")
+    frequent = counts.where(F.col("count") * COMMON_ONE_IN >= F.col("lettered"))
+    common = top_rows(frequent, ["language"], [F.desc("count"), "word"], count)
+    return common.groupBy("language").agg(F.collect_list(F.struct("word", "count")).alias("common"))
 
 
 def learn_references(
@@ -165,7 +168,6 @@ def learn_references(
     max_word_length: int = 5,
     min_words: int = Rules.min_words,
     min_documents: int = 5,
-    max_languages: int = 256,
 ) -> list[Reference]:
     """Describe each language of `docs` from all of its distinct texts that have `min_words` words.
 
@@ -174,8 +176,8 @@ def learn_references(
     frequent that have a letter and at most `max_word_length` characters. Longer ones would tell
     more of a topic than of the language.
 
-    A language gets a reference if it has `min_documents` such texts and is among the
-    `max_languages` largest. Only if there is none do the others get one, null included.
+    Every named language that has `min_documents` such texts gets a reference, however many there
+    are. Only if there is none do the texts whose language is null or empty get one.
     """
     if not 0 < common_words < 128:
         raise ValueError("A reference has from 1 to 127 common words")
@@ -189,18 +191,18 @@ def learn_references(
             F.sum("lettered").alias("lettered"),
             F.array(*medians).alias("medians"),
         )
-        found = sizes.orderBy(F.desc("texts"), "lang").limit(max_languages).collect()
-        languages = [row for row in found if row.lang and row.texts >= min_documents] or found
-        if not languages:
-            return []
+        sizes = keep(sizes.withColumn("language", F.monotonically_increasing_id()))
+        named = sizes.where(_is_named() & (F.col("texts") >= min_documents))
+        languages = sizes.where(~_is_named()) if named.isEmpty() else named
         doubtful, sound = sift(texts, profiles.where("copies > 1 OR NOT teaches"), "key")
         teaches = _let(words_of(F.col("text")), lambda words: _teaches(words, min_words))
         cleared = doubtful.distinct().withColumn("text", F.when(teaches, F.col("text")))
-        frequent = _frequent_words(sound.union(cleared), languages, max_word_length)
+        words = _common_words(sound.union(cleared), languages, common_words, max_word_length)
+        described = languages.join(words, "language", "left").collect()
 
     references = []
-    for row, candidates in zip(languages, frequent):
-        common = dict(candidates.most_common(common_words))
+    for row in sorted(described, key=lambda row: (-row.texts, row.lang is not None, row.lang)):
+        common = dict(sorted(row.common or [], key=lambda found: (-found["count"], found["word"])))
         *classes, letterless = row.medians
         others = [letterless * row.lettered, row.lettered - sum(common.values())]
         word_shares = _shares([*others, *common.values()])
@@ -281,10 +283,14 @@ def _word_counts(words: Column, common: Column) -> Column:
     return _let(_let(_let(longest, spelled), counted), completed)
 
 
-def _nearest_reference(references: Sequence[Reference]) -> Column:
-    known = F.from_json(F.lit(json.dumps([asdict(one) for one in references])), _REFERENCES_TYPE)
-    own = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
+def _with_own_reference(docs: DataFrame, known: Column) -> DataFrame:
+    """Adds `own`, those of the `known` references that are of the row's language, or else null."""
+    listed = docs.sparkSession.range(1, numPartitions=1).select(F.explode(known).alias("one"))
+    own = listed.groupBy(F.col("one.lang").alias("lang")).agg(F.collect_list("one").alias("own"))
+    return docs.join(F.broadcast(own), "lang", "left")
 
+
+def _nearest_reference(references: Column) -> Column:
     def distances(reference: Column) -> Column:
         word_counts = _word_counts(F.col("words"), reference["common_words"])
         return F.struct(
@@ -294,14 +300,16 @@ def _nearest_reference(references: Sequence[Reference]) -> Column:
             F.size(reference["word_shares"]).alias("bins"),
         )
 
-    return F.array_min(F.transform(F.when(F.size(own) > 0, own).otherwise(known), distances))
+    return F.array_min(F.transform(references, distances))
 
 
 def _judge(
     docs: DataFrame, key: Column, references: Sequence[Reference], rules: Rules
 ) -> DataFrame:
     words, nearest = F.col("words"), F.col("nearest")
-    measured = _with_classes(docs, key.alias("key")).select(
+    known = F.from_json(F.lit(json.dumps([asdict(one) for one in references])), _REFERENCES_TYPE)
+    texts = _with_own_reference(docs.select(key.alias("key"), "lang", "text"), known)
+    measured = _with_classes(texts, "key", "own").select(
         "key",
         "n_words",
         "word_chars",
@@ -309,7 +317,8 @@ def _judge(
         _duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"),
         words,
         _packed_windows(words).alias("windows"),
-        _nearest_reference(references).alias("nearest"),
+        _nearest_reference(F.coalesce("own", known)).alias("nearest"),
+        (F.isnotnull("own") | ~_is_named()).alias("comparable"),
     )
     narrowed = measured.withColumn("windows", _suspect_windows(words, F.col("windows")))
     counted = narrowed.drop("words").withColumn("n_repeat_words", _repeated_words(F.col("windows")))
@@ -328,12 +337,12 @@ def _judge(
     return settled.withColumns(
         {
             "base_failed": base_failed,
-            "kept": ~(base_failed | odd_classes | odd_words),
+            "kept": ~(base_failed | (F.col("comparable") & (odd_classes | odd_words))),
             "reference_lang": nearest["lang"],
             "class_distance": nearest["classes"],
             "word_distance": nearest["words"],
         }
-    ).drop("nearest")
+    ).drop("nearest", "comparable")
 
 
 def judge_quality(
@@ -346,9 +355,11 @@ def judge_quality(
     `n_repeat_words`, the words in windows of three that occur more than once; and `class_distance`
     and `word_distance` to `reference_lang`. `base_failed` marks the short and the repetitive.
 
-    A document whose language is null or has no reference is compared with the nearest one. Without
-    any reference the distances are null and only the base rules apply. A null text is empty, has
-    no distances and fails. Every row is judged alone, whether or not its id is null or repeats.
+    A document whose language is null or empty is held to the nearest reference. One whose named
+    language has no reference gets its distances to the nearest too, but only the base rules apply,
+    since good prose need not resemble a foreign language. Without any reference the distances are
+    null and only the base rules apply. A null text is empty, has no distances and fails. Every row
+    is judged alone, whether or not its id is null or repeats.
     """
     return _judge(docs, F.col("doc_id"), references, rules).withColumnRenamed("key", "doc_id")
 

@@ -47,6 +47,24 @@ def test_junk_goes_and_prose_stays_even_without_its_language(spark, references):
     assert (nearest[200], nearest[201]) == ("fr", "en")
 
 
+def test_each_of_very_many_languages_gets_its_reference(spark):
+    docs = [doc(n, prose(n, 60), f"l{n // 5}") for n in range(1500)]
+    references = learn_references(frame(spark, docs))
+    assert len(references) == 300
+    judged = sorted(judge_quality(frame(spark, docs[::5]), references).collect())
+    assert [row.reference_lang for row in judged] == [one["lang"] for one in docs[::5]]
+
+
+def test_a_named_language_without_a_reference_meets_only_the_base_rules(spark, references):
+    # Made-up prose in Greek letters, and a text that is deliberately spoiled for the test.
+    greek = prose("rare").lower().translate({ord("a") + at: ord("α") + at for at in range(26)})
+    shouted = prose("shouted").upper()
+    docs = [doc(1, greek, "el"), doc(2, greek[:99], "el")]
+    docs += [doc(3, shouted, None), doc(4, shouted, "")]
+    table = frame(spark, docs)
+    made_up.assert_rows_of(drop_low_quality(table, references), table, docs[:1])
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -104,26 +104,35 @@ def fit_identifier(
     docs: DataFrame,
     *,
     sample_size: int = 2048,
-    max_languages: int = 128,
     families: Mapping[str, Sequence[str]] = FAMILIES,
 ) -> LanguageIdentifier:
     """Learn from the rows whose `lang` is not null and whose `text` has a letter.
 
+    Every language of those rows is learned, however rare. The identifier takes 16 kB for each pair
+    of families, and for each pair of languages within a family.
+
     Args:
         docs: Rows with `doc_id`, `text` and `lang`. The id serves only to draw the sample.
         sample_size: The most documents to learn from, shared evenly among the languages. Each is
             read whole and then takes 16 kB.
-        max_languages: How many of the most frequent languages are learned.
         families: The languages of each family.
+
+    Raises:
+        ValueError: If the sample is too small to hold one document of each language.
     """
-    labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
-    largest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    sizes = largest.collect()
-    size_of = F.create_map(*[F.lit(value) for language in sizes or [("", 0)] for value in language])
-    # About a document's place in its language's shuffled documents.
-    place = (lot("doc_id", "text") * size_of[F.col("lang")]).alias("place")
-    drawn = labelled.select("lang", place, "text").where(
-        (F.col("place") < sample_size / max(len(sizes), 1)) & F.col("text").rlike(r"\p{L}")
+    labelled = docs.select(F.col("lang").cast("string"), lot("doc_id", "text").alias("lot"), "text")
+    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("size"), F.min("lot").alias("lowest"))
+    sizes = counted.limit(sample_size + 1).toArrow()
+    if len(sizes) > sample_size:
+        raise ValueError(f"There are more languages than a sample_size of {sample_size} can hold")
+    # About a document's place in its language's shuffled documents. The first is always drawn.
+    place = F.when(F.col("lot") > F.col("lowest"), F.col("lot") * F.col("size")).otherwise(0.0)
+    drawn = (
+        labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
+        .select("lang", place.alias("place"), "text")
+        .where(F.col("place") < sample_size / max(len(sizes), 1))
+        .distinct()
     )
     featured = drawn.mapInArrow(_featured, "lang string, place double, features array<float>")
     sample = featured.orderBy("place", "lang").limit(sample_size).toArrow()

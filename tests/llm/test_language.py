@@ -36,6 +36,18 @@ def test_close_relatives_are_told_apart_within_their_family(identifier):
     assert identifier.predict(unseen)["lang_pred"].to_pylist() == truth
 
 
+def test_every_language_is_learned_or_the_sample_is_refused(spark):
+    # Each made-up language has a letter of its own.
+    texts = {f"l{n:03}": f"{chr(0x4E00 + 67 * n) * 3} " * 5 for n in range(140)}
+    docs = [doc(n, text, lang) for n, (lang, text) in enumerate(texts.items())]
+    table = frame(spark, docs + docs[:1] * 200 + [doc(n, "123", "l139") for n in range(200, 400)])
+    families = {f"f{at}": list(texts)[at::12] for at in range(12)}
+    learned = fit_identifier(table, sample_size=140, families=families)
+    assert learned.predict(pa.array(texts.values()))["lang_pred"].to_pylist() == list(texts)
+    with pytest.raises(ValueError, match="more languages"):
+        fit_identifier(table, sample_size=139)
+
+
 def test_the_whole_text_decides_and_its_neighbours_do_not(identifier, monkeypatch):
     texts = pa.array(["é", prose(1, 300, "en") + prose(2, 3000, "fr"), prose(3, 9, "de")])
     together = identifier.predict(texts)

@@ -17,6 +17,7 @@ class Attribute:
         name: Its column in the delivery, and its label in reports.
         data_type: The type of that column.
         review_name: What follows `old_` and `new_` in the review table.
+        column: The column of a company row that it is read from.
         offered: A master row's value, null unless it is fit to be handed down.
         held: A sibling row's value, as the review table shows it.
         unrounded: The number behind a rounded value. Two rows agree only if it is equal too.
@@ -27,6 +28,7 @@ class Attribute:
     name: str
     data_type: str
     review_name: str
+    column: str
     offered: Callable[[], Column]
     held: Callable[[], Column]
     unrounded: Callable[[], Column] | None = None
@@ -47,6 +49,7 @@ EMPLOYEE_COUNT = Attribute(
     name="employee_count",
     data_type="bigint",
     review_name="employee_count",
+    column="employee_count",
     offered=values.usable_employee_count,
     held=lambda: F.col("employee_count"),
     delivered_per_pair=True,
@@ -55,6 +58,7 @@ REVENUE = Attribute(
     name="revenue",
     data_type="bigint",
     review_name="revenue",
+    column="actual_revenue",
     offered=values.revenue_units,
     held=values.revenue_units,
     unrounded=values.revenue_millions,
@@ -63,6 +67,7 @@ LOGO = Attribute(
     name="logo",
     data_type="string",
     review_name="logo_url",
+    column="logo_url",
     offered=values.usable_logo,
     held=lambda: F.col("logo_url"),
 )
@@ -71,6 +76,7 @@ NAICS = Attribute(
     name="naics",
     data_type="string",
     review_name="naics",
+    column="naics",
     offered=lambda: F.nullif(F.col("naics"), F.lit("")),
     held=lambda: F.coalesce("naics", F.lit("")),
 )

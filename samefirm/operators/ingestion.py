@@ -13,7 +13,7 @@ from samefirm.functions.aggregates import LIST_SEPARATOR, only_value
 from samefirm.functions.values import revenue_units
 from samefirm.operators.attributes import ROW_ATTRIBUTES, Attribute
 from samefirm.operators.coverage import live_markets
-from samefirm.operators.joins import not_matching, split_join
+from samefirm.operators.joins import not_matching, sift, split_join, stack
 from samefirm.operators.propagation import CODE_TARGET, DELIVERY_ADDRESS
 from samefirm.operators.relations import DELIVERY_COLUMNS, EDGE, MARKET
 
@@ -38,7 +38,9 @@ def with_new_values(company: DataFrame, values: DataFrame) -> DataFrame:
 
     address = [F.col(name).alias(column) for column, name in DELIVERY_ADDRESS.items()]
     by_address = values.groupBy(*address).agg(*map(new_value, ROW_ATTRIBUTES))
-    return split_join(company, by_address, list(DELIVERY_ADDRESS), "left", nulls_match=True)
+    keys = list(DELIVERY_ADDRESS)
+    addressed, untouched = sift(company, values.select(*address), keys)
+    return stack([split_join(addressed, by_address, keys, "left", nulls_match=True), untouched])
 
 
 def merge_values(company: DataFrame, values: DataFrame) -> DataFrame:

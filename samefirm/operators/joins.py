@@ -17,6 +17,8 @@ PARTNERS_PER_SALT = 64
 MAX_SALTS = 4096
 # Bounds the broadcast list of salted keys, two numbers each. Lighter keys are joined unsalted.
 MAX_SALTED_KEYS = 100_000
+# Bounds the broadcast Bloom filter of `sift`, in 64-bit words. A full one only lets more rows by.
+SIEVE_WORDS = 2**20
 
 
 def split_join(
@@ -32,18 +34,90 @@ def split_join(
     Spark only splits a skewed join if both sides come straight from a shuffle and nothing after
     the join relies on its partitioning. A neighbouring `groupBy` on the same key, which is the
     usual case, silently rules that out. Joining on the key's hash as well gives the join a
-    partitioning of its own. Spark still broadcasts a side that it measures to be small.
+    partitioning of its own. The hash is no column, so it is not shuffled with the rows. Spark
+    still broadcasts a side that it measures to be small.
 
-    Use it where each left row has few partners; otherwise see `fan_out_join`.
+    `how` is an inner or some left join. Use it where each left row has few partners; otherwise see
+    `fan_out_join`.
     """
-    hashed = {"_key_hash": F.xxhash64(*keys)}
+    if how != "inner" and not how.startswith("left"):
+        raise ValueError(f"A split join keeps the left side's keys, so it cannot be {how!r}")
+    aliases = {key: f"_partner_key_{at}" for at, key in enumerate(keys)}
+    same = [F.xxhash64(*aliases) == F.xxhash64(*aliases.values())]
     if nulls_match:
-        # Inside a struct, null equals null.
-        packed = {**hashed, "_key": F.struct(*keys)}
-        partners = right.withColumns(packed).drop(*keys)
-        return left.withColumns(packed).join(partners, [*packed], how).drop(*packed)
-    partners = right.withColumns(hashed)
-    return left.withColumns(hashed).join(partners, [*hashed, *keys], how).drop(*hashed)
+        same += [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    else:
+        same += [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+        left = left.select(*keys, *[quoted(name) for name in left.columns if name not in keys])
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
+def _sift(
+    rows: DataFrame, row_hash: str, others: DataFrame, other_hash: str
+) -> tuple[DataFrame, DataFrame]:
+    """Part the rows by a Bloom filter in which each of the others sets three bits of one word."""
+
+    def word(number: str) -> str:
+        return f"(shiftright({number}, 18) & {SIEVE_WORDS - 1})"
+
+    def bits(number: str) -> str:
+        places = (f"int(shiftright({number}, {shift}) & 63)" for shift in (0, 6, 12))
+        return " | ".join(f"shiftleft(1L, {place})" for place in places)
+
+    sieve = others.groupBy(F.expr(word(other_hash)).alias("_word")).agg(
+        F.expr(f"~bit_or({bits(other_hash)})").alias("_unset")
+    )
+    probed = rows.join(F.broadcast(sieve), F.expr(f"{word(row_hash)} = _word"), "left")
+    passes = F.expr(f"coalesce(_unset & ({bits(row_hash)}), 1) = 0")
+    near, far = (probed.where(side).drop("_word", "_unset") for side in (passes, ~passes))
+    return near, far
+
+
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in `others`, and those whose keys surely do not.
+
+    No row is shuffled, so this spares a join the rows that it would only drop or pass on. Rows
+    with equal keys, nulls included, stay together. `others` should be cheap to compute.
+    """
+    return _sift(rows, _hash_of(keys), others, _hash_of(keys))
+
+
+def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in `others`, and a few more; see `sift`."""
+    return sift(rows, others, keys)[0]
+
+
+def sift_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their keys with another, and those that surely do not.
+
+    Only hashes are shuffled. The rows are read again for each part, so they should be stored.
+    """
+    counts = rows.groupBy(F.expr(_hash_of(keys)).alias("_hash")).count()
+    return _sift(rows, _hash_of(keys), counts.where(F.col("count") > 1), "_hash")
+
+
+def sparse_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A left or anti `split_join` of stored rows, of which only those with a partner are moved."""
+    near, far = sift(left, right, keys)
+    return stack([split_join(near, right, keys, how, nulls_match=nulls_match), far])
+
+
+def few_matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
+) -> DataFrame:
+    """`matching` where most rows do not match, and are dropped before the shuffle."""
+    return matching(sifted(rows, others, keys), others, keys, nulls_match=nulls_match)
 
 
 def matching(

@@ -3,21 +3,24 @@
 A sibling is a live row of a master's domain in another country. It needs a correction if a master
 of another company offers a value that it does not hold.
 
-All attributes travel through the same joins, as rows of (attribute, value). A domain's masters and
-siblings are never simply paired up and filtered. A sibling first learns in which other countries
-there are masters, then which other values are offered there, and only then, if the output names
-them, who offers these. Each step is thus about as large as its result.
+All attributes travel through the same joins, as rows of (attribute, value). A sibling first learns
+in which other countries there are masters. Where these are few, it is handed their records as one
+short list. Many masters are never simply paired up with their siblings and filtered: a sibling
+learns which other values are offered, and only then, if the output names them, who offers these.
+Each step is thus about as large as its result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import only_value
 from samefirm.functions.values import is_live
 from samefirm.operators.attributes import Attribute, held_values, offered_values
-from samefirm.operators.joins import fan_out_join, split_join
+from samefirm.operators.joins import fan_out_join, few_matching, split_join
+from samefirm.operators.ordering import top_rows
 
 SIBLING_IDENTITY = ("company_id", "company_country", "company_status", "primary_name")
 
@@ -41,6 +44,9 @@ MEETING_POINT = (*SEAT, "attribute")
 OLD = ("old_value", "old_unrounded")
 NEW = ("new_value", "new_unrounded")
 
+# The most master records of a seat that travel as one list. It bounds an array, not the result.
+LISTED_RECORDS = 32
+
 
 def as_masters(master: DataFrame) -> DataFrame:
     """Master rows under the column names that tell them from a sibling's."""
@@ -58,6 +64,12 @@ def siblings(rows: DataFrame, master: DataFrame) -> DataFrame:
     return met.where(F.col("company_country") != F.col("master_company_country"))
 
 
+def _by_owner(rows: DataFrame, owner: Sequence[str], attributes: Sequence[Attribute]) -> DataFrame:
+    """Bring an owner's distinct rows together, so they need no shuffle once split by attribute."""
+    stored = [attribute.column for attribute in attributes]
+    return rows.select(*dict.fromkeys([*owner, *stored])).distinct().repartition(*owner)
+
+
 def sibling_records(
     sibling_rows: DataFrame,
     attributes: Sequence[Attribute],
@@ -69,7 +81,8 @@ def sibling_records(
     `old_unrounded` is then null, which equals nothing.
     """
     return (
-        sibling_rows.select("*", held_values(attributes))
+        _by_owner(sibling_rows, [*identity, *SEAT], attributes)
+        .select("*", held_values(attributes))
         .groupBy(*identity, *MEETING_POINT, F.col("value").alias("old_value"))
         .agg(only_value("unrounded").alias("old_unrounded"))
     )
@@ -79,7 +92,7 @@ def master_records(master: DataFrame, attributes: Sequence[Attribute]) -> DataFr
     """What masters offer: one row per master, attribute and usable `new_value`."""
     identity = ("master_company_id", "master_company_status", "rule_name")
     return (
-        as_masters(master)
+        _by_owner(as_masters(master), [*identity, *SEAT], attributes)
         .select("*", offered_values(attributes))
         .dropna(subset=[*SEAT, "value"])
         .groupBy(*identity, *MEETING_POINT, F.col("value").alias("new_value"))
@@ -87,23 +100,66 @@ def master_records(master: DataFrame, attributes: Sequence[Attribute]) -> DataFr
     )
 
 
-def offers(held: DataFrame, offered: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
-    """Each of the `sibling_records` with every `new_value` offered to it, flagged if `due`.
+def is_due(new_value: Column, new_unrounded: Column) -> Column:
+    """Whether a sibling record does not hold this value."""
+    agrees = (F.col("old_value") == new_value) & (F.col("old_unrounded") == new_unrounded)
+    return ~agrees.eqNullSafe(True)
 
-    Masters that differ in the columns `apart` make separate offers, which keep those columns.
+
+def by_seat_size(
+    held: DataFrame,
+    offered: DataFrame,
+    from_list: Callable[[DataFrame], DataFrame],
+    from_crowd: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """The rows that `from_list` gives for small seats and `from_crowd` for all others.
+
+    `from_list` gets the sibling records with `masters`, the records that other companies offer for
+    their attribute. `from_crowd` gets the sibling and the master records of the crowded seats.
     """
+
+    def concerns(master: Column) -> Column:
+        is_other = master["master_company_id"] != F.col("company_id")
+        return (master["attribute"] == F.col("attribute")) & is_other
+
+    lists = (
+        top_rows(offered, SEAT, ["attribute"], LISTED_RECORDS + 1)
+        .groupBy(*SEAT)
+        .agg(F.collect_list(F.struct(*offered.drop(*SEAT).columns)).alias("masters"))
+        .where(F.size("masters") <= LISTED_RECORDS)
+    )
+    met = split_join(held, lists, SEAT).withColumn("masters", F.filter("masters", concerns))
+    listed = from_list(met).drop("masters")
+    crowded = offered.groupBy(*SEAT).count().where(F.col("count") > LISTED_RECORDS)
+    if crowded.isEmpty():
+        return listed
+    crowds = (few_matching(records, crowded, SEAT) for records in (held, offered))
+    return listed.unionByName(from_crowd(*crowds))
+
+
+def _offers_of_crowds(held: DataFrame, offered: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     values = offered.groupBy(*MEETING_POINT, *apart, *NEW).agg(
         only_value("master_company_id").alias("sole_master")
     )
-    agrees = (F.col("old_value") == F.col("new_value")) & (
-        F.col("old_unrounded") == F.col("new_unrounded")
-    )
-    return (
-        fan_out_join(held, values, MEETING_POINT)
-        .where(~F.col("sole_master").eqNullSafe(F.col("company_id")))
-        .drop("sole_master")
-        .withColumn("due", ~agrees.eqNullSafe(True))
-    )
+    met = fan_out_join(held, values, MEETING_POINT)
+    return met.where(~F.col("sole_master").eqNullSafe(F.col("company_id"))).drop("sole_master")
+
+
+def offers(held: DataFrame, offered: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Each of the `sibling_records` with every `new_value` offered to it, flagged if `due`.
+
+    Masters that differ in the columns `apart` make separate offers, which keep those columns.
+    """
+
+    def offer(master: Column) -> Column:
+        return F.struct(*[master[name].alias(name) for name in (*apart, *NEW)])
+
+    def from_list(met: DataFrame) -> DataFrame:
+        return met.select("*", F.inline(F.array_distinct(F.transform("masters", offer))))
+
+    offered = offered.select(*MEETING_POINT, *dict.fromkeys(["master_company_id", *apart, *NEW]))
+    made = by_seat_size(held, offered, from_list, partial(_offers_of_crowds, apart=apart))
+    return made.withColumn("due", is_due(*map(F.col, NEW)))
 
 
 def proposals(held: DataFrame, offered: DataFrame) -> DataFrame:
@@ -113,12 +169,21 @@ def proposals(held: DataFrame, offered: DataFrame) -> DataFrame:
 
 def corrections(held: DataFrame, offered: DataFrame) -> DataFrame:
     """One row per pair of a sibling record and a master record that disagree."""
-    pairs = fan_out_join(
-        proposals(held, offered).withColumn("offer", F.struct(*NEW)),
-        offered.withColumn("offer", F.struct(*NEW)).drop(*NEW),
-        [*MEETING_POINT, "offer"],
-    )
-    return pairs.where(F.col("company_id") != F.col("master_company_id")).drop("offer")
+    disagree = is_due(*map(F.col, NEW))
+
+    def from_list(met: DataFrame) -> DataFrame:
+        records = F.transform("masters", lambda master: master.dropFields("attribute"))
+        return met.select("*", F.inline(records)).where(disagree)
+
+    def from_crowd(takers: DataFrame, givers: DataFrame) -> DataFrame:
+        pairs = fan_out_join(
+            _offers_of_crowds(takers, givers).where(disagree).withColumn("offer", F.struct(*NEW)),
+            givers.withColumn("offer", F.struct(*NEW)).drop(*NEW),
+            [*MEETING_POINT, "offer"],
+        )
+        return pairs.where(F.col("company_id") != F.col("master_company_id")).drop("offer")
+
+    return by_seat_size(held, offered, from_list, from_crowd)
 
 
 def with_people(rows: DataFrame, people: DataFrame) -> DataFrame:

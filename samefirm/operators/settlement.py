@@ -24,7 +24,15 @@ from samefirm.functions.values import revenue_text, revenue_units
 from samefirm.operators import ingestion, propagation, relations, shortcuts
 from samefirm.operators.attributes import EMPLOYEE_COUNT, LOGO, NAICS, REVENUE, offered_values
 from samefirm.operators.graph import ring_nodes
-from samefirm.operators.joins import matching, not_matching, split_join, stack
+from samefirm.operators.joins import (
+    few_matching,
+    matching,
+    not_matching,
+    sifted,
+    sparse_join,
+    split_join,
+    stack,
+)
 from samefirm.operators.propagation import DELIVERY_ADDRESS, MEETING_POINT, SEAT, VALUE_TARGET
 from samefirm.sources.scratch import Keep, materialize
 
@@ -63,27 +71,36 @@ def _with_leads(rows: DataFrame, leaders: DataFrame) -> DataFrame:
     return split_join(rows, leading, master, "left").fillna(False, ["leads"])
 
 
-def _offered(master: DataFrame, leaders: DataFrame) -> DataFrame:
+def _offered(master: DataFrame, leaders: DataFrame, keep: Keep) -> DataFrame:
     """Master records, each with its own `target`, even where they have no value to offer yet."""
-    rows = master.select("*", offered_values(_ATTRIBUTES)).select("*", _target())
-    records = propagation.as_masters(rows).withColumnsRenamed(
+    stored = [attribute.column for attribute in _ATTRIBUTES]
+    rows = master.select("company_id", *DELIVERY_ADDRESS, *stored).distinct()
+    seated = rows.withColumns(
+        {f"master_{name}": F.col(name) for name in ("company_id", "company_country")}
+    )
+    led = keep(_with_leads(seated.dropna(subset=SEAT), leaders))
+    records = led.select("*", offered_values(_ATTRIBUTES)).withColumnsRenamed(
         {"value": "new_value", "unrounded": "new_unrounded"}
     )
-    records = records.select(*MEETING_POINT, "master_company_id", "target", *propagation.NEW)
-    return _with_leads(records.dropna(subset=SEAT).distinct(), leaders)
+    return records.select(*MEETING_POINT, "master_company_id", _target(), *propagation.NEW, "leads")
+
+
+def _givers(held: DataFrame, offered: DataFrame, keep: Keep) -> DataFrame:
+    """The master records whose target is a sibling too. Only they pass corrections on."""
+    both = keep(sifted(held.select("target"), offered, ["target"]).distinct())
+    return keep(few_matching(offered, both, ["target"]))
 
 
-def _rings(held: DataFrame, offered: DataFrame, keep: Keep) -> DataFrame:
+def _rings(held: DataFrame, givers: DataFrame, keep: Keep) -> DataFrame:
     """The targets whose value can come back to them.
 
-    Only targets that are both master and sibling pass values on. They are linked by way of their
-    seats, the leader's and its rivals' apart, so there are no more links than records.
+    The `_givers` are linked by way of their seats, the leader's and its rivals' apart, so there are
+    no more links than records.
     """
-    givers = keep(matching(offered, held.select("target").distinct(), ["target"]))
     seats = givers.groupBy(*MEETING_POINT, "leads").agg(
         only_value("master_company_id").alias("sole_master")
     )
-    takers = split_join(held, seats, MEETING_POINT)
+    takers = split_join(sifted(held, givers, MEETING_POINT), seats, MEETING_POINT)
     takers = takers.where(~F.col("sole_master").eqNullSafe(F.col("company_id")))
     target, seat = F.xxhash64(F.to_json("target")), F.xxhash64(*MEETING_POINT, "leads")
     on_rings = ring_nodes(givers.select(target, seat).union(takers.select(seat, target)), keep)
@@ -99,7 +116,8 @@ def _with_values(records: DataFrame, values: DataFrame, column: str) -> DataFram
 def _accepted(held: DataFrame, offered: DataFrame, rings: DataFrame, keep: Keep) -> DataFrame:
     """The `value` that each `target` of the sibling records takes in this cycle, if any."""
     usable = offered.dropna(subset=["new_value"])
-    offers = propagation.offers(held, keep(shortcuts.deciding_offers(usable, ["leads"])), ["leads"])
+    deciding = keep(shortcuts.deciding_offers(usable, ["leads"]))
+    offers = propagation.offers(held.drop("target"), deciding, ["leads"]).select("*", _target())
     by_leaders = only_value(F.when(F.col("leads"), F.col("new_value")))
     verdicts = offers.groupBy("target").agg(
         F.coalesce(only_value("new_value"), by_leaders).alias("value"),
@@ -107,8 +125,9 @@ def _accepted(held: DataFrame, offered: DataFrame, rings: DataFrame, keep: Keep)
         F.bool_or(F.coalesce("old_value", F.lit("")) == "").alias("has_gap"),
     )
     differs = ~F.col("held").eqNullSafe(F.col("value"))
-    ringed = split_join(verdicts.dropna(subset=["value"]), rings, ["target"], "left")
-    taking = ringed.where(F.col("has_gap") | (differs & F.isnull("on_ring")))
+    changes = verdicts.dropna(subset=["value"]).where(F.col("has_gap") | differs)
+    ringed = sparse_join(keep(changes.drop("held")), rings, ["target"])
+    taking = ringed.where(F.col("has_gap") | F.isnull("on_ring"))
     return taking.select("target", "value")
 
 
@@ -119,21 +138,32 @@ def settle_values(
 
     `sibling_rows` and `master` have code lists without blanks; `leaders` are the leading masters.
     """
-    held = keep(propagation.sibling_records(sibling_rows, _ATTRIBUTES).select("*", _target()))
-    offered = keep(_offered(master, leaders))
-    rings, tallies = _rings(held, offered, keep), []
-    values = taken = keep(_accepted(held, offered, rings, keep))
+    held = keep(propagation.sibling_records(sibling_rows, _ATTRIBUTES)).select("*", _target())
+    offered = _offered(master, leaders, keep)
+    givers = _givers(held, offered, keep)
+    rings, tallies = _rings(held, givers, keep), []
+    # The first cycle takes nearly all values, so the later ones are kept apart until the end.
+    first = taken = keep(_accepted(held, offered, rings, keep))
+    later = first.limit(0)
+
+    def up_to_date(records: DataFrame, column: str) -> DataFrame:
+        records = keep(records)
+        once_corrected = _with_values(records, sifted(first, records, ["target"]), column)
+        return keep(_with_values(once_corrected, later, column))
+
     for cycle in count(1):
         delivered = taken.groupBy("target.attribute").count().collect()
         if not delivered:
             break
         tallies += [Tally(cycle, *tally) for tally in delivered]
-        changed = matching(offered, taken, ["target"]).select(*MEETING_POINT).distinct()
-        reached = matching(held, changed, MEETING_POINT).select("target").distinct()
-        pending = keep(_with_values(matching(held, reached, ["target"]), values, "old_value"))
-        offers = matching(offered, pending.select(*MEETING_POINT).distinct(), MEETING_POINT)
-        taken = keep(_accepted(pending, _with_values(offers, values, "new_value"), rings, keep))
-        values = keep(stack([not_matching(values, taken, ["target"]), taken]))
+        passed_on = few_matching(taken, givers.select("target").distinct(), ["target"])
+        changed = matching(givers, passed_on, ["target"]).select(*MEETING_POINT).distinct()
+        reached = keep(few_matching(held, changed, MEETING_POINT).select("target").distinct())
+        pending = up_to_date(few_matching(held, reached, ["target"]), "old_value")
+        offers = few_matching(offered, pending.select(*MEETING_POINT).distinct(), MEETING_POINT)
+        taken = keep(_accepted(pending, up_to_date(offers, "new_value"), rings, keep))
+        later = keep(stack([not_matching(later, taken, ["target"]), taken]))
+    values = stack([sparse_join(first, later.select("target"), ["target"], "left_anti"), later])
     return Settlement(values, rings, tallies)
 
 
@@ -155,15 +185,28 @@ def settled_codes(company_naics: DataFrame, settlement: Settlement) -> DataFrame
 
 
 def settle_relations(
-    company_relation: DataFrame, company: DataFrame, master: DataFrame, keep: Keep = materialize
+    company_relation: DataFrame,
+    company: DataFrame,
+    master: DataFrame,
+    markets: DataFrame,
+    keep: Keep = materialize,
 ) -> tuple[DataFrame, list[Tally]]:
-    """The settled relation table. Edges are only added, so a cycle hands on just the newest."""
-    markets = keep(relations.sibling_markets(company, master))
+    """The settled relation table. Edges are only added, so a cycle hands on just the newest.
+
+    `markets` are the `sibling_markets`. A cycle moves only the rows of those that its edges reach.
+    """
+    market = ["primary_domain", "company_country"]
+    place = ["company_id", *market]
     parts, tallies = [company_relation], []
     for cycle in count(1):
-        expected = relations.master_relations(master, markets, parts[-1])
-        expected = expected.toDF(*relations.DELIVERY_COLUMNS).where(F.col("countryCode") != "")
-        parts.append(keep(ingestion.lacking_edges(stack(parts), expected, company)))
+        givers = keep(sifted(master.select(*place), parts[-1], ["company_id"]))
+        reached = sifted(markets, givers, ["primary_domain"])
+        expected = relations.master_relations(givers, reached, parts[-1])
+        expected = keep(expected.where(F.col("company_country") != ""))
+        residents = keep(sifted(company.select(*place, "company_status"), expected, market))
+        present = sifted(stack(parts), residents, ["company_id"])
+        delivery = expected.toDF(*relations.DELIVERY_COLUMNS)
+        parts.append(keep(ingestion.lacking_edges(present, delivery, residents)))
         if not (inserted := parts[-1].count()):
             break
         tallies.append(Tally(cycle, relations.RELATIONSHIP, inserted))
@@ -171,7 +214,12 @@ def settle_relations(
 
 
 def left_over(
-    held: DataFrame, offered: DataFrame, edges: DataFrame, leaders: DataFrame, rings: DataFrame
+    held: DataFrame,
+    offered: DataFrame,
+    edges: DataFrame,
+    leaders: DataFrame,
+    rings: DataFrame,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Each distinct row that a run on the settled tables delivers, with the `reason` why it stays.
 
@@ -184,7 +232,7 @@ def left_over(
 
     `held` and `offered` are that run's records, and `edges` is its relationship delivery.
     """
-    offers = propagation.offers(held, _with_leads(offered, leaders), ["leads"]).where("due")
+    offers = propagation.offers(held, keep(_with_leads(offered, leaders)), ["leads"]).where("due")
     ringed = split_join(offers.select("*", _target()), rings, ["target"], "left")
     attribute, old, new = F.col("attribute"), F.col("old_value"), F.col("new_value")
     causes = {

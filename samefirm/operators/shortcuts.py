@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.operators.joins import split_join
+from samefirm.operators.joins import sift_repeats, split_join
 from samefirm.operators.ordering import top_rows
 from samefirm.operators.propagation import MEETING_POINT, NEW, OLD, proposals
 from samefirm.sources.scratch import Keep, materialize
@@ -58,10 +58,11 @@ def deciding_offers(offered: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     verdict "several". Where just one value is due, it is always among the rows.
     """
     group = [*MEETING_POINT, *apart]
-    offered = _speakers(offered, [*group, "new_value"], "master_company_id", NEW)
+    rivals, alone = sift_repeats(offered.select(*group, "master_company_id", *NEW), group)
+    rivals = _speakers(rivals, [*group, "new_value"], "master_company_id", NEW)
     for keys, values in (([*group, "master_company_id"], 3), (group, 6)):
-        offered = top_rows(offered, keys, ["new_value"], values, with_ties=True)
-    return offered
+        rivals = top_rows(rivals, keys, ["new_value"], values, with_ties=True)
+    return rivals.unionByName(alone)
 
 
 def deciding_proposals(held: DataFrame, offered: DataFrame, keep: Keep = materialize) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.operators import ingestion, master_checks, propagation, settlement
+from samefirm.operators import ingestion, master_checks, settlement
 from samefirm.operators.attributes import (
     ALL_ATTRIBUTES,
     EMPLOYEE_COUNT,
@@ -96,7 +96,7 @@ def residual_after_merge(
 def _settle_values(quarter: Quarter) -> tuple[DataFrame, settlement.Settlement]:
     master, keep = quarter.master, quarter.keep
     leaders = keep(master_checks.leading_masters(master, quarter.people))
-    sides = propagation.siblings(quarter.sources.company, master), master
+    sides = quarter.siblings(master), master
     coded = [fill_code_lists(rows, quarter.code_sets, strip_blank=True) for rows in sides]
     return leaders, settlement.settle_values(*coded, leaders, keep)
 
@@ -124,11 +124,11 @@ def corrections_until_stable(
     with Quarter.temporary(spark, source, policy) as quarter:
         quarter.decisions = quarter.keep(quarter.decisions)
         sources, master, keep = quarter.sources, quarter.master, quarter.keep
-        company, edges = sources.company, sources.company_relation
+        company, edges, markets = sources.company, sources.company_relation, quarter.sibling_markets
         (leaders, values), (edges, edge_tallies) = side_by_side(
             spark,
             partial(_settle_values, quarter),
-            partial(settlement.settle_relations, edges, company, master, keep),
+            partial(settlement.settle_relations, edges, company, master, markets, keep),
         )
         tables = {
             "company": settlement.settled_company(company, values),
@@ -140,12 +140,12 @@ def corrections_until_stable(
 
         # Corrections change nothing that the rules look at, so no domain has to be decided again.
         last_run = Quarter(settled, policy, keep)
-        last_run.decisions = quarter.decisions
+        last_run.decisions, last_run.sibling_markets = quarter.decisions, markets
         last_run.master = keep(last_run.master_plan())
         records, delivered_edges = side_by_side(
             spark, partial(last_run.records, ALL_ATTRIBUTES), last_run.relationship_delivery
         )
-        left_over = settlement.left_over(*records, delivered_edges, leaders, values.rings)
+        left_over = settlement.left_over(*records, delivered_edges, leaders, values.rings, keep)
         held_back = store.save("held_back_corrections", left_over)
     cycles = store.save("settlement_cycles", _cycles(values.tallies + edge_tallies, held_back))
     return cycles.orderBy("cycle", "attribute")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from samefirm.operators import coverage, industry_codes, masters, propagation, relations, shortcuts
 from samefirm.operators.attributes import NAICS, Attribute
 from samefirm.operators.industry_codes import fill_code_lists
+from samefirm.operators.joins import sifted
 from samefirm.plans.concurrency import Result, side_by_side
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.scratch import Keep, materialize, temporary_tables
@@ -71,7 +72,7 @@ class Quarter:
             return self._master
         company = self.sources.company
         ruling = self._side_by_side(lambda: self.decisions, lambda: self.null_domains)
-        return masters.master_rows(company, masters.in_force(*ruling), self.policy)
+        return masters.master_rows(company, self.keep(masters.in_force(*ruling)), self.policy)
 
     @property
     def master(self) -> DataFrame:
@@ -121,14 +122,21 @@ class Quarter:
         master = self.master
         return side_by_side(master.sparkSession, step, lambda: self.people)
 
+    def siblings(self, master: DataFrame) -> DataFrame:
+        """The siblings of some masters. Once `sibling_markets` is kept, no other rows are moved."""
+        rows = self.sources.company
+        if "sibling_markets" in vars(self):
+            rows = sifted(rows, self.sibling_markets, ["primary_domain", "company_country"])
+        return propagation.siblings(rows, master)
+
     def records(self, attributes: Sequence[Attribute]) -> tuple[DataFrame, DataFrame]:
         """What the siblings hold and what the masters offer of these attributes."""
         master = self.master_with_codes() if NAICS in attributes else self.master_plan()
         offered = self.keep(propagation.master_records(master, attributes))
-        siblings = propagation.siblings(self.sources.company, offered)
+        siblings = self.siblings(offered)
         if NAICS in attributes:
             siblings = fill_code_lists(siblings, self.code_sets, strip_blank=True)
-        return propagation.sibling_records(siblings, attributes), offered
+        return self.keep(propagation.sibling_records(siblings, attributes)), offered
 
     def proposals(self, attributes: Sequence[Attribute]) -> DataFrame:
         """The siblings with each new value that is due to them."""

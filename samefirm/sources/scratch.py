@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from samefirm.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Packs names and URLs much tighter than Spark's default codec.
+COMPRESSION = "zstd"
 
 # Computes a frame once and returns it with its lineage cut.
 Keep = Callable[[DataFrame], DataFrame]
@@ -40,7 +42,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def _keep_in(folder: Folder, frame: DataFrame) -> DataFrame:
     path = f"{folder.path}/{uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=COMPRESSION)
     return folder.spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,12 +1,17 @@
 """Fixtures shared by all tests."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import count
 from pathlib import Path
+from threading import Lock
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from samefirm.session import build_session
 from samefirm.sources.store import Store
@@ -76,3 +81,26 @@ def as_if_large(configure) -> None:
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
         }
     )
+
+
+class Shuffle(NamedTuple):
+    rows: float
+    size: float
+
+
+@pytest.fixture
+def shuffles(monkeypatch: pytest.MonkeyPatch) -> list[Shuffle]:
+    """Grows by the rows and bytes of each shuffle behind every table that the test writes."""
+    found, printing, write = [], Lock(), DataFrameWriter.parquet
+    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=(\S+) (\w+), rowCount=([\d.E+]+)"
+
+    def explain_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        writer._df.collect()
+        with printing, redirect_stdout(StringIO()) as plan:
+            writer._df.explain("formatted")
+        for size, unit, rows in re.findall(stage, plan.getvalue()):
+            found.append(Shuffle(float(rows), float(size) * 1024 ** "BKMG".index(unit[0])))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return found

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from samefirm.operators import master_checks
 from samefirm.operators.attributes import ALL_ATTRIBUTES
-from samefirm.operators.joins import stack
+from samefirm.operators.joins import sift_repeats, stack
 from samefirm.operators.propagation import DELIVERY_ADDRESS
 from samefirm.operators.relations import RELATIONSHIP
 from samefirm.plans.concurrency import side_by_side
@@ -52,18 +52,21 @@ def saved_deliveries(store: Store) -> DataFrame:
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each `output_name`, the rows of its table with and without repeats."""
-    return stack(
-        table.select(F.struct("*").alias("row"))
-        .groupBy("row")
-        .count()
-        .agg(
+    """For each `output_name`, the rows of its table with and without repeats.
+
+    Only rows whose hash repeats are shuffled and compared in full.
+    """
+
+    def counted(name: str, table: DataFrame) -> DataFrame:
+        alike, alone = sift_repeats(table.select(F.struct("*").alias("row")), ["row"])
+        copies = alike.groupBy("row").count().select("count").union(alone.select(F.lit(1)))
+        return copies.agg(
             F.lit(name).alias("output_name"),
             F.zeroifnull(F.sum("count")).alias("row_count"),
             F.count("*").alias("distinct_rows"),
         )
-        for name, table in tables.items()
-    )
+
+    return stack(counted(name, table) for name, table in tables.items())
 
 
 def quarterly_consistency_run(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samefirm.sources.folders import Folder
-from samefirm.sources.scratch import shared_folder
+from samefirm.sources.scratch import COMPRESSION, shared_folder
 
 DEFAULT_SNAPSHOT = "current"
 
@@ -81,7 +81,8 @@ class Store:
         self, name: str, rows: DataFrame, version: int | None = None, made_from: str | None = None
     ) -> DataFrame:
         """Create or replace a table and return it as stored. `rows` may be read from that table."""
-        return self.read(rows.schema, [self.commit(name, rows.write.parquet, version, made_from)])
+        write = rows.write.option("compression", COMPRESSION).parquet
+        return self.read(rows.schema, [self.commit(name, write, version, made_from)])
 
     def load(self, name: str) -> DataFrame:
         """A table as it is stored now."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from samefirm.operators import joins, propagation, settlement, shortcuts
 from samefirm.operators.attributes import ROW_ATTRIBUTES
 from samefirm.plans.quarter import Quarter
+from samefirm.plans.quarterly.jobs import row_counts
 from samefirm.sources.scratch import materialize
 from samefirm.sources.tables import Sources
 from tests.awkward import awkward_rows
@@ -72,3 +73,11 @@ def test_later_cycles_move_only_the_records_that_they_reach(spark, source, shuff
     corrected = materialize(settlement.settled_company(company, settled))
     assert rows(corrected.where("employee_count = 7"), "company_id") == [(1,), (2,)]
     assert largest(shuffles[cycles[0] :]) < 10
+
+
+def test_counting_distinct_rows_moves_only_the_repeated_ones(spark, shuffles):
+    table = spark.range(MANY).select(F.repeat(F.sha1(F.hex("id")), 25).alias("a"), F.lit("b"))
+    same_hash = spark.createDataFrame([("x", None), (None, "x"), (None, "x")], "a string, b string")
+    counts = materialize(row_counts({"wide": table.union(same_hash), "empty": table.limit(0)}))
+    assert rows(counts) == [("empty", 0, 0), ("wide", MANY + 3, MANY + 2)]
+    assert sum(shuffle.size for shuffle in shuffles) < MANY * 100

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import sorted_set
 from samefirm.functions.values import is_live
-from samefirm.operators.joins import fan_out_join, matching, split_join, stack
+from samefirm.operators.joins import fan_out_join, few_matching, matching, sifted, split_join, stack
 from samefirm.operators.ordering import top_rows
 from samefirm.policy import DEFAULT_POLICY, Policy
 from samefirm.sources.scratch import Keep, materialize
@@ -87,7 +87,7 @@ def holdings_of(rows: DataFrame) -> DataFrame:
 def contacts_near(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
     """The `valid_contacts` in the markets of some holdings."""
     markets = holdings.select("domain", F.explode("countries").alias("country"))
-    return matching(contacts, markets.distinct(), MARKET)
+    return few_matching(contacts, markets.distinct(), MARKET)
 
 
 def with_contact_counts(holdings: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -134,14 +134,22 @@ class Sightings(NamedTuple):
 
 
 def sightings(
-    contact: DataFrame, policy: Policy = DEFAULT_POLICY, keep: Keep = materialize
+    contact: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    keep: Keep = materialize,
+    markets: DataFrame | None = None,
 ) -> Sightings:
-    """Reduce the contacts in one pass: kept together, both parts share their first shuffle."""
+    """Reduce the contacts in one pass: kept together, both parts share their first shuffle.
+
+    Given the `live_markets` that will be looked up, contacts elsewhere are not shuffled.
+    """
     seen = valid_contacts(contact, policy).select("contactid", *MARKET)
+    if markets is not None:
+        seen = sifted(seen, markets.toDF("company_id", *MARKET), MARKET)
     seen = seen.where(F.isnotnull("contactid") & F.isnotnull("domain")).distinct()
     roamers = seen.groupBy("contactid").count().where(F.col("count") > 1)
     totals = seen.groupBy(*MARKET).agg(F.count("*").alias("contacts"))
-    both = keep(stack([totals, split_join(seen, roamers.drop("count"), ["contactid"])]))
+    both = keep(stack([totals, few_matching(seen, roamers, ["contactid"])]))
     return Sightings(
         both.where(F.isnotnull("contacts")).drop("contactid"),
         both.where(F.isnotnull("contactid")).drop("contacts"),
@@ -199,7 +207,7 @@ def _contact_terms(markets: DataFrame, seen: Sightings, keep: Keep) -> DataFrame
     largest market are never listed for it, and companies with the same large markets share that
     work. So the contacts of a shared host are not looked at once per company.
     """
-    sized = split_join(markets.toDF("company_id", *MARKET), seen.totals, MARKET, "left")
+    sized = keep(split_join(markets.toDF("company_id", *MARKET), seen.totals, MARKET, "left"))
     repeats = _repeats(keep(_steps(sized.where(F.col("contacts") > 0))), seen.roaming)
     added = sized.select("company_id", F.zeroifnull("contacts").alias("term"))
     return added.union(repeats.select("company_id", -F.col("repeats")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from samefirm.functions.aggregates import only_value
 from samefirm.functions.values import is_active, is_live, is_whitelisted
 from samefirm.operators import coverage
-from samefirm.operators.joins import matching, split_join, stack
+from samefirm.operators.joins import few_matching, matching, split_join, stack
 from samefirm.operators.ordering import first_rows, numbered
 from samefirm.policy import DEFAULT_POLICY, RULE_1, RULE_2, RULE_3, Policy
 from samefirm.sources.scratch import Keep, materialize
@@ -138,7 +138,8 @@ def rule3_coverage(
     holdings = keep(coverage.holdings_of(candidates))
     contacts = coverage.contacts_near(holdings, coverage.valid_contacts(contact, policy))
     companies = holdings.select("company_id").distinct()
-    persons = coverage.person_counts(matching(person_position, companies, ["company_id"]), policy)
+    positions = few_matching(person_position, companies, ["company_id"])
+    persons = coverage.person_counts(positions, policy)
     counted = coverage.with_contact_counts(holdings, contacts)
     return (
         split_join(counted, persons, ["company_id"], "left")
@@ -214,13 +215,13 @@ def rule2_rows(
     company: DataFrame, domains: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The masters of the domains that Rule 2 covers."""
-    rows = matching(company.where(_at_home(policy) & is_active()), domains, DOMAIN)
+    rows = few_matching(company.where(_at_home(policy) & is_active()), domains, DOMAIN)
     return rows.withColumn("rule_name", F.lit(RULE_2))
 
 
 def rule3_rows(company: DataFrame, winners: DataFrame) -> DataFrame:
     """All rows of the winning companies, whatever their domain or status."""
-    return matching(company, winners, ["company_id"]).withColumn("rule_name", F.lit(RULE_3))
+    return few_matching(company, winners, ["company_id"]).withColumn("rule_name", F.lit(RULE_3))
 
 
 def master_rows(
@@ -242,4 +243,4 @@ def select_masters(
     """Apply all three rules. A domain can have several masters, and a row two rules."""
     decisions = decide_domains(company, contact, person_position, policy, keep)
     null_domains = effect_of_null_domains(company, policy)
-    return master_rows(company, in_force(decisions, null_domains), policy)
+    return master_rows(company, keep(in_force(decisions, null_domains)), policy)

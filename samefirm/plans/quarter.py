@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,9 +105,9 @@ class Quarter:
         return self.keep(coverage.footprint(self.sources.company, self.master_plan()))
 
     def footprint_and_sightings(self) -> tuple[DataFrame, coverage.Sightings]:
-        """Both inputs of the contact counts. The contacts are reduced while masters are chosen."""
-        reduce_contacts = partial(coverage.sightings, self.sources.contact, self.policy, self.keep)
-        return self._side_by_side(lambda: self.footprint, reduce_contacts)
+        """Both inputs of the contact counts."""
+        markets = self.footprint
+        return markets, coverage.sightings(self.sources.contact, self.policy, self.keep, markets)
 
     @cached_property
     def people(self) -> DataFrame:

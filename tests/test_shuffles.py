@@ -11,7 +11,7 @@ from samefirm.sources.scratch import materialize
 from samefirm.sources.tables import Sources
 from tests.awkward import awkward_rows
 from tests.comparing import rows
-from tests.tables import firm
+from tests.tables import contact, firm
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -81,3 +81,12 @@ def test_counting_distinct_rows_moves_only_the_repeated_ones(spark, shuffles):
     counts = materialize(row_counts({"wide": table.union(same_hash), "empty": table.limit(0)}))
     assert rows(counts) == [("empty", 0, 0), ("wide", MANY + 3, MANY + 2)]
     assert sum(shuffle.size for shuffle in shuffles) < MANY * 100
+
+
+def test_contacts_of_no_company_are_not_moved_for_masters_or_lookup(spark, source, shuffles):
+    strangers = [contact(n, "GB", domain=f"d{n}.test") for n in range(MANY)]
+    folder = source(company=[firm(1, "GB"), firm(2, "DE")], contact=[contact(1, "DE"), *strangers])
+    quarter = Quarter.open(spark, folder)
+    assert rows(quarter.master, "company_id") == [(2,)]
+    assert rows(materialize(quarter.people)) == [(1, 0, 0), (2, 1, 0)]
+    assert largest(shuffles) < 10

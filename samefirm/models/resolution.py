@@ -12,7 +12,7 @@ from samefirm.functions import values
 from samefirm.functions.text import canonical_domain, comparable_name
 from samefirm.models.linkage import EQUAL, with_match_probability
 from samefirm.operators.graph import connected_components
-from samefirm.operators.joins import fan_out_join, matching, split_join, stack
+from samefirm.operators.joins import fan_out_join, matching, sift, sparse_join, split_join, stack
 from samefirm.operators.ordering import first_rows
 from samefirm.operators.similarity import within_edit_distance
 from samefirm.sources.schemas import COMPANY_ATTRIBUTES
@@ -276,7 +276,7 @@ def _golden_records(members: DataFrame) -> DataFrame:
 
 
 def _renumbered(table: DataFrame, merged: DataFrame) -> DataFrame:
-    rows = split_join(table, merged, ["company_id"], "left")
+    rows = sparse_join(table, merged, ["company_id"])
     renumbered = rows.withColumn("company_id", F.coalesce("entity_id", "company_id"))
     return renumbered.select(*table.columns)
 
@@ -289,15 +289,17 @@ def merge_entities(sources: Sources, entities: DataFrame) -> dict[str, DataFrame
     """
     merged = entities.where(F.col("entity_size") > 1).select("company_id", "entity_id")
     place = ["company_id", "primary_domain", "company_country"]
-    members = _records(matching(sources.company, merged, ["company_id"])).join(merged, "company_id")
+    touched, untouched = sift(sources.company, merged, ["company_id"])
+    members = _records(touched).join(merged, "company_id")
     golden = split_join(members, _golden_records(members), ["entity_id"]).select(*place, "golden")
     unified = {
         column: F.when(F.isnull("golden"), F.col(column)).otherwise(F.col("golden")[column])
         for column in COMPANY_ATTRIBUTES
     }
-    company = split_join(sources.company, golden, place, "left", nulls_match=True)
-    tables = {
-        "company": company.withColumns(unified).drop("golden"),
-        **{name: sources.table(name) for name, _ in TIES.values()},
+    company = split_join(touched, golden, place, "left", nulls_match=True).withColumns(unified)
+    company = split_join(company.drop("golden"), merged, ["company_id"], "left")
+    company = company.withColumn("company_id", F.coalesce("entity_id", "company_id"))
+    return {
+        "company": untouched.unionByName(company.drop("entity_id")),
+        **{name: _renumbered(sources.table(name), merged) for name, _ in TIES.values()},
     }
-    return {name: _renumbered(table, merged) for name, table in tables.items()}

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from samefirm.models import resolution
 from samefirm.operators import joins, propagation, settlement, shortcuts
 from samefirm.operators.attributes import ROW_ATTRIBUTES
 from samefirm.plans.quarter import Quarter
@@ -11,7 +12,7 @@ from samefirm.sources.scratch import materialize
 from samefirm.sources.tables import Sources
 from tests.awkward import awkward_rows
 from tests.comparing import rows
-from tests.tables import contact, firm
+from tests.tables import contact, firm, person
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -90,3 +91,16 @@ def test_contacts_of_no_company_are_not_moved_for_masters_or_lookup(spark, sourc
     assert rows(quarter.master, "company_id") == [(2,)]
     assert rows(materialize(quarter.people)) == [(1, 0, 0), (2, 1, 0)]
     assert largest(shuffles) < 10
+
+
+def test_merging_moves_only_the_rows_of_merged_companies(spark, source, shuffles):
+    company = [firm(1), firm(2), firm(2, "GB", domain="b.test"), *bystanders()]
+    persons = [person(at, row["company_id"]) for at, row in enumerate(company)]
+    tables = Sources.from_folder(spark, source(company=company, person_position=persons))
+    schema = "company_id long, entity_id long, entity_size long"
+    entities = spark.createDataFrame([(1, 1, 2), (2, 1, 2)], schema)
+    merged = resolution.merge_entities(tables, entities)
+    for name in ("company", "person_position"):
+        ids = rows(materialize(merged[name]), "company_id")
+        assert ids == [(1,)] * 3 + [(row["company_id"],) for row in bystanders()]
+    assert largest(shuffles) < 10

@@ -7,7 +7,7 @@ country. The unit of comparison is the market, so it does not matter which sibli
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.operators.joins import fan_out_join, matching, split_join
+from samefirm.operators.joins import fan_out_join, matching, sifted, split_join
 from samefirm.operators.propagation import SEAT, as_masters, siblings
 
 # The label of relation corrections beside those of the attributes.
@@ -34,7 +34,8 @@ def master_relations(
     """The edges that the `sibling_markets` should have: their masters', for their own country."""
     governed = markets.groupBy(*SEAT).agg(F.collect_set("company_country").alias("countries"))
     seats = as_masters(master).select(F.col("master_company_id").alias("company_id"), *SEAT)
-    own_edges = company_relation.drop("relationship_country").distinct()
+    own_edges = sifted(company_relation, seats, ["company_id"])
+    own_edges = own_edges.drop("relationship_country").distinct()
     per_seat = fan_out_join(own_edges, seats.distinct(), ["company_id"]).drop("company_id")
     edges = split_join(per_seat.distinct(), governed, SEAT)
     edges = edges.withColumn("company_country", F.explode("countries"))
@@ -43,7 +44,8 @@ def master_relations(
 
 def sibling_relations(markets: DataFrame, company_relation: DataFrame) -> DataFrame:
     """The edges that the `sibling_markets` have, with the country that they are recorded for."""
-    return _labelled(fan_out_join(company_relation.distinct(), markets, ["company_id"]), "child")
+    own_edges = sifted(company_relation, markets, ["company_id"]).distinct()
+    return _labelled(fan_out_join(own_edges, markets, ["company_id"]), "child")
 
 
 def _aligned(expected: DataFrame, present: DataFrame, how: str) -> DataFrame:

@@ -45,7 +45,7 @@ class QuarterlyRun:
         if stop_after == "lookup":
             self._lookup()
         elif stop_after == "deliveries":
-            self._side_by_side(self._relations, self._counted_outputs)
+            self._quarter.on_sibling_markets(self._relations, self._counted_outputs)
 
     def _side_by_side(self, *steps: Callable[[], Result]) -> tuple[Result, ...]:
         return side_by_side(self._store.spark, *steps)
@@ -86,11 +86,12 @@ class QuarterlyRun:
     def _corrections(self) -> DataFrame | None:
         if all(self._is_done(attribute.review_table) for attribute in ALL_ATTRIBUTES):
             return None
-        return self._quarter.keep(self._quarter.corrections(ALL_ATTRIBUTES))
+        return self._quarter.corrections(ALL_ATTRIBUTES)
 
     def _counted_outputs(self) -> None:
-        people, corrections = self._side_by_side(self._lookup, self._corrections)
-        pairs = None if corrections is None else propagation.with_people(corrections, people)
+        people, pairs = self._side_by_side(self._lookup, self._corrections)
+        if pairs is not None:
+            pairs = self._quarter.keep(propagation.with_people(pairs, people))
         steps = [partial(self._attribute, attribute, pairs) for attribute in ALL_ATTRIBUTES]
         self._side_by_side(self._checks, *steps)
 
@@ -108,7 +109,7 @@ class QuarterlyRun:
         self._table_and_file(attribute.delivery_table, to_delivery)
 
     def _relations(self) -> None:
-        expected, present = self._quarter.on_sibling_markets(
+        expected, present = self._side_by_side(
             partial(self._table, MASTER_RELATIONS, self._quarter.master_relations),
             partial(self._table, SIBLING_RELATIONS, self._quarter.sibling_relations),
         )

@@ -12,7 +12,7 @@ from samefirm.sources.scratch import materialize
 from samefirm.sources.tables import Sources
 from tests.awkward import awkward_rows
 from tests.comparing import rows
-from tests.tables import contact, firm, person
+from tests.tables import contact, edge, firm, person
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -104,3 +104,13 @@ def test_merging_moves_only_the_rows_of_merged_companies(spark, source, shuffles
         ids = rows(materialize(merged[name]), "company_id")
         assert ids == [(1,)] * 3 + [(row["company_id"],) for row in bystanders()]
     assert largest(shuffles) < 10
+
+
+def test_only_the_relations_of_masters_and_siblings_are_moved(spark, source, shuffles):
+    edges = [edge(n, f"d{n}.test") for n in range(MANY)]
+    folder = source(company=[firm(1), firm(2, "GB")], company_relation=edges)
+    quarter = Quarter.open(spark, folder)
+    expected, present = map(materialize, [quarter.master_relations(), quarter.sibling_relations()])
+    assert rows(expected) == [("a.test", "GB", "d1.test", "parent", "GB")]
+    assert rows(present) == [("a.test", "GB", "d2.test", "parent", "US")]
+    assert largest(shuffles) < 10

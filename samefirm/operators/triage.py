@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.aggregates import sorted_set
 from samefirm.operators import propagation, shortcuts
-from samefirm.operators.joins import less_than_join, matching, stack
+from samefirm.operators.joins import few_matching, less_than_join, sifted, stack
 from samefirm.operators.ordering import top_rows
 from samefirm.sources.scratch import materialize
 
@@ -50,8 +50,9 @@ def review_queue(held: DataFrame, offered: DataFrame, people: DataFrame, length:
     most_people = [F.desc("total_count"), F.asc("company_id")]
     weighed = propagation.with_people(corrected, people)
     queued = materialize(top_rows(weighed, queue, most_people, length, "queue_rank"))
+    records = materialize(few_matching(held, queued, entry))
     proposed = (
-        propagation.proposals(matching(held, queued, entry), offered)
+        propagation.proposals(records, sifted(offered, records, propagation.MEETING_POINT))
         .groupBy(*entry)
         .agg(F.count_distinct("new_value").alias("proposed_values"))
     )

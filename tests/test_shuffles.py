@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefirm.models import resolution
-from samefirm.operators import joins, propagation, settlement, shortcuts
-from samefirm.operators.attributes import ROW_ATTRIBUTES
+from samefirm.operators import joins, propagation, settlement, shortcuts, triage
+from samefirm.operators.attributes import EMPLOYEE_COUNT, ROW_ATTRIBUTES
 from samefirm.plans.quarter import Quarter
 from samefirm.plans.quarterly.jobs import row_counts
 from samefirm.sources.scratch import materialize
@@ -114,3 +114,12 @@ def test_only_the_relations_of_masters_and_siblings_are_moved(spark, source, shu
     assert rows(expected) == [("a.test", "GB", "d1.test", "parent", "GB")]
     assert rows(present) == [("a.test", "GB", "d2.test", "parent", "US")]
     assert largest(shuffles) < 10
+
+
+def test_values_are_proposed_only_to_the_queued_companies(spark, source, shuffles):
+    quarter = Quarter.open(spark, source(company=bystanders(employees_abroad=6)))
+    people = spark.createDataFrame([(21, 3, 1)], "company_id long, hvc long, mvc long")
+    queue = triage.review_queue(*quarter.records([EMPLOYEE_COUNT]), people, 1)
+    shuffles.clear()
+    assert rows(materialize(queue)) == [("employee_count", "GB", 1, 21, 4, 1)]
+    assert largest(shuffles) < 10

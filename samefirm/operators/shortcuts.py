@@ -12,12 +12,29 @@ from pyspark.sql import functions as F
 
 from samefirm.operators.joins import sift_repeats, split_join
 from samefirm.operators.ordering import top_rows
-from samefirm.operators.propagation import MEETING_POINT, NEW, OLD, proposals
+from samefirm.operators.propagation import MEETING_POINT, NEW, OLD, by_seat_size, is_due, proposals
 from samefirm.sources.scratch import Keep, materialize
 
 
 def correction_counts(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """The number of `corrections` per sibling record and `rule_name`, where there are any.
+    """The number of `corrections` per sibling record and `rule_name`, where there are any."""
+    offered = offered.select(*MEETING_POINT, "master_company_id", "rule_name", *NEW)
+    return by_seat_size(held, offered, _counts_from_list, _counts_from_crowd)
+
+
+def _counts_from_list(met: DataFrame) -> DataFrame:
+    due = F.filter("masters", lambda master: is_due(*[master[name] for name in NEW]))
+    count = F.size(F.filter("rules", lambda rule: rule == F.col("rule_name")))
+    return (
+        met.withColumn("rules", due["rule_name"])
+        .withColumn("rule_name", F.explode(F.array_distinct("rules")))
+        .withColumn("corrections", count.cast("bigint"))
+        .drop("rules")
+    )
+
+
+def _counts_from_crowd(held: DataFrame, offered: DataFrame) -> DataFrame:
+    """The number of corrections where there are too many masters to look at each.
 
     It is that of all master records, less those with the sibling's value, less those of its own
     company, plus those that are both and were thus taken off twice.

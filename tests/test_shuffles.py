@@ -123,3 +123,12 @@ def test_values_are_proposed_only_to_the_queued_companies(spark, source, shuffle
     shuffles.clear()
     assert rows(materialize(queue)) == [("employee_count", "GB", 1, 21, 4, 1)]
     assert largest(shuffles) < 10
+
+
+def test_corrections_are_counted_in_one_shuffle_of_the_siblings(spark, source, shuffles):
+    company = [firm(0, employee_count=5), *[firm(n + 1, "GB") for n in range(MANY)]]
+    records = Quarter.open(spark, source(company=company)).records([EMPLOYEE_COUNT])
+    shuffles.clear()
+    counts = materialize(shortcuts.correction_counts(*records))
+    assert rows(counts, "corrections") == [(1,)] * MANY
+    assert sum(shuffle.rows for shuffle in shuffles) < 2 * MANY

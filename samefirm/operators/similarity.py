@@ -2,8 +2,8 @@
 
 Both joins put texts into buckets such that any two similar texts share one. A fixed scheme fails
 on company names, since thousands of them end in the same "Trading Ltd". So a bucket that turns out
-crowded is split again, on what its texts do not yet have in common. No bucket is ever dropped or
-cut short, and every candidate is verified on its whole text, so the results are exact.
+crowded is split again, on what its texts do not yet have in common. No bucket that could add a pair
+is dropped or cut short, and every candidate is verified on its whole text, so results are exact.
 
 A bucket entry has the columns `bucket`, `stored` and `seeking` (whether it stands for the smaller
 and for the larger text of a pair) and `divisible_up_to`, the largest bucket worth splitting again.
@@ -17,8 +17,15 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.functions.aggregates import sorted_set
-from samefirm.operators.joins import fan_out_join, not_matching, split_join, stack
+from samefirm.functions.aggregates import only_value, sorted_set
+from samefirm.operators.joins import (
+    fan_out_join,
+    sift_repeats,
+    sifted,
+    sparse_join,
+    split_join,
+    stack,
+)
 from samefirm.sources.scratch import Keep, materialize
 
 # The bucket size above which splitting is cheaper than comparing.
@@ -36,20 +43,31 @@ def _bucket_mates(
     crowd: int,
     columns: Sequence[str],
     keep: Keep,
+    may_match: Column | bool = True,
 ) -> DataFrame:
-    """Split the crowded buckets, then pair stored `<column>_a` with seeking `<column>_b`."""
-    settled = []
+    """Split the crowded buckets, then pair stored `<column>_a` with seeking `<column>_b`.
+
+    A split leaves most entries without a mate in their bucket. Those are not shuffled again, nor
+    are the buckets for which the aggregate `may_match` rules out every pair.
+    """
+    settled, members = [], F.count("*")
+    fewer = F.least(F.count_if("stored"), F.count_if("seeking"))
+    is_due = (fewer > crowd) & (members <= F.min("divisible_up_to"))
+    has_pair = (fewer > 0) & (members > 1) & may_match
+    measures = members.alias("members"), is_due.alias("due"), has_pair.alias("has_pair")
     while True:
         entries = keep(entries)
-        is_crowded = F.least(F.count_if("stored"), F.count_if("seeking")) > crowd
-        due = F.when(is_crowded & (F.count("*") <= F.min("divisible_up_to")), F.count("*"))
-        crowded = keep(entries.groupBy("bucket").agg(due.alias("members")).dropna())
+        accompanied, _ = sift_repeats(entries, ["bucket"])
+        buckets = keep(accompanied.groupBy("bucket").agg(*measures).where("has_pair"))
+        crowded = buckets.where("due").select("bucket", "members")
+        paired = sifted(entries, buckets.where("NOT due"), ["bucket"])
         if crowded.isEmpty():
             break
-        settled.append(not_matching(entries, crowded, ["bucket"]))
-        entries = split(split_join(entries, crowded, ["bucket"])).drop("members")
+        settled.append(sparse_join(paired, crowded, ["bucket"], "left_anti"))
+        in_crowds = split_join(sifted(entries, crowded, ["bucket"]), crowded, ["bucket"])
+        entries = split(in_crowds).drop("members")
     # Spark's size estimate overlooks how the splits multiplied the rows, so it must not broadcast.
-    entries = stack([*settled, entries]).hint("merge")
+    entries = stack([*settled, paired]).hint("merge")
 
     def side(role: str, suffix: str) -> DataFrame:
         named = [F.col(column).alias(f"{column}_{suffix}") for column in columns]
@@ -258,13 +276,16 @@ def with_similar_trigrams(
     """
     sets = keep(_trigram_sets(texts))
     entries, split = _by_rare_token(sets, threshold), partial(_split_by_part, sets=sets)
-    mates = _bucket_mates(entries, split, crowd, ["id", "size", "parity", "last_passed"], keep)
     sizes, tolerance = F.col("size_a") + F.col("size_b"), (1 - threshold) / (1 + threshold)
 
-    def are_few(differences: Column) -> Column:
-        return differences * tolerance.denominator <= sizes * tolerance.numerator
+    def are_few(differences: Column, tokens: Column = sizes) -> Column:
+        return differences * tolerance.denominator <= tokens * tolerance.numerator
 
+    two_unlike = (F.count("*") == 2) & ~are_few(F.bit_count(F.bit_xor("parity")), F.sum("size"))
     # Two sets that passed over the same token also meet in that token's bucket.
+    all_met = F.bool_and(F.isnotnull("last_passed")) & only_value("last_passed").isNotNull()
+    columns = ["id", "size", "parity", "last_passed"]
+    mates = _bucket_mates(entries, split, crowd, columns, keep, ~(two_unlike | all_met))
     met_elsewhere = (F.col("last_passed_a") == F.col("last_passed_b")).eqNullSafe(True)
     flipped = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
     pairs = (

@@ -1,10 +1,12 @@
 """Rows that a step does not need are not shuffled. All firms and people here are made up."""
 
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from samefirm.models import resolution
-from samefirm.operators import joins, propagation, settlement, shortcuts, triage
+from samefirm.operators import joins, propagation, settlement, shortcuts, similarity, triage
 from samefirm.operators.attributes import EMPLOYEE_COUNT, ROW_ATTRIBUTES
 from samefirm.plans.quarter import Quarter
 from samefirm.plans.quarterly.jobs import row_counts
@@ -132,3 +134,17 @@ def test_corrections_are_counted_in_one_shuffle_of_the_siblings(spark, source, s
     counts = materialize(shortcuts.correction_counts(*records))
     assert rows(counts, "corrections") == [(1,)] * MANY
     assert sum(shuffle.rows for shuffle in shuffles) < 2 * MANY
+
+
+def test_names_alone_in_their_buckets_stay_out_of_the_join(spark, monkeypatch):
+    joined = []
+
+    def counted_join(seeking, *arguments, **options):
+        joined.append(seeking.select("id_b").distinct().count())
+        return joins.fan_out_join(seeking, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "fan_out_join", counted_join)
+    names = ["abcdefghijk", "abcdefghijkl", *[letter * 3 for letter in "mnopqrstuvwxyz"]]
+    texts = spark.createDataFrame([(name,) for name in names], "text string")
+    assert rows(similarity.with_similar_trigrams(texts, Fraction(4, 5))) == [(*names[:2], 0.9)]
+    assert joined == [2]

@@ -10,7 +10,7 @@ from samefirm.operators import propagation
 from samefirm.operators.attributes import LOGO
 from samefirm.operators.coverage import MARKET, market_contacts
 from samefirm.operators.industry_codes import real_code_sets
-from samefirm.operators.joins import matching, split_join
+from samefirm.operators.joins import matching, sift_repeats, split_join, stack
 from samefirm.policy import DEFAULT_POLICY, Policy
 
 WELL_FORMED_DOMAIN = r"[a-z0-9-]++(\.[a-z0-9-]++)++"
@@ -93,13 +93,24 @@ def _company_markets(company: DataFrame) -> DataFrame:
 
 
 def country_attribution(contacts: DataFrame, company: DataFrame) -> DataFrame:
-    """`valid_contacts` by country and its origin, and how many of them meet a live company."""
-    placed = split_join(contacts, _company_markets(company).where("live"), MARKET, "left")
+    """`valid_contacts` by country and its origin, and how many of them meet a live company.
+
+    Contacts with a single row are counted per market before they meet the companies, so no task
+    has to sort those of a shared host.
+    """
+    repeated, single = sift_repeats(contacts.select("contactid", *MARKET, "origin"), ["contactid"])
+    live = _company_markets(company).where("live")
+    in_bulk = single.groupBy(*MARKET, "origin").agg(F.count("*").alias("size"))
+    one_by_one = (
+        split_join(repeated.distinct(), live, MARKET, "left")
+        .groupBy("contactid", "country", "origin")
+        .agg(F.bool_or("live").alias("live"), F.lit(1).alias("size"))
+    )
+    matched = F.when(F.col("live"), F.col("size")).otherwise(0)
     return (
-        placed.groupBy("contactid", "country", "origin")
-        .agg(F.bool_or("live").alias("matched"))
+        stack([split_join(in_bulk, live, MARKET, "left"), one_by_one])
         .groupBy("country", "origin")
-        .agg(F.count("*").alias("contacts"), F.count_if("matched").alias("matched_contacts"))
+        .agg(F.sum("size").alias("contacts"), F.sum(matched).alias("matched_contacts"))
         .withColumn("matched_share", F.col("matched_contacts") / F.col("contacts"))
     )
 

@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefirm.models import resolution
-from samefirm.operators import joins, propagation, settlement, shortcuts, similarity, triage
+from samefirm.operators import (
+    coverage,
+    joins,
+    propagation,
+    quality,
+    settlement,
+    shortcuts,
+    similarity,
+    triage,
+)
 from samefirm.operators.attributes import EMPLOYEE_COUNT, ROW_ATTRIBUTES
 from samefirm.plans.quarter import Quarter
 from samefirm.plans.quarterly.jobs import row_counts
@@ -148,3 +157,16 @@ def test_names_alone_in_their_buckets_stay_out_of_the_join(spark, monkeypatch):
     texts = spark.createDataFrame([(name,) for name in names], "text string")
     assert rows(similarity.with_similar_trigrams(texts, Fraction(4, 5))) == [(*names[:2], 0.9)]
     assert joined == [2]
+
+
+def test_a_shared_host_is_counted_before_it_meets_its_companies(spark, source, shuffles):
+    host = "h" * 1000
+    contacts = [contact(n, "US", domain=host) for n in range(MANY)]
+    contacts += [contact(0, "US", domain=None), contact(1, None), contact(-1, "US", domain=None)]
+    tables = Sources.from_folder(spark, source(company=[firm(1, domain=host)], contact=contacts))
+    found = quality.country_attribution(coverage.valid_contacts(tables.contact), tables.company)
+    assert rows(materialize(found)) == [
+        ("US", "default", 1, 0, 0.0),
+        ("US", "primary", MANY + 1, MANY, MANY / (MANY + 1)),
+    ]
+    assert max(shuffle.size for shuffle in shuffles) < MANY * 100

@@ -12,7 +12,15 @@ from samefirm.functions import values
 from samefirm.functions.text import canonical_domain, comparable_name
 from samefirm.models.linkage import EQUAL, with_match_probability
 from samefirm.operators.graph import connected_components
-from samefirm.operators.joins import fan_out_join, matching, sift, sparse_join, split_join, stack
+from samefirm.operators.joins import (
+    fan_out_join,
+    matching,
+    sift,
+    sifted,
+    sparse_join,
+    split_join,
+    stack,
+)
 from samefirm.operators.ordering import first_rows
 from samefirm.operators.similarity import within_edit_distance
 from samefirm.sources.schemas import COMPANY_ATTRIBUTES
@@ -87,7 +95,8 @@ def _near_names(profiles: DataFrame, keep: Keep) -> DataFrame:
     near = within_edit_distance(matching(names, varied, market), market, NAME_EDITS, keep=keep)
     both = F.array("text_a", "text_b")
     ends = keep(near.select(*market, both.alias("spellings"), F.explode(both).alias("name")))
-    return fan_out_join(profiles, ends, [*market, "name"])
+    spelling = [*market, "name"]
+    return fan_out_join(sifted(profiles, ends, spelling), ends, spelling)
 
 
 def _blocks(profiles: DataFrame, ties: DataFrame, keep: Keep) -> DataFrame:
@@ -104,13 +113,16 @@ def _blocks(profiles: DataFrame, ties: DataFrame, keep: Keep) -> DataFrame:
 
     def shared(rows: DataFrame) -> DataFrame:
         """Of all blocks with the same several members, just one."""
+        rows = keep(rows)
         crew = F.bit_xor(F.xxhash64("company_id")).alias("crew")
         crews = rows.groupBy("block").agg(F.count("*").alias("size"), crew)
         distinct = crews.where("size > 1").groupBy("size", "crew")
-        return keep(split_join(rows, distinct.agg(F.min("block").alias("block")), ["block"]))
+        chosen = keep(distinct.agg(F.min("block").alias("block")).drop("crew"))
+        return keep(split_join(sifted(rows, chosen, ["block"]), chosen, ["block"]))
 
     def tied(rows: DataFrame, kind: str) -> DataFrame:
-        return fan_out_join(ties.where(F.col("kind") == kind), rows, ["company_id"])
+        own = sifted(ties.where(F.col("kind") == kind), rows, ["company_id"])
+        return fan_out_join(own, rows, ["company_id"])
 
     by_spelling = F.xxhash64("shape", "name")
     widest = [
@@ -119,7 +131,7 @@ def _blocks(profiles: DataFrame, ties: DataFrame, keep: Keep) -> DataFrame:
         members(_near_names(profiles, keep), ["country", "host", "spellings"], by_spelling),
         members(tied(profiles, "persons"), ["country", "host", "tie"]),
     ]
-    blocks = shared(keep(stack(widest)))
+    blocks = shared(stack(widest))
     for kind in TIES:
         finer = members(tied(blocks.where("size > 2"), kind), ["block", "kind", "tie"])
         blocks = shared(blocks.select(*_MEMBER).union(finer))
@@ -154,8 +166,9 @@ def _shared_kinds(pairs: DataFrame, ties: DataFrame) -> DataFrame:
     oriented = pairs.select(
         *_PAIR, F.array_min(ends)["id"].alias("fewer"), F.array_max(ends)["id"].alias("company_id")
     )
-    probes = fan_out_join(ties.withColumnRenamed("company_id", "fewer"), oriented, ["fewer"])
-    found = matching(probes, ties, ties.columns)
+    of_fewer = sifted(ties.withColumnRenamed("company_id", "fewer"), oriented, ["fewer"])
+    probes = fan_out_join(of_fewer, oriented, ["fewer"])
+    found = matching(probes, sifted(ties, oriented, ["company_id"]), ties.columns)
     return found.groupBy(*_PAIR).agg(F.collect_set("kind").alias("shared"))
 
 

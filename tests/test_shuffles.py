@@ -23,7 +23,7 @@ from samefirm.sources.scratch import materialize
 from samefirm.sources.tables import Sources
 from tests.awkward import awkward_rows
 from tests.comparing import rows
-from tests.tables import contact, edge, firm, person
+from tests.tables import codes, contact, edge, firm, person
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -170,3 +170,11 @@ def test_a_shared_host_is_counted_before_it_meets_its_companies(spark, source, s
         ("US", "primary", MANY + 1, MANY, MANY / (MANY + 1)),
     ]
     assert max(shuffle.size for shuffle in shuffles) < MANY * 100
+
+
+def test_the_ties_of_companies_that_are_never_compared_move_once(spark, source, shuffles):
+    company = [firm(1), firm(2), firm(3, "GB", domain="b.test", name="B")]
+    naics = [*codes(1, "11"), *codes(2, "11"), *codes(3, *map(str, range(MANY)))]
+    tables = Sources.from_folder(spark, source(company=company, company_naics=naics))
+    assert rows(resolution.scored_pairs(tables), "a", "b", "codes") == [(1, 2, "same")]
+    assert sum(shuffle.rows >= MANY for shuffle in shuffles) == 1
